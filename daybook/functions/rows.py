@@ -3,17 +3,18 @@
 from collections.abc import Collection, Iterable
 from datetime import date, datetime
 
+from daybook.functions.times import as_utc
 from daybook.schemas import MAX_TEXT_BYTES, TEXT_COLUMNS
 
 Value = date | datetime | int | str | None
 
 
 def literal(value: Value) -> str:
-    """A Python value as a SQL literal. A `datetime` is taken as zoneless UTC."""
+    """A Python value as a SQL literal. A `datetime` becomes zoneless UTC."""
     if value is None:
         return "NULL"
     if isinstance(value, datetime):
-        return f"TIMESTAMP_NTZ '{value}'"
+        return f"TIMESTAMP_NTZ '{as_utc(value)}'"
     if isinstance(value, date):
         return f"DATE '{value}'"
     if isinstance(value, str):

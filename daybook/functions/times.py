@@ -4,7 +4,7 @@ Spark's `date_trunc`, `date_format`, `timestampdiff` and `unix_micros` pass thro
 time zone and move times that fall into a daylight-saving gap. Nothing here does.
 """
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,6 +62,11 @@ def is_within(earlier: str, later: str, limit: timedelta) -> Column:
     return F.coalesce(F.col(later) - F.col(earlier) <= F.lit(limit), F.lit(False))
 
 
+def as_utc(time: datetime) -> datetime:
+    """A Python time as zoneless UTC. One without a zone is taken to be that already."""
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def days_between(first: date, last: date) -> list[date]:
     """Every date from `first` through `last`."""
     if last < first:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.rows import is_one_of, literal
-from daybook.functions.times import days_between
+from daybook.functions.times import as_utc, days_between
 from daybook.operators.calendar import distinct_days
 from daybook.operators.conform import UNLOADABLE, conform, conformed_events, rejected_records
 from daybook.plans import steps
@@ -38,8 +38,8 @@ def daily_load(warehouse: Warehouse, records: DataFrame, run_date: date, keep_mi
 
 def backfill(
     warehouse: Warehouse, records: DataFrame, first_run: date, last_run: date, keep_midnight: bool = False
-) -> None:
-    """Do the work of many daily runs in one pass, rebuilding the sequence only once.
+) -> list[date]:
+    """Do the work of many daily runs in one pass, with one sequence rebuild. Returns the days loaded.
 
     Staging is passed over, as it would only be another copy of the range. A day without records
     ends empty, but a range without any fails before the event table is touched.
@@ -48,6 +48,7 @@ def backfill(
     steps.extract(warehouse, records, days, keep_midnight)
     steps.process_records(warehouse, days)
     _load_screened_days(warehouse, days)
+    return days
 
 
 def replay(warehouse: Warehouse, days: Days | None = None) -> None:
@@ -86,18 +87,24 @@ def load_day_by_day(
 
 
 def load_arrivals(
-    warehouse: Warehouse, records: DataFrame, days: Days, until: datetime, since: datetime | None = None
+    warehouse: Warehouse,
+    records: DataFrame,
+    days: Days,
+    until: datetime,
+    since: datetime | None = None,
+    keep_midnight: bool = False,
 ) -> DataFrame:
     """Reload those of `days` that gained a loadable record in `[since, until)`, by arrival time.
 
     `since` defaults to the `until` of the previous run, or to all time on the first. Returns each
     reloaded day with its `new_records` and the event table's `rows_before` and `rows_after`.
     """
+    until = as_utc(until)
     since = since or max(map(datetime.fromisoformat, warehouse.notes(_ARRIVALS_LOADED)), default=datetime.min)
     is_new = f"stored_at >= {literal(since)}"
     stored = records.where(f"stored_at < {literal(until)}")
-    days_with_news = distinct_days(records_of_days(stored.where(is_new), days), "dt")
-    with cached(conform(records_of_days(stored, days_with_news), UNLOADABLE)) as conformed:
+    days_with_news = distinct_days(records_of_days(stored.where(is_new), days, keep_midnight), "dt")
+    with cached(conform(records_of_days(stored, days_with_news, keep_midnight), UNLOADABLE)) as conformed:
         warehouse.rejected_records.replace(rejected_records(conformed), dt=days_with_news)
         events = conformed_events(conformed, "dt", "stored_at")
         news = events.where(is_new).groupBy(F.col("dt").alias("day")).agg(F.count("*").alias("new_records"))

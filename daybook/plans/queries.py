@@ -18,6 +18,7 @@ from daybook.operators.conform import MALFORMED, PAYLOAD, conform, conformed_eve
 from daybook.operators.flatten import filled_cells
 from daybook.plans import loads, maintenance, steps, wide_tables
 from daybook.plans.statements import SEQUENCE_AS_OF_RUN_DATE, run_statements
+from daybook.quality.source_records import load_ledger
 from daybook.schemas import APP_TABLE, EVENT_COLUMNS, SEQUENCE_COLUMNS, WEB_TABLE
 from daybook.session import materialize
 from daybook.sources.records import as_records, from_api_records
@@ -41,13 +42,22 @@ def backfill_event_load(
     """Catch up a range of runs and return the event table, with the new rows marked `reloaded`."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.sandbox(events=True)
-    loads.backfill(warehouse, snapshot.records, first_run, last_run)
-    days = days_between(loads.day_loaded_by(first_run), loads.day_loaded_by(last_run))
+    days = loads.backfill(warehouse, snapshot.records, first_run, last_run)
     return _events_marked(warehouse, "reloaded", days).select(
         "id", "created_at", "device_id", "user_id", "event_type", "event_source", "reloaded"
     )
 
 
+def backfill_record_ledger(
+    spark: SparkSession, data_dir: str, first_run: date = date(2021, 5, 2), last_run: date = date(2021, 6, 1)
+) -> DataFrame:
+    """Backfill an empty warehouse and account for every source record, from the tables as stored."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.sandbox()
+    days = loads.backfill(warehouse, snapshot.records, first_run, last_run)
+    return load_ledger(snapshot.records, warehouse, days)
+
+
 def replay_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from the landed responses alone and return its sequence."""
     warehouse = Snapshot(spark, data_dir).sandbox(responses=True)

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.rows import is_one_of, literal
+from daybook.functions.rows import literal
 from daybook.operators.conform import UNLOADABLE_ON_DAY, conform, conformed_events, rejected_records
 from daybook.operators.screening import OFF_DAY, TABLE_LIMITS, Rules, accepted, rejected, with_reasons
 from daybook.operators.sequence import event_sequence
@@ -31,6 +31,11 @@ def extract(warehouse: Warehouse, records: DataFrame, days: Days, keep_midnight:
     warehouse.raw_records.replace(to_api_records(records_of_days(records, days, keep_midnight)), dt=days)
 
 
+def land_responses(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Pack API responses into the raw zone, replacing each day and source that they cover."""
+    warehouse.raw_responses.overwrite_partitions(responses)
+
+
 def process_records(warehouse: Warehouse, days: Days) -> None:
     """Conform the records that `extract` landed into the processed zone, quarantining the rest."""
     records = from_api_records(warehouse.raw_records.read(dt=days))

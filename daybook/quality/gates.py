@@ -38,8 +38,8 @@ def query_returns_rows(spark: SparkSession, name: str, query: str, args: Mapping
 
 def ids_are_present(name: str, increment: DataFrame, target: DataFrame) -> Gate:
     """Every row of `increment` has an id, and `target` holds it."""
-    found = _rows_with_ids_of(target, increment).distinct()
-    return Gate(name, increment.select("id").join(found, "id", "left_anti"), lists_faults=True)
+    missing = increment.select("id").join(target.select("id").distinct(), "id", "left_anti")
+    return Gate(name, missing, lists_faults=True)
 
 
 def ids_are_unique(name: str, events: DataFrame) -> Gate:
@@ -49,12 +49,14 @@ def ids_are_unique(name: str, events: DataFrame) -> Gate:
 
 def load_gates(staging: DataFrame, target: DataFrame, sequence: DataFrame) -> list[Gate]:
     """Everything that should hold after a load."""
+    # The large target is only ever probed with the increment's ids, never the other way round.
+    found = target.select("id").join(staging.select("id").distinct(), "id", "left_semi")
     return [
         Gate("staging_not_empty", staging),
         Gate("target_not_empty", target),
-        Gate("increment_in_target", _rows_with_ids_of(target, staging)),
+        Gate("increment_in_target", found),
         Gate("sequence_not_empty", sequence),
-        ids_are_present("increment_complete", staging, target),
+        ids_are_present("increment_complete", staging, found),
         Gate("staging_id_filled", staging.where("id IS NULL"), lists_faults=True),
         ids_are_unique("target_id_unique", target),
     ]
@@ -81,7 +83,3 @@ def report(gates: Iterable[Gate]) -> DataFrame:
         for gate in gates
     )
     return reduce(DataFrame.unionByName, verdicts)
-
-
-def _rows_with_ids_of(target: DataFrame, increment: DataFrame) -> DataFrame:
-    return target.select("id").join(increment.select("id").distinct(), "id", "left_semi")

@@ -1,13 +1,17 @@
 """Reports on what the sources hold and a load would lose."""
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from daybook.functions.rows import is_one_of
 from daybook.functions.times import is_midnight, micros_between
-from daybook.operators.conform import UNLOADABLE, conform, rejected_records
+from daybook.operators.conform import EVENT_SOURCE, UNLOADABLE, conform, rejected_records
 from daybook.sources.records import with_event_time
+from daybook.sources.warehouse import Warehouse
 
 
 def unloadable_records(records: DataFrame) -> DataFrame:
@@ -36,6 +40,35 @@ def late_arrivals(records: DataFrame, run_time: timedelta = timedelta(minutes=15
     )
 
 
+def load_ledger(records: DataFrame, warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+    """Per day and source, how many records each stage of a finished load holds, and if they add up.
+
+    A day is `balanced` if all but its midnight records were landed, every landed record was either
+    quarantined or processed, and the event table holds as many as were processed.
+    """
+    in_source = with_event_time(records).selectExpr("*", "CAST(event_time AS DATE) AS dt").where(is_one_of("dt", days))
+    stages = {
+        "source_records": (in_source, "dt", EVENT_SOURCE),
+        "at_midnight": (in_source.where(is_midnight(F.col("event_time"))), "dt", EVENT_SOURCE),
+        "landed": (warehouse.raw_records.read(dt=days), "dt", EVENT_SOURCE),
+        "quarantined": (warehouse.rejected_records.read(dt=days), "dt", EVENT_SOURCE),
+        "processed": (warehouse.processed.read(dt=days), "dt", "event_source"),
+        "loaded": (warehouse.events.read(event_date=days), "event_date", "event_source"),
+    }
+    entries = (
+        rows.selectExpr(f"{day} AS day", f"{source} AS event_source", f"'{stage}' AS stage")
+        for stage, (rows, day, source) in stages.items()
+    )
+    ledger = reduce(DataFrame.unionByName, entries).groupBy("day", "event_source").agg(
+        *(F.expr(f"count_if(stage = '{stage}') AS {stage}") for stage in stages)
+    )
+    return ledger.selectExpr(
+        "*",
+        """landed IN (source_records, source_records - at_midnight)
+           AND landed = quarantined + processed AND processed = loaded AS balanced""",
+    )
+
+
 def _by_event_day(records: DataFrame) -> GroupedData:
     timed = with_event_time(records).where("event_time IS NOT NULL")
     return timed.groupBy("source_table", F.col("event_time").cast("date").alias("day"))

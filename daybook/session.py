@@ -23,13 +23,15 @@ OWN_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch compiles more classes than the default cache of 100 keeps for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session; the master and its resources come from `settings` or from spark-submit."""
-    builder = SparkSession.builder.appName("daybook")
-    return configure(builder.config(map={**OWN_SESSION_SETTINGS, **(settings or {})}).getOrCreate())
+    """The active session, or a new one whose master and resources come from `settings` or spark-submit."""
+    builder = SparkSession.builder.appName("daybook").config(map={**OWN_SESSION_SETTINGS, **(settings or {})})
+    return configure(SparkSession.getActiveSession() or builder.getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:

@@ -12,6 +12,7 @@ from daybook.operators.calendar import distinct_days
 from daybook.operators.frames import join_null_safe
 from daybook.operators.screening import Rules
 from daybook.schemas import ddl, quoted
+from daybook.sources.folders import make_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,7 +46,7 @@ class Table:
         """Create the table unless it exists, adopting whatever an earlier session stored there."""
         if self.spark.catalog.tableExists(self.name):
             return self
-        is_new = _make_folder(self.spark, self.location)
+        is_new = make_folder(self.spark, self.location)
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.columns)})
@@ -90,7 +91,7 @@ class Table:
         emptied = self._partitions(scope)
         if emptied:
             names = (f"CAST({column} AS STRING)" for column in self.partition_by)
-            emptied -= set(map(tuple, self._with_derived(rows).selectExpr(*names).distinct().collect()))
+            emptied -= set(map(tuple, self._completed(rows).selectExpr(*names).distinct().collect()))
         strays = {"outside_partitions": f"({_within(scope)}) IS NOT TRUE"} if scope else {}
         self._insert("OVERWRITE", rows, {**self.refuses, **strays})
         self._clear(emptied)
@@ -111,8 +112,8 @@ class Table:
         `added` comes; `removed` must tell the days on which its keys stand.
         """
         (day,) = self.partition_by
-        added = self._with_derived(added)
-        removed = removed if day in removed.columns else self._with_derived(removed)
+        added = self._completed(added)
+        removed = removed if day in removed.columns else self._completed(removed)
         days = distinct_days(added.select(day).union(removed.select(day)), day)
         kept = join_null_safe(self.read(**{day: days}), removed.select(*keys), keys, "left_anti")
         return kept.unionByName(added, allowMissingColumns=True), days
@@ -123,13 +124,18 @@ class Table:
         if days:
             self.replace(rows, **{self.partition_by[0]: days})
 
-    def _with_derived(self, rows: DataFrame) -> DataFrame:
-        """Add the derived columns, and null for any other partition column that `rows` lack."""
-        absent = {name: f"CAST(NULL AS {self.columns[name]})" for name in set(self.partition_by) - set(rows.columns)}
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        """Add the derived columns, and null for those that `rows` lack and that have no default."""
+        present = set(rows.columns)
+        absent = {
+            name: f"CAST(NULL AS {'STRING' if kind.startswith('VARCHAR') else kind})"
+            for name, kind in self.columns.items()
+            if name not in present and " DEFAULT " not in kind
+        }
         return rows.withColumns({name: F.expr(value) for name, value in (absent | self.derived).items()})
 
     def _insert(self, mode: str, rows: DataFrame, refuses: Rules) -> None:
-        rows = self._with_derived(rows)
+        rows = self._completed(rows)
         if refuses:
             # In a projection, because a filter could be pushed down to rows that are never written.
             carrier = rows.columns[0]
@@ -171,10 +177,3 @@ class Table:
 
 def _within(scope: Mapping[str, Collection[Value]]) -> str:
     return " AND ".join(is_one_of(column, values) for column, values in scope.items())
-
-
-def _make_folder(spark: SparkSession, location: str) -> bool:
-    """Create a folder on any Hadoop file system; true if it did not exist before."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return not file_system.exists(path) and file_system.mkdirs(path)

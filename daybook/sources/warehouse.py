@@ -11,6 +11,7 @@ from daybook.functions.rows import is_too_long, literal
 from daybook.functions.times import UTC_NOW
 from daybook.operators.screening import TABLE_LIMITS
 from daybook.session import configure
+from daybook.sources.folders import absolute
 from daybook.sources.records import API_RECORD
 from daybook.sources.table import Table
 
@@ -35,7 +36,7 @@ class Warehouse:
         if not re.fullmatch(r"[A-Za-z_]\w*", database, re.ASCII):
             raise ValueError(f"{database!r} is not a plain database name.")
         self.spark = configure(spark)
-        self.root = root.rstrip("/")
+        self.root = absolute(spark, root)
         self.database = database
         spark.sql(f"""
             CREATE DATABASE IF NOT EXISTS {database}

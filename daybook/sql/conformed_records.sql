@@ -10,7 +10,8 @@ WITH numbered AS MATERIALIZED (
 ), properties AS (
     SELECT owner, 'APP' AS event_source,
            max(text) FILTER (path = ['questionType']) AS ep_questiontype,
-           max(try_cast(text AS BIGINT)) FILTER (path = ['session_id'] AND text ~ '-?\d+') AS ep_session_id,
+           max(try_cast(text AS BIGINT))
+               FILTER (path = ['session_id'] AND regexp_full_match(text, '-?\d+')) AS ep_session_id,
            max(text) FILTER (path = ['screen']) AS ep_screen,
            max(text = 'true') FILTER (path = ['from_background'] AND kind = 'BOOLEAN') AS ep_from_background,
            max(text) FILTER (path = ['label']) AS ep_label,

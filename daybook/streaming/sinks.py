@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.rows import literal
-from daybook.session import ScratchTable
+from daybook.session import cached
 from daybook.sources.table import Table
 from daybook.sources.warehouse import Warehouse
 
@@ -55,17 +55,28 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start a query that passes each batch and its id to `handle`, saving progress under `name`.
 
-    The batch is written once and read back in the warehouse's own session. So `handle` may run many
-    actions without parsing or updating state again, and gets the adaptive execution that a stateful
-    stream's session turns off.
+    `handle` gets the batch cached and in the warehouse's own session. So it may run many actions
+    without parsing or updating state again, and has the adaptive execution that Spark turns off in
+    the session of a stateful stream.
     """
-    landing = ScratchTable(warehouse.spark)
+    view = f"{warehouse.database}_{name}"
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        batch.createOrReplaceGlobalTempView(view)
+        try:
+            with cached(warehouse.spark.table(f"global_temp.{view}")) as rows:
+                # Fills the cache, so that joins know the batch's size and all state is committed.
+                if rows.count():
+                    handle(rows, batch_id)
+        finally:
+            warehouse.spark.catalog.dropGlobalTempView(view)
+
     return (
         stream.writeStream.queryName(f"{warehouse.database}.{name}")
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**trigger)
-        .foreachBatch(lambda batch, batch_id: handle(landing.hold(batch), batch_id))
+        .foreachBatch(hand_over)
         .start()
     )
 
@@ -108,7 +119,6 @@ class MergeSink:
         self.table = warehouse.table(name, {**columns, "day": "DATE"}, **layout)
         self._journal_rows = warehouse.table(f"{name}_journal_rows", {**columns, "day": "DATE"})
         self._journal_head = warehouse.table(f"{name}_journal_head", {"batch_id": "BIGINT", "days": "ARRAY<DATE>"})
-        self._changes = ScratchTable(warehouse.spark)
 
     def write(self, plan_changes: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
         """Apply the changes that `plan_changes` derives from the stored rows.
@@ -122,9 +132,9 @@ class MergeSink:
             self.table.replace(self._journal_rows.read(), day=days)
 
     def _journal(self, plan_changes: Callable[[DataFrame], DataFrame], batch_id: int) -> set:
-        changes = self._changes.hold(plan_changes(self.table.read().drop("day")))
-        rows, days = self.table.plan_merge(changes.where("stays").drop("stays"), changes, self._keys)
-        self._journal_rows.replace(rows)
+        with cached(plan_changes(self.table.read().drop("day"))) as changes:
+            rows, days = self.table.plan_merge(changes.where("stays").drop("stays"), changes, self._keys)
+            self._journal_rows.replace(rows)
         head = f"SELECT {batch_id}L AS batch_id, array({', '.join(map(literal, days))}) AS days"
         self._journal_head.replace(self.table.spark.sql(head))
         return days

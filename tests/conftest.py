@@ -6,6 +6,7 @@ import pytest
 
 from daybook import Warehouse, build_session
 from daybook.operators.timeline import MIN_SLICE_ROWS_SETTING
+from tests.odd_snapshot import odd_tables, write_snapshot
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -14,9 +15,10 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     session = build_session({
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
-        # Hundreds of short jobs never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
@@ -34,6 +36,16 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SNAPSHOT", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def open_warehouse(spark, tmp_path):
     """Opens this test's warehouse as a new session would: with nothing about it in the catalog."""

@@ -81,10 +81,12 @@ def duckdb_on(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Returns the number of rows compared."""
     relation = duckdb_on(data_dir).sql(sql)
     assert result.columns == relation.columns
     actual, expected = rows_of(result), ordered(relation.fetchall())
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
+    return len(actual)

@@ -6,6 +6,7 @@ from daybook.catalog import QUERIES
 from daybook.plain_sql import plain_sql
 from tests.support import assert_matches_sql
 
+EXACT = [name for name, query in QUERIES.items() if plain_sql(query)]
 ON_A_TIMELINE = [
     "attribute_anonymous_events",
     "conversion_funnel",
@@ -21,11 +22,16 @@ ON_A_TIMELINE = [
 ]
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if plain_sql(query)])
-def test_query_matches_its_statement(spark, data_dir, name):
+@pytest.mark.parametrize("name", EXACT)
+def test_on_the_sample_snapshot(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(QUERIES[name]), data_dir)
 
 
+@pytest.mark.parametrize("name", EXACT)
+def test_on_odd_rows(spark, odd_dir, name):
+    assert assert_matches_sql(QUERIES[name](spark, odd_dir), plain_sql(QUERIES[name]), odd_dir) > 0
+
+
 @pytest.mark.parametrize("name", ON_A_TIMELINE)
-def test_result_does_not_change_when_keys_are_cut(spark, data_dir, tiny_slices, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(QUERIES[name]), data_dir)
+def test_when_keys_are_cut_into_slices(spark, odd_dir, tiny_slices, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), plain_sql(QUERIES[name]), odd_dir)
