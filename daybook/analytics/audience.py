@@ -68,13 +68,20 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 def user_profiles(events: DataFrame) -> DataFrame:
     """One row per user with what app and web know: activity, devices, latest address and platform."""
-    return events.where("user_id IS NOT NULL").groupBy("user_id").agg(
-        F.min("created_at").alias("first_seen"),
+    known = with_day(events).where("user_id IS NOT NULL")
+    # Aggregates that pick text need a sort, so they run on the few rows a hash aggregate leaves.
+    usage = known.groupBy("user_id", "day", "device_id", "user_email", "platform", "event_source").agg(
+        F.min("created_at").alias("first_at"), F.max("created_at").alias("created_at")
+    )
+    profiles = usage.groupBy("user_id").agg(
+        F.min("first_at").alias("first_seen"),
         F.max("created_at").alias("last_seen"),
-        F.count_distinct("id").alias("event_count"),
-        F.count_distinct(F.col("created_at").cast("date")).alias("active_days"),
+        F.size(F.collect_set("day")).cast("bigint").alias("active_days"),
         F.count_distinct(non_empty("device_id")).alias("device_count"),
         latest_value(clean_email("user_email")).alias("latest_email"),
         latest_value(non_empty("platform")).alias("latest_platform"),
         F.sort_array(F.collect_set("event_source")).alias("sources"),
     )
+    counts = known.groupBy("user_id").agg(F.count_distinct("id").alias("event_count"))
+    leading = ("user_id", "first_seen", "last_seen", "event_count")
+    return profiles.join(counts, "user_id").selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")

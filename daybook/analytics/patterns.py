@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.filters import IN_APP_SESSION
+from daybook.operators.frames import with_count_below
 from daybook.session import materialize
 
 # A session with more rows than this is reduced before it is gathered into one list.
@@ -27,10 +28,13 @@ def frequent_subsequences(
     session_count, longest = sizes.selectExpr("count(*)", "max(count)").first()
     if not session_count:
         return events.sparkSession.createDataFrame([], "pattern ARRAY<STRING>, session_count BIGINT, support DOUBLE")
+    min_count = math.ceil(Fraction(str(min_support)) * session_count)
     if longest > long_session:
         long_ones = materialize(sizes.where(F.col("count") > long_session).drop("count"))
-        reduced = _earliest_matches(rows.join(long_ones, "ep_session_id", "left_semi"), max_length)
-        rows = rows.join(long_ones, "ep_session_id", "left_anti").unionByName(reduced)
+        type_counts = rows.groupBy("event_type").agg(F.count_distinct("ep_session_id").alias("count"))
+        frequent_types = materialize(type_counts.where(F.col("count") >= min_count))
+        long_rows = rows.join(long_ones, "ep_session_id", "left_semi").join(frequent_types, "event_type", "left_semi")
+        rows = rows.join(long_ones, "ep_session_id", "left_anti").unionByName(_earliest_matches(long_rows, max_length))
 
     instants = rows.repartition("ep_session_id").groupBy("ep_session_id", "created_at").agg(
         F.collect_set("event_type").alias("types")
@@ -39,7 +43,6 @@ def frequent_subsequences(
         F.expr("sort_array(collect_list(struct(created_at, types))).types AS sequence")
     )
     # PrefixSpan takes the ceiling of a float product; half a session less makes that exact.
-    min_count = math.ceil(Fraction(str(min_support)) * session_count)
     miner = PrefixSpan(minSupport=(min_count - 0.5) / session_count, maxPatternLength=max_length)
     found = miner.findFrequentSequentialPatterns(materialize(sequences.select("sequence")))
     return found.where("size(sequence) >= 2 AND size(sequence) = size(flatten(sequence))").selectExpr(
@@ -54,7 +57,7 @@ def _earliest_matches(rows: DataFrame, max_length: int) -> DataFrame:
     first step can only use a type's first row, and each further step a type's first row after one
     already kept. What is left depends on the number of types, not on the session's length.
     """
-    rows = materialize(rows)
+    rows = materialize(rows.distinct())
 
     def first_rows(placed: DataFrame, *within: str) -> DataFrame:
         firsts = placed.groupBy("ep_session_id", "event_type", *within).agg(F.min("created_at").alias("created_at"))
@@ -62,7 +65,8 @@ def _earliest_matches(rows: DataFrame, max_length: int) -> DataFrame:
 
     kept = first_rows(rows)
     for _ in range(max_length - 1):
-        anchors = materialize(kept.groupBy("ep_session_id").agg(F.collect_set("created_at").alias("anchors")))
-        stretch = F.expr("size(filter(anchors, anchor -> anchor < created_at))")
-        kept = first_rows(rows.join(anchors, "ep_session_id").withColumn("stretch", stretch), "stretch")
+        anchors = materialize(kept.groupBy("ep_session_id").agg(F.expr("sort_array(collect_set(created_at)) AS times")))
+        (most,) = anchors.selectExpr("nvl(max(size(times)), 0)").first()
+        placed = with_count_below(rows.join(anchors, "ep_session_id"), "stretch", "times", "< created_at", most)
+        kept = first_rows(placed, "stretch")
     return kept

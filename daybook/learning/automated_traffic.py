@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.filters import ON_A_DEVICE
 from daybook.functions.times import MICROS_PER_SECOND, is_within, micros_between
+from daybook.operators.frames import look_up
 from daybook.operators.spans import SESSION_GAP
 from daybook.operators.timeline import Timeline
 from daybook.session import materialize
@@ -62,4 +63,5 @@ def _pace(events: DataFrame) -> DataFrame:
 def _rarity(events: DataFrame, value: Column, name: str) -> DataFrame:
     """Per device, the mean over its distinct values of minus the log of how many devices share each."""
     used = events.select("device_id", value.alias("value")).dropna().distinct()
-    return used.join(used.groupBy("value").count(), "value").groupBy("device_id").agg((-F.avg(F.ln("count"))).alias(name))
+    shared = look_up(used, used.groupBy("value").count(), ["value"])
+    return shared.groupBy("device_id").agg((-F.avg(F.ln("count"))).alias(name))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.times import floor_time
 from daybook.learning.logistic import with_probability
+from daybook.operators.frames import look_up
 from daybook.session import materialize
 
 # What each kind of trace holds besides the IP address.
@@ -72,7 +73,7 @@ def _candidates(traces: DataFrame) -> DataFrame:
         tallies.groupBy(_TRACE).agg(F.sum("count").alias("devices")).where("devices > 1"), _TRACE
     )
     without_own_part = "struct(int(leader.owner <=> owner) - leader.count AS rank, leader.owner AS user_id)"
-    votes = traces.join(summaries, _TRACE).withColumn(
+    votes = look_up(traces, summaries, _TRACE).withColumn(
         "vote", F.expr(f"array_min(transform(leaders, leader -> {without_own_part}))")
     )
     strengths = votes.where("vote.rank < 0").selectExpr(

@@ -17,7 +17,8 @@ def predict_next_types(events: DataFrame, cutoff: datetime, min_support: int = 3
     `min_support` times, else that of the last type, else the most common type of all.
     """
     steps = materialize(steps_with_neighbours(events).select(*STEP, "previous_type", "next_type", "next_at"))
-    counts = steps.where(f"next_at < {literal(cutoff)}").groupBy("previous_type", "event_type", "next_type").count()
+    training = steps.where(f"next_at < {literal(cutoff)}")
+    counts = materialize(training.groupBy("previous_type", "event_type", "next_type").count())
     after_two = _best_guesses(counts, ["previous_type", "event_type"], "after_two")
     after_one = _best_guesses(counts, ["event_type"], "after_one")
     seen = steps.where(f"created_at < {literal(cutoff)}").groupBy(F.col("event_type").alias("next_type")).count()

@@ -42,6 +42,7 @@ def _centres(users: DataFrame, segments: int, attempts: int) -> list[list[float]
     with cached(VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(grid)) as cells:
         if cells.isEmpty():
             return [[0.0] * len(_SHARES)]
-        models = [KMeans(k=segments, weightCol="count", seed=seed, maxIter=100).fit(cells) for seed in range(attempts)]
+        learner = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3)
+        models = [learner.setSeed(seed).fit(cells) for seed in range(attempts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

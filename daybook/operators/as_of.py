@@ -1,8 +1,9 @@
 """An as-of join: for each event, the closest marks before and after it under the same key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.times import epoch_micros
 from daybook.operators.timeline import Timeline
 
 
@@ -11,15 +12,21 @@ def with_closest_marks(events: DataFrame, marks: DataFrame, key: str, value: str
 
     `marks` has the key, `created_at` and a non-null `value`; of marks at the same time the least
     value counts. `before` is the latest mark at or before the event and `after` the earliest one
-    strictly after it, each a struct of `time` and `value`, or null.
+    strictly after it, each a struct with `time` and `value`, or null.
 
     Events and marks are sorted into one timeline instead of being paired, so the work stays linear
     however many of both a key has.
     """
-    least_marks = marks.groupBy(key, "created_at").agg(F.min(value).alias("mark"))
-    both = events.select(key, "created_at", "id").unionByName(least_marks, allowMissingColumns=True)
+    both = events.select(key, "created_at", "id").unionByName(
+        marks.selectExpr(key, "created_at", f"{value} AS mark"), allowMissingColumns=True
+    )
+
+    def ranked_mark(rank: Column) -> Column:
+        fields = rank.alias("rank"), F.col("mark").alias("value"), F.col("created_at").alias("time")
+        return F.when(F.col("mark").isNotNull(), F.struct(*fields))
+
     timeline = Timeline(both, [key], ["created_at", "mark", "id"])
-    mark = F.expr("IF(mark IS NULL, NULL, struct(created_at AS time, mark AS value))")
-    rows = timeline.running_max(timeline.distinct_rows(), "before", mark)
-    rows = timeline.running_min(rows, "after", mark, backwards=True)
+    micros = epoch_micros("created_at")
+    rows = timeline.running_min(timeline.distinct_rows(), "before", ranked_mark(-micros))
+    rows = timeline.running_min(rows, "after", ranked_mark(micros), backwards=True)
     return rows.where("mark IS NULL").select(key, "created_at", "id", "before", "after")

@@ -9,6 +9,7 @@ many passes and each pass works on less data than the one before (Bögeholz, Bra
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.frames import look_up
 from daybook.session import materialize
 
 
@@ -35,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         labelled = materialize(_relabel(labelled, "label", final))
 
     components = labelled.groupBy("label").agg(F.min("node").alias("least_node"), F.count("*").alias("size"))
-    return labelled.join(components, "label").drop("label")
+    return look_up(labelled, components, ["label"]).drop("label")
 
 
 def _undirected(links: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.frames import look_up
 from daybook.session import ScratchTable, materialize
 
 # Session setting: a graph with at most this many nodes and edges together is solved in memory,
@@ -42,7 +43,7 @@ def _solve_distributed(nodes: DataFrame, edges: DataFrame, tolerance: float) ->
     bases = nodes.selectExpr("node", "double(base) AS value", "0D AS open")
     for job in range(_MAX_STEPS_DISTRIBUTED // _STEPS_PER_JOB):
         for _ in range(_STEPS_PER_JOB):
-            inflow = edges.join(state.withColumnRenamed("node", "neighbour"), "neighbour").selectExpr(
+            inflow = look_up(edges, state.withColumnRenamed("node", "neighbour"), ["neighbour"]).selectExpr(
                 "node", "weight * value AS value", "weight * open AS open"
             )
             state = bases.unionByName(inflow).groupBy("node").agg(

@@ -32,6 +32,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, whose keys may be hot, with an aggregate that has one row per key.
+
+    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle,
+    and a plain join would reuse the aggregate's partitioning instead. A null-safe join hashes its
+    keys differently, so the small side is shuffled once more and the split can happen.
+    """
+    return join_null_safe(rows, per_key.dropna(subset=keys), keys, how)
+
+
+def with_count_below(rows: DataFrame, name: str, items: str, is_below: str, most_items: int) -> DataFrame:
+    """Add how many of the sorted array `items` pass a test such as `<= time`; 0 for a null array.
+
+    A binary search, unrolled so that it stays in generated code, where the array is not copied.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(most_items.bit_length())):
+        advance = f"IF(get({items}, {name} + {2**bit - 1}) {is_below}, {2**bit}, 0)"
+        rows = rows.withColumn(name, F.expr(f"{name} + {advance}"))
+    return rows
+
+
 def unpivot_as_text(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per input row and column: the `keep` columns, `column_name` and `value` as text."""
     cells = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in columns)

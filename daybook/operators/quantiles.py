@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.frames import look_up
 from daybook.operators.timeline import Timeline
 from daybook.session import materialize
 
@@ -24,4 +25,4 @@ def exact_distribution(rows: DataFrame, key: str, value: str, percents: Mapping[
         F.expr(f"min({value}) FILTER (WHERE rank * 100 >= count * {percent}) AS {name}")
         for name, percent in percents.items()
     )
-    return ranked.join(totals, key).groupBy(key, "count", "mean").agg(*quantiles)
+    return look_up(ranked, totals, [key]).groupBy(key, "count", "mean").agg(*quantiles)

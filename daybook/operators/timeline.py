@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.rows import nulls_last
-from daybook.operators.frames import join_null_safe
+from daybook.operators.frames import join_null_safe, with_count_below
 from daybook.session import materialize
 
 # Session setting: keys with fewer rows than this are never cut.
@@ -74,10 +74,6 @@ class Timeline:
         """Add to the timeline's `rows` the sum of a non-null `value` up to and including each."""
         return self._running(rows, name, value, F.sum, lambda own, carried: own + F.zeroifnull(carried))
 
-    def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add to the timeline's `rows` the greatest `value` up to and including each."""
-        return self._running(rows, name, value, F.max, F.greatest)
-
     def running_min(self, rows: DataFrame, name: str, value: Column, backwards: bool = False) -> DataFrame:
         """Add the least `value` up to each row or, going backwards, from each row on."""
         return self._running(rows, name, value, F.min, F.least, backwards)
@@ -111,14 +107,11 @@ class Timeline:
         )
 
     def _assign_slices(self, rows: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
-        """Number each row's slice by binary search for the count of cuts at or before it."""
+        """Number each row's slice by the count of cuts at or before it."""
         rows = join_null_safe(rows, F.broadcast(cuts), self._keys, "left").selectExpr(
-            "*", f"{nulls_last(self._order)} AS _place", f"_cuts IS NOT NULL AS {_IS_CUT}", f"0 AS {_SLICE}"
+            "*", f"{nulls_last(self._order)} AS _place", f"_cuts IS NOT NULL AS {_IS_CUT}"
         )
-        for bit in reversed(range(most_cuts.bit_length())):
-            advance = f"IF(get(_cuts, {_SLICE} + {2**bit - 1}) <= _place, {2**bit}, 0)"
-            rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} + {advance}"))
-        return rows.drop("_cuts", "_place")
+        return with_count_below(rows, _SLICE, "_cuts", "<= _place", most_cuts).drop("_cuts", "_place")
 
     def _collapse(self, rows: DataFrame) -> DataFrame:
         """Merge equal rows.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daybook.functions.rows import nulls_last
 from daybook.functions.times import epoch_micros
 from daybook.schemas import EVENT_COLUMNS
+from daybook.session import materialize
 
 
 def latest_versions(events: DataFrame, by: str) -> DataFrame:
@@ -25,5 +26,6 @@ def latest_versions(events: DataFrame, by: str) -> DataFrame:
 
 def rows_with_repeated_ids(events: DataFrame) -> DataFrame:
     """The rows whose id another row has too, found from the ids alone."""
-    repeated = events.groupBy("id").count().where("count > 1").select("id")
+    # Once their true size is known, a few repeated ids are broadcast and the wide rows stay in place.
+    repeated = materialize(events.groupBy("id").count().where("count > 1").select("id"))
     return events.join(repeated, "id", "left_semi")

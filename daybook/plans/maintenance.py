@@ -45,7 +45,7 @@ def upsert_by_id(warehouse: Warehouse, increment: DataFrame) -> DataFrame:
     replaced = materialize(warehouse.events.locate(winners.select("id")))
     warehouse.events.merge(_stamped(winners), replaced, ["id"])
     updated = replaced.selectExpr("id", "'updated' AS outcome").distinct()
-    return winners.select("id").join(updated, "id", "left").fillna({"outcome": "inserted"})
+    return materialize(winners.select("id").join(updated, "id", "left").fillna({"outcome": "inserted"}))
 
 
 def append_unseen(warehouse: Warehouse, processed: DataFrame) -> DataFrame:

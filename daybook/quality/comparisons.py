@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from daybook.functions.rows import is_too_long, literal
 from daybook.operators.calendar import calendar_of, with_day
-from daybook.operators.frames import unpivot_as_text
+from daybook.operators.frames import look_up, unpivot_as_text
 from daybook.operators.screening import OFF_DAY
 from daybook.schemas import EVENT_COLUMNS, TEXT_COLUMNS
+from daybook.session import materialize
 
 
 def presence_in_target(increment: DataFrame, target: DataFrame) -> DataFrame:
     """For each id of the increment, how often either side holds it."""
-    staged = increment.where("id IS NOT NULL").groupBy("id").agg(F.count("*").alias("increment_rows"))
+    staged = materialize(increment.where("id IS NOT NULL").groupBy("id").agg(F.count("*").alias("increment_rows")))
     found = target.join(staged, "id", "left_semi").groupBy("id").count()
     return staged.join(found, "id", "left").selectExpr(
         "id", "increment_rows", "zeroifnull(count) AS target_rows", "count IS NOT NULL AS present"
@@ -48,7 +49,7 @@ def change_feed(increment: DataFrame, target: DataFrame, day: date) -> DataFrame
         F.sum("new_rows").alias("new_rows"),
     )
     # Only the few changed ids are compared value by value.
-    of_changed_ids = versions.join(per_id.where("change = 'changed'").select("id"), "id", "left_semi")
+    of_changed_ids = look_up(versions, per_id.where("change = 'changed'").select("id"), ["id"], "left_semi")
     one_sided_values = (
         unpivot_as_text(of_changed_ids, ["id", "old_rows", "new_rows"], EVENT_COLUMNS)
         .groupBy("id", "column_name", "value")

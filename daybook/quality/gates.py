@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.rows import literal
+from daybook.operators.frames import look_up
+from daybook.session import materialize
 
 
 class CheckFailed(ValueError):
@@ -38,7 +40,7 @@ def query_returns_rows(spark: SparkSession, name: str, query: str, args: Mapping
 
 def ids_are_present(name: str, increment: DataFrame, target: DataFrame) -> Gate:
     """Every row of `increment` has an id, and `target` holds it."""
-    missing = increment.select("id").join(target.select("id").distinct(), "id", "left_anti")
+    missing = look_up(increment.select("id"), target.select("id").distinct(), ["id"], "left_anti")
     return Gate(name, missing, lists_faults=True)
 
 
@@ -50,7 +52,7 @@ def ids_are_unique(name: str, events: DataFrame) -> Gate:
 def load_gates(staging: DataFrame, target: DataFrame, sequence: DataFrame) -> list[Gate]:
     """Everything that should hold after a load."""
     # The large target is only ever probed with the increment's ids, never the other way round.
-    found = target.select("id").join(staging.select("id").distinct(), "id", "left_semi")
+    found = target.select("id").join(materialize(staging.select("id").distinct()), "id", "left_semi")
     return [
         Gate("staging_not_empty", staging),
         Gate("target_not_empty", target),

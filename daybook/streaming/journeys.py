@@ -14,7 +14,7 @@ from daybook.analytics.attribution import abandoned_checkouts
 from daybook.functions.filters import HAS_USER_AND_TIME
 from daybook.functions.rows import nulls_last
 from daybook.operators.calendar import distinct_days, with_day
-from daybook.operators.frames import join_null_safe
+from daybook.operators.frames import join_null_safe, look_up
 from daybook.operators.spans import SESSION_GAP, event_spans, merge_spans
 from daybook.operators.timeline import Timeline
 from daybook.session import ScratchTable
@@ -85,7 +85,7 @@ def _events_near(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per user, the stored events among the arrived ones, and the closest one on either side."""
     place = nulls_last(_LINKED_EVENT[1:])
     spans = arrived.groupBy("user_id").agg(F.expr(f"min({place}) AS first"), F.expr(f"max({place}) AS last"))
-    history = stored.selectExpr("user_id", f"{place} AS place", "struct(*) AS row").join(spans, "user_id")
+    history = look_up(stored.selectExpr("user_id", f"{place} AS place", "struct(*) AS row"), spans, ["user_id"])
     closest = history.groupBy("user_id").agg(
         F.expr("max_by(row, place) FILTER (WHERE place < first) AS before"),
         F.expr("min_by(row, place) FILTER (WHERE place > last) AS after"),

@@ -2,6 +2,7 @@
 
 from daybook import Snapshot
 from daybook.operators.conform import UNLOADABLE, conform, conformed_events
+from daybook.operators.frames import look_up
 from daybook.operators.sequence import event_sequence
 from daybook.quality.comparisons import change_feed
 from daybook.sources.responses import parse_responses, refused_files
@@ -30,6 +31,16 @@ def test_the_sequence_reads_three_columns_and_shuffles_once(spark, data_dir, cap
     assert "PushedFilters: [IsNotNull(user_id)]" in plan
 
 
+def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(0, 50_000, 1, 8).selectExpr("IF(id < 1000, id, -1) AS key", "md5(string(id)) AS payload")
+    joined = look_up(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 50_000
+    assert "skew=true" in plan_of(joined, capsys)
+
+
 def test_a_report_on_one_day_reads_one_partition_of_the_event_table(spark, warehouse, capsys):
     given = events(spark, event("a", at(0)), event("b", at(1)))
     warehouse.events.append(given)
