@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.analytics.journeys import step_pairs
+from daybook.operators.calendar import with_day
 from daybook.operators.frames import unpivot_as_text
 
 # HyperLogLog with 2^14 registers: about 0.8 percent standard error in at most 16 kB.
@@ -17,7 +18,7 @@ _QUANTILE_ACCURACY = 10_000
 
 def daily_audience_sketches(events: DataFrame) -> DataFrame:
     """Per day and source, a sketch of the distinct `users` and one of the distinct `devices`."""
-    dated = events.where("created_at IS NOT NULL").withColumn("day", F.col("created_at").cast("date"))
+    dated = with_day(events).where("day IS NOT NULL")
     # The sketch skips empty text, which is a value here, so every value gets a leading character.
     return dated.groupBy("day", "event_source").agg(
         F.expr(f"hll_sketch_agg(':' || user_id, {_HLL_PRECISION}) AS users"),
@@ -61,7 +62,8 @@ def hot_keys(events: DataFrame, columns: Sequence[str], min_share: float = 0.01)
 
     suspects = reduce(DataFrame.unionByName, map(candidates, columns)).selectExpr("*", "value AS suspect")
     cells = unpivot_as_text(events, [], columns).where("value IS NOT NULL")
-    counted = cells.join(F.broadcast(suspects), ["column_name", "value"], "left").groupBy("column_name", "suspect").count()
+    matched = cells.join(F.broadcast(suspects), ["column_name", "value"], "left")
+    counted = matched.groupBy("column_name", "suspect").count()
     return counted.selectExpr(
         "column_name",
         "suspect AS value",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions.rows import literal
 from daybook.functions.times import MICROS_PER_SECOND, micros_between
 from daybook.learning.logistic import with_probability
+from daybook.operators.calendar import with_day
 from daybook.session import materialize
 
 _MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
@@ -38,18 +39,16 @@ def churn_scores(
 
 def _users_at(events: DataFrame, day: date, lookback: timedelta, horizon: timedelta) -> DataFrame:
     """The users active before the start of `day`, their features, and as `label` whether they left."""
+    known = with_day(events).where("user_id IS NOT NULL")
 
     def between(start: date, end: date) -> DataFrame:
-        return events.where(f"user_id IS NOT NULL AND created_at >= {_midnight(start)} AND created_at < {_midnight(end)}")
+        return known.where(f"day >= {literal(start)} AND day < {literal(end)}")
 
-    active_days = between(day - lookback, day).groupBy("user_id", F.col("created_at").cast("date")).agg(
-        (micros_between("max(created_at)", _midnight(day)) / _MICROS_PER_DAY).alias("age"),
+    midnight = f"CAST({literal(day)} AS TIMESTAMP_NTZ)"
+    active_days = between(day - lookback, day).groupBy("user_id", "day").agg(
+        (micros_between("max(created_at)", midnight) / _MICROS_PER_DAY).alias("age"),
         F.expr("bool_or(event_source = 'APP') AS used_app"),
     )
     users = active_days.groupBy("user_id").agg(*(F.expr(value).alias(name) for name, value in _FEATURES.items()))
     returners = between(day, day + horizon).selectExpr("user_id", "false AS label").distinct()
     return users.join(returners, "user_id", "left").fillna({"label": True})
-
-
-def _midnight(day: date) -> str:
-    return f"CAST({literal(day)} AS TIMESTAMP_NTZ)"

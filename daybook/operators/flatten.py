@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from daybook.functions.rows import literal
 from daybook.schemas import quoted
 
 # More names than this means that keys carry data, such as ids, and no wide table can serve them.
@@ -24,12 +24,12 @@ def spread_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         raise ValueError(f"The data has more than {MAX_COLUMNS} distinct keys; keep it as a map instead.")
     names = sorted(name for (name,) in found)
     stored = {name: _ESCAPE + name if not name or name in keys else name for name in names}
-    return rows.selectExpr(*keys, *(f"cells[{literal(name)}] AS {quoted(stored[name])}" for name in names))
+    return rows.select(*keys, *(F.col("cells")[name].alias(stored[name]) for name in names))
 
 
 def filled_cells(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The non-null cells of a table made by `spread_cells`, as `column_name` and `value`."""
-    columns = (name for name in wide.columns if name not in keys)
-    pairs = ", ".join(f"{literal(name.removeprefix(_ESCAPE))}, {quoted(name)}" for name in columns)
-    cells = f"explode(CAST(map({pairs}) AS MAP<STRING, STRING>)) AS (column_name, value)"
-    return wide.selectExpr(*keys, cells).where("value IS NOT NULL")
+    columns = [name for name in wide.columns if name not in keys]
+    names = F.lit([name.removeprefix(_ESCAPE) for name in columns])
+    cells = F.map_from_arrays(names, F.array(*map(quoted, columns))).cast("map<string, string>")
+    return wide.select(*keys, F.explode(cells).alias("column_name", "value")).where("value IS NOT NULL")

@@ -62,7 +62,7 @@ def deduplicate(warehouse: Warehouse) -> DataFrame:
     """Keep only the last-loaded row of every id. Returns the repaired ids with their `removed_count`."""
     table = warehouse.events
     repeated = materialize(rows_with_repeated_ids(table.read()))
-    winners = latest_versions(repeated, "insert_dtime")
+    winners = materialize(latest_versions(repeated, "insert_dtime"))
     table.merge(winners.drop("row_count"), repeated.select("id", "event_date").distinct(), ["id"])
     enforce(ids_are_unique("target_id_unique", table.read()))
     return winners.selectExpr("id", "row_count - 1 AS removed_count")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from daybook.functions.rows import literal
 from daybook.operators.conform import UNLOADABLE_ON_DAY, conform, conformed_events, rejected_records
+from daybook.operators.frames import join_null_safe
 from daybook.operators.screening import OFF_DAY, TABLE_LIMITS, Rules, accepted, rejected, with_reasons
 from daybook.operators.sequence import event_sequence
 from daybook.quality.gates import CheckFailed, Gate, enforce, ids_are_present
@@ -109,7 +110,8 @@ def screen(warehouse: Warehouse, step: str, events: DataFrame, rules: Rules, day
     findings = rejected(screened).selectExpr("*", f"{literal(step)} AS step")
     quarantine, columns = warehouse.rejected_events, [*EVENT_COLUMNS, "reasons", "step"]
     if days is None:
-        quarantine.append(findings.select(columns).exceptAll(quarantine.read(step=[step]).select(columns)))
+        known = quarantine.read(step=[step]).select(*EVENT_COLUMNS).distinct()
+        quarantine.append(join_null_safe(findings.select(columns), known, EVENT_COLUMNS, "left_anti"))
     else:
         quarantine.replace(findings.select(*columns, "dt"), step=[step], dt=days)
     return accepted(screened)

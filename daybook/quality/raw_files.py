@@ -16,8 +16,10 @@ def audit_files(responses: DataFrame) -> DataFrame:
 def paging_gaps(responses: DataFrame) -> DataFrame:
     """Per day and source, whether the extract has a first page and followed every continuation token."""
     # Record ids and tokens become rows of one shape, so that the bodies are parsed only once.
-    roles = "array('file') || IF(usable, array('offered', 'followed') || array_repeat('record', size(records)), array())"
-    values = "array(string(NULL)) || IF(usable, array(next_offset, request_offset) || records.id, array())"
+    roles_in_body = "array('offered', 'followed') || array_repeat('record', size(records))"
+    values_in_body = "array(next_offset, request_offset) || records.id"
+    roles = f"array('file') || IF(usable, {roles_in_body}, array())"
+    values = f"array(string(NULL)) || IF(usable, {values_in_body}, array())"
     parsed = parse_responses(responses, with_fields=False).withColumn("usable", F.expr(IS_USABLE))
     mentioned = parsed.selectExpr(
         "dt", "source_table", "usable", f"inline(arrays_zip({roles}, {values})) AS (role, value)"

@@ -1,7 +1,7 @@
 """The records of the two source tables, and the shape in which the source's API prints them."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,10 @@ def records_of_days(records: DataFrame, days: Collection[date], keep_midnight: b
     The source is asked for times strictly between two midnights, so by default an event at exactly
     00:00:00 belongs to no day. `keep_midnight` gives it to the day that it starts.
     """
+    if days:
+        # An offset moves a time by less than a day, so a range on the text lets the scan skip files.
+        earliest, beyond = min(days) - timedelta(days=1), max(days) + timedelta(days=2)
+        records = records.where(f"created_at >= '{earliest}' AND created_at < '{beyond}'")
     timed = with_event_time(records)
     if not keep_midnight:
         timed = timed.where(~is_midnight(F.col("event_time")))

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,7 +162,7 @@ class Table:
         found = set()
         for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
             levels = (level.split("=", 1) for level in path.split("/"))
-            partition = {column: None if value == _NULL_PARTITION else value for column, value in levels}
+            partition = {column: None if value == _NULL_PARTITION else unquote(value) for column, value in levels}
             if all(partition[column] in values for column, values in wanted.items()):
                 found.add(tuple(partition.values()))
         return found

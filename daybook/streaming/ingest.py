@@ -4,23 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook import schemas
-from daybook.functions.rows import fingerprint
 from daybook.operators.conform import MALFORMED, UNLOADABLE, conform, conformed_events, rejected_records
 from daybook.operators.screening import TABLE_LIMITS
 from daybook.sources.responses import HAS_RECORD, parse_responses, refused_files, response_records
-from daybook.sources.warehouse import EVENT_DATE, LOAD_TIME, REFUSED_FILE, REJECTED_RECORD, Warehouse
+from daybook.sources.warehouse import LOAD_TIME, REFUSED_FILE, REJECTED_RECORD, Warehouse
 from daybook.streaming.sinks import (
     AVAILABLE_NOW,
+    BY_EVENT_DATE,
     AppendSink,
+    DistinctSink,
     MergeSink,
     StreamJob,
     Trigger,
     for_each_batch,
-    state_on_disk,
 )
 
-_BY_EVENT_DATE = {"day": "event_date", "derived": EVENT_DATE, "sort_by": ("created_at",)}
-
 
 def process_responses(warehouse: Warehouse, responses: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamJob:
     """Conform each API response as it lands and append its events to `live_processed_events`."""
@@ -42,7 +40,7 @@ def process_responses(warehouse: Warehouse, responses: DataFrame, trigger: Trigg
 def load_records(warehouse: Warehouse, records: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamJob:
     """Append each loadable source record to `live_events`, however late it is; quarantine the rest."""
     columns = {"record_id": "STRING", **schemas.EVENT, **LOAD_TIME}
-    events = AppendSink(warehouse, "live_events", columns, refuses=TABLE_LIMITS, **_BY_EVENT_DATE)
+    events = AppendSink(warehouse, "live_events", columns, refuses=TABLE_LIMITS, **BY_EVENT_DATE)
     quarantine = AppendSink(warehouse, "live_events_rejects", REJECTED_RECORD)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -72,15 +70,10 @@ def keep_latest_versions(warehouse: Warehouse, records: DataFrame, trigger: Trig
 
 
 def drop_repeats(warehouse: Warehouse, events: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamJob:
-    """Append to `distinct_events` the first delivery of each event and no later one, ever.
-
-    There is no watermark, so the state grows with the events: 32 bytes of digest each, on disk.
-    """
-    digested = events.selectExpr(*schemas.EVENT_COLUMNS, f"{fingerprint(schemas.EVENT_COLUMNS)} AS digest")
-    firsts = digested.dropDuplicates(["digest"]).drop("digest")
-    sink = AppendSink(warehouse, "distinct_events", schemas.EVENT, **_BY_EVENT_DATE)
-    with state_on_disk(warehouse.spark):
-        return StreamJob(sink.table, [for_each_batch(warehouse, "drop_repeats", firsts, sink.write, trigger)])
+    """Append to `distinct_events` the first delivery of each event; rows that differ anywhere all count."""
+    sink = DistinctSink(warehouse, "distinct_events", schemas.EVENT)
+    deliveries = events.select(*schemas.EVENT_COLUMNS)
+    return StreamJob(sink.table, [for_each_batch(warehouse, "drop_repeats", deliveries, sink.write, trigger)])
 
 
 def _newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -22,11 +22,11 @@ from daybook.sources.warehouse import EVENT_DATE, Warehouse
 from daybook.streaming.sinks import (
     AVAILABLE_NOW,
     AppendSink,
+    DistinctSink,
     MergeSink,
     StreamJob,
     Trigger,
     for_each_batch,
-    state_on_disk,
 )
 
 _LINKED_EVENT = ["user_id", "created_at", "event_id"]
@@ -50,15 +50,16 @@ def keep_sessions(
     warehouse: Warehouse, events: DataFrame, trigger: Trigger = AVAILABLE_NOW, gap: timedelta = SESSION_GAP
 ) -> StreamJob:
     """Keep in `live_sessions` each user's sessions, merging those that a late event bridges."""
-    firsts = events.select("user_id", "created_at", "id").dropna().dropDuplicates()
+    arrivals = events.select("user_id", "created_at", "id").dropna()
+    counted = DistinctSink(warehouse, "session_events", dict(arrivals.dtypes))
     columns = {"user_id": "STRING", "started_at": "TIMESTAMP_NTZ", "ended_at": "TIMESTAMP_NTZ", "event_count": "BIGINT"}
     sink = MergeSink(warehouse, "live_sessions", columns, ["user_id", "started_at"], time="started_at")
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        sink.write(lambda stored: _remerge(stored, arrived, gap), batch_id)
+        new_events = counted.write(arrived, batch_id)
+        sink.write(lambda stored: _remerge(stored, new_events, gap), batch_id)
 
-    with state_on_disk(warehouse.spark):
-        return StreamJob(sink.table, [for_each_batch(warehouse, "keep_sessions", firsts, store, trigger)])
+    return StreamJob(sink.table, [for_each_batch(warehouse, "keep_sessions", arrivals, store, trigger)])
 
 
 def keep_abandoned_checkouts(warehouse: Warehouse, events: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamJob:

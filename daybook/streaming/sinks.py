@@ -1,27 +1,28 @@
 """Ways of writing micro-batches to warehouse tables so that each takes effect exactly once.
 
 Spark repeats a batch, with the same id and rows, if a stream stops before the batch is committed.
+Batch ids are stored with the data, so a job's saved progress and its tables belong together.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.rows import literal
+from daybook.functions.rows import fingerprint, literal
+from daybook.operators.calendar import distinct_days, with_day
 from daybook.session import cached
 from daybook.sources.table import Table
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.warehouse import EVENT_DATE, Warehouse
 
 # Arguments of `DataStreamWriter.trigger`. This one works off what has arrived and then stops.
 Trigger = Mapping[str, object]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The layout of the event table, for an `AppendSink`.
+BY_EVENT_DATE = {"day": "event_date", "derived": EVENT_DATE, "sort_by": ("created_at",)}
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ def for_each_batch(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], object],
     trigger: Trigger,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -81,17 +82,6 @@ def for_each_batch(
     )
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the queries started in this block keep their state in RocksDB rather than on the heap."""
-    previous = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE, previous)
-
-
 class AppendSink:
     """A table that gives each batch its own partitions, which a repeated batch overwrites."""
 
@@ -106,6 +96,28 @@ class AppendSink:
         self.table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 
+class DistinctSink:
+    """A table that takes the first delivery of each event and no later one, however late.
+
+    The table is its own memory: a repeat has the date of the original, so a batch is held against
+    the stored digests of its own days only. Unlike `dropDuplicates` on a stream, this keeps no state
+    that grows for ever, and thins out a flood of copies before they are shuffled.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, columns: Mapping[str, str]):
+        self._columns = list(columns)
+        self._sink = AppendSink(warehouse, name, {**columns, "digest": "BINARY"}, **BY_EVENT_DATE)
+        self.table = self._sink.table
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add those of a batch's rows that no earlier batch had, once each, and return them."""
+        days = distinct_days(with_day(rows))
+        seen = self.table.read(event_date=days).where(F.col("batch_id") != batch_id).select("digest")
+        distinct = rows.select(self._columns).distinct().selectExpr("*", f"{fingerprint(self._columns)} AS digest")
+        self._sink.write(distinct.join(seen, "digest", "left_anti"), batch_id)
+        return self.table.read(event_date=days, batch_id=[batch_id]).select(self._columns)
+
+
 class MergeSink:
     """A table, partitioned by the date of a `time` column, whose rows are replaced by key.
 

@@ -110,8 +110,8 @@ def test_a_day_lies_between_its_utc_midnights(spark, keep_midnight, ids):
     given = records(
         spark,
         record("start", "2021-05-01T02:00:00+02:00"),
-        record("first", "2021-05-01T00:00:00.000001Z"),
-        record("last", "2021-05-01T23:59:59.999999"),
+        record("first", "2021-04-30T00:01:00.000001-23:59"),
+        record("last", "2021-05-02T23:58:59.999999+23:59"),
         record("end", "2021-05-02T00:00:00Z"),
         record("unreadable", "n/a"),
     )

@@ -19,6 +19,23 @@ from tests.support import at, duckdb_on, event, events, rows_of, values_of
 CUTOFF = datetime(2021, 4, 17)
 BEFORE_CUTOFF = f"created_at < TIMESTAMP_NTZ '{CUTOFF}'"
 
+FACTS = {
+    "predict_next_event": f"""
+        SELECT user_id, created_at, id, event_type, next_type AS actual_type
+        FROM ({plain_sql(QUERIES["enriched_event_sequence"])})
+        WHERE created_at >= '{CUTOFF}' AND next_type IS NOT NULL""",
+    "predict_user_churn": f"""
+        SELECT user_id, max(created_at) < '{CUTOFF}' AS churned FROM event_target
+        WHERE user_id IS NOT NULL AND created_at >= '2021-03-20' AND created_at < '2021-05-01'
+        GROUP BY user_id HAVING min(created_at) < '{CUTOFF}'""",
+    "segment_users": """
+        SELECT user_id, count_if(event_source = 'WEB') / count(*) AS web_share,
+               count(*) FILTER (event_type IN ('quote_start', 'quote_view', 'checkout_start', 'purchase'))
+                   / count(*) AS quote_share
+        FROM (SELECT DISTINCT user_id, id, event_source, event_type FROM event_target)
+        WHERE user_id IS NOT NULL GROUP BY user_id""",
+}
+
 
 @pytest.fixture
 def sample(spark, data_dir):
@@ -30,6 +47,12 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / positives / (~labels).sum()
 
 
+@pytest.mark.parametrize("name", FACTS)
+def test_the_facts_beside_the_predictions_are_exact(spark, odd_dir, name):
+    columns = duckdb_on(odd_dir).sql(FACTS[name]).columns
+    assert assert_matches_sql(QUERIES[name](spark, odd_dir).select(columns), FACTS[name], odd_dir) > 0
+
+
 def test_next_event_keeps_up_with_the_most_common_successor(sample):
     result = next_event.predict_next_types(sample, CUTOFF).toPandas()
     training = step_pairs(sample.where(BEFORE_CUTOFF)).select("event_type", "next_type").toPandas()

@@ -5,6 +5,7 @@ from daybook.operators.conform import UNLOADABLE, conform, conformed_events
 from daybook.operators.frames import look_up
 from daybook.operators.sequence import event_sequence
 from daybook.quality.comparisons import change_feed
+from daybook.sources.records import records_of_days
 from daybook.sources.responses import parse_responses, refused_files
 from tests.support import DAY, at, event, events
 
@@ -24,6 +25,11 @@ def test_conforming_needs_no_shuffle_and_no_python_and_no_filter_parses_again(sp
         assert conditions and not any("parseJson" in line for line in conditions)
 
 
+def test_an_extract_pushes_its_days_down_to_the_source_scan(spark, data_dir, capsys):
+    plan = plan_of(records_of_days(Snapshot(spark, data_dir).records, [DAY]), capsys)
+    assert "GreaterThanOrEqual(created_at,2021-04-30), LessThan(created_at,2021-05-03)" in plan
+
+
 def test_the_sequence_reads_three_columns_and_shuffles_once(spark, data_dir, capsys):
     plan = plan_of(event_sequence(Snapshot(spark, data_dir).events), capsys)
     assert plan.count(") Exchange") == 1
