@@ -54,7 +54,7 @@ def _late(args: Args) -> None:
 
 
 def _replay(args: Args) -> None:
-    """Rebuild every day that has landed API responses."""
+    """Rebuild every day of the raw zone from its files alone."""
     warehouse = _warehouse(args)
     if args.responses:
         steps.land_responses(warehouse, read_response_files(warehouse.spark, args.responses))

@@ -18,7 +18,7 @@ _SHARES = {
 _GRID_STEPS = 64
 
 
-def segment_users(events: DataFrame, segments: int = 4, attempts: int = 3) -> DataFrame:
+def segment_users(events: DataFrame, segments: int = 4, attempts: int = 2) -> DataFrame:
     """Each user's shares of web, quote and claim events, and the `segment` whose centre is nearest.
 
     k-means runs on the weighted cells of a fixed grid rather than on the users. Its iterations then

@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.rows import nulls_last
-from daybook.operators.frames import join_null_safe, with_count_below
+from daybook.operators.frames import computed_once, join_null_safe, with_count_below
 from daybook.session import materialize
 
 # Session setting: keys with fewer rows than this are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.daybook.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 250_000
+DEFAULT_MIN_SLICE_ROWS = 100_000
 
 # Slices grow with the input so that there are about this many at most. That bounds the sample, and
 # both tables that are broadcast: the cut points and the slices' running totals.
@@ -111,7 +111,9 @@ class Timeline:
         rows = join_null_safe(rows, F.broadcast(cuts), self._keys, "left").selectExpr(
             "*", f"{nulls_last(self._order)} AS _place", f"_cuts IS NOT NULL AS {_IS_CUT}"
         )
-        return with_count_below(rows, _SLICE, "_cuts", "<= _place", most_cuts).drop("_cuts", "_place")
+        rows = with_count_below(rows, _SLICE, "_cuts", "<= _place", most_cuts).drop("_cuts", "_place")
+        # The optimizer traces join keys to their origin, in time exponential in the search's steps.
+        return computed_once(rows, _SLICE, F.col(_SLICE))
 
     def _collapse(self, rows: DataFrame) -> DataFrame:
         """Merge equal rows.
@@ -128,16 +130,28 @@ class Timeline:
 
         Every cut is a row of the slice it starts, so no slice between two others is empty.
         """
+        cut_rows = self._sliced.where(_IS_CUT)
+        ends = self._outermost_rows(cut_rows) if reach == 1 else self._outer_rows(cut_rows, reach)
+        return ends.selectExpr(
+            *self._keys, *self._order, _IS_CUT, f"{_SLICE} + _step AS {_SLICE}", f"true AS {_IS_LENT}"
+        )
+
+    def _outer_rows(self, rows: DataFrame, reach: int) -> DataFrame:
+        """The `reach` rows at either end of each slice, once per `_step` towards the slices beyond."""
         window = self._window()
-        ends = self._collapse(self._sliced.where(_IS_CUT)).withColumns({
+        ends = self._collapse(rows).withColumns({
             "_is_head": F.lag("copies", reach).over(window).isNull(),
             "_is_tail": F.lead("copies", reach).over(window).isNull(),
         })
         steps = f"array_remove(sequence(IF(_is_head, -{reach}, 0), IF(_is_tail, {reach}, 0)), 0)"
-        lent = ends.where("_is_head OR _is_tail").withColumn("_step", F.expr(f"explode({steps})"))
-        return lent.selectExpr(
-            *self._keys, *self._order, _IS_CUT, f"{_SLICE} + _step AS {_SLICE}", f"true AS {_IS_LENT}"
-        )
+        return ends.where("_is_head OR _is_tail").withColumn("_step", F.expr(f"explode({steps})"))
+
+    def _outermost_rows(self, rows: DataFrame) -> DataFrame:
+        """`_outer_rows` for a reach of one, as an aggregate that spares the hot keys a second shuffle."""
+        place = nulls_last(self._order)
+        ends = rows.groupBy(*self._partition).agg(F.expr(f"map(-1, min({place}), 1, max({place})) AS _ends"))
+        stepped = ends.selectExpr(*self._partition, "explode(_ends) AS (_step, _end)")
+        return stepped.select(*self._partition, "_step", *(f"_end.{name}" for name in self._order))
 
     def _window(self, backwards: bool = False) -> WindowSpec:
         direction = F.desc_nulls_first if backwards else F.asc_nulls_last

@@ -51,11 +51,18 @@ def backfill(
     return days
 
 
-def replay(warehouse: Warehouse, days: Days | None = None) -> None:
-    """Rebuild `days`, or every day that has any, from the landed API responses alone."""
-    days = warehouse.raw_responses.days() if days is None else days
-    steps.process_responses(warehouse, days)
-    _load_screened_days(warehouse, days)
+def replay(warehouse: Warehouse) -> None:
+    """Rebuild every day of the raw zone from its files alone, without asking the sources.
+
+    A day that was landed both ways is taken from its API responses.
+    """
+    response_days = warehouse.raw_responses.days()
+    record_days = warehouse.raw_records.days() - response_days
+    if response_days:
+        steps.process_responses(warehouse, response_days)
+    if record_days:
+        steps.process_records(warehouse, record_days)
+    _load_screened_days(warehouse, response_days | record_days)
 
 
 def reload_days(warehouse: Warehouse, days: Days) -> None:

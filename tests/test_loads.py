@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 
@@ -118,7 +116,7 @@ def test_loading_by_arrival_continues_from_the_saved_time(spark, warehouse, open
     assert rows_of(loads.load_arrivals(open_warehouse(), source, days, at(3))) == [(day(0), 1, 1, 2)]
 
 
-def test_replay_from_the_files_of_an_api_client(spark, warehouse, tmp_path: Path):
+def test_replay_from_extracted_days_and_the_files_of_an_api_client(spark, warehouse, source, tmp_path):
     def fields(event_id, time="2021-05-01T00:00:00Z"):
         return {"ID": event_id, "CREATED_AT": time, "USER_ID": "u"}
 
@@ -130,8 +128,9 @@ def test_replay_from_the_files_of_an_api_client(spark, warehouse, tmp_path: Path
     (folder / "notes.json").write_text(page(fields("not a source")))
 
     steps.land_responses(warehouse, read_response_files(spark, str(folder.parent)))
+    steps.extract(warehouse, source, [day(1)])
     loads.replay(warehouse)
-    assert rows_of(warehouse.events.read(), "id", "event_source") == [("a", "APP"), ("b", "WEB")]
+    assert rows_of(warehouse.events.read(), "id", "event_source") == [("a", "APP"), ("b", "WEB"), ("c", "APP")]
     assert rows_of(warehouse.rejected_records.read(), "id", "position", "reasons") == [("stray", 2, ["off_day"])]
     assert rows_of(warehouse.refused_files.read(), "file_name", "error_type") == [
         ("raw-events/dt=2021-05-01/web_events 3+.json", "NOT_FOUND")
