@@ -83,8 +83,12 @@ def load_day_by_day(
     days = warehouse.processed.days()
     pending = sorted(days - set(map(date.fromisoformat, warehouse.notes(topic))))
     events = steps.screen_processed(warehouse, pending)
+    days_with_rows = distinct_days(events, "dt")
     for day in pending:
-        warehouse.events.replace(events.where(is_one_of("dt", [day])).select(*EVENT_COLUMNS), event_date=[day])
+        if day in days_with_rows:
+            warehouse.events.overwrite_partitions(events.where(is_one_of("dt", [day])).select(*EVENT_COLUMNS))
+        else:
+            warehouse.events.delete(event_date=[day])
         after_write(day)
         warehouse.note(topic, day)
     expected = steps.loadable_processed(warehouse, days)

@@ -71,7 +71,8 @@ def deduplicate(warehouse: Warehouse) -> DataFrame:
 def widen(warehouse: Warehouse, processed: DataFrame, columns: Sequence[str]) -> None:
     """Add text `columns` to the event table and fill them, by id, from processed events.
 
-    Where an id has several values that fit the table, the least is taken.
+    Where an id has several values that fit the table, the least is taken. Loads write only the
+    standard columns, so run this again for days that are loaded later.
     """
     table = warehouse.events
     table.add_columns(dict.fromkeys(columns, "STRING"))

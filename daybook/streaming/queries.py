@@ -4,11 +4,12 @@ Every function takes a session and the folder of a `Snapshot`, replays the snaps
 the real job in a sandbox warehouse, with a stop and restart halfway, and returns the job's table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.analytics.journeys import STEP
 from daybook.schemas import APP_TABLE, EVENT_COLUMNS, WEB_TABLE
 from daybook.sources.records import union_sources
 from daybook.sources.snapshot import Snapshot
@@ -55,22 +56,22 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct event once, however often it was delivered."""
-    return _replay_events(spark, data_dir, ingest.drop_repeats).select(*EVENT_COLUMNS)
+    return _replay_events(spark, data_dir, ingest.drop_repeats, EVENT_COLUMNS).select(*EVENT_COLUMNS)
 
 
 def stream_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's events with their previous and next one, late events in their place."""
-    return _replay_events(spark, data_dir, journeys.keep_sequence).drop("day")
+    return _replay_events(spark, data_dir, journeys.keep_sequence, STEP).drop("day")
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's sessions, merged wherever a late event bridged a pause."""
-    return _replay_events(spark, data_dir, journeys.keep_sessions).drop("day")
+    return _replay_events(spark, data_dir, journeys.keep_sessions, STEP).drop("day")
 
 
 def stream_abandoned_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkouts that no purchase followed within an hour."""
-    return _replay_events(spark, data_dir, journeys.keep_abandoned_checkouts).drop("event_date")
+    return _replay_events(spark, data_dir, journeys.keep_abandoned_checkouts, STEP).drop("event_date")
 
 
 def _replay_records(spark: SparkSession, data_dir: str, job: Job) -> DataFrame:
@@ -80,6 +81,7 @@ def _replay_records(spark: SparkSession, data_dir: str, job: Job) -> DataFrame:
     return replay(sources, "stored_at", lambda app, web: job(warehouse, union_sources(app, web)))
 
 
-def _replay_events(spark: SparkSession, data_dir: str, job: Job) -> DataFrame:
+def _replay_events(spark: SparkSession, data_dir: str, job: Job, columns: Sequence[str]) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
-    return replay([snapshot.events], "insert_dtime", partial(job, snapshot.sandbox()))
+    deliveries = snapshot.events.select(*columns, "insert_dtime")
+    return replay([deliveries], "insert_dtime", partial(job, snapshot.sandbox()))

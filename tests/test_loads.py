@@ -87,8 +87,9 @@ def test_backfill_clears_silent_days_and_its_ledger_notices_a_loss(spark, wareho
 
 
 def test_a_resumed_load_leaves_finished_days_unwritten(spark, warehouse, open_warehouse):
-    rows = [{**event(str(n), at(n)), "dt": day(n)} for n in range(3)]
+    rows = [{**event(event_id, at(n)), "dt": day(n)} for n, event_id in enumerate(["0", "1", "2", None])]
     warehouse.processed.append(frame(spark, schemas.PROCESSED_EVENT, rows))
+    warehouse.events.append(events(spark, event("on a day with nothing loadable", at(3))))
 
     def stop(written):
         if written == day(1):
@@ -99,7 +100,7 @@ def test_a_resumed_load_leaves_finished_days_unwritten(spark, warehouse, open_wa
     first_day = rows_of(warehouse.events.read(event_date=[day(0)]))
 
     restarted = open_warehouse()
-    assert loads.load_day_by_day(restarted, "catch_up") == [day(1), day(2)]
+    assert loads.load_day_by_day(restarted, "catch_up") == [day(1), day(2), day(3)]
     assert rows_of(restarted.events.read(event_date=[day(0)])) == first_day
     assert values_of(restarted.sequence.read(), "event_id") == ["0", "1", "2"]
 

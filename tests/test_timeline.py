@@ -43,6 +43,13 @@ def test_a_hot_key_is_cut_evenly_whatever_its_times(spark, setting, time):
     assert sizes.agg(F.max("count")).first()[0] < 2_500
 
 
+def test_thousands_of_slices_keep_positions_exact(spark, setting):
+    setting(MIN_SLICE_ROWS_SETTING, 20)
+    timeline = Timeline(spark.range(100_000).withColumn("key", F.lit("hot")), ["key"], ["id"])
+    rows = timeline.running_sum(timeline.neighbours(before=F.lag("id")), "position", F.lit(1))
+    assert rows.where("position = id + 1 AND before <=> nullif(id - 1, -1)").count() == 100_000
+
+
 def test_a_flood_of_identical_rows_is_linked_and_spread_over_tasks(spark, setting):
     setting(MIN_SLICE_ROWS_SETTING, 10_000)
     rows = spark.range(800_002).selectExpr(
