@@ -14,7 +14,7 @@ from daybook.analytics.journeys import step_pairs
 from daybook.catalog import QUERIES
 from daybook.learning import automated_traffic, churn, device_linking, next_event, segments, volume_forecast
 from daybook.plain_sql import plain_sql
-from tests.support import at, duckdb_on, event, events, rows_of, values_of
+from tests.support import assert_matches_sql, at, duckdb_on, event, events, rows_of, values_of
 
 CUTOFF = datetime(2021, 4, 17)
 BEFORE_CUTOFF = f"created_at < TIMESTAMP_NTZ '{CUTOFF}'"
