@@ -11,7 +11,8 @@ log = logging.getLogger(__name__)
 EMPTY_SEQUENCE = "INSERT OVERWRITE IDENTIFIER(:sequence) (event_id) SELECT NULL LIMIT 0"
 
 # No task sees a user's whole history: repeats are counted first, events are linked within each
-# clock hour, and only the first and last event of an hour are then linked across hours.
+# clock hour, and only the first and last event of an hour are then linked across hours. Copies of
+# a row beyond the first 100,000 only ever link to each other, so they are spread over many tasks.
 FILL_SEQUENCE_BEFORE_RUN_DATE = """
 INSERT INTO IDENTIFIER(:sequence) (event_id, user_id, event_previous_id, event_next_id)
 WITH counted AS (
@@ -33,11 +34,18 @@ WITH counted AS (
     FROM within_hour
     WHERE id_before IS NULL OR id_after IS NULL
     WINDOW by_user AS (PARTITION BY user_id ORDER BY created_at, id)
+), surplus AS (
+    SELECT /*+ REPARTITION(200) */ user_id, id, copies, explode(sequence(100001L, copies, 100000L)) AS first_copy
+    FROM counted
+    WHERE copies > 100000
 )
-SELECT id, user_id, IF(copy = 1, id_before, id), IF(copy = copies, id_after, id)
+SELECT id, user_id, IF(copy = 1, id_before, id), IF(copy = least(copies, 100000), id_after, id)
 FROM linked
-LATERAL VIEW explode(sequence(1L, copies, 100000L)) AS chunk_start
-LATERAL VIEW explode(sequence(chunk_start, least(copies, chunk_start + 99999))) AS copy
+LATERAL VIEW explode(sequence(1L, least(copies, 100000))) AS copy
+UNION ALL
+SELECT id, user_id, id, id
+FROM surplus
+LATERAL VIEW explode(sequence(first_copy, least(copies, first_copy + 99999))) AS copy
 """
 
 SEQUENCE_AS_OF_RUN_DATE = (EMPTY_SEQUENCE, FILL_SEQUENCE_BEFORE_RUN_DATE)

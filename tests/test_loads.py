@@ -162,6 +162,20 @@ def test_dated_statements_replace_what_another_run_date_left(spark, warehouse):
     assert warehouse.sequence.read().count() == 1
 
 
+def test_dated_statements_keep_every_copy_of_a_much_repeated_row(spark, warehouse):
+    warehouse.events.append(
+        spark.range(250_002).selectExpr(
+            "CASE id WHEN 0 THEN 'a' WHEN 1 THEN 'z' ELSE 'm' END AS id",
+            "'u' AS user_id",
+            "TIMESTAMP_NTZ '2021-05-01' AS created_at",
+        )
+    )
+    tables = {"events": warehouse.events.name, "sequence": warehouse.sequence.name}
+    run_statements(spark, SEQUENCE_AS_OF_RUN_DATE, day(1), tables)
+    links = warehouse.sequence.read().where("event_id = 'm'").groupBy("event_previous_id", "event_next_id").count()
+    assert rows_of(links) == [("a", "m", 1), ("m", "m", 249_998), ("m", "z", 1)]
+
+
 def test_gates_name_the_first_failed_check(spark, warehouse):
     passing = gates.query_returns_rows(spark, "some", "SELECT 1 WHERE :limit > 0", {"limit": 1})
     (empty_table,) = gates.tables_have_rows(spark, [warehouse.staging.name])
