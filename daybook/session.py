@@ -1,12 +1,16 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Stores an intermediate result and returns it as stored.
+type Hold = Callable[[DataFrame], DataFrame]
+
 # Applied to every session the library works in, because its results or its speed rest on them.
 REQUIRED_SETTINGS = {
     # A key repeated in a JSON object keeps its last value instead of spoiling the document.
@@ -80,6 +84,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows.sparkSession).hold(rows)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Hold]:
+    """Gives a function like `materialize` whose tables are removed when the block ends."""
+    folder = scratch_folder(spark)
+    numbers = itertools.count()
+
+    def hold(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        rows.write.parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield hold
+    finally:
+        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a block runs several actions on them."""

@@ -1,4 +1,4 @@
-"""The two folder operations that Spark's Python API lacks, on any Hadoop file system."""
+"""The folder operations that Spark's Python API lacks, on any Hadoop file system."""
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +9,12 @@ def absolute(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, name: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _resolve(spark, name)
+    return file_system.exists(path)
+
+
 def make_folder(spark: SparkSession, folder: str) -> bool:
     """Create a folder; true if it did not exist before."""
     file_system, path = _resolve(spark, folder)
