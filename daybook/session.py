@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 # Stores an intermediate result and returns it as stored.
-type Hold = Callable[[DataFrame], DataFrame]
+Hold = Callable[[DataFrame], DataFrame]
 
 # Applied to every session the library works in, because its results or its speed rest on them.
 REQUIRED_SETTINGS = {
