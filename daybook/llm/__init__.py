@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training a language model."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import daybook
+
+# Task code travels with the job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(daybook)

@@ -1,5 +1,7 @@
 """Column idioms that the corpus operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,22 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `body` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def is_drawn(rate: Column | float) -> Column:
+    """True for about this share of all values of `text`, whatever the order and partitioning of the rows."""
+    return F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52 < rate
+
+
+def excerpt(chars: int) -> Column:
+    """Up to `chars` characters from a place in `text` that its hash chooses."""
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - chars, F.lit(0)) + 1)
+    return F.substring("text", start + 1, chars)
+
+
 def quoted(name: str) -> str:
     """A column name in a form that may hold dots and spaces."""
     return "`" + name.replace("`", "``") + "`"

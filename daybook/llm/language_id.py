@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import Words, in_slices, mix
-from daybook.llm.columns import text_or_empty, with_fields
+from daybook.llm.columns import excerpt, is_drawn, text_or_empty, with_fields
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 18
@@ -150,14 +150,8 @@ def _sample(labelled: DataFrame, per_language: int, excerpt_chars: int, max_lang
     if not counts:
         return []
     rates = F.create_map(*(F.lit(value) for lang, count in counts for value in (lang, per_language / count)))
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**52))
-    start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
-    excerpts = (
-        rows.where(draw / 2**52 < rates[F.col("lang")])
-        .select("lang", F.substring("text", start.cast("int"), excerpt_chars).alias("excerpt"))
-        .distinct()
-    )
-    drawn = excerpts.orderBy(F.xxhash64("excerpt", "lang")).limit(2 * per_language * len(counts)).collect()
+    excerpts = rows.where(is_drawn(rates[F.col("lang")])).select("lang", excerpt(excerpt_chars).alias("excerpt"))
+    drawn = excerpts.distinct().orderBy(F.xxhash64("excerpt", "lang")).limit(2 * per_language * len(counts)).collect()
     return [row for row in drawn if _LETTER.search(row.excerpt)]
 
 

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.columns import text_or_empty, with_fields
+from daybook.llm.columns import let, text_or_empty, with_fields
 from daybook.llm.license_catalog import CATEGORIES, CUES, RESERVED, RULES, SENTENCES
 
 UNKNOWN_SENTENCE = "_"
@@ -29,7 +29,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     category among them. A text that is null, empty or silent on the matter has two empty lists and a
     null category; merely naming a licence grants nothing. Repeated rows stay repeated; no rows give none.
     """
-    findings = _let(F.lower(text_or_empty()), lambda text: F.when(_has_cue(text), _let(_identifiers(text), _findings)))
+    findings = let(F.lower(text_or_empty()), lambda text: F.when(_has_cue(text), let(_identifiers(text), _findings)))
     nothing = F.array().cast("array<string>")
     no_findings = F.struct(
         nothing.alias("license_sentences"), nothing.alias("licenses"), F.lit(None).cast("string").alias("license_category")
@@ -37,11 +37,6 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     return with_fields(documents, F.coalesce(findings, no_findings))
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate `value` once, however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _has_cue(text: Column) -> Column:
     return reduce(or_, (text.contains(cue) for cue in CUES))
 
@@ -50,8 +45,8 @@ def _identifiers(text: Column) -> Column:
     """The identifiers of a lower-cased text's sentences, in order."""
 
     def identify(sentence: Column) -> Column:
-        known = F.when(_has_cue(sentence), _let(_normalised(sentence), _known_sentences))
-        return _let(known, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(UNKNOWN_SENTENCE))))
+        known = F.when(_has_cue(sentence), let(_normalised(sentence), _known_sentences))
+        return let(known, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(UNKNOWN_SENTENCE))))
 
     return F.flatten(F.transform(F.split(text, _SENTENCE_END), identify))
 
