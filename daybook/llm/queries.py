@@ -6,15 +6,21 @@ and `pages` (page_id, url, html). Vocabularies are read from the folder that TOK
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import warc
 from daybook.llm.byte_bpe import ByteBpe
+from daybook.llm.char_tagger import CharTagger
 from daybook.llm.digest_index import DigestIndex
 from daybook.llm.language_id import fit_language_model
 from daybook.llm.licenses import scan_licenses
+from daybook.llm.line_dedup import remove_repeated_lines
+from daybook.llm.near_duplicates import NearDuplicates
+from daybook.llm.neighbour_descent import NeighbourDescent
 from daybook.llm.packing import pack_documents
+from daybook.llm.personal_data import PATTERNS, find_personal_data
+from daybook.llm.personal_data_examples import plant_examples
 from daybook.session import configure, scratch_folder
 
 
@@ -28,6 +34,16 @@ def pack_for_training(documents: DataFrame) -> DataFrame:
     return pack_documents(documents, _vocabulary("word_bpe_49k.json"), end_id=1, capacity=2048, by_word=True)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links to others of its label at a cosine of 0.93 or more, and its group."""
+    return NeighbourDescent(threshold=0.93).groups(read_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking documents that share 80 percent of their four-word shingles."""
+    return NearDuplicates(shingle_words=4, threshold_percent=80).groups(read_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, from a model that never saw the `held_out` quarter of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -42,6 +58,12 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "licenses", "license_category", "license_sentences")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occurred earlier in the corpus, and those runs."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "removed_lines", "removed_runs")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document, with a checksum of its token ids and its place in a training sequence."""
     pieces = pack_for_training(read_table(spark, data_dir, "documents"))
@@ -64,6 +86,27 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns find, and all spans with the tagger's."""
+    documents = read_table(spark, data_dir, "documents")
+    found = find_personal_data(documents, CharTagger.fit(plant_examples(documents)))
+    certain = F.filter("spans", lambda span: ~span["learned"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, PATTERNS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(certain)).cast("long").alias("n_learned"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as read back from normalised WARC archives, in which a repeated payload is a revisit."""
     folder = scratch_folder(spark)
