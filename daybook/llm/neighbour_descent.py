@@ -155,7 +155,10 @@ class NeighbourDescent:
         return pa.table({"node": tile["node"], "block": tile["block"], "neighbours": lists, "n_links": n_links.astype(np.int32)})
 
     def _audit(self, graph: DataFrame, nodes: DataFrame, seed: int) -> float:
-        """The mean share of their true links that sampled nodes have found; 1 if none of them has any."""
+        """The mean share of their true links that sampled nodes have found; 1 if none of them has any.
+
+        That errs on the low side, since a link also counts in the end if only its other node has found it.
+        """
         listed = nodes.join(graph.select("node", "n_links"), "node").select("node", "space", "vector", "n_links")
         probes = listed.orderBy(F.xxhash64("node", F.lit(seed))).limit(self.audit_size).toArrow()
         ids, spaces, probe_vectors, found = (column.combine_chunks() for column in probes.columns)

@@ -50,12 +50,12 @@ class SuffixArray(NamedTuple):
             pairs = hold(ranked.select("position", "remaining", F.col("rank").alias("left"), following.alias("right")))
 
     def intervals(self, hold: Hold) -> DataFrame:
-        """One row per branch of every interval: a range of the array whose suffixes share `depth` symbols.
+        """The later branches of every interval: a range of the array whose suffixes part after `depth` symbols.
 
-        `earliest` is the least position in the interval, and `first` the least in the branch. On the way
-        down, a branch is known by the `rank` of the block that follows the shared symbols. Branches
-        whose blocks have the same left half are neighbours in the array: they become one branch, and
-        form an interval deeper by that half, in which their right halves tell them apart.
+        `earliest` is the least position in the interval, and `first` the least in one of its other
+        branches. On the way down, a branch is known by the `rank` of the block that follows the shared
+        symbols. Branches whose blocks have the same left half are neighbours in the array: they become one
+        branch, and form an interval deeper by that half, in which their right halves tell them apart.
         """
         branches = self.levels[-1].selectExpr("first AS earliest", "0 AS depth", "rank", "first").limit(0)
         for height, level in reversed(list(enumerate(self.levels))[1:]):
@@ -67,7 +67,7 @@ class SuffixArray(NamedTuple):
             deeper = look_up(halves, merged.where("n > 1"), keys)
             deeper = deeper.select("least", F.col("depth") + 2 ** (height - 1), "right", "first")
             branches = hold(merged.where("depth > 0").select(*keys, "least").union(deeper).toDF(*branches.columns))
-        return branches.drop("rank")
+        return branches.where("first > earliest").drop("rank")
 
     def later_copies(self, hold: Hold) -> DataFrame:
         """The maximal runs (position, length) that also start at an earlier position.
@@ -76,6 +76,6 @@ class SuffixArray(NamedTuple):
         earliest. Of the runs that end in one place, the longest contains the others.
         """
         whole = self.suffixes.where("position > first").selectExpr("position", "remaining AS length")
-        partial = self.intervals(hold).where("first > earliest").select("first", "depth")
+        partial = self.intervals(hold).select("first", "depth")
         by_end = whole.union(partial).groupBy((F.col("position") + F.col("length")).alias("end"))
         return by_end.agg(F.min("position").alias("position"), F.max("length").alias("length")).drop("end")
