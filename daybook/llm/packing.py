@@ -45,11 +45,13 @@ def pack_documents(
     A null or empty text is the end id alone. Every row is a document of its own, also if it is
     repeated or its id is null. Other columns are ignored; no rows give none.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # A worker keeps its copy of a broadcast between tasks, and with it the words that it has encoded.
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    vocabulary = documents.sparkSession.sparkContext.broadcast((definition, {} if by_word else None))
     end = pa.scalar(np.array(end_id, TOKEN_ID).tobytes(), pa.large_binary())
 
     def tokenised(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition.value, by_word)
+        encoder = TextEncoder(*vocabulary.value)
         for batch in batches:
             for part in slices_of(batch["text"]):
                 ids = pc.binary_join_element_wise(encoder.encode(batch["text"][part]), end, pa.scalar(b"", end.type))

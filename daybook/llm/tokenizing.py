@@ -1,44 +1,49 @@
 """Token ids from a `tokenizers` vocabulary, for the texts of one task."""
 
 import os
+import string
 from array import array
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from daybook.llm.batches import Words
+from daybook.llm.batches import Words, binaries, flat_values
 
-REMEMBERED_WORDS = 600_000
-_TEXTS_PER_CALL = 4096
+REMEMBERED_WORDS = 800_000
+
+_LONGEST_REMEMBERED = 32
+_TEXTS_PER_CALL = 512
+_IS_LETTER, _IS_STOP = (np.isin(np.arange(256), list(chars.encode())) for chars in (string.ascii_letters, ".,;:!?"))
 
 
 class TextEncoder:
     """Encodes texts without special tokens, padding or truncation, as packed 32-bit ids.
 
-    `by_word` encodes each distinct word once, which is many times faster. It gives the same ids for
-    a vocabulary that drops white space and never joins across it, and must not be used with others.
+    Given `known_words`, it encodes each distinct word once and remembers it there, which is many times
+    faster. That gives the same ids for a vocabulary that drops white space and joins nothing across it,
+    nor a letter with the punctuation after it; it must not be used with others.
     """
 
-    def __init__(self, definition: str, by_word: bool):
+    def __init__(self, definition: str, known_words: dict[str, bytes] | None = None):
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = by_word
-        self._known: dict[str, bytes] = {}
+        self._known = known_words
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One binary per text."""
-        if not self._by_word:
+        if self._known is None:
             return pa.array(self._encode_each(texts.to_pylist()), pa.large_binary())
-        words = Words.split(texts)
+        words = Words.split(_with_stops_apart(texts))
         distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, distinct))
         unknown = [at for at, known in enumerate(ids) if known is None]
         for at, encoded in zip(unknown, self._encode_each([distinct[at] for at in unknown])):
             ids[at] = encoded
-            if len(self._known) < REMEMBERED_WORDS:
+            if len(self._known) < REMEMBERED_WORDS and len(distinct[at]) <= _LONGEST_REMEMBERED:
                 self._known[distinct[at]] = encoded
         return words.joined(pa.array(ids, pa.large_binary()))
 
@@ -49,3 +54,11 @@ class TextEncoder:
             for call in calls
             for encoding in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
         ]
+
+
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and the punctuation after it, so that `end` and `end.` are one word."""
+    data, offsets = flat_values(texts, np.uint8)
+    cuts = np.flatnonzero(_IS_STOP[data[1:]]) + 1
+    cuts = cuts[_IS_LETTER[data[cuts - 1]]]
+    return binaries(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets)).view(pa.large_string())
