@@ -1,11 +1,11 @@
 """Walk JSON of unknown shape down to its leaves.
 
-This is the library's only Python UDF. Built-in expressions cannot recurse to any depth, and VARIANT
-reorders the keys and respells the numbers inside lists. The loads, which know their keys, use
-`json_values` and stay in the JVM.
+Built-in expressions cannot recurse to any depth, and they reorder keys and respell numbers, so this is
+Python. Nothing here recurses either. The loads, which know their keys, use `json_values` and stay in the JVM.
 """
 
 import json
+import re
 import sys
 from collections.abc import Callable, Iterator
 
@@ -15,22 +15,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from daybook.functions.json_values import STRING_TOKEN, is_object_text
+
 # Ship this module inside the UDFs, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CELLS = pa.map_(pa.string(), pa.string())
 _LEAVES = pa.list_(pa.struct(dict.fromkeys(("key_path", "spelling", "name", "json_type"), pa.string())))
 
+_TOKEN = re.compile(rf'{STRING_TOKEN}|[\[\]{{}}]|[^\s"\[\]{{}},:]+')
+
 Path = tuple[str, ...]
 
 
-class _Number(str):
-    """A JSON number, kept as it was written."""
+class _Verbatim(str):
+    """A JSON number, or any other text that goes into JSON as it is written."""
 
 
 _JSON_TYPES = {
     str: "string",
-    _Number: "number",
+    _Verbatim: "number",
     bool: "boolean",
     type(None): "null",
     list: "array",
@@ -38,7 +42,7 @@ _JSON_TYPES = {
 }
 
 
-def leaf_types(document: Column | str) -> Column:
+def leaf_types(document: str) -> Column:
     """One struct per leaf of a JSON object; null for any other text.
 
     A leaf is any value but a non-empty object; lists are not entered. It is described by its keys
@@ -54,55 +58,56 @@ def leaf_types(document: Column | str) -> Column:
     return _per_object(document, _LEAVES, describe)
 
 
-def flat_cells(document: Column | str, prefix: str = "") -> Column:
+def flat_cells(document: str, prefix: str = "") -> Column:
     """A JSON object as a map from column name to text; null for any other text."""
     return _per_object(document, _CELLS, lambda root: _cells(root, prefix))
 
 
-def flat_record_cells(body: Column | str) -> Column:
-    """The `flat_cells` of each record's fields in an API response, in the order of the records."""
-
-    def cells_per_record(root: dict) -> list | None:
-        if not isinstance(root.get("records"), list):
-            return None
-        return [_cells(_members(_members(record).get("fields"))) for record in root["records"]]
-
-    return _per_object(body, pa.list_(_CELLS), cells_per_record)
+def flat_fields(record: str) -> Column:
+    """The `flat_cells` of the fields of one record of an API response."""
+    return _per_object(record, _CELLS, lambda root: _cells(_members(root.get("fields"))))
 
 
-def _per_object(document: Column | str, result: pa.DataType, convert: Callable[[dict], object]) -> Column:
+def _per_object(document: str, result: pa.DataType, convert: Callable[[dict], object]) -> Column:
     @F.arrow_udf(from_arrow_type(result))
     def walk_json(texts: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-        roots = (_decode(decoder, text) for text in texts.to_pylist())
-        return pa.array([convert(root) if isinstance(root, dict) else None for root in roots], result)
+        decoder = json.JSONDecoder(parse_int=_Verbatim, parse_float=_Verbatim)
+        return pa.array([text and convert(_decode(decoder, text)) for text in texts.to_pylist()], result)
 
     # Keeps the optimizer from copying the call into filters, which would parse each text again.
-    return walk_json.asNondeterministic()(document)
+    return walk_json.asNondeterministic()(F.expr(f"IF({is_object_text(document)}, {document}, NULL)"))
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _decode(decoder: json.JSONDecoder, text: str | None) -> object:
+def _decode(decoder: json.JSONDecoder, text: str) -> dict:
     try:
-        return decoder.decode(text or "")
-    except (ValueError, RecursionError):
-        return None
+        return decoder.decode(text)
+    except RecursionError:
+        open_values: list[list] = [[]]
+        for token in _TOKEN.findall(text):
+            if token in "[{":
+                open_values.append([])
+            elif token in "]}":
+                items = open_values.pop()
+                open_values[-1].append(items if token == "]" else dict(zip(items[::2], items[1::2])))
+            else:
+                open_values[-1].append(decoder.decode(token))
+        return open_values[0][0]
 
 
 def _members(value: object) -> dict:
     return value if isinstance(value, dict) else {}
 
 
-def _leaves(members: dict, above: Path = ()) -> Iterator[tuple[Path, object]]:
-    for key, value in members.items():
-        path = (*above, _valid_utf8(key))
+def _leaves(members: dict) -> Iterator[tuple[Path, object]]:
+    path: list[str] = []
+    waiting = [(0, key, value) for key, value in members.items()]
+    while waiting:
+        depth, key, value = waiting.pop()
+        path[depth:] = [_valid_utf8(key)]
         if isinstance(value, dict) and value:
-            yield from _leaves(value, path)
+            waiting += [(depth + 1, *member) for member in value.items()]
         else:
-            yield path, value
+            yield tuple(path), value
 
 
 def _cells(members: dict, prefix: str = "") -> list[tuple[str, str]]:
@@ -126,11 +131,18 @@ def _precedence(path: Path) -> tuple[int, Path]:
 
 
 def _compact(value: object) -> str:
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value.items()) + "}"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+    parts, waiting = [], [value]
+    while waiting:
+        value = waiting.pop()
+        if isinstance(value, list):
+            inner = [part for item in value for part in (_Verbatim(","), item)]
+            waiting += reversed([_Verbatim("["), *inner[1:], _Verbatim("]")])
+        elif isinstance(value, dict):
+            inner = [part for key, item in value.items() for part in (_Verbatim(","), key, _Verbatim(":"), item)]
+            waiting += reversed([_Verbatim("{"), *inner[1:], _Verbatim("}")])
+        else:
+            parts.append(value if isinstance(value, _Verbatim) else json.dumps(value, ensure_ascii=False))
+    return "".join(parts)
 
 
 def _valid_utf8(text: str) -> str:

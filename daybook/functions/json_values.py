@@ -1,4 +1,4 @@
-"""Strict JSON parsing and typing, as SQL expressions over VARIANT columns.
+"""Strict JSON parsing and typing, as SQL expressions.
 
 Spark's own functions are lenient: the parser ignores whatever follows the first value, and casts
 turn 1.5 into the integer 1 and "yes" into true. These give null instead, so that the caller can
@@ -10,7 +10,16 @@ from collections.abc import Collection
 
 from daybook.schemas import quoted
 
+# Spark's JSON reader gives up on strings of 20 million characters, on 1,000 levels and on 1,000 digits.
+_NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNestingDepth", "maxNumLen"), str(2**31 - 1))
+# For JSON files that the library wrote itself, where a row that cannot be read must not turn into nulls.
+OWN_FILE_OPTIONS = {**_NO_LIMITS, "mode": "FAILFAST"}
+_STRICT = {**_NO_LIMITS, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _OBJECT = "MAP<STRING, VARIANT>"
+# The tokens of a text that is known to be valid JSON.
+STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER_TOKEN = r"-?\d[\d.eE+-]*+"
 
 Path = tuple[str, ...]
 
@@ -27,7 +36,7 @@ def parse_document(text: str) -> str:
 def is_whole_object(document: str, text: str) -> str:
     """Whether the `text` that a document was parsed from is exactly one JSON object."""
     reached_hash = f"try_variant_get({document}, '$[1]', 'BIGINT') <=> xxhash64({text})"
-    return rf"({reached_hash} AND startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{'))"
+    return f"({reached_hash} AND {_opens_object(text)})"
 
 
 def read_as(document: str, sql_type: str) -> str:
@@ -35,6 +44,30 @@ def read_as(document: str, sql_type: str) -> str:
     return f"try_variant_get({document}, '$[0]', '{sql_type}')"
 
 
+def stream_as(text: str, sql_type: str) -> str:
+    """Read only the declared parts of `text`. Unlike a document, this has no limit on size or depth."""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT.items())
+    return f"from_json({text}, '{sql_type}', map({options}))"
+
+
+def is_object_text(text: str) -> str:
+    """`is_whole_object` for a text of any size and depth, by the same proof but without building a document."""
+    closed = f"""concat('[', {text}, ',{{"hash_of_text":', xxhash64({text}), '}}]')"""
+    reached_hash = f"get({stream_as(closed, 'ARRAY<STRUCT<hash_of_text: BIGINT>>')}, 1).hash_of_text"
+    return f"({reached_hash} <=> xxhash64({text}) AND {_opens_object(text)})"
+
+
+def with_quoted_numbers(text: str) -> str:
+    """Valid JSON with every number as a string of its spelling, which a parser would not keep (1.0 becomes 1)."""
+    return rf"""regexp_replace({text}, r'\G((?:[^"\d-]++|{STRING_TOKEN})*+)({_NUMBER_TOKEN})', '$1"$2"')"""
+
+
+def shape_of(text: str) -> str:
+    """Valid JSON with its keys and types, but the same value for every string and for every number."""
+    before_value = rf'\G((?:[^"\d-]++|{STRING_TOKEN}\s*+:)*+)'
+    return rf"""regexp_replace({text}, r'{before_value}(?:(?=(")){STRING_TOKEN}|{_NUMBER_TOKEN})', '$1$2 0$2')"""
+
+
 def string_schema(paths: Collection[Path]) -> str:
     """The nested struct type that has a STRING at each of the key paths."""
     if () in paths:
@@ -67,20 +100,14 @@ def as_bigint(value: str) -> str:
     END"""
 
 
-def as_text(value: str, text: str, key: str) -> str:
-    """A string unescaped, or a number or boolean as written; objects and lists give null.
+def parse_spelled(text: str) -> str:
+    """A valid `text` as a document for `as_text`, in which numbers are strings."""
+    return f"try_parse_json(concat('[', {with_quoted_numbers(text)}, ']'))"
 
-    VARIANT keeps a fraction's value but not its spelling (1.0 becomes 1), so fractions are looked
-    up in the document's `text`, behind their `key`.
-    """
-    spellings = rf"""regexp_extract_all({text}, r'"\Q' || {key} || r'\E"\s*:\s*(-?\d[\d.eE+-]*)')"""
-    last_spelling = f"try_element_at({spellings}, -1)"
-    return f"""CASE
-        WHEN schema_of_variant({value}) IN ('STRING', 'BIGINT', 'BOOLEAN') THEN CAST({value} AS STRING)
-        WHEN try_cast({value} AS DOUBLE) IS NULL THEN NULL
-        WHEN try_cast({value} AS DOUBLE) = try_cast({last_spelling} AS DOUBLE) THEN {last_spelling}
-        ELSE CAST({value} AS STRING)
-    END"""
+
+def as_text(value: str) -> str:
+    """A value of `parse_spelled`: a string unescaped, a number or boolean as written, and null for the rest."""
+    return f"IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), CAST({value} AS STRING), NULL)"
 
 
 def may_not_be_text(lenient_text: str) -> str:
@@ -111,7 +138,7 @@ def spelled_texts(text: str, names: Collection[str]) -> str:
     This walks the whole document; read the result with `first_spelled`.
     """
     depth = max(name.count("_") for name in names) + 1
-    values = _descend(read_as(parse_document(text), _OBJECT), (), depth)
+    values = _descend(read_as(parse_spelled(text), _OBJECT), (), depth)
     letters = "".join(sorted(set("".join(names)) - {"_"}))
     named = f"""transform({values}, found -> named_struct(
         'name', translate(array_join(found.path, '_'), '{letters.upper()}.', '{letters}_'),
@@ -123,7 +150,7 @@ def spelled_texts(text: str, names: Collection[str]) -> str:
         filter({named}, found -> found.name IN ({wanted}) AND {has_value("found.value")}),
         (a, b) -> CASE WHEN a.form != b.form THEN a.form - b.form
                        WHEN a.path < b.path THEN -1 WHEN a.path > b.path THEN 1 ELSE 0 END)"""
-    value = as_text("found.value", text, "element_at(found.path, -1)")
+    value = as_text("found.value")
     return f"transform({best_first}, found -> named_struct('name', found.name, 'value', {value}))"
 
 
@@ -132,6 +159,10 @@ def first_spelled(values: str, name: str) -> str:
     return f"get({values}, CAST(array_position({values}.name, '{name}') AS INT) - 1).value"
 
 
+def _opens_object(text: str) -> str:
+    return rf"startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{')"
+
+
 def _descend(members: str, path: Path, depth: int) -> str:
     """An array of (path, value) for every value down to `depth` levels below an object."""
     entry = f"level{len(path)}"

@@ -13,12 +13,19 @@ MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
-UTC_NOW = f"timestampadd(MICROSECOND, unix_micros(current_timestamp()), {_EPOCH})"
 
 # The accepted form of ISO 8601: a date and a time, up to six digits of fraction, an optional zone.
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 
 
+def utc_of(instant: str) -> str:
+    """A zoned timestamp as zoneless UTC, in SQL."""
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})"
+
+
+UTC_NOW = utc_of("current_timestamp()")
+
+
 def parse_utc(text: str) -> Column:
     """The UTC time that an ISO 8601 column spells, or null. No zone means UTC."""
     offset_minutes = f"int(substr({text}, -5, 2)) * 60 + int(substr({text}, -2))"
@@ -67,6 +74,11 @@ def as_utc(time: datetime) -> datetime:
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
+def shift_day(day: date, days: int) -> date:
+    """A date moved by some days, stopping at the ends of the calendar."""
+    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
+
+
 def days_between(first: date, last: date) -> list[date]:
     """Every date from `first` through `last`."""
     if last < first:

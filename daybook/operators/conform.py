@@ -27,10 +27,14 @@ _TEXT_PROPERTIES = {"ep_questiontype": "questionType", "ep_screen": "screen", "e
 _SESSION_ID, _BACKGROUND = "properties.session_id", "properties.from_background"
 _PROPERTIES = "STRUCT<questionType: {0}, screen: {0}, label: {0}, session_id: VARIANT, from_background: VARIANT>"
 
+_UNPARSED = f"{PAYLOAD} IS NOT NULL AND NOT is_object"
+
 # A value is there but cannot be read as what it should be. Absent values are fine.
 MALFORMED: Rules = {
     "bad_time": "created_at IS NOT NULL AND event.created_at IS NULL",
-    "bad_json": f"{PAYLOAD} IS NOT NULL AND NOT is_object",
+    "bad_json": f"{_UNPARSED} AND NOT {json_values.is_object_text(PAYLOAD)}",
+    # Sound JSON that VARIANT cannot hold: about 1,000 levels or digits, or a string of 20 million characters.
+    "beyond_json_limits": f"{_UNPARSED} AND {json_values.is_object_text(PAYLOAD)}",
     "bad_session_id": f"{json_values.has_value(_SESSION_ID)} AND event.ep_session_id IS NULL",
     "bad_from_background": f"{json_values.has_value(_BACKGROUND)} AND event.ep_from_background IS NULL",
 }
@@ -89,10 +93,10 @@ def rejected_records(conformed: DataFrame) -> DataFrame:
 def _with_properties(rows: DataFrame) -> DataFrame:
     """Add the `ep_` columns. The few records whose texts may not be strings are read again, typed."""
     doubts = " OR ".join(json_values.may_not_be_text(f"properties.{key}") for key in _TEXT_PROPERTIES.values())
-    typed = json_values.read_as(json_values.parse_document(PAYLOAD), _PROPERTIES.format("VARIANT"))
+    typed = json_values.read_as(json_values.parse_spelled(PAYLOAD), _PROPERTIES.format("VARIANT"))
 
     def text(key: str) -> str:
-        strict = json_values.as_text(f"typed.{key}", PAYLOAD, f"'{key}'")
+        strict = json_values.as_text(f"typed.{key}")
         return f"IF(typed IS NULL, properties.{key}, {strict})"
 
     return rows.selectExpr("*", f"IF({doubts}, {typed}, NULL) AS typed").selectExpr(

@@ -1,30 +1,42 @@
 """Wide tables whose columns come from the data rather than from an allow-list."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.schemas import quoted
 
-# More names than this means that keys carry data, such as ids, and no wide table can serve them.
-MAX_COLUMNS = 5_000
+# Parquet footers and query plans grow with the columns, so more names than this are split over several tables.
+COLUMNS_PER_GROUP = 500
 
 # Marks a column whose name is empty or taken by a key column. Flattened names never hold a dot.
 _ESCAPE = "field."
 
 
-def spread_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn the map column `cells` into one text column per name found in any row.
+def column_groups(
+    rows: DataFrame, keys: Sequence[str], columns_per_group: int = COLUMNS_PER_GROUP
+) -> Iterator[DataFrame]:
+    """`spread_cells` for any number of names, as wide tables of about `columns_per_group` that join on `keys`.
 
-    Reads `rows` once for the names, so an expensive input should be cached.
+    Names are dealt by hash, and only one group's names are collected at a time. The first group
+    has every row, the others those with a cell there. An expensive input should be cached.
     """
-    found = rows.selectExpr("explode(map_keys(cells))").distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The data has more than {MAX_COLUMNS} distinct keys; keep it as a map instead.")
-    names = sorted(name for (name,) in found)
+    names = rows.selectExpr("explode(map_keys(cells)) AS name").distinct()
+    groups = max(-(-names.count() // columns_per_group), 1)
+    for group in range(groups):
+        own = rows.withColumn(
+            "cells", F.expr(f"map_filter(cells, (name, _) -> pmod(xxhash64(name), {groups}) = {group})")
+        )
+        yield spread_cells(own.where("size(cells) > 0") if group else own, keys)
+
+
+def spread_cells(rows: DataFrame, keys: Sequence[str], names: Iterable[str] | None = None) -> DataFrame:
+    """Turn the map column `cells` into one text column for each of `names`, by default all found in any row."""
+    if names is None:
+        names = sorted(name for (name,) in rows.selectExpr("explode(map_keys(cells))").distinct().collect())
     stored = {name: _ESCAPE + name if not name or name in keys else name for name in names}
-    return rows.select(*keys, *(F.col("cells")[name].alias(stored[name]) for name in names))
+    return rows.select(*keys, *(F.col("cells")[name].alias(column) for name, column in stored.items()))
 
 
 def filled_cells(wide: DataFrame, keys: Sequence[str]) -> DataFrame:

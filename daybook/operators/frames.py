@@ -1,12 +1,12 @@
 """Small DataFrame idioms that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions import json_values
-from daybook.session import configure
+from daybook.functions.rows import Value, literal
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -20,11 +20,24 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_json_document(rows: DataFrame, text: str) -> DataFrame:
     """Add `document`, which is `text` parsed, and `is_object`: whether it is one whole JSON object."""
-    configure(rows.sparkSession)
     parsed = rows.selectExpr("*", f"{json_values.parse_document(text)} AS document")
     return parsed.selectExpr("*", f"{json_values.is_whole_object('document', text)} AS is_object")
 
 
+def small_table(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[Value]]) -> DataFrame:
+    """A few Python rows as a constant of the plan, which needs no Python worker to be read."""
+    listed = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
+    if not listed:
+        return small_table(spark, columns, [[None] * len(columns)]).limit(0)
+    typed = (f"CAST(col{place} AS {kind}) AS {name}" for place, (name, kind) in enumerate(columns.items(), start=1))
+    return spark.sql(f"VALUES {listed}").selectExpr(*typed)
+
+
+def distinct_texts(rows: DataFrame, column: str) -> set[str | None]:
+    """The values of a partition column, as text because Spark has dates that Python has not."""
+    return {value for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()}
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same name, letting null match null. Keeps the left side's keys."""
     renamed = {key: f"_right_{key}" for key in keys}

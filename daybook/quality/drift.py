@@ -1,21 +1,27 @@
 """Reports on the keys inside the sources' JSON columns, which change without notice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daybook.functions.json_leaves import leaf_types
+from daybook.functions.json_values import is_object_text, shape_of
 from daybook.operators.conform import PAYLOAD
 
 
 def json_key_census(records: DataFrame) -> DataFrame:
     """Every key path and value type per source, with its records and its first and last day."""
-    leaves = records.withColumn("leaves", leaf_types(F.expr(PAYLOAD))).selectExpr(
-        "source_table",
-        "CAST(stored_at AS DATE) AS day",
+    day = F.col("stored_at").cast("date")
+    shapes = _by_shape(records, PAYLOAD, "source_table").agg(
+        F.count("*").alias("records"), F.min(day).alias("first_day"), F.max(day).alias("last_day")
+    )
+    leaves = shapes.withColumn("leaves", leaf_types("shape")).selectExpr(
+        "* EXCEPT (shape, leaves)",
         "inline(array_distinct(arrays_zip(leaves.key_path, leaves.json_type))) AS (key_path, json_type)",
     )
     return leaves.groupBy("source_table", "key_path", "json_type").agg(
-        F.count("*").alias("record_count"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+        F.sum("records").alias("record_count"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
     )
 
 
@@ -24,8 +30,7 @@ def name_collisions(web_events: DataFrame) -> DataFrame:
 
     `clash_count` is the number of records that use two of the spellings at once.
     """
-    # Records share few shapes, so each shape is unpacked once and weighted by its records.
-    shapes = web_events.select(leaf_types("metadata").alias("leaves")).groupBy("leaves").count()
+    shapes = _by_shape(web_events, "metadata").count().withColumn("leaves", leaf_types("shape"))
     spelled = shapes.selectExpr("count", "filter(leaves, leaf -> leaf.json_type != 'object') AS leaves")
     per_shape = spelled.selectExpr("*", "explode(array_distinct(leaves.name)) AS name").selectExpr(
         "count",
@@ -38,3 +43,8 @@ def name_collisions(web_events: DataFrame) -> DataFrame:
         F.expr("sum(IF(place = 0, count, 0)) AS record_count"),
         F.expr("sum(IF(place = 1, count, 0)) AS clash_count"),
     ).where("size(spellings) > 1")
+
+
+def _by_shape(records: DataFrame, text: str, *keys: str) -> GroupedData:
+    """The JSON objects by `shape`. Records share few, so all work per record stays in the JVM."""
+    return records.where(is_object_text(text)).groupBy(*keys, F.expr(shape_of(text)).alias("shape"))

@@ -61,6 +61,18 @@ SOURCE_TABLES = {
 # A record of either source; the other source's fields are null.
 RECORD = {"source_table": "STRING", **_RECORD_HEADER, **dict.fromkeys(ALL_FIELDS, "STRING")}
 
+# A record outside the source tables, where the JSON text of either source is its `payload`.
+_LOOSE_FIELDS = dict.fromkeys((*_SHARED_FIELDS, "platform", "device_type", "user_email", "payload"), "STRING")
+QUARANTINED_RECORD = {
+    "quarantine_id": "BIGINT",
+    "source_table": "STRING",
+    "record_id": "STRING",
+    "quarantined_at": "TIMESTAMP_NTZ",
+    **_LOOSE_FIELDS,
+}
+# A correction states the whole record again.
+CORRECTION = {"correction_id": "BIGINT", "quarantine_id": "BIGINT", "corrected_at": "TIMESTAMP_NTZ", **_LOOSE_FIELDS}
+
 # One response of the source's API, with the text exactly as it was received.
 RESPONSE = {
     "file_name": "STRING",

@@ -1,13 +1,13 @@
 """The records of the two source tables, and the shape in which the source's API prints them."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.rows import is_one_of
-from daybook.functions.times import format_utc, is_midnight, parse_utc
+from daybook.functions.times import format_utc, is_midnight, parse_utc, shift_day
 from daybook.operators.frames import computed_once
 from daybook.schemas import ALL_FIELDS, APP_TABLE, RECORD, SOURCE_FIELDS, SOURCE_TABLES, WEB_TABLE
 
@@ -43,8 +43,9 @@ def records_of_days(records: DataFrame, days: Collection[date], keep_midnight: b
     """
     if days:
         # An offset moves a time by less than a day, so a range on the text lets the scan skip files.
-        earliest, beyond = min(days) - timedelta(days=1), max(days) + timedelta(days=2)
-        records = records.where(f"created_at >= '{earliest}' AND created_at < '{beyond}'")
+        records = records.where(f"created_at >= '{shift_day(min(days), -1)}'")
+        if (beyond := shift_day(max(days), 2)) < date.max:
+            records = records.where(f"created_at < '{beyond}'")
     timed = with_event_time(records)
     if not keep_midnight:
         timed = timed.where(~is_midnight(F.col("event_time")))
@@ -62,14 +63,22 @@ def to_api_records(records: DataFrame) -> DataFrame:
 
 def from_api_records(rows: DataFrame) -> DataFrame:
     """The inverse of `to_api_records`. Fields that the row's source does not have are ignored."""
-    app_fields, web_fields = SOURCE_FIELDS[APP_TABLE], SOURCE_FIELDS[WEB_TABLE]
+    fields = (own_field(name, f"fields.{name.upper()}") for name in ALL_FIELDS)
+    return rows.withColumn("stored_at", parse_utc("createdTime")).selectExpr(
+        "* EXCEPT (id, createdTime, fields)", "id AS record_id", *fields
+    )
 
-    def field(name: str) -> str:
-        if name in app_fields and name in web_fields:
-            return f"fields.{name.upper()} AS {name}"
-        comparison = "=" if name in app_fields else "!="
-        return f"IF(source_table {comparison} '{APP_TABLE}', fields.{name.upper()}, NULL) AS {name}"
 
-    return rows.withColumn("stored_at", parse_utc("createdTime")).selectExpr(
-        "* EXCEPT (id, createdTime, fields)", "id AS record_id", *map(field, ALL_FIELDS)
+def own_field(name: str, value: str) -> str:
+    """`value` as the field `name`, or null if the row's source has no such field."""
+    in_app, in_web = (name in SOURCE_FIELDS[source] for source in (APP_TABLE, WEB_TABLE))
+    if in_app and in_web:
+        return f"{value} AS {name}"
+    return f"IF(source_table {'=' if in_app else '!='} '{APP_TABLE}', {value}, NULL) AS {name}"
+
+
+def name_payload(rows: DataFrame) -> DataFrame:
+    """Move `payload` to the field that holds the JSON text in the row's source."""
+    return rows.selectExpr(
+        "* EXCEPT (payload)", *(own_field(fields[-1], "payload") for fields in SOURCE_FIELDS.values())
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.json_values import OWN_FILE_OPTIONS
 from daybook.functions.times import epoch_micros
 from daybook.session import scratch_folder
 from daybook.streaming.sinks import StreamJob
@@ -28,11 +29,12 @@ def replay(
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = tables[0].select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    options = OWN_FILE_OPTIONS if file_format == "json" else {}
     for number in range(deliveries):
         streams = []
         for rows, inbox in zip(tables, inboxes):
             rows.where(delivery == number).write.format(file_format).mode("append").save(inbox)
-            streams.append(spark.readStream.format(file_format).schema(rows.schema).load(inbox))
+            streams.append(spark.readStream.load(inbox, file_format, rows.schema, **options))
         job = start_job(*streams)
         job.wait()
     return job.table.read()

@@ -1,5 +1,6 @@
 """Parsing of times and JSON. The broken texts here are deliberately corrupted, made up for the tests."""
 
+from collections import ChainMap
 from datetime import datetime
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from daybook.functions.json_leaves import flat_cells
 from daybook.operators import flatten
 from daybook.operators.conform import MALFORMED, UNLOADABLE, conform, rejected_records
+from daybook.quality.drift import json_key_census
 from daybook.schemas import RECORD, WEB_TABLE
 from daybook.sources.records import records_of_days
 from tests.support import DAY, record, records, rows_of, values_of
@@ -64,6 +66,10 @@ def test_text_properties(spark):
         '{"label": 3}': "3",
         '{"price": 1.500, "label": 1.50}': "1.50",
         '{"label": 1e3}': "1e3",
+        '{"label":1.50,"network":{"label":2}}': "1.50",
+        '{"label":1.0,"network":{"label":1}}': "1.0",
+        '{"label":1e3,"network":{"label":1000}}': "1e3",
+        r'{"note": "\"label\": 1.5 \\", "label": -0}': "-0",
         '{"label": false}': "false",
         '{"label": [1]}': None,
         '{"label": {"label": 1.5}}': None,
@@ -84,6 +90,7 @@ def test_metadata_spellings(spark):
         r'{"\u0050age": {"url": "escaped"}}': "escaped",
         '{"page": {"url": "first", "url": "last"}}': "last",
         '{"Page": {"Url": 2.50}}': "2.50",
+        '{"page":{"url":2.50},"x":{"url":1}}': "2.50",
         '{"page": {"url": ["list"]}}': None,
         '{"page": {"url": "{braces}"}}': "{braces}",
     }
@@ -132,7 +139,20 @@ def test_a_wide_table_keeps_any_name_and_any_depth(spark, warehouse):
     ]
 
 
-def test_keys_that_carry_data_are_refused_rather_than_cut_off(spark):
-    cells = spark.range(flatten.MAX_COLUMNS + 1).selectExpr("id", "map('k' || id, 'v') AS cells")
-    with pytest.raises(ValueError, match="distinct keys"):
-        flatten.spread_cells(cells, ["id"])
+def test_any_number_of_keys_is_spread_over_column_groups(spark):
+    cells = spark.range(1, numPartitions=1).selectExpr(
+        "id", "map_from_entries(transform(sequence(1, 5001), n -> struct('k' || n, string(n)))) AS cells"
+    )
+    groups = [group.first().asDict() for group in flatten.column_groups(cells, ["id"])]
+    assert max(map(len, groups)) < 600
+    assert dict(ChainMap(*groups)) == {"id": 0, **{f"k{n}": str(n) for n in range(1, 5002)}}
+
+
+@pytest.mark.parametrize("levels", [1_100, 30_000])
+def test_very_deep_json_is_flattened_and_counted(spark, levels):
+    nested_list = "[" * levels + "1.50" + "]" * levels
+    text = '{"k":' * levels + nested_list + "}" * levels
+    given = records(spark, record("deep", source_table=WEB_TABLE, metadata=text))
+    assert given.select(flat_cells("metadata")).first()[0] == {"_".join("k" * levels): nested_list}
+    assert rows_of(json_key_census(given), "key_path", "json_type") == [("/".join("k" * levels), "array")]
+    assert values_of(conform(given), "reasons") == [["beyond_json_limits"]]
