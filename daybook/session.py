@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.sources.folders import make_temporary_folder
+
 # Stores an intermediate result and returns it as stored.
 Hold = Callable[[DataFrame], DataFrame]
 
@@ -58,30 +60,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet, grouped by application."""
-    return f"{shared_folder(spark)}/daybook-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet, removed when the application ends."""
+    own = f"{shared_folder(spark)}/daybook-{spark.sparkContext.applicationId}"
+    make_temporary_folder(spark, own)
+    return f"{own}/{uuid.uuid4().hex}"
 
 
-class ScratchTable:
-    """A Parquet table in the shared folder that holds one intermediate result at a time.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Store `rows` now as a Parquet table in the shared folder, and return them as stored.
 
-    Writing a result cuts its lineage, survives the loss of any executor and, unlike an RDD
-    checkpoint, tells the planner its true size.
+    That cuts their lineage, survives the loss of any executor and, unlike an RDD checkpoint, tells
+    the planner their true size. Later changes to their inputs no longer affect them.
     """
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._path = scratch_folder(spark)
-
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Store `rows` in place of the previous result, and return them as stored."""
-        rows.write.mode("overwrite").parquet(self._path)
-        return self._spark.read.schema(rows.schema).parquet(self._path)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, so that later changes to their inputs no longer affect them."""
-    return ScratchTable(rows.sparkSession).hold(rows)
+    return _stored(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
@@ -89,14 +80,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Hold]:
     """Gives a function like `materialize` whose tables are removed when the block ends."""
     folder = scratch_folder(spark)
     numbers = itertools.count()
-
-    def hold(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(numbers)}"
-        rows.write.parquet(path, compression="zstd")
-        return spark.read.schema(rows.schema).parquet(path)
-
     try:
-        yield hold
+        yield lambda rows: _stored(rows, f"{folder}/{next(numbers)}")
     finally:
         own = spark._jvm.org.apache.hadoop.fs.Path(folder)
         own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
@@ -110,3 +95,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

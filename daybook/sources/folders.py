@@ -1,5 +1,7 @@
 """The folder operations that Spark's Python API lacks, on any Hadoop file system."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,23 @@ def make_folder(spark: SparkSession, folder: str) -> bool:
     return not file_system.exists(path) and file_system.mkdirs(path)
 
 
+def children(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, without the hidden ones; none if there is no such folder."""
+    file_system, path = _resolve(spark, folder)
+    listing = file_system.listStatusIterator(path) if file_system.exists(path) else None
+    while listing and listing.hasNext():
+        name = listing.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name
+
+
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder that goes when the application ends. One that was there before is left alone."""
+    if make_folder(spark, folder):
+        file_system, path = _resolve(spark, folder)
+        file_system.deleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, folder: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook import schemas
 from daybook.session import configure, scratch_folder
-from daybook.sources.records import union_sources
+from daybook.sources.records import name_payload, union_sources
 from daybook.sources.warehouse import Warehouse
 
 TABLES = {
@@ -15,6 +15,8 @@ TABLES = {
     "processed_events": schemas.PROCESSED_EVENT,
     "event_inc": schemas.EVENT,
     "event_target": schemas.STORED_EVENT,
+    "quarantined_records": schemas.QUARANTINED_RECORD,
+    "record_corrections": schemas.CORRECTION,
 }
 
 
@@ -55,7 +57,13 @@ class Snapshot:
         return union_sources(self.table(schemas.APP_TABLE), self.table(schemas.WEB_TABLE))
 
     def sandbox(
-        self, *, events: bool = False, staging: bool = False, processed: bool = False, responses: bool = False
+        self,
+        *,
+        events: bool = False,
+        staging: bool = False,
+        processed: bool = False,
+        responses: bool = False,
+        quarantine: bool = False,
     ) -> Warehouse:
         """A new warehouse in the shared scratch folder, with the chosen tables restored into it."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark), f"sandbox_{uuid.uuid4().hex}")
@@ -67,4 +75,7 @@ class Snapshot:
             warehouse.processed.append(self.processed)
         if responses:
             warehouse.raw_responses.append(self.responses)
+        if quarantine:
+            set_aside = name_payload(self.table("quarantined_records"))
+            warehouse.rejected_records.append(set_aside.selectExpr("*", "CAST(quarantined_at AS DATE) AS dt"))
         return warehouse

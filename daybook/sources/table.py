@@ -3,19 +3,21 @@
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.json_values import OWN_FILE_OPTIONS
 from daybook.functions.rows import Value, is_one_of, literal
-from daybook.operators.calendar import distinct_days
-from daybook.operators.frames import join_null_safe
+from daybook.operators.frames import distinct_texts, join_null_safe
 from daybook.operators.screening import Rules
 from daybook.schemas import ddl, quoted
-from daybook.sources.folders import make_folder
+from daybook.sources.folders import children, exists, make_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 Partition = tuple[str | None, ...]
 
@@ -41,6 +43,8 @@ class Table:
     refuses: Rules = field(default_factory=dict)
     # Whether stored files may hold columns that were added after the table was declared.
     may_widen: bool = False
+    # Whether a user's own INSERT OVERWRITE replaces the whole table rather than the partitions it fills.
+    overwritten_whole: bool = False
     file_format: str = "parquet"
 
     def create(self) -> "Table":
@@ -49,9 +53,11 @@ class Table:
             return self
         is_new = make_folder(self.spark, self.location)
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        options = {} if self.overwritten_whole else _DYNAMIC
+        options = options | (OWN_FILE_OPTIONS if self.file_format == "json" else {})
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.columns)})
-            USING {self.file_format} OPTIONS (partitionOverwriteMode 'dynamic')
+            USING {self.file_format} {_clause("OPTIONS", options)}
             {partitioning} LOCATION {literal(self.location)}""")
         if self.partition_by and not is_new:
             self.spark.catalog.recoverPartitions(self.name)
@@ -73,7 +79,7 @@ class Table:
 
     def days(self) -> set[date]:
         """The dates that have a partition, for a table whose first partition column is a date."""
-        return {date.fromisoformat(day) for day, *_ in self._partitions({}) if day}
+        return {date.fromisoformat(day) for day, *_ in self._partitions({}) if day and day >= str(date.min)}
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` and change none of the stored ones."""
@@ -89,13 +95,15 @@ class Table:
         A partition in scope that gets no rows ends empty. A row outside the scope fails the write,
         since it would otherwise wipe out a partition that the caller did not name.
         """
-        emptied = self._partitions(scope)
-        if emptied:
-            names = (f"CAST({column} AS STRING)" for column in self.partition_by)
-            emptied -= set(map(tuple, self._completed(rows).selectExpr(*names).distinct().collect()))
+        # A partition that still has an old file afterwards got no rows. That spares running `rows` twice.
+        old_files = {
+            partition: f"{folder}/{name}"
+            for partition, folder in self._partitions(scope).items()
+            for name in islice(children(self.spark, folder), 1)
+        }
         strays = {"outside_partitions": f"({_within(scope)}) IS NOT TRUE"} if scope else {}
         self._insert("OVERWRITE", rows, {**self.refuses, **strays})
-        self._clear(emptied)
+        self._clear([partition for partition, file in old_files.items() if exists(self.spark, file)])
 
     def delete(self, **scope: Collection[Value]) -> None:
         """Remove the rows of the partitions in `scope`, without reading or writing any other."""
@@ -107,23 +115,28 @@ class Table:
         return stored.join(keys, keys.columns, "left_semi").distinct()
 
     def plan_merge(self, added: DataFrame, removed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, set]:
-        """The new content of the days that a merge touches, and those days.
+        """The new content of the partitions that a merge touches, and their values as text.
 
-        For a table partitioned by one date. Stored rows that match `removed` on `keys` go, and
-        `added` comes; `removed` must tell the days on which its keys stand.
+        For a table with one partition column. Stored rows that match `removed` on `keys` go, and
+        `added` comes; `removed` must tell the partitions in which its keys stand.
         """
-        (day,) = self.partition_by
+        (column,) = self.partition_by
         added = self._completed(added)
-        removed = removed if day in removed.columns else self._completed(removed)
-        days = distinct_days(added.select(day).union(removed.select(day)), day)
-        kept = join_null_safe(self.read(**{day: days}), removed.select(*keys), keys, "left_anti")
-        return kept.unionByName(added, allowMissingColumns=True), days
+        removed = removed if column in removed.columns else self._completed(removed)
+        touched = distinct_texts(added.select(column).union(removed.select(column)), column)
+        kept = join_null_safe(self.read(**{column: touched}), removed.select(*keys), keys, "left_anti")
+        return kept.unionByName(added, allowMissingColumns=True), touched
 
     def merge(self, added: DataFrame, removed: DataFrame, keys: Sequence[str]) -> None:
-        """Carry out `plan_merge`, rewriting only the days that change."""
-        rows, days = self.plan_merge(added, removed, keys)
-        if days:
-            self.replace(rows, **{self.partition_by[0]: days})
+        """Carry out `plan_merge`, rewriting only the partitions that change."""
+        rows, touched = self.plan_merge(added, removed, keys)
+        if touched:
+            self.replace(rows, **{self.partition_by[0]: touched})
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their first partition column's value with one of `rows`."""
+        column = self.partition_by[0]
+        return self.read(**{column: distinct_texts(self._completed(rows), column)})
 
     def _completed(self, rows: DataFrame) -> DataFrame:
         """Add the derived columns, and null for those that `rows` lack and that have no default."""
@@ -133,7 +146,9 @@ class Table:
             for name, kind in self.columns.items()
             if name not in present and " DEFAULT " not in kind
         }
-        return rows.withColumns({name: F.expr(value) for name, value in (absent | self.derived).items()})
+        for added in filter(None, (absent, self.derived)):
+            rows = rows.withColumns({name: F.expr(value) for name, value in added.items()})
+        return rows
 
     def _insert(self, mode: str, rows: DataFrame, refuses: Rules) -> None:
         rows = self._completed(rows)
@@ -149,31 +164,38 @@ class Table:
             # Few files for a small partition, many tasks for a large one.
             rows = rows.hint("rebalance", *self.partition_by)
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        self.spark.sql(f"INSERT {mode} {self.name} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        options = _clause("WITH", _DYNAMIC if self.overwritten_whole else {})
+        self.spark.sql(f"INSERT {mode} {self.name} {options} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
-    def _partitions(self, scope: Mapping[str, Collection[Value]]) -> set[Partition]:
-        """The existing partitions within `scope`, from the catalog alone."""
+    def _partitions(self, scope: Mapping[str, Collection[Value]]) -> dict[Partition, str]:
+        """The existing partitions within `scope` and their folders, from the catalog alone."""
         if not self.partition_by:
-            return set()
+            return {}
         wanted = {
             column: {None if value is None else str(value) for value in values}
             for column, values in scope.items()
         }
-        found = set()
+        found = {}
         for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
             levels = (level.split("=", 1) for level in path.split("/"))
             partition = {column: None if value == _NULL_PARTITION else unquote(value) for column, value in levels}
             if all(partition[column] in values for column, values in wanted.items()):
-                found.add(tuple(partition.values()))
+                found[tuple(partition.values())] = f"{self.location}/{path}"
         return found
 
     def _clear(self, partitions: Collection[Partition]) -> None:
         """Empty partitions before dropping them, since a drop alone leaves an external table's files."""
         column = next(quoted(name) for name in self.columns if name not in self.partition_by)
-        for partition in partitions:
-            spec = ", ".join(f"{name} = {literal(value)}" for name, value in zip(self.partition_by, partition))
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) ({column}) SELECT NULL LIMIT 0")
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
+        specs = [_clause("PARTITION", dict(zip(self.partition_by, partition))) for partition in partitions]
+        for spec in specs:
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} ({column}) SELECT NULL LIMIT 0")
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
+
+
+def _clause(keyword: str, options: Mapping[str, Value]) -> str:
+    listed = ", ".join(f"{name} = {literal(value)}" for name, value in options.items())
+    return f"{keyword} ({listed})" if options else ""
 
 
 def _within(scope: Mapping[str, Collection[Value]]) -> str:

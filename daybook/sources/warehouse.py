@@ -1,8 +1,10 @@
 """The zones and tables of one event warehouse."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cached_property
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +13,19 @@ from daybook.functions.rows import is_too_long, literal
 from daybook.functions.times import UTC_NOW
 from daybook.operators.screening import TABLE_LIMITS
 from daybook.session import configure
-from daybook.sources.folders import absolute
+from daybook.sources.folders import absolute, children
 from daybook.sources.records import API_RECORD
 from daybook.sources.table import Table
 
 LOAD_TIME = {"insert_dtime": f"TIMESTAMP_NTZ DEFAULT {UTC_NOW}"}
 EVENT_DATE = {"event_date": "CAST(created_at AS DATE)"}
+# The micro-batch that appended a row; null for the rows of batch jobs.
+DELIVERY = {"delivery": "STRING"}
 REASONS = {"reasons": "ARRAY<STRING>"}
 REJECTED_RECORD = {**schemas.RECORD, "file_name": "STRING", "position": "BIGINT", **REASONS, "dt": "DATE"}
 REFUSED_FILE = {**dict.fromkeys(("file_name", "source_table", "status", "error_type"), "STRING"), "dt": "DATE"}
 
+_RAW_LAYOUT = {"partition_by": ("dt", "source_table"), "file_format": "json"}
 # VARCHAR counts characters, so the tables that use it also refuse values by their bytes.
 _LIMITED_TEXT = f"VARCHAR({schemas.MAX_TEXT_BYTES})"
 
@@ -54,11 +59,45 @@ class Warehouse:
         self.sequence.create()
 
     def publish(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Make `rows` the content and the schema of a derived table, and return it as stored."""
+        """Make `rows` the content and the schema of a derived table, and return it as stored.
+
+        The old table stands until the new rows are complete. Only partitioned tables are replaced that
+        way, so a table without partition columns gets the constant one `edition`.
+        """
+        constant = {} if partition_by else {"edition": "'current'"}
+        columns = dict(rows.dtypes) | dict.fromkeys(constant, "STRING")
+        layout = {"partition_by": partition_by or tuple(constant), "derived": constant}
+        draft = Table(self.spark, f"{self.database}.{name}_draft", f"{self.root}/{name}", columns, **layout)
+        try:
+            draft.create().replace(rows)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {draft.name}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
-        table = self.table(name, dict(rows.dtypes), partition_by=partition_by)
-        table.replace(rows)
-        return table.read()
+        return self.table(name, columns, **layout).read().drop(*constant)
+
+    def stored_names(self) -> list[str]:
+        """The name of every table under `root`, whichever session or job made it."""
+        return sorted(children(self.spark, self.root))
+
+    @contextmanager
+    def stored_table(self, name: str) -> Iterator[Table | None]:
+        """A Parquet table under `root` with the layout that its files have now, or None if it has none."""
+        location = f"{self.root}/{name}"
+        files = self.spark.read.format("binaryFile").load(location, pathGlobFilter="*.parquet").inputFiles()
+        if not files:
+            yield None
+            return
+        levels = takewhile(lambda level: "=" in level, reversed(files[0].split("/")[:-1]))
+        partition_by = tuple(level.partition("=")[0] for level in levels)[::-1]
+        found = self.spark.read.parquet(location, mergeSchema=True).dtypes
+        columns = {column: "STRING" if kind == "void" else kind for column, kind in found}
+        table = Table(self.spark, f"{self.database}.{name}_as_stored", location, columns, partition_by)
+        try:
+            yield table.create()
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+            if self.spark.catalog.tableExists(f"{self.database}.{name}"):
+                self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
     def note(self, topic: str, value: object) -> None:
         """Record a step of progress under `topic`, for later runs to find."""
@@ -73,24 +112,29 @@ class Warehouse:
     @cached_property
     def raw_records(self) -> Table:
         """Extracted records as JSON Lines in the API's own shape, which any number of tasks can read."""
-        columns = {**API_RECORD, "dt": "DATE", "source_table": "STRING"}
-        return self.table("raw_events", columns, partition_by=("dt", "source_table"), file_format="json")
+        columns = {**API_RECORD, **DELIVERY, "dt": "DATE", "source_table": "STRING"}
+        return self.table("raw_events", columns, **_RAW_LAYOUT)
 
     @cached_property
     def raw_responses(self) -> Table:
         """Whole API responses, many to a JSON Lines file, each under the name it was landed with."""
-        layout = {"partition_by": ("dt", "source_table"), "file_format": "json"}
-        return self.table("raw_responses", schemas.RESPONSE, **layout)
+        return self.table("raw_responses", schemas.RESPONSE, **_RAW_LAYOUT)
+
+    @cached_property
+    def compacted_responses(self) -> Table:
+        """The records of `raw_responses` once each, merged into few large responses."""
+        return self.table("compacted_responses", schemas.RESPONSE, **_RAW_LAYOUT)
 
     @cached_property
     def processed(self) -> Table:
         """Conformed events of both sources, one Parquet folder per extracted day."""
-        return self.table("processed_events", schemas.PROCESSED_EVENT, partition_by=("dt",))
+        columns = {**schemas.PROCESSED_EVENT, "file_name": "STRING", **DELIVERY}
+        return self.table("processed_events", columns, partition_by=("dt",))
 
     @cached_property
     def staging(self) -> Table:
         """The increment of the current run, and nothing else."""
-        return self.table("event_inc", schemas.EVENT)
+        return self.table("event_inc", schemas.EVENT, may_widen=True)
 
     @cached_property
     def events(self) -> Table:
@@ -108,20 +152,41 @@ class Warehouse:
 
     @cached_property
     def sequence(self) -> Table:
-        """The previous and next event of every event that has a user."""
-        columns = {**dict.fromkeys(schemas.SEQUENCE_COLUMNS, _LIMITED_TEXT), **LOAD_TIME}
+        """The previous and next event of every event that has a user, partitioned by the event's date."""
+        columns = {**dict.fromkeys(schemas.SEQUENCE_COLUMNS, _LIMITED_TEXT), **LOAD_TIME, "event_date": "DATE"}
         refuses = {"null_id": "event_id IS NULL", "too_long": is_too_long(schemas.SEQUENCE_COLUMNS)}
-        return self.table("event_sequence", columns, refuses=refuses)
+        layout = {"partition_by": ("event_date",), "overwritten_whole": True}
+        return self.table("event_sequence", columns, refuses=refuses, **layout)
 
     @cached_property
     def refused_files(self) -> Table:
         """Landed responses that were not treated as data."""
-        return self.table("refused_files", REFUSED_FILE, partition_by=("dt",))
+        return self.table("refused_files", {**REFUSED_FILE, **DELIVERY}, partition_by=("dt",))
+
+    @cached_property
+    def held_days(self) -> Table:
+        """The days that their latest replay left as they were, each with its `cause`."""
+        return self.table("held_days", {"cause": "STRING", "dt": "DATE"}, partition_by=("dt",))
+
+    @cached_property
+    def erased_files(self) -> Table:
+        """The names of the raw files that an erasure deleted whole, because they could not be edited."""
+        return self.table("erased_files", {"file_name": "STRING", "source_table": "STRING", "dt": "DATE"})
 
     @cached_property
     def rejected_records(self) -> Table:
-        """Quarantined source records with their original fields, ready to be repaired and resent."""
-        return self.table("rejected_records", REJECTED_RECORD, partition_by=("dt",))
+        """Quarantined source records with their original fields, and a `quarantine_id` for corrections to name.
+
+        Unless given, that id is a hash of the record, so it stays the same when a day is loaded again.
+        """
+        columns = {
+            "quarantine_id": "BIGINT",
+            "quarantined_at": LOAD_TIME["insert_dtime"],
+            **REJECTED_RECORD,
+            **DELIVERY,
+        }
+        identity = f"coalesce(quarantine_id, xxhash64({', '.join(schemas.RECORD)}, file_name, position))"
+        return self.table("rejected_records", columns, partition_by=("dt",), derived={"quarantine_id": identity})
 
     @cached_property
     def rejected_events(self) -> Table:

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook import Warehouse
-from daybook.session import scratch_folder, shared_folder
+from daybook.session import scratch_folder, scratch_tables, shared_folder
+from daybook.sources.folders import exists
 from tests.support import DAY, LOADED_AT, at, day, event, events, rows_of, values_of
 
 
@@ -67,6 +68,33 @@ def test_a_published_table_takes_its_new_schema(spark, warehouse):
     assert rows_of(stored, "b", "dt") == [("x", day(1))]
 
 
+def test_a_published_table_stands_when_its_successor_fails(spark, warehouse):
+    warehouse.publish("report", spark.sql("SELECT 1 AS a"))
+    with pytest.raises(Exception, match="no successor"):
+        warehouse.publish("report", spark.range(1).selectExpr("string(raise_error('no successor')) AS b"))
+    assert values_of(spark.table(f"{warehouse.database}.report"), "a") == [1]
+
+
+def test_replacing_runs_its_input_once(spark, table):
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            runs.add(len(batch))
+            yield batch
+
+    given = events(spark, event("c", at(1)))
+    table.replace(given.mapInArrow(counted, given.schema))
+    assert (runs.value, values_of(table.read(), "id")) == (1, ["c"])
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch_tables(spark) as hold:
+        files = hold(spark.range(3)).inputFiles()
+        assert files and all(exists(spark, file) for file in files)
+    assert not any(exists(spark, file) for file in files)
+
+
 def test_two_warehouses_cannot_share_a_database(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="does not belong"):
         Warehouse(spark, str(tmp_path / "other"), warehouse.database)
