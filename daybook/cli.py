@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from daybook import schemas
 from daybook.catalog import QUERIES
 from daybook.functions.times import days_between
-from daybook.plans import loads, maintenance, steps
+from daybook.plans import erasure, loads, maintenance, steps, wide_tables
+from daybook.plans.compaction import compact_responses
+from daybook.plans.repair import repair_quarantine
 from daybook.plans.statements import run_statements
 from daybook.quality import gates
 from daybook.session import build_session
@@ -33,11 +35,17 @@ _SOURCES = {
 }
 _MIDNIGHT = {"--keep-midnight": {"action": "store_true", "help": "also load events at exactly 00:00:00"}}
 _RANGE = {"--first": _DATE, "--last": _DATE}
+_LANDED = {
+    "--first": {**_DATE, "required": False, "help": "by default, every landed day"},
+    "--last": {**_DATE, "required": False, "help": "by default, the first"},
+    "--responses": {"help": "a folder of dt=<day>/<source>*.json files to land first"},
+}
+_LIMIT = {"type": float, "metavar": "PERCENT", "help": "the share of unloadable records that a day may have"}
 
 
 def _load(args: Args) -> None:
     """Load the day before the run date, from the sources to the sequence."""
-    loads.daily_load(_warehouse(args), _records(args), args.run_date, args.keep_midnight)
+    loads.daily_load(_warehouse(args), _records(args), args.run_date, args.keep_midnight, args.max_rejected)
 
 
 def _backfill(args: Args) -> None:
@@ -45,6 +53,12 @@ def _backfill(args: Args) -> None:
     loads.backfill(_warehouse(args), _records(args), args.first_run, args.last_run, args.keep_midnight)
 
 
+def _gated(args: Args) -> None:
+    """Load the days of a range that have few enough unloadable records; fail if any has not."""
+    days = days_between(args.first, args.last)
+    loads.gated_load(_warehouse(args), _records(args), days, args.max_rejected, True, args.keep_midnight)
+
+
 def _late(args: Args) -> None:
     """Reload the days of a range that gained records since this command last ran."""
     warehouse, days = _warehouse(args), days_between(args.first, args.last)
@@ -54,11 +68,22 @@ def _late(args: Args) -> None:
 
 
 def _replay(args: Args) -> None:
-    """Rebuild every day of the raw zone from its files alone."""
+    """Reload days from their landed files alone, holding back those that are incomplete."""
     warehouse = _warehouse(args)
-    if args.responses:
-        steps.land_responses(warehouse, read_response_files(warehouse.spark, args.responses))
-    loads.replay(warehouse)
+    for day, cause in sorted(loads.replay(warehouse, _landed_days(warehouse, args), args.strict).items()):
+        print(f"{day} is held: {cause}")
+
+
+def _compact(args: Args) -> None:
+    """Merge the landed pages of days into few files that hold each record once."""
+    warehouse = _warehouse(args)
+    compact_responses(warehouse, _landed_days(warehouse, args) or warehouse.raw_responses.days())
+
+
+def _wide(args: Args) -> None:
+    """Process landed days with a column for every metadata key."""
+    warehouse = _warehouse(args)
+    wide_tables.process_with_open_metadata(warehouse, _landed_days(warehouse, args) or warehouse.raw_responses.days())
 
 
 def _reload(args: Args) -> None:
@@ -96,8 +121,15 @@ def _dedupe(args: Args) -> None:
 
 
 def _erase(args: Args) -> None:
-    """Erase the users of an e-mail domain from the event table and the sequence."""
-    maintenance.erase(_warehouse(args), maintenance.has_email_domain(args.domain))
+    """Erase the users of an e-mail domain from every zone and table."""
+    erasure.erase_everywhere(_warehouse(args), args.domain)
+
+
+def _repair(args: Args) -> None:
+    """Apply corrections to the quarantined records and load those that are now sound."""
+    warehouse = _warehouse(args)
+    corrections = warehouse.spark.read.schema(schemas.ddl(schemas.CORRECTION)).parquet(args.corrections)
+    repair_quarantine(warehouse, corrections).groupBy("outcome").count().show()
 
 
 def _check(args: Args) -> None:
@@ -135,7 +167,8 @@ def _list(args: Args) -> None:
 
 
 _COMMANDS: dict[Callable[[Args], None], dict[str, dict]] = {
-    _load: {**_WAREHOUSE, **_SOURCES, "--run-date": _DATE, **_MIDNIGHT},
+    _load: {**_WAREHOUSE, **_SOURCES, "--run-date": _DATE, **_MIDNIGHT, "--max-rejected": _LIMIT},
+    _gated: {**_WAREHOUSE, **_SOURCES, **_RANGE, **_MIDNIGHT, "--max-rejected": {**_LIMIT, "required": True}},
     _backfill: {**_WAREHOUSE, **_SOURCES, "--first-run": _DATE, "--last-run": _DATE, **_MIDNIGHT},
     _late: {
         **_WAREHOUSE,
@@ -144,13 +177,16 @@ _COMMANDS: dict[Callable[[Args], None], dict[str, dict]] = {
         **_MIDNIGHT,
         "--until": {"type": datetime.fromisoformat, "required": True, "help": "the arrival time to stop at"},
     },
-    _replay: {**_WAREHOUSE, "--responses": {"help": "a folder of dt=<day>/<source>*.json files to land first"}},
+    _replay: {**_WAREHOUSE, **_LANDED, "--strict": {"action": "store_true", "help": "fail on a refused file"}},
+    _compact: {**_WAREHOUSE, **_LANDED},
+    _wide: {**_WAREHOUSE, **_LANDED},
     _reload: {**_WAREHOUSE, **_RANGE},
     _resume: {**_WAREHOUSE, "--name": {"required": True, "help": "under which the load's progress is kept"}},
     _import: {**_WAREHOUSE, "--events": {"required": True, "help": "an event table, as Parquet"}},
     _delete: {**_WAREHOUSE, **_RANGE},
     _dedupe: _WAREHOUSE,
     _erase: {**_WAREHOUSE, "--domain": {"required": True}},
+    _repair: {**_WAREHOUSE, "--corrections": {"required": True, "help": "corrected records, as Parquet"}},
     _check: {**_WAREHOUSE, **dict.fromkeys(("--table", "--query"), {"action": "append", "default": []})},
     _sql: {**_WAREHOUSE, "--run-date": _DATE, "files": {"type": Path, "nargs": "+"}},
     _query: {
@@ -192,5 +228,13 @@ def _records(args: Args) -> DataFrame:
     ))
 
 
+def _landed_days(warehouse: Warehouse, args: Args) -> list[date] | None:
+    """Land the given responses of the chosen days, and return those days if any were chosen."""
+    days = days_between(args.first or args.last, args.last or args.first) if args.first or args.last else None
+    if args.responses:
+        steps.land_responses(warehouse, read_response_files(warehouse.spark, args.responses, days))
+    return days
+
+
 def _table_names(warehouse: Warehouse) -> dict[str, str]:
     return {"staging": warehouse.staging.name, "events": warehouse.events.name, "sequence": warehouse.sequence.name}

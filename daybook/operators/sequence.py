@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from daybook.operators.timeline import Timeline
 from daybook.schemas import SEQUENCE_COLUMNS
 
+# All that the sequence reads of an event.
+LINKED_COLUMNS = ("user_id", "created_at", "id")
+
 
 def event_sequence(events: DataFrame, owner: str = "user_id") -> DataFrame:
     """Link each event that has an `owner` to that owner's previous and next event.
@@ -13,6 +16,11 @@ def event_sequence(events: DataFrame, owner: str = "user_id") -> DataFrame:
     Events are ordered by time, undated ones last, and then by id, so the result does not depend on
     the order of the input. Repeated rows are all kept and are each other's neighbours.
     """
+    return dated_sequence(events, owner).drop("event_date")
+
+
+def dated_sequence(events: DataFrame, owner: str = "user_id") -> DataFrame:
+    """`event_sequence` with each event's `event_date`, by which the sequence is stored."""
     timeline = Timeline(events.where(F.col(owner).isNotNull()), [owner], ["created_at", "id"])
     linked = timeline.neighbours(id_before=F.lag("id"), id_after=F.lead("id"))
     return timeline.restore_copies(linked).selectExpr(
@@ -20,6 +28,7 @@ def event_sequence(events: DataFrame, owner: str = "user_id") -> DataFrame:
         owner,
         "IF(copy = 1, id_before, id) AS event_previous_id",
         "IF(copy = copies, id_after, id) AS event_next_id",
+        "CAST(created_at AS DATE) AS event_date",
     )
 
 

@@ -1,7 +1,9 @@
-"""Whole loads, composed of the steps: daily, backfill, replay, reload, resume and late arrivals."""
+"""Whole loads, composed of the steps: daily, gated, backfill, replay, reload, resume and late arrivals."""
 
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,33 +11,83 @@ from pyspark.sql import functions as F
 from daybook.functions.rows import is_one_of, literal
 from daybook.functions.times import as_utc, days_between
 from daybook.operators.calendar import distinct_days
-from daybook.operators.conform import UNLOADABLE, conform, conformed_events, rejected_records
+from daybook.operators.conform import UNLOADABLE_ON_DAY, conform, conformed_events
+from daybook.operators.frames import look_up, small_table
 from daybook.plans import steps
 from daybook.plans.steps import Days
-from daybook.quality.gates import Gate, enforce, ids_are_present
-from daybook.schemas import EVENT_COLUMNS
+from daybook.quality.gates import CheckFailed, Gate, enforce, ids_are_present
 from daybook.session import cached, materialize
 from daybook.sources.records import records_of_days
+from daybook.sources.responses import HAS_RECORD, IS_USABLE, parse_responses, refused_files, response_records
+from daybook.sources.table import Table
 from daybook.sources.warehouse import Warehouse
 
 _ARRIVALS_LOADED = "arrivals_loaded_until"
 
 
+class DayVerdict(NamedTuple):
+    """What the gate on bad data found for one day. The status is `loaded`, `stopped` or `empty`."""
+
+    day: date
+    record_count: int
+    rejected_count: int
+    status: str
+
+
 def day_loaded_by(run_date: date) -> date:
     """A run starts just after midnight and loads the day that has ended."""
     return run_date - timedelta(days=1)
 
 
-def daily_load(warehouse: Warehouse, records: DataFrame, run_date: date, keep_midnight: bool = False) -> None:
-    """Take the day before `run_date` from the source records all the way to the sequence."""
+def daily_load(
+    warehouse: Warehouse,
+    records: DataFrame,
+    run_date: date,
+    keep_midnight: bool = False,
+    max_rejected_percent: float | None = None,
+) -> None:
+    """Take the day before `run_date` from the source records all the way to the sequence.
+
+    With `max_rejected_percent`, a day with a greater share of unloadable records fails once they are in
+    quarantine, before the processed zone or the event table is touched. 0 tolerates none.
+    """
     day = day_loaded_by(run_date)
     steps.extract(warehouse, records, [day], keep_midnight)
-    steps.process_records(warehouse, [day])
+    if max_rejected_percent is None:
+        steps.process_records(warehouse, [day])
+    else:
+        _require_loaded(_process_behind_gate(warehouse, [day], max_rejected_percent))
     steps.stage(warehouse, [day])
     steps.load_increment(warehouse, day)
     steps.rebuild_sequence(warehouse)
 
 
+def gated_load(
+    warehouse: Warehouse,
+    records: DataFrame,
+    days: Days,
+    max_rejected_percent: float,
+    fail: bool = False,
+    keep_midnight: bool = False,
+) -> DataFrame:
+    """Load those of `days` on which at most `max_rejected_percent` of the records are unloadable.
+
+    A stopped or empty day stays as it was in the processed zone and the event table, and holds up no
+    other day. Returns each day's `DayVerdict` with its final `target_rows` and `sequence_rows`. With
+    `fail`, the load ends by raising `CheckFailed` with every day that it did not load.
+    """
+    steps.extract(warehouse, records, days, keep_midnight)
+    verdicts = _process_behind_gate(warehouse, days, max_rejected_percent)
+    loaded = [verdict.day for verdict in verdicts if verdict.status == "loaded"]
+    steps.replace_days(warehouse, warehouse.processed.read(dt=loaded), loaded)
+    steps.rebuild_sequence(warehouse, may_be_empty=True)
+    if fail:
+        _require_loaded(verdicts)
+    columns = {"day": "DATE", "record_count": "BIGINT", "rejected_count": "BIGINT", "status": "STRING"}
+    report = _with_row_count(small_table(warehouse.spark, columns, verdicts), warehouse.events, days, "target_rows")
+    return materialize(_with_row_count(report, warehouse.sequence, days, "sequence_rows"))
+
+
 def backfill(
     warehouse: Warehouse, records: DataFrame, first_run: date, last_run: date, keep_midnight: bool = False
 ) -> list[date]:
@@ -51,18 +103,28 @@ def backfill(
     return days
 
 
-def replay(warehouse: Warehouse) -> None:
-    """Rebuild every day of the raw zone from its files alone, without asking the sources.
+def replay(
+    warehouse: Warehouse, days: Days | None = None, fail: bool = False, whole_days: bool = True
+) -> dict[date, str]:
+    """Reload `days`, by default all of the raw zone, from their landed files without asking the sources.
 
-    A day that was landed both ways is taken from its API responses.
+    A day is held, and stays as it was, if it has no loadable record or, with `whole_days`, if a source
+    gave only refused files for it. Returns the held days with their causes, which `held_days` lists
+    too. With `fail`, a refused file raises `CheckFailed` before any event is written. A replay of the
+    whole zone also fails if it finds nothing to load.
     """
-    response_days = warehouse.raw_responses.days()
-    record_days = warehouse.raw_records.days() - response_days
-    if response_days:
-        steps.process_responses(warehouse, response_days)
-    if record_days:
-        steps.process_records(warehouse, record_days)
-    _load_screened_days(warehouse, response_days | record_days)
+    may_be_empty = days is not None
+    days = warehouse.raw_responses.days() | warehouse.raw_records.days() if days is None else set(days)
+    with cached(conform(_landed_records(warehouse, days), UNLOADABLE_ON_DAY)) as conformed:
+        warehouse.refused_files.replace(refused_files(conformed), dt=days)
+        if fail and (first := warehouse.refused_files.read(dt=days).orderBy("file_name").first()):
+            raise CheckFailed("raw_files_valid", f"{first.file_name} is refused ({first.status})")
+        held = _held_days(conformed, days, whole_days)
+        causes = small_table(warehouse.spark, {"dt": "DATE", "cause": "STRING"}, held.items())
+        warehouse.held_days.replace(causes, dt=days)
+        steps.store_conformed(warehouse, conformed.where(HAS_RECORD), days, spared=held)
+    _load_screened_days(warehouse, days - set(held), may_be_empty)
+    return held
 
 
 def reload_days(warehouse: Warehouse, days: Days) -> None:
@@ -86,7 +148,9 @@ def load_day_by_day(
     days_with_rows = distinct_days(events, "dt")
     for day in pending:
         if day in days_with_rows:
-            warehouse.events.overwrite_partitions(events.where(is_one_of("dt", [day])).select(*EVENT_COLUMNS))
+            warehouse.events.overwrite_partitions(
+                steps.for_event_table(warehouse, events.where(is_one_of("dt", [day])))
+            )
         else:
             warehouse.events.delete(event_date=[day])
         after_write(day)
@@ -107,6 +171,7 @@ def load_arrivals(
 ) -> DataFrame:
     """Reload those of `days` that gained a loadable record in `[since, until)`, by arrival time.
 
+    Those days are landed and processed again too, so that a later reload or replay keeps the late rows.
     `since` defaults to the `until` of the previous run, or to all time on the first. Returns each
     reloaded day with its `new_records` and the event table's `rows_before` and `rows_after`.
     """
@@ -115,25 +180,75 @@ def load_arrivals(
     is_new = f"stored_at >= {literal(since)}"
     stored = records.where(f"stored_at < {literal(until)}")
     days_with_news = distinct_days(records_of_days(stored.where(is_new), days, keep_midnight), "dt")
-    with cached(conform(records_of_days(stored, days_with_news, keep_midnight), UNLOADABLE)) as conformed:
-        warehouse.rejected_records.replace(rejected_records(conformed), dt=days_with_news)
+    steps.extract(warehouse, stored, days_with_news, keep_midnight)
+    with cached(steps.conform_extracted(warehouse, days_with_news)) as conformed:
+        steps.store_conformed(warehouse, conformed, days_with_news)
         events = conformed_events(conformed, "dt", "stored_at")
         news = events.where(is_new).groupBy(F.col("dt").alias("day")).agg(F.count("*").alias("new_records"))
-        report = materialize(_with_row_count(news, warehouse, days_with_news, "rows_before"))
+        report = materialize(_with_row_count(news, warehouse.events, days_with_news, "rows_before"))
         touched = distinct_days(report, "day")
         steps.replace_days(warehouse, events.where(is_one_of("dt", touched)), touched)
     warehouse.note(_ARRIVALS_LOADED, until)
-    return materialize(_with_row_count(report, warehouse, touched, "rows_after"))
-
-
-def _load_screened_days(warehouse: Warehouse, days: Days) -> None:
+    return materialize(_with_row_count(report, warehouse.events, touched, "rows_after"))
+
+
+def _process_behind_gate(warehouse: Warehouse, days: Days, max_rejected_percent: float) -> list[DayVerdict]:
+    """Quarantine the unloadable records of all extracted `days`, and process the days that pass."""
+    limit = Fraction(str(max_rejected_percent)) / 100
+
+    def judge(day: date, records: int, rejected: int) -> DayVerdict:
+        status = "empty" if not records else "stopped" if rejected > limit * records else "loaded"
+        return DayVerdict(day, records, rejected, status)
+
+    with cached(steps.conform_extracted(warehouse, days)) as conformed:
+        counted = conformed.groupBy("dt").agg(F.count("*"), F.count("reasons")).collect()
+        counts = {day: numbers for day, *numbers in counted}
+        verdicts = [judge(day, *counts.get(day, (0, 0))) for day in sorted(days)]
+        spared = [verdict.day for verdict in verdicts if verdict.status != "loaded"]
+        steps.store_conformed(warehouse, conformed, days, spared)
+    return verdicts
+
+
+def _require_loaded(verdicts: list[DayVerdict]) -> None:
+    findings = [
+        f"{day} is {status} ({rejected} of {records} records rejected)"
+        for day, records, rejected, status in verdicts
+        if status != "loaded"
+    ]
+    if findings:
+        raise CheckFailed("days_loadable", "; ".join(findings))
+
+
+def _landed_records(warehouse: Warehouse, days: set[date]) -> DataFrame:
+    """The `response_records` of `days`, and the extracted records that no response of their day holds."""
+    records = response_records(parse_responses(warehouse.raw_responses.read(dt=days)))
+    extracted_days = days & warehouse.raw_records.days()
+    if not extracted_days:
+        return records
+    keys = ["dt", "source_table", "record_id"]
+    known = records.where(is_one_of("dt", extracted_days)).select(keys).distinct()
+    others = look_up(steps.extracted_records(warehouse, extracted_days), known, keys, "left_anti")
+    # An extracted record lies on a line of its own.
+    return records.unionByName(others.selectExpr("*", "'ok' AS status", "1L AS position"), allowMissingColumns=True)
+
+
+def _held_days(conformed: DataFrame, days: Days, whole_days: bool) -> dict[date, str]:
+    sources = conformed.groupBy("dt", "source_table").agg(
+        F.expr(f"bool_or({IS_USABLE}) AS answered"), F.expr(f"bool_or({HAS_RECORD} AND reasons IS NULL) AS has_events")
+    ).collect()
+    held = dict.fromkeys(set(days) - {source.dt for source in sources if source.has_events}, "no_loadable_record")
+    return held | {source.dt: "source_without_usable_file" for source in sources if whole_days and not source.answered}
+
+
+def _load_screened_days(warehouse: Warehouse, days: Days, may_be_empty: bool = False) -> None:
     """Load processed days that were conformed under the event table's rules, then the sequence."""
     events = warehouse.processed.read(dt=days)
-    enforce(Gate("processed_not_empty", events))
+    if not may_be_empty:
+        enforce(Gate("processed_not_empty", events))
     steps.replace_days(warehouse, events, days)
-    steps.rebuild_sequence(warehouse)
+    steps.rebuild_sequence(warehouse, may_be_empty=may_be_empty)
 
 
-def _with_row_count(report: DataFrame, warehouse: Warehouse, days: Days, name: str) -> DataFrame:
-    counts = warehouse.events.read(event_date=days).groupBy(F.col("event_date").alias("day")).count()
+def _with_row_count(report: DataFrame, table: Table, days: Days, name: str) -> DataFrame:
+    counts = table.read(event_date=days).groupBy(F.col("event_date").alias("day")).count()
     return report.join(counts, "day", "left").withColumn(name, F.zeroifnull("count")).drop("count")

@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.rows import is_too_long
-from daybook.functions.text import ascii_lower, clean_email
-from daybook.functions.times import UTC_NOW, days_between
+from daybook.functions.times import days_between
 from daybook.operators.calendar import distinct_days
 from daybook.operators.screening import TABLE_LIMITS
-from daybook.operators.sequence import copy_changes, event_sequence
+from daybook.operators.sequence import LINKED_COLUMNS, copy_changes
 from daybook.operators.versions import latest_versions, rows_with_repeated_ids
 from daybook.plans import steps
 from daybook.quality.gates import enforce, ids_are_unique
@@ -43,7 +42,7 @@ def upsert_by_id(warehouse: Warehouse, increment: DataFrame) -> DataFrame:
     loadable = steps.screen(warehouse, "upsert", increment, TABLE_LIMITS, days=None)
     winners = materialize(latest_versions(loadable.select(*EVENT_COLUMNS), "created_at").drop("row_count"))
     replaced = materialize(warehouse.events.locate(winners.select("id")))
-    warehouse.events.merge(_stamped(winners), replaced, ["id"])
+    warehouse.events.merge(steps.stamped(winners), replaced, ["id"])
     updated = replaced.selectExpr("id", "'updated' AS outcome").distinct()
     return materialize(winners.select("id").join(updated, "id", "left").fillna({"outcome": "inserted"}))
 
@@ -71,8 +70,8 @@ def deduplicate(warehouse: Warehouse) -> DataFrame:
 def widen(warehouse: Warehouse, processed: DataFrame, columns: Sequence[str]) -> None:
     """Add text `columns` to the event table and fill them, by id, from processed events.
 
-    Where an id has several values that fit the table, the least is taken. Loads write only the
-    standard columns, so run this again for days that are loaded later.
+    Where an id has several values that fit the table, the least is taken. Later loads and reloads
+    fill the columns that the processed zone has.
     """
     table = warehouse.events
     table.add_columns(dict.fromkeys(columns, "STRING"))
@@ -85,53 +84,17 @@ def widen(warehouse: Warehouse, processed: DataFrame, columns: Sequence[str]) ->
     table.overwrite_partitions(filled.drop(*found))
 
 
-def has_email_domain(domain: str) -> Column:
-    """Whether an event's address is at `domain`, ignoring case and surrounding spaces."""
-    return clean_email("user_email").endswith(ascii_lower(F.lit(f"@{domain}")))
-
-
-def erase(warehouse: Warehouse, matches: Column) -> None:
-    """Delete the events that `matches` picks and all events of their users; refresh the sequence.
-
-    The raw and processed zones are not touched, so reloading a day brings its events back.
-    """
-    table = warehouse.events
-    users = materialize(table.read().where(matches).where("user_id != ''").select("user_id").distinct())
-    is_erased = F.coalesce(matches | F.col("of_erased_user"), F.lit(False))
-
-    def marked(events: DataFrame) -> DataFrame:
-        return events.join(users.withColumn("of_erased_user", F.lit(True)), "user_id", "left")
-
-    days = distinct_days(marked(table.read()).where(is_erased), "event_date")
-    survivors = marked(table.read(event_date=days)).where(~is_erased).drop("of_erased_user")
-    table.replace(survivors, event_date=days)
-    steps.rebuild_sequence(warehouse, may_be_empty=True)
-
-
 def load_and_update_sequence(warehouse: Warehouse, day: date) -> DataFrame:
     """Replace `day` with the staged increment and re-link only the users whose day has changed.
 
-    Returns the `copy_changes` of the sequence. All other users' rows keep their load times. The
+    Returns the `copy_changes` of the sequence. A failed write leaves either table as it was. The
     sequence is written first: if the job stops between the two writes, the old day is still there
     to tell a second run which users are affected.
     """
     increment = steps.screen_increment(warehouse, day)
-    linked_columns = ("user_id", "created_at", "id")
-    moved = copy_changes(warehouse.events.read(event_date=[day]), increment, linked_columns)
-    users = materialize(moved.select("user_id").dropna().distinct())
-
+    moved = copy_changes(warehouse.events.read(event_date=[day]), increment, LINKED_COLUMNS)
     other_days = warehouse.events.read().where(~F.col("event_date").eqNullSafe(day))
-    new_events = other_days.select(*linked_columns).unionByName(increment.select(*linked_columns))
-    relinked = materialize(event_sequence(new_events.join(users, "user_id", "left_semi")))
-
-    stored = warehouse.sequence.read()
-    changes = materialize(copy_changes(stored.join(users, "user_id", "left_semi"), relinked))
-    unaffected = materialize(stored.join(users, "user_id", "left_anti"))
-    warehouse.sequence.replace(unaffected.unionByName(_stamped(relinked)))
+    new_events = other_days.select(*LINKED_COLUMNS).unionByName(increment.select(*LINKED_COLUMNS))
+    changes = steps.update_sequence(warehouse, moved, new_events)
     steps.replace_days(warehouse, increment, [day])
     return changes
-
-
-def _stamped(rows: DataFrame) -> DataFrame:
-    """New rows that share a write with stored ones cannot leave their load time to the default."""
-    return rows.withColumn("insert_dtime", F.expr(UTC_NOW))

@@ -6,26 +6,31 @@ dates of the sample warehouse, spring 2021.
 """
 
 from contextlib import suppress
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import schemas
-from daybook.functions.rows import is_one_of
+from daybook.functions.rows import literal
 from daybook.functions.times import days_between
 from daybook.operators.conform import MALFORMED, PAYLOAD, conform, conformed_events, rejected_records
 from daybook.operators.flatten import filled_cells
-from daybook.plans import loads, maintenance, steps, wide_tables
+from daybook.plans import erasure, loads, maintenance, steps, wide_tables
+from daybook.plans.compaction import compact_responses
+from daybook.plans.repair import repair_quarantine
 from daybook.plans.statements import SEQUENCE_AS_OF_RUN_DATE, run_statements
 from daybook.quality.source_records import load_ledger
 from daybook.schemas import APP_TABLE, EVENT_COLUMNS, SEQUENCE_COLUMNS, WEB_TABLE
 from daybook.session import materialize
 from daybook.sources.records import as_records, from_api_records
+from daybook.sources.responses import HAS_RECORD, parse_responses, response_records
 from daybook.sources.snapshot import Snapshot
 from daybook.sources.warehouse import Warehouse
 
 STAGED_DAY = date(2021, 4, 30)
+_EVENT_OUTLINE = ("id", "created_at", "device_id", "user_id", "event_type", "event_source")
 
 
 def daily_event_load(spark: SparkSession, data_dir: str, run_date: date = date(2021, 5, 3)) -> DataFrame:
@@ -42,10 +47,22 @@ def backfill_event_load(
     """Catch up a range of runs and return the event table, with the new rows marked `reloaded`."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.sandbox(events=True)
-    days = loads.backfill(warehouse, snapshot.records, first_run, last_run)
-    return _events_marked(warehouse, "reloaded", days).select(
-        "id", "created_at", "device_id", "user_id", "event_type", "event_source", "reloaded"
-    )
+    started = datetime.now(UTC)
+    loads.backfill(warehouse, snapshot.records, first_run, last_run)
+    return _events_marked(warehouse, "reloaded", started).select(*_EVENT_OUTLINE, "reloaded")
+
+
+def gated_event_load(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2021, 5, 1),
+    last: date = date(2021, 5, 31),
+    max_rejected_percent: float = 3,
+) -> DataFrame:
+    """Load a range of days, stopping those with too many unloadable records, and report on each."""
+    snapshot = Snapshot(spark, data_dir)
+    days = days_between(first, last)
+    return loads.gated_load(snapshot.sandbox(events=True), snapshot.records, days, max_rejected_percent)
 
 
 def backfill_record_ledger(
@@ -61,10 +78,28 @@ def backfill_record_ledger(
 def replay_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from the landed responses alone and return its sequence."""
     warehouse = Snapshot(spark, data_dir).sandbox(responses=True)
-    loads.replay(warehouse)
+    loads.replay(warehouse, whole_days=False)
     return _sequence(warehouse)
 
 
+def replay_landed_days(
+    spark: SparkSession, data_dir: str, first: date = date(2021, 4, 30), last: date = date(2021, 5, 5)
+) -> DataFrame:
+    """Reload a range from its landed files, holding incomplete days back, and return the marked event table."""
+    warehouse = Snapshot(spark, data_dir).sandbox(events=True, responses=True)
+    started = datetime.now(UTC)
+    loads.replay(warehouse, days_between(first, last))
+    return _events_marked(warehouse, "reloaded", started).select(*_EVENT_OUTLINE, "reloaded")
+
+
+def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each day's landed pages so that every record stands once, and return the merged records."""
+    warehouse = Snapshot(spark, data_dir).sandbox(responses=True)
+    compact_responses(warehouse, warehouse.raw_responses.days())
+    records = response_records(parse_responses(warehouse.compacted_responses.read())).where(HAS_RECORD)
+    return records.selectExpr("dt", "source_table", "record_id", "id", "created_at", "user_id", f"{PAYLOAD} AS payload")
+
+
 def extract_to_raw_zone(
     spark: SparkSession, data_dir: str, first: date = date(2021, 5, 1), last: date = date(2021, 5, 31)
 ) -> DataFrame:
@@ -84,6 +119,18 @@ def process_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.processed.read().select(*EVENT_COLUMNS, "dt")
 
 
+def process_with_open_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the landed days with a column per metadata key, and return each event's filled ones."""
+    warehouse = Snapshot(spark, data_dir).sandbox(responses=True)
+    wide_tables.process_with_open_metadata(warehouse, warehouse.raw_responses.days())
+    stored = wide_tables.read_with_open_metadata(warehouse)
+    names = sorted(name for name in stored.columns if name.startswith("meta_"))
+    values = F.array(*map(schemas.quoted, names))
+    filled = F.zip_with(F.lit(names), values, lambda name, value: F.when(value.isNotNull(), name))
+    lists = F.array_compact(filled).alias("meta_names"), F.array_compact(values).alias("meta_values")
+    return stored.select("dt", "event_source", "id", "created_at", *lists)
+
+
 def strict_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform only the files without a single bad record and return each usable file's verdict."""
     warehouse = Snapshot(spark, data_dir).sandbox(responses=True)
@@ -104,14 +151,14 @@ def conform_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_open_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide table of all web metadata keys and return its filled cells."""
     snapshot = Snapshot(spark, data_dir)
-    wide = wide_tables.publish_wide_metadata(snapshot.sandbox(), snapshot.table(WEB_TABLE))
-    return filled_cells(wide, wide_tables.METADATA_KEYS)
+    groups = wide_tables.publish_wide_metadata(snapshot.sandbox(), snapshot.table(WEB_TABLE))
+    return reduce(DataFrame.union, (filled_cells(wide, wide_tables.METADATA_KEYS) for wide in groups))
 
 
 def flatten_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide table of all fields in the landed responses and return its filled cells."""
-    wide = wide_tables.publish_wide_records(Snapshot(spark, data_dir).sandbox(responses=True))
-    return filled_cells(wide, wide_tables.RAW_RECORD_KEYS).drop("dt")
+    groups = wide_tables.publish_wide_records(Snapshot(spark, data_dir).sandbox(responses=True))
+    return reduce(DataFrame.union, (filled_cells(wide, wide_tables.RAW_RECORD_KEYS) for wide in groups)).drop("dt")
 
 
 def load_staging_table(spark: SparkSession, data_dir: str, run_date: date = date(2021, 4, 28)) -> DataFrame:
@@ -124,8 +171,9 @@ def load_staging_table(spark: SparkSession, data_dir: str, run_date: date = date
 def load_increment_to_target(spark: SparkSession, data_dir: str, day: date = STAGED_DAY) -> DataFrame:
     """Load the staged day and return the event table, with the new rows marked `from_increment`."""
     warehouse = Snapshot(spark, data_dir).sandbox(events=True, staging=True)
+    started = datetime.now(UTC)
     steps.load_increment(warehouse, day)
-    return _events_marked(warehouse, "from_increment", [day])
+    return _events_marked(warehouse, "from_increment", started)
 
 
 def rebuild_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +204,9 @@ def reload_processed_days(
 ) -> DataFrame:
     """Reload a range from the processed zone and return the event table, new rows marked `reloaded`."""
     warehouse = Snapshot(spark, data_dir).sandbox(events=True, processed=True)
-    days = days_between(first, last)
-    loads.reload_days(warehouse, days)
-    return _events_marked(warehouse, "reloaded", days)
+    started = datetime.now(UTC)
+    loads.reload_days(warehouse, days_between(first, last))
+    return _events_marked(warehouse, "reloaded", started)
 
 
 def reload_days_with_late_rows(
@@ -240,10 +288,34 @@ def widen_target_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_users(spark: SparkSession, data_dir: str, domain: str = "staff.example") -> DataFrame:
     """Erase the users of an e-mail domain and return the surviving events."""
     warehouse = Snapshot(spark, data_dir).sandbox(events=True)
-    maintenance.erase(warehouse, maintenance.has_email_domain(domain))
+    erasure.erase_from_events(warehouse, domain)
     return warehouse.events.read().select("id", "created_at", "device_id", "user_id", "event_source", "user_email")
 
 
+def erase_users_from_zones(spark: SparkSession, data_dir: str, domain: str = "staff.example") -> DataFrame:
+    """Erase the users of an e-mail domain from every zone and return what each zone still holds."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.sandbox(events=True, staging=True, processed=True, responses=True, quarantine=True)
+    erasure.erase_everywhere(warehouse, domain)
+    person = ("id", "user_id", "user_email")
+    raw = erasure.people_in_responses(warehouse.raw_responses.read())
+    raw = raw.selectExpr("IF(position IS NULL, 'raw_other', 'raw') AS zone", "file_name", *person)
+    zones = {
+        "processed": warehouse.processed,
+        "staging": warehouse.staging,
+        "quarantine": warehouse.rejected_records,
+        "target": warehouse.events,
+    }
+    others = (table.read().selectExpr(literal(zone), "string(NULL)", *person) for zone, table in zones.items())
+    return reduce(DataFrame.union, others, raw)
+
+
+def repair_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the corrections to the quarantine, load what is sound, and return every record's outcome."""
+    snapshot = Snapshot(spark, data_dir)
+    return repair_quarantine(snapshot.sandbox(events=True, quarantine=True), snapshot.table("record_corrections"))
+
+
 def incremental_sequence_update(spark: SparkSession, data_dir: str, day: date = STAGED_DAY) -> DataFrame:
     """Load the staged day, update the sequence for the affected users, and return what changed."""
     warehouse = Snapshot(spark, data_dir).sandbox(events=True, staging=True)
@@ -255,8 +327,9 @@ def _sequence(warehouse: Warehouse) -> DataFrame:
     return warehouse.sequence.read().select(*SEQUENCE_COLUMNS)
 
 
-def _events_marked(warehouse: Warehouse, flag: str, replaced_days: steps.Days) -> DataFrame:
-    is_new = f"{is_one_of('event_date', replaced_days)} AND event_date IS NOT NULL"
+def _events_marked(warehouse: Warehouse, flag: str, started: datetime) -> DataFrame:
+    """The event table, with `flag` on the rows that were stamped since the job `started`."""
+    is_new = f"insert_dtime BETWEEN {literal(started)} AND {literal(datetime.now(UTC))}"
     return warehouse.events.read().selectExpr(*EVENT_COLUMNS, f"{is_new} AS {flag}")
 
 

@@ -10,45 +10,65 @@ log = logging.getLogger(__name__)
 
 EMPTY_SEQUENCE = "INSERT OVERWRITE IDENTIFIER(:sequence) (event_id) SELECT NULL LIMIT 0"
 
-# No task sees a user's whole history: repeats are counted first, events are linked within each
-# clock hour, and only the first and last event of an hour are then linked across hours. Copies of
-# a row beyond the first 100,000 only ever link to each other, so they are spread over many tasks.
-FILL_SEQUENCE_BEFORE_RUN_DATE = """
-INSERT INTO IDENTIFIER(:sequence) (event_id, user_id, event_previous_id, event_next_id)
+
+def fill_sequence_before_run_date(slice_rows: int = 100_000) -> str:
+    """The statement that links the events before the run date, with no task seeing much more than `slice_rows`.
+
+    Repeats are counted first. A hash then picks every so many rows of a user to start a slice, events are
+    linked within each slice of each clock hour, and only the ends of the slices are linked across them.
+    Copies of a row beyond the first `slice_rows` only ever link to each other, so they are spread out too.
+    """
+    return f"""
+INSERT INTO IDENTIFIER(:sequence) (event_id, user_id, event_previous_id, event_next_id, event_date)
 WITH counted AS (
-    SELECT user_id, created_at, id, count(*) AS copies
+    SELECT user_id, event_date, hour(created_at) AS hour, created_at, id, count(*) AS copies
     FROM IDENTIFIER(:events)
     WHERE user_id IS NOT NULL AND event_date < :run_date
     GROUP BY ALL
-), within_hour AS (
-    SELECT *, lag(id) OVER by_hour AS id_before, lead(id) OVER by_hour AS id_after
+), cuts AS (
+    SELECT user_id, event_date, hour, sort_array(collect_list(struct(created_at, id))) AS starts
     FROM counted
-    WINDOW by_hour AS (PARTITION BY user_id, date(created_at), hour(created_at) ORDER BY created_at, id)
+    WHERE pmod(xxhash64(user_id, created_at, id), {slice_rows}) = 0
+    GROUP BY ALL
+), sliced AS (
+    -- A binary search. Joining on a struct shuffles the cuts anew, which lets a hot hour be split here too.
+    SELECT counted.*, IF(starts IS NULL, 0, aggregate(sequence(24, 0), 0, (below, bit) -> below + IF(
+        get(starts, below + shiftleft(1, bit) - 1) <= struct(created_at, id), shiftleft(1, bit), 0
+    ))) AS slice
+    FROM counted
+    LEFT JOIN cuts ON struct(counted.hour) = struct(cuts.hour)
+        AND counted.user_id = cuts.user_id AND counted.event_date = cuts.event_date
+), within_slice AS (
+    SELECT *, lag(id) OVER by_slice AS id_before, lead(id) OVER by_slice AS id_after
+    FROM sliced
+    WINDOW by_slice AS (PARTITION BY user_id, event_date, hour, slice ORDER BY created_at, id)
 ), linked AS (
-    SELECT user_id, id, copies, id_before, id_after
-    FROM within_hour
+    SELECT user_id, event_date, id, copies, id_before, id_after
+    FROM within_slice
     WHERE id_before IS NOT NULL AND id_after IS NOT NULL
     UNION ALL
-    SELECT user_id, id, copies,
+    SELECT user_id, event_date, id, copies,
            coalesce(id_before, lag(id) OVER by_user), coalesce(id_after, lead(id) OVER by_user)
-    FROM within_hour
+    FROM within_slice
     WHERE id_before IS NULL OR id_after IS NULL
     WINDOW by_user AS (PARTITION BY user_id ORDER BY created_at, id)
 ), surplus AS (
-    SELECT /*+ REPARTITION(200) */ user_id, id, copies, explode(sequence(100001L, copies, 100000L)) AS first_copy
+    SELECT /*+ REPARTITION(${{spark.sql.shuffle.partitions}}) */ user_id, event_date, id, copies,
+           explode(sequence({slice_rows + 1}L, copies, {slice_rows}L)) AS first_copy
     FROM counted
-    WHERE copies > 100000
+    WHERE copies > {slice_rows}
 )
-SELECT id, user_id, IF(copy = 1, id_before, id), IF(copy = least(copies, 100000), id_after, id)
+SELECT id, user_id, IF(copy = 1, id_before, id), IF(copy = least(copies, {slice_rows}), id_after, id), event_date
 FROM linked
-LATERAL VIEW explode(sequence(1L, least(copies, 100000))) AS copy
+LATERAL VIEW explode(sequence(1L, least(copies, {slice_rows}))) AS copy
 UNION ALL
-SELECT id, user_id, id, id
+SELECT id, user_id, id, id, event_date
 FROM surplus
-LATERAL VIEW explode(sequence(first_copy, least(copies, first_copy + 99999))) AS copy
+LATERAL VIEW explode(sequence(first_copy, least(copies, first_copy + {slice_rows - 1}))) AS copy
 """
 
-SEQUENCE_AS_OF_RUN_DATE = (EMPTY_SEQUENCE, FILL_SEQUENCE_BEFORE_RUN_DATE)
+
+SEQUENCE_AS_OF_RUN_DATE = (EMPTY_SEQUENCE, fill_sequence_before_run_date())
 
 
 def run_statements(

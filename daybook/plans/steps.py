@@ -8,18 +8,21 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from daybook.functions.rows import literal
+from daybook.functions.rows import is_one_of, is_too_long, literal
+from daybook.functions.times import UTC_NOW
 from daybook.operators.conform import UNLOADABLE_ON_DAY, conform, conformed_events, rejected_records
-from daybook.operators.frames import join_null_safe
+from daybook.operators.frames import distinct_texts, join_null_safe
 from daybook.operators.screening import OFF_DAY, TABLE_LIMITS, Rules, accepted, rejected, with_reasons
-from daybook.operators.sequence import event_sequence
+from daybook.operators.sequence import LINKED_COLUMNS, copy_changes, dated_sequence
 from daybook.quality.gates import CheckFailed, Gate, enforce, ids_are_present
 from daybook.quality.raw_files import file_verdicts
-from daybook.schemas import EVENT_COLUMNS
-from daybook.session import cached, materialize
+from daybook.schemas import EVENT_COLUMNS, SEQUENCE_COLUMNS
+from daybook.session import cached, materialize, scratch_tables
 from daybook.sources.records import from_api_records, records_of_days, to_api_records
 from daybook.sources.responses import HAS_RECORD, parse_responses, refused_files, response_records
+from daybook.sources.table import Table
 from daybook.sources.warehouse import Warehouse
 
 Days = Collection[date]
@@ -39,16 +42,20 @@ def land_responses(warehouse: Warehouse, responses: DataFrame) -> None:
 
 def process_records(warehouse: Warehouse, days: Days) -> None:
     """Conform the records that `extract` landed into the processed zone, quarantining the rest."""
-    records = from_api_records(warehouse.raw_records.read(dt=days))
-    with cached(conform(records, UNLOADABLE_ON_DAY)) as conformed:
-        _store_conformed(warehouse, conformed, days)
+    with cached(conform_extracted(warehouse, days)) as conformed:
+        store_conformed(warehouse, conformed, days)
 
 
-def process_responses(warehouse: Warehouse, days: Days, rules: Rules = UNLOADABLE_ON_DAY) -> None:
-    """Conform landed API responses into the processed zone, listing refused files and records."""
-    with cached(_conform_responses(warehouse, days, rules)) as conformed:
+def process_responses(
+    warehouse: Warehouse, days: Days, rules: Rules = UNLOADABLE_ON_DAY, zone: Table | None = None
+) -> None:
+    """Conform landed API responses into the processed zone, listing refused files and records.
+
+    `zone` may be the warehouse's `compacted_responses` instead of its `raw_responses`.
+    """
+    with cached(_conform_responses(zone or warehouse.raw_responses, days, rules)) as conformed:
         warehouse.refused_files.replace(refused_files(conformed), dt=days)
-        _store_conformed(warehouse, conformed.where(HAS_RECORD), days)
+        store_conformed(warehouse, conformed.where(HAS_RECORD), days)
 
 
 def process_responses_strictly(warehouse: Warehouse, days: Days, rules: Rules, fail: bool = False) -> DataFrame:
@@ -56,7 +63,7 @@ def process_responses_strictly(warehouse: Warehouse, days: Days, rules: Rules, f
 
     With `fail`, a refused file raises `CheckFailed` before anything is written.
     """
-    with cached(_conform_responses(warehouse, days, rules)) as conformed:
+    with cached(_conform_responses(warehouse.raw_responses, days, rules)) as conformed:
         verdicts = materialize(file_verdicts(conformed))
         spoiled = verdicts.where("NOT accepted").select("file_name", "dt", "source_table")
         refused = refused_files(conformed).unionByName(
@@ -67,7 +74,7 @@ def process_responses_strictly(warehouse: Warehouse, days: Days, rules: Rules, f
         records = conformed.where(HAS_RECORD)
         of_sound_files = records.join(spoiled.select("file_name"), "file_name", "left_anti")
         warehouse.refused_files.replace(refused, dt=days)
-        warehouse.rejected_records.replace(_for_quarantine(records), dt=days)
+        warehouse.rejected_records.replace(for_quarantine(records), dt=days)
         warehouse.processed.replace(conformed_events(of_sound_files, "dt"), dt=days)
     return verdicts
 
@@ -75,7 +82,9 @@ def process_responses_strictly(warehouse: Warehouse, days: Days, rules: Rules, f
 def stage(warehouse: Warehouse, days: Days) -> None:
     """Make the processed events of `days` the whole content of staging, which must not end empty."""
     increment = screen(warehouse, "stage", warehouse.processed.read(dt=days), TABLE_LIMITS, days)
-    warehouse.staging.replace(increment.select(*EVENT_COLUMNS))
+    increment = for_event_table(warehouse, increment)
+    warehouse.staging.add_columns(dict(increment.dtypes))
+    warehouse.staging.replace(increment)
     enforce(Gate("staging_not_empty", warehouse.staging.read()))
 
 
@@ -89,17 +98,52 @@ def load_increment(warehouse: Warehouse, day: date) -> None:
 
 def replace_days(warehouse: Warehouse, events: DataFrame, days: Days) -> None:
     """Make `events` all that the event table holds on `days`, and check that each arrived."""
-    warehouse.events.replace(events.select(*EVENT_COLUMNS), event_date=days)
+    warehouse.events.replace(for_event_table(warehouse, events), event_date=days)
     enforce(ids_are_present("increment_complete", events, warehouse.events.read(event_date=days)))
 
 
 def rebuild_sequence(warehouse: Warehouse, events: DataFrame | None = None, may_be_empty: bool = False) -> None:
-    """Recompute the whole sequence table from `events`, by default the warehouse's own."""
-    warehouse.sequence.replace(event_sequence(warehouse.events.read() if events is None else events))
+    """Recompute the whole sequence table from `events`, by default the warehouse's own.
+
+    The old sequence stands until the new one is complete.
+    """
+    warehouse.sequence.replace(dated_sequence(warehouse.events.read() if events is None else events))
     if not may_be_empty:
         enforce(Gate("sequence_not_empty", warehouse.sequence.read()))
 
 
+def update_sequence(warehouse: Warehouse, users: DataFrame, events: DataFrame) -> DataFrame:
+    """Re-link `users` (user_id) from `events`, and return the `copy_changes` of the sequence.
+
+    Only the dates on which a link changes are rewritten, and other users' rows keep their load times.
+    """
+    with scratch_tables(warehouse.spark) as hold:
+        users = hold(users.select("user_id").dropna().distinct())
+        relinked = hold(dated_sequence(hold(events.join(users, "user_id", "left_semi").select(*LINKED_COLUMNS))))
+        outdated = warehouse.sequence.read().join(users, "user_id", "left_semi")
+        changes = materialize(copy_changes(outdated, relinked, (*SEQUENCE_COLUMNS, "event_date")))
+        days = distinct_texts(changes, "event_date")
+        others = warehouse.sequence.read(event_date=days).join(users, "user_id", "left_anti")
+        warehouse.sequence.replace(
+            others.unionByName(stamped(relinked.where(is_one_of("event_date", days)))), event_date=days
+        )
+    net = changes.groupBy(*SEQUENCE_COLUMNS).agg(F.sum("copies_change").alias("copies_change"))
+    return net.where("copies_change != 0")
+
+
+def for_event_table(warehouse: Warehouse, events: DataFrame, *also: str) -> DataFrame:
+    """The event columns, and the metadata that the event table was widened by where a value fits it."""
+    further = [name for name in events.columns if name.startswith("meta_") and name not in EVENT_COLUMNS]
+    stored = warehouse.events.read().columns if further else []
+    widened = (f"IF({is_too_long([name])}, NULL, {name}) AS {name}" for name in further if name in stored)
+    return events.selectExpr(*EVENT_COLUMNS, *widened, *also)
+
+
+def stamped(rows: DataFrame) -> DataFrame:
+    """Add the load time, which new rows cannot leave to the default when they share a write with stored ones."""
+    return rows.withColumn("insert_dtime", F.expr(UTC_NOW))
+
+
 def screen(warehouse: Warehouse, step: str, events: DataFrame, rules: Rules, days: Days | None) -> DataFrame:
     """Quarantine the conformed events that `rules` reject, and return the rest.
 
@@ -133,14 +177,28 @@ def loadable_processed(warehouse: Warehouse, days: Days) -> DataFrame:
     return accepted(with_reasons(warehouse.processed.read(dt=days), _NOT_LOADABLE_AS_DAY))
 
 
-def _conform_responses(warehouse: Warehouse, days: Days, rules: Rules) -> DataFrame:
-    return conform(response_records(parse_responses(warehouse.raw_responses.read(dt=days))), rules)
+def conform_extracted(warehouse: Warehouse, days: Days) -> DataFrame:
+    """The records that `extract` landed on `days`, conformed under the event table's rules."""
+    return conform(extracted_records(warehouse, days), UNLOADABLE_ON_DAY)
+
+
+def extracted_records(warehouse: Warehouse, days: Days) -> DataFrame:
+    """The records that `extract` or the continuous load landed on `days`."""
+    return from_api_records(warehouse.raw_records.read(dt=days).drop("delivery"))
+
+
+def store_conformed(warehouse: Warehouse, conformed: DataFrame, days: Days, spared: Days = ()) -> None:
+    """Replace `days` of the quarantine, and of the processed zone all but the `spared` ones."""
+    passed = set(days) - set(spared)
+    events = conformed_events(conformed, "dt")
+    warehouse.processed.replace(events.where(is_one_of("dt", passed)) if spared else events, dt=passed)
+    warehouse.rejected_records.replace(for_quarantine(conformed), dt=days)
 
 
-def _for_quarantine(conformed: DataFrame) -> DataFrame:
+def for_quarantine(conformed: DataFrame) -> DataFrame:
+    """The rejected records of conformed responses, without the verdict on their files."""
     return rejected_records(conformed).drop("status", "error_type")
 
 
-def _store_conformed(warehouse: Warehouse, conformed: DataFrame, days: Days) -> None:
-    warehouse.processed.replace(conformed_events(conformed, "dt"), dt=days)
-    warehouse.rejected_records.replace(_for_quarantine(conformed), dt=days)
+def _conform_responses(zone: Table, days: Days, rules: Rules) -> DataFrame:
+    return conform(response_records(parse_responses(zone.read(dt=days))), rules)

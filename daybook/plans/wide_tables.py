@@ -1,31 +1,85 @@
-"""Exploration tables that keep every key the sources send, not only those of the event table."""
+"""Tables that keep every key the sources send, not only those of the event table."""
+
+import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.json_leaves import flat_cells, flat_record_cells
-from daybook.operators.flatten import spread_cells
+from daybook.functions.json_leaves import flat_cells, flat_fields
+from daybook.functions.rows import is_one_of
+from daybook.operators.conform import MALFORMED, conform, conformed_events
+from daybook.operators.flatten import column_groups, spread_cells
+from daybook.plans.steps import Days, for_quarantine
+from daybook.schemas import EVENT, EVENT_COLUMNS, ddl
 from daybook.session import cached
-from daybook.sources.responses import IS_USABLE, parse_responses
+from daybook.sources.folders import exists
+from daybook.sources.responses import HAS_RECORD, parse_responses, refused_files, response_records, verbatim_records
 from daybook.sources.warehouse import Warehouse
 
 METADATA_KEYS = ("record_id",)
-RAW_RECORD_KEYS = ("file_name", "position", "dt")
+RAW_RECORDS, RAW_RECORD_KEYS = "wide_records", ("file_name", "position", "dt")
+
+_OPEN_ZONE = "processed_open_events"
+_STANDARD_METADATA = [name for name in EVENT_COLUMNS if name.startswith("meta_")]
+
 
+def publish_wide_metadata(warehouse: Warehouse, web_events: DataFrame) -> list[DataFrame]:
+    """Write a `meta_` column for every metadata key; quarantine metadata that is no JSON object.
 
-def publish_wide_metadata(warehouse: Warehouse, web_events: DataFrame) -> DataFrame:
-    """Write a `meta_` column for every metadata key; quarantine metadata that is no JSON object."""
+    Returns the stored column groups: `wide_metadata` and, for very many keys, `wide_metadata_2` and so on.
+    """
     with cached(web_events.withColumn("cells", flat_cells("metadata", prefix="meta_"))) as rows:
         broken = rows.where("cells IS NULL AND metadata IS NOT NULL")
         warehouse.publish("wide_metadata_rejects", broken.selectExpr("* EXCEPT (cells)", "'bad_json' AS reason"))
-        return warehouse.publish("wide_metadata", spread_cells(rows.where("cells IS NOT NULL"), METADATA_KEYS))
+        return _publish_groups(warehouse, "wide_metadata", rows.where("cells IS NOT NULL"), METADATA_KEYS)
+
+
+def publish_wide_records(warehouse: Warehouse) -> list[DataFrame]:
+    """Write a column for every field of the landed responses, in such groups; the sources share equal names."""
+    records = verbatim_records(warehouse.raw_responses.read())
+    with cached(records.select(*RAW_RECORD_KEYS, flat_fields("text").alias("cells"))) as rows:
+        return _publish_groups(warehouse, RAW_RECORDS, rows, RAW_RECORD_KEYS, partition_by=("dt",))
+
+
+def process_with_open_metadata(warehouse: Warehouse, days: Days) -> None:
+    """Conform the responses of `days` into folders that have the event columns and all of that day's metadata.
+
+    Days with the same metadata names are written by one job. Other days' folders are left alone.
+    """
+    folder = f"{warehouse.root}/{_OPEN_ZONE}"
+    records = response_records(parse_responses(warehouse.raw_responses.read(dt=days)))
+    with cached(conform(records.withColumn("cells", flat_cells("metadata", prefix="meta_")), MALFORMED)) as conformed:
+        warehouse.refused_files.replace(refused_files(conformed), dt=days)
+        warehouse.rejected_records.replace(for_quarantine(conformed.where(HAS_RECORD).drop("cells")), dt=days)
+
+        events = conformed_events(conformed.where(HAS_RECORD), "dt", "cells")
+        fixed = [name for name in EVENT_COLUMNS if name not in _STANDARD_METADATA]
+        names = events.selectExpr("dt", "explode_outer(map_keys(cells)) AS name").groupBy("dt")
+        names = names.agg(F.sort_array(F.collect_set("name")).alias("names"))
+        silent = set(days)
+        for further, alike in names.groupBy("names").agg(F.collect_list("dt")).collect():
+            wide = spread_cells(events.where(is_one_of("dt", alike)), [*fixed, "dt"], _STANDARD_METADATA + further)
+            writer = wide.hint("rebalance", "dt").write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(folder, mode="overwrite", partitionBy="dt")
+            silent -= set(alike)
+        for day in silent:
+            events.select(*EVENT_COLUMNS).limit(0).write.parquet(f"{folder}/dt={day}", mode="overwrite")
+
+
+def read_with_open_metadata(warehouse: Warehouse) -> DataFrame:
+    """All days of `process_with_open_metadata` as one table; a column is null on the days that lack it."""
+    folder, spark = f"{warehouse.root}/{_OPEN_ZONE}", warehouse.spark
+    if not exists(spark, folder):
+        return spark.createDataFrame([], ddl({**EVENT, "dt": "DATE"}))
+    return spark.read.parquet(folder, mergeSchema=True)
 
 
-def publish_wide_records(warehouse: Warehouse) -> DataFrame:
-    """Write a column for every field of the landed responses; the sources share equal names."""
-    usable = parse_responses(warehouse.raw_responses.read(), with_fields=False).where(IS_USABLE)
-    records = usable.withColumn("records", flat_record_cells("body")).select(
-        "file_name", "dt", F.posexplode("records").alias("index", "cells")
-    )
-    with cached(records.selectExpr("file_name", "index + 1L AS position", "dt", "cells")) as rows:
-        return warehouse.publish("wide_records", spread_cells(rows, RAW_RECORD_KEYS), partition_by=("dt",))
+def _publish_groups(
+    warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str], partition_by: tuple[str, ...] = ()
+) -> list[DataFrame]:
+    tables = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
+    stored = [warehouse.publish(next(tables), group, partition_by) for group in column_groups(rows, keys)]
+    for left_over in itertools.takewhile(warehouse.stored_names().__contains__, tables):
+        warehouse.publish(left_over, rows.select(*keys).limit(0), partition_by)
+    return stored

@@ -50,6 +50,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "processed_events": [row for row in fetched if "2021-04-20" <= str(row["dt"]) <= "2021-04-29"],
         "event_inc": [row for row in fetched if str(row["dt"]) >= "2021-04-30"],
         "event_target": stored,
+        "quarantined_records": [_set_aside(dice, stored, n) | {"quarantine_id": 2**60 + n} for n in range(150)],
+        "record_corrections": [_set_aside(dice, stored, n) | {"correction_id": 2**60 - n} for n in range(200)],
     }
 
 
@@ -123,6 +125,21 @@ def _record(dice: random.Random, source: str, number: int) -> dict:
     }
 
 
+def _set_aside(dice: random.Random, stored: list[dict], number: int) -> dict:
+    """A quarantined record or a correction, which may hold fields that its source does not have."""
+    source = dice.choice([APP_TABLE, WEB_TABLE])
+    row = _record(dice, source, number)
+    return {
+        **row,
+        "id": dice.choice([row["id"], row["id"], "twice", dice.choice(stored)["id"]]),
+        "user_email": dice.choice([None] * 40 + _LIMIT_TEXTS),
+        "payload": row[SOURCE_FIELDS[source][-1]],
+        "source_table": source,
+        "quarantine_id": 2**60 + dice.randrange(170),
+        **dict.fromkeys(("quarantined_at", "corrected_at"), datetime(2021, 5, dice.choice([4, 5]))),
+    }
+
+
 def _response(dice: random.Random, source: str, rows: list[dict], number: int) -> dict:
     pick = dice.choice
     listed = [

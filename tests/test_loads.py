@@ -4,10 +4,11 @@ from pyspark.errors import PySparkException
 from daybook import schemas
 from daybook.operators.conform import MALFORMED
 from daybook.plans import loads, steps
-from daybook.plans.statements import SEQUENCE_AS_OF_RUN_DATE, run_statements
+from daybook.plans.statements import SEQUENCE_AS_OF_RUN_DATE, fill_sequence_before_run_date, run_statements
 from daybook.quality import gates
 from daybook.quality.source_records import load_ledger
 from daybook.sources.responses import read_response_files
+from daybook.sources.table import Table
 from tests.support import (
     DAY,
     LOADED_AT,
@@ -114,7 +115,15 @@ def test_loading_by_arrival_continues_from_the_saved_time(spark, warehouse, open
     )
     days = [day(0), day(1)]
     assert rows_of(loads.load_arrivals(warehouse, source, days, at(2))) == [(day(0), 1, 0, 1), (day(1), 1, 0, 1)]
-    assert rows_of(loads.load_arrivals(open_warehouse(), source, days, at(3))) == [(day(0), 1, 1, 2)]
+    later = open_warehouse()
+    assert rows_of(loads.load_arrivals(later, source, days, at(3))) == [(day(0), 1, 1, 2)]
+
+    loads.reload_days(later, days)
+    assert values_of(later.events.read(), "id") == ["late", "other day", "prompt"]
+    prompt_page = '{"records": [{"id": "prompt", "fields": {"ID": "prompt", "CREATED_AT": "2021-05-01T10:00:00Z"}}]}'
+    steps.land_responses(later, responses(spark, response("landed before the late row.json", prompt_page)))
+    loads.replay(later)
+    assert values_of(later.events.read(), "id") == ["late", "other day", "prompt"]
 
 
 def test_replay_from_extracted_days_and_the_files_of_an_api_client(spark, warehouse, source, tmp_path):
@@ -184,3 +193,70 @@ def test_gates_name_the_first_failed_check(spark, warehouse):
     with pytest.raises(gates.CheckFailed) as failure:
         gates.enforce(passing, empty_table, twice)
     assert failure.value.check == f"{warehouse.staging.name}_not_empty"
+
+
+def test_dated_statements_link_a_hot_hour_across_its_slices(spark, warehouse):
+    ids = [f"e{n:03}" for n in range(200)]
+    warehouse.events.append(events(spark, *(event(name, at(seconds=n // 50)) for n, name in enumerate(ids))))
+    tables = {"events": warehouse.events.name, "sequence": warehouse.sequence.name}
+    run_statements(spark, [fill_sequence_before_run_date(slice_rows=5)], day(1), tables)
+    links = rows_of(warehouse.sequence.read(), "event_id", "event_previous_id", "event_next_id")
+    assert links == list(zip(ids, [None, *ids], [*ids[1:], None]))
+
+
+def test_a_strict_load_stops_before_the_processed_zone_and_the_event_table(spark, warehouse, source):
+    warehouse.events.append(events(spark, event("old", at())))
+    with pytest.raises(gates.CheckFailed, match=r"2021-05-01 is stopped \(1 of 3"):
+        loads.daily_load(warehouse, source, run_date=day(1), max_rejected_percent=0)
+    assert values_of(warehouse.events.read(), "id") == ["old"]
+    assert warehouse.processed.read().isEmpty()
+    assert values_of(warehouse.rejected_records.read(), "id") == ["broken"]
+
+
+def test_a_gated_load_passes_a_day_at_the_limit_and_names_those_it_did_not_load(spark, warehouse):
+    warehouse.events.append(events(spark, *(event(f"old {n}", at(n)) for n in range(3))))
+    source = records(
+        spark,
+        record("all broken", "2021-05-01T10:00:00Z", id=None),
+        record("half broken", "2021-05-02T10:00:00Z", id=None),
+        record("sound", "2021-05-02T10:00:00Z", user_id=None),
+    )
+    days = [day(0), day(1), day(2)]
+    with pytest.raises(gates.CheckFailed, match="2021-05-01 is stopped.*; 2021-05-03 is empty"):
+        loads.gated_load(warehouse, source, days, 50, fail=True)
+    assert values_of(warehouse.events.read(), "id") == ["old 0", "old 2", "sound"]
+    assert rows_of(loads.gated_load(warehouse, source, days, 50)) == [
+        (day(0), 1, 1, "stopped", 1, 1),
+        (day(1), 2, 1, "loaded", 1, 0),
+        (day(2), 0, 0, "empty", 1, 1),
+    ]
+
+
+def test_a_replay_takes_a_range_and_holds_incomplete_days(spark, warehouse):
+    def landed(offset):
+        body = page({"ID": f"new {offset}", "CREATED_AT": f"{day(offset)}T10:00:00Z"})
+        return response(f"app {offset}.json", body, dt=day(offset))
+
+    warehouse.events.append(events(spark, *(event(f"old {n}", at(n)) for n in range(4))))
+    failed = response("web.json", '{"error": "NOT_FOUND"}', dt=day(1), source_table=schemas.WEB_TABLE)
+    steps.land_responses(warehouse, responses(spark, landed(0), landed(1), failed, landed(3)))
+    days = [day(0), day(1), day(2)]
+    with pytest.raises(gates.CheckFailed, match="web.json is refused"):
+        loads.replay(warehouse, days, fail=True)
+    assert warehouse.processed.read().isEmpty()
+
+    held = loads.replay(warehouse, days)
+    assert held == {day(1): "source_without_usable_file", day(2): "no_loadable_record"}
+    assert dict(rows_of(warehouse.held_days.read(), "dt", "cause")) == held
+    assert values_of(warehouse.events.read(), "id") == ["new 0", "old 1", "old 2", "old 3"]
+    assert warehouse.processed.days() == {day(0)}
+
+
+@pytest.mark.parametrize(("lost", "check"), [("event", "increment_complete"), ("event_sequence", "sequence_not_empty")])
+def test_a_write_that_silently_stores_nothing_stops_the_load(warehouse, source, monkeypatch, lost, check):
+    replace = Table.replace
+    monkeypatch.setattr(
+        Table, "replace", lambda table, rows, **scope: table.name.endswith(f".{lost}") or replace(table, rows, **scope)
+    )
+    with pytest.raises(gates.CheckFailed, match=check):
+        loads.daily_load(warehouse, source, run_date=day(1))

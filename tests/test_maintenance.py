@@ -1,11 +1,14 @@
+import pytest
+from pyspark.sql import functions as F
+
 from daybook import schemas
 from daybook.operators.sequence import event_sequence
-from daybook.plans import maintenance, steps
+from daybook.plans import erasure, loads, maintenance, steps
 from tests.support import DAY, LOADED_AT, at, day, event, events, frame, rows_of, values_of
 
 
-def files_of(tmp_path, event_date):
-    return set((tmp_path / f"warehouse/event/event_date={event_date}").glob("*.parquet"))
+def files_of(tmp_path, event_date, table="event"):
+    return set((tmp_path / f"warehouse/{table}/event_date={event_date}").glob("*.parquet"))
 
 
 def test_upsert_moves_an_event_between_days_and_rewrites_no_other(spark, warehouse, tmp_path):
@@ -41,7 +44,7 @@ def test_erasing_the_only_user_leaves_no_file_behind(spark, warehouse, tmp_path)
     # The address is made up for the test.
     warehouse.events.append(events(spark, event("a", at(0), user_email=" X@Staff.Example"), event("b", None)))
     for _ in range(2):
-        maintenance.erase(warehouse, maintenance.has_email_domain("staff.example"))
+        erasure.erase_from_events(warehouse, "staff.example")
     assert not list((tmp_path / "warehouse/event").rglob("*.parquet"))
     assert warehouse.sequence.read().isEmpty()
 
@@ -58,3 +61,53 @@ def test_a_sequence_update_equals_a_rebuild_and_spares_unaffected_users(spark, w
     assert rows_of(stored, *schemas.SEQUENCE_COLUMNS) == rows_of(event_sequence(warehouse.events.read()))
     assert values_of(stored, "event_id") == ["after", "before", "new", "same"]
     assert rows_of(stored.where("user_id = 'unaffected'")) == unaffected
+
+
+def test_a_failed_sequence_write_changes_nothing_and_a_retry_rewrites_only_changed_days(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    others = event("early", at(-9)), event("other", at(0), user_id="v")
+    warehouse.events.append(events(spark, *others, event("before", at(-1)), event("gone", at(0))))
+    warehouse.staging.append(events(spark, others[1], event("new", at(0))).drop("insert_dtime"))
+    steps.rebuild_sequence(warehouse)
+    old, untouched = rows_of(warehouse.sequence.read()), files_of(tmp_path, day(-9), "event_sequence")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(steps, "stamped", lambda rows: rows.withColumn("insert_dtime", F.raise_error("disk full")))
+        maintenance.load_and_update_sequence(warehouse, DAY)
+    with pytest.raises(Exception, match="null_id"):
+        steps.rebuild_sequence(warehouse, events(spark, event(None, at())))
+    assert rows_of(warehouse.sequence.read()) == old
+
+    maintenance.load_and_update_sequence(warehouse, DAY)
+    assert rows_of(warehouse.sequence.read(), "event_id", "event_previous_id", "event_next_id") == [
+        ("before", "early", "new"),
+        ("early", None, "before"),
+        ("new", "before", None),
+        ("other", None, None),
+    ]
+    assert untouched and files_of(tmp_path, day(-9), "event_sequence") == untouched
+
+
+def test_widened_columns_survive_a_reload_and_a_staged_load(spark, warehouse):
+    extras = {"meta_page_referrer": "search", "meta_browser_language": "x" * 257}
+    warehouse.processed.append(frame(spark, schemas.PROCESSED_EVENT, [{**event("a", at(), **extras), "dt": DAY}]))
+    maintenance.widen(warehouse, warehouse.processed.read(), list(extras))
+    loads.reload_days(warehouse, [DAY])
+    assert rows_of(warehouse.events.read(), *extras) == [("search", None)]
+    steps.stage(warehouse, [DAY])
+    steps.load_increment(warehouse, DAY)
+    assert rows_of(warehouse.events.read(), *extras) == [("search", None)]
+
+
+def test_every_step_quarantines_what_it_turns_away(spark, warehouse):
+    processed = frame(spark, schemas.PROCESSED_EVENT, [{**event(name, at()), "dt": DAY} for name in ("a", None)])
+    warehouse.processed.append(processed)
+    steps.stage(warehouse, [DAY])
+    maintenance.append_unseen(warehouse, processed)
+    maintenance.import_history(warehouse, events(spark, event("long", at(), ep_label="x" * 257)))
+    assert rows_of(warehouse.rejected_events.read(), "step", "reasons") == [
+        ("append", ["null_id"]),
+        ("import", ["too_long"]),
+        ("stage", ["null_id"]),
+    ]
