@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daybook.functions.aggregates import latest_value
 from daybook.functions.text import clean_email, non_empty
 from daybook.operators.calendar import calendar_of, with_day
+from daybook.operators.frames import join_null_safe
 
 # The trailing windows of `rolling_active_users`, in days.
 _ACTIVITY_WINDOWS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 28}
@@ -15,13 +16,15 @@ def daily_rollup(events: DataFrame) -> DataFrame:
     """Rows, distinct events and distinct users by day, source and type, with exact subtotals."""
     dated = events.where("created_at IS NOT NULL").withColumn("event_date", F.col("created_at").cast("date"))
     groups = ["event_date", "event_source", "event_type"]
-    totals = dated.rollup(*groups).agg(
-        F.expr("array('type', 'source', 'day', 'all')[bit_count(grouping_id())] AS level"),
-        F.count("*").alias("row_count"),
-        F.count_distinct("id").alias("event_count"),
-        F.count_distinct("user_id").alias("user_count"),
+    level = F.expr("array('type', 'source', 'day', 'all')[bit_count(grouping_id())] AS level")
+    # Each distinct count is thinned out on its own first, since two in one rollup would expand every row twelvefold.
+    of_ids = dated.groupBy(*groups, "id").count().rollup(*groups).agg(
+        level, F.sum("count").alias("row_count"), F.count_distinct("id").alias("event_count")
     )
-    return totals.selectExpr("level", "* EXCEPT (level)")
+    of_users = dated.select(*groups, "user_id").distinct().rollup(*groups).agg(
+        level, F.count_distinct("user_id").alias("user_count")
+    )
+    return join_null_safe(of_ids, of_users, ["level", *groups], "inner").selectExpr("level", "* EXCEPT (level)")
 
 
 def rolling_active_users(events: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.functions.times import MICROS_PER_SECOND, is_within, micros_between
 from daybook.operators.spans import SESSION_GAP
 from daybook.operators.timeline import Timeline
+from daybook.session import materialize
 
 # What identifies one step of a user's journey; after the user, in the order that steps are sorted.
 STEP = ["user_id", "created_at", "id", "event_type"]
@@ -94,26 +96,24 @@ def funnel(events: DataFrame, step_types: Sequence[str], limit: timedelta = time
 
     The clock starts at a user's earliest event of the first type and is never restarted.
     """
-    relevant = events.dropna(subset=["user_id", "created_at"]).where(F.col("event_type").isin(*step_types))
-    timeline = Timeline(relevant, ["user_id"], ["created_at", "event_type"])
-    rows, may_advance = timeline.distinct_rows(), F.lit(True)
-    reached = [f"reached_{number}" for number in range(len(step_types))]
-    for name, event_type in zip(reached, step_types):
-        advances = (F.col("event_type") == event_type) & may_advance
-        rows = timeline.running_min(rows, name, F.when(advances, F.col("created_at")))
-        may_advance = (F.col("created_at") > F.col(name)) & is_within(reached[0], "created_at", limit)
-
-    per_user = rows.groupBy("user_id").agg(*(F.min(name).alias(name) for name in reached))
-    totals = [
-        F.struct(
+    dated = events.select("user_id", "created_at", "event_type").dropna()
+    reached, totals = None, []
+    for number, event_type in enumerate(step_types, start=1):
+        steps = dated.where(F.col("event_type") == event_type)
+        if reached is None:
+            steps = steps.withColumn("started_at", F.col("created_at"))
+        else:
+            in_time = (F.col("created_at") > F.col("reached_at")) & is_within("started_at", "created_at", limit)
+            steps = steps.join(reached, "user_id").where(in_time)
+        earliest = F.min("started_at").alias("started_at"), F.min("created_at").alias("reached_at")
+        reached = materialize(steps.groupBy("user_id").agg(*earliest))
+        totals.append(reached.select(
             F.lit(number).alias("step_number"),
             F.lit(event_type).alias("event_type"),
-            F.count(name).alias("user_count"),
-            (F.avg(micros_between(reached[0], name)) / MICROS_PER_SECOND).alias("mean_seconds_from_start"),
-        )
-        for number, (name, event_type) in enumerate(zip(reached, step_types), start=1)
-    ]
-    return per_user.select(F.array(*totals).alias("steps")).select(F.inline("steps"))
+            F.count("*").alias("user_count"),
+            (F.avg(micros_between("started_at", "reached_at")) / MICROS_PER_SECOND).alias("mean_seconds_from_start"),
+        ))
+    return reduce(DataFrame.union, totals)
 
 
 def _with_neighbours(timeline: Timeline) -> DataFrame:

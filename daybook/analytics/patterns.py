@@ -42,9 +42,12 @@ def frequent_subsequences(
     sequences = instants.groupBy("ep_session_id").agg(
         F.expr("sort_array(collect_list(struct(created_at, types))).types AS sequence")
     )
+    # A long session without a frequent type has no sequence, so the miner's share is of those that have one.
+    sequences = materialize(sequences.select("sequence"))
     # PrefixSpan takes the ceiling of a float product; half a session less makes that exact.
-    miner = PrefixSpan(minSupport=(min_count - 0.5) / session_count, maxPatternLength=max_length)
-    found = miner.findFrequentSequentialPatterns(materialize(sequences.select("sequence")))
+    share = (min_count - 0.5) / max(sequences.count(), min_count)
+    found = PrefixSpan(minSupport=share, maxPatternLength=max_length).findFrequentSequentialPatterns(sequences)
+    found = found.where(F.col("freq") >= min_count)
     return found.where("size(sequence) >= 2 AND size(sequence) = size(flatten(sequence))").selectExpr(
         "flatten(sequence) AS pattern", "freq AS session_count", f"freq / {session_count} AS support"
     )

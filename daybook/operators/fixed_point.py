@@ -1,74 +1,126 @@
 """Solve x = base + W x on a weighted graph, as random walks over pages and screens require.
 
-The solution is the series base + W base + W W base + ... Beside each term the solver carries the
-same power of W applied to all ones. Once that is below the tolerance everywhere, the rest of the
-series is at most the tolerance times the largest value, so slow convergence is never mistaken for
-convergence.
+Following the walks takes a step per move, and a loop that walkers rarely leave takes millions. This is
+GMRES instead (Saad and Schultz, 1986), for which such a loop costs about one step more. The nodes are
+dealt into blocks of bounded size; a step solves every block exactly in its task and then passes the
+values along the edges between blocks. Only a few inner products per step leave the executors.
 """
 
+import itertools
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.frames import look_up
-from daybook.session import ScratchTable, materialize
+from daybook.session import Hold, cached, materialize, scratch_tables
+
+# Ship this module inside its tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Session setting: a graph with at most this many nodes and edges together is solved in memory,
-# where a step takes microseconds rather than a Spark job. Larger ones are solved with joins.
-MAX_IN_MEMORY_SETTING = "spark.daybook.maxInMemoryGraph"
-DEFAULT_MAX_IN_MEMORY = 1_000_000
+# Session setting: about how many nodes a task solves together, as a dense matrix.
+BLOCK_NODES_SETTING = "spark.daybook.graphBlockNodes"
+DEFAULT_BLOCK_NODES = 1024
 
-_MAX_STEPS_IN_MEMORY = 10_000_000
-_MAX_STEPS_DISTRIBUTED = 10_000
-_STEPS_PER_JOB = 5
+_EDGES_PER_SHARD = 1_000_000
+_FIRST_RESTART = 30
 
 
-def solve(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+def solve(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-13) -> DataFrame:
     """The `value` of each of `nodes` (node, base), given `edges` (node, neighbour, weight).
 
     A node's value is its base plus the weighted values of its neighbours. Weights are not negative
-    and must lose mass along every cycle.
+    and must lose mass along every cycle. The residual ends below `tolerance` times the bases' length.
     """
-    limit = int(nodes.sparkSession.conf.get(MAX_IN_MEMORY_SETTING, str(DEFAULT_MAX_IN_MEMORY)))
-    size = nodes.select("node").union(edges.select("node")).count()
-    return (_solve_in_memory if size <= limit else _solve_distributed)(nodes, edges, tolerance)
-
-
-def _solve_distributed(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
-    nodes, edges = materialize(nodes), materialize(edges)
-    tables = ScratchTable(nodes.sparkSession), ScratchTable(nodes.sparkSession)
-    state = nodes.selectExpr("node", "double(base) AS value", "1D AS open")
-    bases = nodes.selectExpr("node", "double(base) AS value", "0D AS open")
-    for job in range(_MAX_STEPS_DISTRIBUTED // _STEPS_PER_JOB):
-        for _ in range(_STEPS_PER_JOB):
-            inflow = look_up(edges, state.withColumnRenamed("node", "neighbour"), ["neighbour"]).selectExpr(
-                "node", "weight * value AS value", "weight * open AS open"
-            )
-            state = bases.unionByName(inflow).groupBy("node").agg(
-                F.sum("value").alias("value"), F.sum("open").alias("open")
-            )
-        state = tables[job % 2].hold(state)
-        if state.where(F.col("open") > tolerance).isEmpty():
-            return state.drop("open")
-    raise ArithmeticError(f"No convergence within {_MAX_STEPS_DISTRIBUTED} steps.")
-
-
-def _solve_in_memory(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
-    # Sorted, so that the sums are the same whatever order the rows arrive in.
-    node_table = nodes.selectExpr("node", "double(base) AS base").toArrow().sort_by("node")
-    edge_table = edges.toArrow().sort_by("neighbour")
-    names, base = node_table["node"], node_table["base"].to_numpy()
-    receiver, giver = (pc.index_in(edge_table[end], names).to_numpy() for end in ("node", "neighbour"))
-    weight = edge_table["weight"].to_numpy()
-
-    def inflow(values: np.ndarray) -> np.ndarray:
-        return np.bincount(receiver, weight * values[giver], minlength=len(base))
-
-    value, still_open = base, np.ones_like(base)
-    for _ in range(_MAX_STEPS_IN_MEMORY):
-        if still_open.max(initial=0) <= tolerance:
-            return nodes.sparkSession.createDataFrame(pa.table({"node": names, "value": value}))
-        value, still_open = base + inflow(value), inflow(still_open)
-    raise ArithmeticError(f"No convergence within {_MAX_STEPS_IN_MEMORY} steps.")
+    spark = nodes.sparkSession
+    blocks = nodes.count() // int(spark.conf.get(BLOCK_NODES_SETTING, str(DEFAULT_BLOCK_NODES))) + 1
+
+    def block_of(end: str) -> Column:
+        return F.pmod(F.xxhash64(end), F.lit(blocks))
+
+    with scratch_tables(spark) as hold:
+        edges = hold(edges.withColumn("edge_block", block_of("node")))
+        is_inner = F.col("edge_block") == block_of("neighbour")
+        # The edges from a hub are split into shards, and its value is sent to each of them.
+        fan_out = edges.where(~is_inner).groupBy("neighbour").agg(
+            F.ceil(F.count("*") / _EDGES_PER_SHARD).alias("shards")
+        )
+        outer = look_up(edges.where(~is_inner), fan_out, ["neighbour"])
+        outer = outer.selectExpr("node", "neighbour", "weight", "pmod(xxhash64(node, 1), shards) AS shard")
+        state = nodes.select("node", block_of("node").alias("block"), F.col("base").cast("double").alias("residual"))
+        state = hold(state.join(fan_out.toDF("node", "shards"), "node", "left").withColumn("value", F.lit(0.0)))
+
+        size = state.agg(F.sqrt(F.sum(F.col("residual") ** 2))).first()[0] or 0.0
+        goal, steps = tolerance * size, _FIRST_RESTART
+        with cached(outer.repartition("neighbour", "shard")) as outer:
+            while size > goal:
+                state, reached = _cycle(state, edges.where(is_inner), outer, size, goal, steps, hold)
+                # Restarts can stall, while a cycle as long as the graph cannot.
+                size, steps = reached, steps * (2 if reached > size / 2 else 1)
+        return materialize(state.select("node", "value"))
+
+
+def _cycle(
+    state: DataFrame, inner: DataFrame, outer: DataFrame, size: float, goal: float, steps: int, hold: Hold
+) -> tuple[DataFrame, float]:
+    """Up to `steps` steps from a residual of this `size`. Returns the improved state and its residual's size."""
+    rows = state.withColumns({"basis": F.array(F.col("residual") / size), "moves": F.array().cast("array<double>")})
+    hessenberg = np.zeros((steps + 1, steps))
+    with scratch_tables(state.sparkSession) as hold_step:
+        for step in itertools.count(1):
+            rows = hold_step(_with_image(hold_step(_with_block_solution(rows, inner)), outer))
+            # One pass of Gram-Schmidt loses orthogonality to rounding; a second restores it.
+            for _ in range(2):
+                *along, square = _products(rows, step)
+                hessenberg[:step, step - 1] += along
+                rows = rows.withColumn("image", F.col("image") - _combined("basis", along))
+            length = hessenberg[step, step - 1] = max(square - np.dot(along, along), 0.0) ** 0.5
+            rows = rows.withColumn("basis", F.array_append("basis", F.col("image") / float(length or 1))).drop("image")
+
+            rotation, triangle = np.linalg.qr(hessenberg[: step + 1, :step], mode="complete")
+            *explained, unexplained = size * rotation[0]
+            if abs(unexplained) <= goal or step == steps:
+                improved = rows.withColumns({
+                    "value": F.col("value") + _combined("moves", np.linalg.solve(triangle[:step], explained)),
+                    "residual": _combined("basis", unexplained * rotation[:, -1]),
+                })
+                return hold(improved.select(state.columns)), float(abs(unexplained))
+
+
+def _with_block_solution(rows: DataFrame, inner: DataFrame) -> DataFrame:
+    """Append to `moves` the solution for the newest basis vector if only the edges within blocks existed."""
+
+    def solve_block(block: pa.Table, edges: pa.Table) -> pa.Table:
+        matrix = np.eye(len(block))
+        ends = tuple(pc.index_in(edges[end], block["node"]).to_numpy() for end in ("node", "neighbour"))
+        np.subtract.at(matrix, ends, edges["weight"].to_numpy())
+        return block.append_column("move", [np.linalg.solve(matrix, block["newest"].to_numpy())])
+
+    blocks = rows.withColumn("newest", F.element_at("basis", -1))
+    paired = blocks.groupBy("block").cogroup(inner.groupBy("edge_block"))
+    solved = paired.applyInArrow(solve_block, ", ".join([*map(" ".join, blocks.dtypes), "move DOUBLE"]))
+    return solved.withColumn("moves", F.array_append("moves", F.col("move")))
+
+
+def _with_image(rows: DataFrame, outer: DataFrame) -> DataFrame:
+    """Add `image`, which is (1 - W) times the newest move: what the edges between blocks leave of the basis vector."""
+    sent = rows.selectExpr("node AS neighbour", "move", "explode(sequence(0, shards - 1)) AS shard")
+    inflow = outer.join(sent, ["neighbour", "shard"]).groupBy("node").agg(F.expr("sum(weight * move) AS inflow"))
+    return rows.join(inflow, "node", "left").selectExpr(
+        "* EXCEPT (newest, move, inflow)", "newest - nvl(inflow, 0) AS image"
+    )
+
+
+def _products(rows: DataFrame, count: int) -> list[float]:
+    """The inner products of `image` with each basis vector, and with itself."""
+    others = [*(F.col("basis")[place] for place in range(count)), F.col("image")]
+    return list(rows.agg(*(F.sum(other * F.col("image")) for other in others)).first())
+
+
+def _combined(vectors: str, factors: np.ndarray) -> Column:
+    terms = F.zip_with(vectors, F.lit([float(factor) for factor in factors]), lambda value, factor: value * factor)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

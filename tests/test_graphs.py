@@ -10,8 +10,9 @@ import pytest
 
 from daybook import Snapshot
 from daybook.analytics import navigation, patterns, queries
+from daybook.operators import fixed_point
 from daybook.operators.components import connected_components
-from daybook.operators.fixed_point import MAX_IN_MEMORY_SETTING, solve
+from daybook.operators.fixed_point import BLOCK_NODES_SETTING, solve
 from daybook.plain_sql import plain_sql
 from tests.support import assert_matches_sql, at, duckdb_on, event, events, ordered, rows_of
 
@@ -31,8 +32,9 @@ def count_moves(data_dir, place, condition="true"):
     return list(index), np.array([counts[name] for name in index]), moves
 
 
-@pytest.mark.parametrize("snapshot", ["odd_dir", "data_dir"])
-def test_page_rank_is_the_stationary_distribution(spark, request, snapshot):
+@pytest.mark.parametrize(("snapshot", "block_nodes"), [("odd_dir", 2), ("data_dir", 1024)])
+def test_page_rank_is_the_stationary_distribution(spark, request, setting, snapshot, block_nodes):
+    setting(BLOCK_NODES_SETTING, block_nodes)
     folder = request.getfixturevalue(snapshot)
     pages, _, links = count_moves(folder, "meta_page_path", "event_type = 'page_view'")
     np.fill_diagonal(links, 0)
@@ -43,8 +45,9 @@ def test_page_rank_is_the_stationary_distribution(spark, request, snapshot):
     assert rows_of(queries.page_navigation_rank(spark, folder)) == list(expected)
 
 
-@pytest.mark.parametrize("snapshot", ["odd_dir", "data_dir"])
-def test_reach_probability_solves_the_absorbing_chain(spark, request, snapshot):
+@pytest.mark.parametrize(("snapshot", "block_nodes"), [("odd_dir", 2), ("data_dir", 1024)])
+def test_reach_probability_solves_the_absorbing_chain(spark, request, setting, snapshot, block_nodes):
+    setting(BLOCK_NODES_SETTING, block_nodes)
     folder = request.getfixturevalue(snapshot)
     place = "if(event_type = 'purchase', 'purchase', coalesce(meta_page_path, ep_screen))"
     places, steps, moves = count_moves(folder, place)
@@ -55,15 +58,18 @@ def test_reach_probability_solves_the_absorbing_chain(spark, request, snapshot):
     assert rows_of(queries.purchase_reach_probability(spark, folder)) == list(expected)
 
 
-def test_a_long_loop_before_the_goal_is_followed_to_its_end(spark):
+@pytest.mark.parametrize("block_nodes", [1024, 1])
+def test_a_long_loop_before_the_goal_is_followed_to_its_end(spark, setting, block_nodes):
+    setting(BLOCK_NODES_SETTING, block_nodes)
     loop = [event(str(n), at(seconds=n), ep_screen="ab"[n % 2]) for n in range(2_000)]
     given = events(spark, *loop, event("p", at(seconds=2_000), event_type="purchase"), event("x", at(9), ep_screen="x"))
     chances = dict(rows_of(navigation.reach_probability(given), "place", "probability"))
     assert chances == pytest.approx({"a": 1, "b": 1, "purchase": 1, "x": 0}, abs=1e-9)
 
 
-def test_a_graph_too_large_for_memory_gets_the_same_solution(spark, setting):
-    setting(MAX_IN_MEMORY_SETTING, 0)
+def test_a_graph_of_many_blocks_gets_the_same_solution_across_restarts(spark, setting, monkeypatch):
+    setting(BLOCK_NODES_SETTING, 8)
+    monkeypatch.setattr(fixed_point, "_FIRST_RESTART", 4)
     dice = np.random.default_rng(3)
     base, weights = dice.random(12), dice.random((12, 12)) * (dice.random((12, 12)) < 0.3) / 6
     nodes = spark.createDataFrame([(str(n), float(b)) for n, b in enumerate(base)], "node STRING, base DOUBLE")
@@ -93,3 +99,15 @@ def test_a_pattern_in_exactly_five_percent_of_sessions_is_frequent(spark):
     tied = [event("c", at(), ep_session_id=n, event_type="tied") for n in range(10, 60)]
     found = patterns.frequent_subsequences(events(spark, *firsts, *seconds, *tied))
     assert rows_of(found) == [(["open", "later"], 3, 0.05)]
+
+
+@pytest.mark.parametrize("long_session", [2, 1_000])
+def test_long_sessions_without_a_frequent_type_still_count(spark, long_session):
+    def session(number, *types):
+        return [event(str(n), at(seconds=n), ep_session_id=number, event_type=kind) for n, kind in enumerate(types)]
+
+    orders = [("a", "b")] * 5 + [("b", "a")] * 4 + [("a",)] * 71 + [(f"rare{n}",) * 3 for n in range(20)]
+    given = events(spark, *(row for number, types in enumerate(orders) for row in session(number, *types)))
+    assert rows_of(
+        patterns.frequent_subsequences(given, max_length=2, long_session=long_session)
+    ) == [(["a", "b"], 5, 0.05)]

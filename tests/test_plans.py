@@ -1,10 +1,12 @@
 """The physical plans that the library's speed at scale rests on."""
 
 from daybook import Snapshot
+from daybook.analytics.journeys import funnel
 from daybook.operators.conform import UNLOADABLE, conform, conformed_events
 from daybook.operators.frames import look_up
 from daybook.operators.sequence import event_sequence
 from daybook.quality.comparisons import change_feed
+from daybook.quality.drift import json_key_census
 from daybook.sources.records import records_of_days
 from daybook.sources.responses import parse_responses, refused_files
 from tests.support import DAY, at, event, events
@@ -52,3 +54,13 @@ def test_a_report_on_one_day_reads_one_partition_of_the_event_table(spark, wareh
     warehouse.events.append(given)
     plan = plan_of(change_feed(given, warehouse.events.read(), DAY), capsys)
     assert any(line.startswith("PartitionFilters") and str(DAY) in line for line in plan.splitlines())
+
+
+def test_the_funnel_needs_no_window_and_one_scan_per_step(spark, data_dir, tiny_slices, capsys):
+    plan = plan_of(funnel(Snapshot(spark, data_dir).events, ["quote_start", "quote_view", "purchase"]), capsys)
+    assert "Window" not in plan and plan.count(") Scan parquet") == 3
+
+
+def test_the_key_census_hands_python_only_the_distinct_shapes(spark, data_dir, capsys):
+    tree = plan_of(json_key_census(Snapshot(spark, data_dir).records), capsys).partition("\n\n")[0]
+    assert "HashAggregate" in tree.partition("ArrowEvalPython")[2]
