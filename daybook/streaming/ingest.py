@@ -5,65 +5,80 @@ from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.operators.conform import MALFORMED, UNLOADABLE, conform, conformed_events, rejected_records
-from daybook.operators.screening import TABLE_LIMITS
+from daybook.plans.steps import for_event_table, for_quarantine
+from daybook.session import cached
+from daybook.sources.records import to_api_records, with_event_time
 from daybook.sources.responses import HAS_RECORD, parse_responses, refused_files, response_records
-from daybook.sources.warehouse import LOAD_TIME, REFUSED_FILE, REJECTED_RECORD, Warehouse
+from daybook.sources.warehouse import REJECTED_RECORD, Warehouse
 from daybook.streaming.sinks import (
     AVAILABLE_NOW,
-    BY_EVENT_DATE,
     AppendSink,
     DistinctSink,
     MergeSink,
+    SharedSink,
     StreamJob,
     Trigger,
+    by_bucket,
     for_each_batch,
 )
 
 
 def process_responses(warehouse: Warehouse, responses: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamJob:
-    """Conform each API response as it lands and append its events to `live_processed_events`."""
-    columns = {"file_name": "STRING", **schemas.PROCESSED_EVENT}
-    processed = AppendSink(warehouse, "live_processed_events", columns, day="dt")
-    refused = AppendSink(warehouse, "live_processed_refused_files", REFUSED_FILE)
-    quarantine = AppendSink(warehouse, "live_processed_rejects", REJECTED_RECORD)
+    """Conform each API response as it lands and append its events to the processed zone; quarantine the rest."""
+    name = "process_responses"
+    tables = warehouse.refused_files, warehouse.rejected_records, warehouse.processed
+    refused, quarantine, processed = (SharedSink(table, name) for table in tables)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         refused.write(refused_files(batch), batch_id)
-        records = batch.where(HAS_RECORD).drop("status", "error_type")
-        quarantine.write(rejected_records(records), batch_id)
+        records = batch.where(HAS_RECORD)
+        quarantine.write(for_quarantine(records), batch_id)
         processed.write(conformed_events(records, "file_name", "dt"), batch_id)
 
     conformed = conform(response_records(parse_responses(responses)), MALFORMED)
-    return StreamJob(processed.table, [for_each_batch(warehouse, "process_responses", conformed, store, trigger)])
+    return StreamJob(warehouse.processed, [for_each_batch(warehouse, name, conformed, store, trigger)])
 
 
 def load_records(warehouse: Warehouse, records: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamJob:
-    """Append each loadable source record to `live_events`, however late it is; quarantine the rest."""
-    columns = {"record_id": "STRING", **schemas.EVENT, **LOAD_TIME}
-    events = AppendSink(warehouse, "live_events", columns, refuses=TABLE_LIMITS, **BY_EVENT_DATE)
-    quarantine = AppendSink(warehouse, "live_events_rejects", REJECTED_RECORD)
+    """Append each loadable source record to the event table, however late it is; quarantine the rest.
+
+    The event table gains the column `record_id`. Records go into the raw and the processed zone as
+    well, so that reloading or replaying their day keeps them.
+    """
+    name = "load_records"
+    warehouse.events.add_columns({"record_id": "STRING"})
+    tables = warehouse.raw_records, warehouse.rejected_records, warehouse.processed, warehouse.events
+    raw, quarantine, processed, target = (SharedSink(table, name) for table in tables)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        quarantine.write(rejected_records(batch), batch_id)
-        events.write(conformed_events(batch, "record_id").drop(*schemas.EXTRA_METADATA), batch_id)
+        dated = with_event_time(batch).selectExpr(*schemas.RECORD, "CAST(event_time AS DATE) AS dt")
+        raw.write(to_api_records(dated.where("year(dt) BETWEEN 1 AND 9999")), batch_id)
+        with cached(conform(dated, UNLOADABLE)) as conformed:
+            quarantine.write(rejected_records(conformed), batch_id)
+            processed.write(conformed_events(conformed, "dt"), batch_id)
+            target.write(for_event_table(warehouse, conformed_events(conformed, "record_id"), "record_id"), batch_id)
 
-    conformed = conform(records, UNLOADABLE)
-    return StreamJob(events.table, [for_each_batch(warehouse, "load_records", conformed, store, trigger)])
+    return StreamJob(warehouse.events, [for_each_batch(warehouse, name, records, store, trigger)])
 
 
-def keep_latest_versions(warehouse: Warehouse, records: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamJob:
+def keep_latest_versions(
+    warehouse: Warehouse, records: DataFrame, trigger: Trigger = AVAILABLE_NOW, buckets: int = 16
+) -> StreamJob:
     """Keep in `latest_events` the most recently stored version of every event id.
 
-    Only records without an id are set aside; a value that cannot be read is null.
+    Only records without an id are set aside; a value that cannot be read is null. A batch reads and
+    rewrites only the `buckets` of its ids, so choose their number for the size that the table will reach.
     """
     columns = {"record_id": "STRING", "stored_at": "TIMESTAMP_NTZ", **schemas.EVENT}
-    latest = MergeSink(warehouse, "latest_events", columns, keys=["id"], time="stored_at")
+    latest = MergeSink(
+        warehouse, "latest_events", columns, ["id"], by_bucket(warehouse, "latest_events", "id", buckets)
+    )
     quarantine = AppendSink(warehouse, "latest_events_rejects", REJECTED_RECORD)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         quarantine.write(rejected_records(batch), batch_id)
         arrived = conformed_events(batch, "record_id", "stored_at").select(*columns)
-        latest.write(lambda stored: _newer_versions(stored, arrived), batch_id)
+        latest.write(lambda table: _newer_versions(table.read_beside(arrived), arrived), batch_id)
 
     conformed = conform(records, {"null_id": UNLOADABLE["null_id"]})
     return StreamJob(latest.table, [for_each_batch(warehouse, "keep_latest_versions", conformed, store, trigger)])
@@ -82,5 +97,5 @@ def _newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     best = arrived.groupBy("id").agg(F.expr(f"max_by(struct(*), {version}) AS row")).select("row.*")
     held = stored.join(arrived.select("id").distinct(), "id", "left_semi").selectExpr("id", f"{version} AS held")
     winners = best.join(held, "id", "left").where(f"held IS NULL OR {version} > held")
-    displaced = winners.where("held IS NOT NULL").selectExpr("id", "held.stored_at", "false AS stays")
+    displaced = winners.where("held IS NOT NULL").selectExpr("id", "false AS stays")
     return winners.selectExpr("* EXCEPT (held)", "true AS stays").unionByName(displaced, allowMissingColumns=True)

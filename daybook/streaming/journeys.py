@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from daybook.analytics.attribution import abandoned_checkouts
 from daybook.functions.filters import HAS_USER_AND_TIME
-from daybook.functions.rows import nulls_last
+from daybook.functions.rows import is_one_of, nulls_last
+from daybook.functions.times import shift_day
 from daybook.operators.calendar import distinct_days, with_day
-from daybook.operators.frames import join_null_safe, look_up
+from daybook.operators.frames import distinct_texts, join_null_safe, look_up
 from daybook.operators.spans import SESSION_GAP, event_spans, merge_spans
 from daybook.operators.timeline import Timeline
-from daybook.session import ScratchTable
+from daybook.session import Hold, scratch_tables
+from daybook.sources.table import Table
 from daybook.sources.warehouse import EVENT_DATE, Warehouse
 from daybook.streaming.sinks import (
     AVAILABLE_NOW,
@@ -26,22 +28,37 @@ from daybook.streaming.sinks import (
     MergeSink,
     StreamJob,
     Trigger,
+    by_bucket,
+    by_day,
     for_each_batch,
 )
 
 _LINKED_EVENT = ["user_id", "created_at", "event_id"]
-_ONE_DAY = timedelta(days=1)
 
 
-def keep_sequence(warehouse: Warehouse, events: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamJob:
-    """Keep in `live_sequence` the previous and next event of each distinct event of a user."""
+def keep_sequence(
+    warehouse: Warehouse, events: DataFrame, trigger: Trigger = AVAILABLE_NOW, buckets: int = 16
+) -> StreamJob:
+    """Keep in `live_sequence` the previous and next event of each distinct event of a user.
+
+    A small table of each user's active days, in `buckets` by user, tells a batch which days hold its neighbours.
+    """
     arrivals = events.where("user_id IS NOT NULL").selectExpr("user_id", "created_at", "id AS event_id")
     columns = {**dict(arrivals.dtypes), "event_previous_id": "STRING", "event_next_id": "STRING"}
-    sink = MergeSink(warehouse, "live_sequence", columns, _LINKED_EVENT, time="created_at")
-    nearby = ScratchTable(warehouse.spark)
+    sink = MergeSink(warehouse, "live_sequence", columns, _LINKED_EVENT, by_day("created_at"))
+    by_user = by_bucket(warehouse, "live_sequence_days", "user_id", buckets)
+    active_days = by_user.table(warehouse, "live_sequence_days", {"user_id": "STRING", "day": "DATE"})
+
+    def changes(table: Table, arrived: DataFrame, hold: Hold) -> DataFrame:
+        own_days = hold(with_day(arrived).select("user_id", "day").distinct())
+        known = hold(_rows_near(active_days.read_beside(own_days).drop("bucket"), own_days, ["day"]))
+        active_days.append(own_days.subtract(known))
+        stored = table.read(day=distinct_texts(known, "day")).drop("day")
+        return _relink(hold(_rows_near(stored, arrived, _LINKED_EVENT[1:])), arrived)
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        sink.write(lambda stored: _relink(nearby.hold(_events_near(stored, arrived)), arrived), batch_id)
+        with scratch_tables(warehouse.spark) as hold:
+            sink.write(lambda table: changes(table, arrived, hold), batch_id)
 
     return StreamJob(sink.table, [for_each_batch(warehouse, "keep_sequence", arrivals, store, trigger)])
 
@@ -49,15 +66,29 @@ def keep_sequence(warehouse: Warehouse, events: DataFrame, trigger: Trigger = AV
 def keep_sessions(
     warehouse: Warehouse, events: DataFrame, trigger: Trigger = AVAILABLE_NOW, gap: timedelta = SESSION_GAP
 ) -> StreamJob:
-    """Keep in `live_sessions` each user's sessions, merging those that a late event bridges."""
+    """Keep in `live_sessions` each user's sessions, merging those that a late event bridges.
+
+    Sessions are stored by their first day. A small table of how far each day's sessions reach tells a
+    batch which days it can touch, however long a session has run.
+    """
     arrivals = events.select("user_id", "created_at", "id").dropna()
     counted = DistinctSink(warehouse, "session_events", dict(arrivals.dtypes))
     columns = {"user_id": "STRING", "started_at": "TIMESTAMP_NTZ", "ended_at": "TIMESTAMP_NTZ", "event_count": "BIGINT"}
-    sink = MergeSink(warehouse, "live_sessions", columns, ["user_id", "started_at"], time="started_at")
+    sink = MergeSink(warehouse, "live_sessions", columns, ["user_id", "started_at"], by_day("started_at"))
+    reaches = warehouse.table("live_sessions_reach", {"day": "DATE", "reached_day": "DATE"})
+    in_reach = F.sequence(
+        (F.col("started_at") - F.lit(gap)).cast("date"), (F.col("ended_at") + F.lit(gap)).cast("date")
+    )
+
+    def changes(table: Table, new_events: DataFrame) -> DataFrame:
+        reached = with_day(new_events).selectExpr("day AS reached_day").distinct()
+        days = distinct_texts(reaches.read().join(reached, "reached_day"), "day")
+        return _remerge(table.read(day=days).drop("day"), new_events, gap)
 
     def store(arrived: DataFrame, batch_id: int) -> None:
         new_events = counted.write(arrived, batch_id)
-        sink.write(lambda stored: _remerge(stored, new_events, gap), batch_id)
+        rewritten = sink.write(lambda table: changes(table, new_events), batch_id)
+        reaches.append(rewritten.select("day", F.explode(in_reach).alias("reached_day")).subtract(reaches.read()))
 
     return StreamJob(sink.table, [for_each_batch(warehouse, "keep_sessions", arrivals, store, trigger)])
 
@@ -74,17 +105,17 @@ def keep_abandoned_checkouts(warehouse: Warehouse, events: DataFrame, trigger: T
         log.write(arrived, batch_id)
         # A purchase just after midnight can finish a checkout of the day before.
         arrival_days = distinct_days(with_day(arrived))
-        days = arrival_days | {day - _ONE_DAY for day in arrival_days}
-        evidence = log.table.read(event_date=days | {day + _ONE_DAY for day in days})
-        abandoned = abandoned_checkouts(evidence).where(F.col("created_at").cast("date").isin(*days))
+        days = arrival_days | {shift_day(day, -1) for day in arrival_days}
+        evidence = log.table.read(event_date=days | {shift_day(day, 1) for day in days})
+        abandoned = abandoned_checkouts(evidence).where(is_one_of("CAST(created_at AS DATE)", days))
         table.replace(abandoned, event_date=days)
 
     return StreamJob(table, [for_each_batch(warehouse, "keep_abandoned_checkouts", steps, store, trigger)])
 
 
-def _events_near(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per user, the stored events among the arrived ones, and the closest one on either side."""
-    place = nulls_last(_LINKED_EVENT[1:])
+def _rows_near(stored: DataFrame, arrived: DataFrame, order: list[str]) -> DataFrame:
+    """Per user, the stored rows among the arrived ones in this `order`, and the closest one on either side."""
+    place = nulls_last(order)
     spans = arrived.groupBy("user_id").agg(F.expr(f"min({place}) AS first"), F.expr(f"max({place}) AS last"))
     history = look_up(stored.selectExpr("user_id", f"{place} AS place", "struct(*) AS row"), spans, ["user_id"])
     closest = history.groupBy("user_id").agg(

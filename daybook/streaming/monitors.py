@@ -11,7 +11,7 @@ from daybook.operators.conform import EVENT_SOURCE, MALFORMED, PAYLOAD
 from daybook.operators.frames import with_json_document
 from daybook.sources.records import with_event_time
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.sinks import AVAILABLE_NOW, AppendSink, MergeSink, StreamJob, Trigger, for_each_batch
+from daybook.streaming.sinks import AVAILABLE_NOW, AppendSink, MergeSink, StreamJob, Trigger, by_day, for_each_batch
 
 # What makes a record broken for `watch_quality`.
 _FAULTS = {"null_id": "id IS NULL", "bad_time": "event_time IS NULL", "bad_json": MALFORMED["bad_json"]}
@@ -41,11 +41,11 @@ def count_hourly(
     uncounted = timed.where(~is_counted).selectExpr(
         *schemas.RECORD, "IF(event_time IS NULL, 'bad_time', 'too_late') AS reason"
     )
-    hours = MergeSink(warehouse, "hourly_counts", dict(counts.dtypes), keys, time="hour_start")
+    hours = MergeSink(warehouse, "hourly_counts", dict(counts.dtypes), keys, by_day("hour_start"))
     side_table = AppendSink(warehouse, "uncounted_records", dict(uncounted.dtypes))
 
     def store(updated: DataFrame, batch_id: int) -> None:
-        hours.write(lambda stored: updated.withColumn("stays", F.lit(True)), batch_id)
+        hours.write(lambda _: updated.withColumn("stays", F.lit(True)), batch_id)
 
     queries = [
         for_each_batch(warehouse, "count_hourly", counts, store, trigger, output_mode="update"),

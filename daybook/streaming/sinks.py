@@ -6,16 +6,18 @@ Batch ids are stored with the data, so a job's saved progress and its tables bel
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.rows import fingerprint, literal
-from daybook.operators.calendar import distinct_days, with_day
+from daybook.operators.calendar import with_day
+from daybook.operators.frames import distinct_texts
 from daybook.session import cached
 from daybook.sources.table import Table
-from daybook.sources.warehouse import EVENT_DATE, Warehouse
+from daybook.sources.warehouse import DELIVERY, EVENT_DATE, Warehouse
 
 # Arguments of `DataStreamWriter.trigger`. This one works off what has arrived and then stops.
 Trigger = Mapping[str, object]
@@ -46,6 +48,32 @@ class StreamJob:
             query.stop()
 
 
+class Partitioning(NamedTuple):
+    """One partition column of a type, and the SQL that computes it from the other columns."""
+
+    column: str
+    sql_type: str
+    value: str
+
+    def table(self, warehouse: Warehouse, name: str, columns: Mapping[str, str]) -> Table:
+        """The warehouse's table `name` in this layout."""
+        layout = {"partition_by": (self.column,), "derived": {self.column: self.value}}
+        return warehouse.table(name, {**columns, self.column: self.sql_type}, **layout)
+
+
+def by_day(time: str) -> Partitioning:
+    """By the date of a time column."""
+    return Partitioning("day", "DATE", f"CAST({time} AS DATE)")
+
+
+def by_bucket(warehouse: Warehouse, table: str, key: str, buckets: int) -> Partitioning:
+    """By a hash of `key`. The number of `buckets` that a table started with is noted, and holds from then on."""
+    topic = f"buckets_of_{table}"
+    if not (noted := warehouse.notes(topic)):
+        warehouse.note(topic, buckets)
+    return Partitioning("bucket", "INT", f"pmod(hash({key}), {min(noted, default=buckets)})")
+
+
 def for_each_batch(
     warehouse: Warehouse,
     name: str,
@@ -96,6 +124,28 @@ class AppendSink:
         self.table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 
+class SharedSink:
+    """Appends to a table that batch jobs use too, and that therefore has no partitions per batch.
+
+    Rows carry their `delivery` instead. Only the first batch after a start can be a repeat, so only
+    that one is held against what its earlier attempt may have stored.
+    """
+
+    def __init__(self, table: Table, stream_name: str):
+        table.add_columns(DELIVERY)
+        self._table, self._stream_name, self._may_repeat = table, stream_name, True
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one batch's rows."""
+        delivery = f"{self._stream_name}/{batch_id}"
+        if self._may_repeat:
+            stored = self._table.read_beside(rows).where(F.col("delivery") == delivery)
+            if not stored.isEmpty():
+                rows = rows.exceptAll(stored.select(rows.columns))
+        self._table.append(rows.withColumn("delivery", F.lit(delivery)))
+        self._may_repeat = False
+
+
 class DistinctSink:
     """A table that takes the first delivery of each event and no later one, however late.
 
@@ -111,7 +161,7 @@ class DistinctSink:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add those of a batch's rows that no earlier batch had, once each, and return them."""
-        days = distinct_days(with_day(rows))
+        days = distinct_texts(with_day(rows), "day")
         seen = self.table.read(event_date=days).where(F.col("batch_id") != batch_id).select("digest")
         distinct = rows.select(self._columns).distinct().selectExpr("*", f"{fingerprint(self._columns)} AS digest")
         self._sink.write(distinct.join(seen, "digest", "left_anti"), batch_id)
@@ -119,34 +169,36 @@ class DistinctSink:
 
 
 class MergeSink:
-    """A table, partitioned by the date of a `time` column, whose rows are replaced by key.
+    """A table whose rows are replaced by key. `partition` is `by_day` or `by_bucket`.
 
-    A merge rewrites whole days from their old content, so it must be neither repeated nor left half
-    done. The new days are first saved in a journal; a repeated batch copies them from there again.
+    A merge rewrites whole partitions from their old content, so it must be neither repeated nor left half
+    done. The new partitions are first saved in a journal; a repeated batch copies them from there again.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: Mapping[str, str], keys: Sequence[str], time: str):
-        self._keys = keys
-        layout = {"partition_by": ("day",), "derived": {"day": f"CAST({time} AS DATE)"}}
-        self.table = warehouse.table(name, {**columns, "day": "DATE"}, **layout)
-        self._journal_rows = warehouse.table(f"{name}_journal_rows", {**columns, "day": "DATE"})
-        self._journal_head = warehouse.table(f"{name}_journal_head", {"batch_id": "BIGINT", "days": "ARRAY<DATE>"})
+    def __init__(
+        self, warehouse: Warehouse, name: str, columns: Mapping[str, str], keys: Sequence[str], partition: Partitioning
+    ):
+        self._keys, self._column = keys, partition.column
+        self.table = partition.table(warehouse, name, columns)
+        self._journal_rows = warehouse.table(f"{name}_journal_rows", self.table.columns)
+        self._journal_head = warehouse.table(f"{name}_journal_head", {"batch_id": "BIGINT", "touched": "ARRAY<STRING>"})
 
-    def write(self, plan_changes: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-        """Apply the changes that `plan_changes` derives from the stored rows.
+    def write(self, plan_changes: Callable[[Table], DataFrame], batch_id: int) -> DataFrame:
+        """Apply the changes that `plan_changes` derives from the table, and return the touched partitions' rows.
 
         Changes are rows of the table with a flag `stays`. Each removes the stored row with its key
-        on its day, and those that stay are then added.
+        in its partition, and those that stay are then added.
         """
         head = self._journal_head.read().where(F.col("batch_id") == batch_id).first()
-        days = head.days if head else self._journal(plan_changes, batch_id)
-        if days:
-            self.table.replace(self._journal_rows.read(), day=days)
-
-    def _journal(self, plan_changes: Callable[[DataFrame], DataFrame], batch_id: int) -> set:
-        with cached(plan_changes(self.table.read().drop("day"))) as changes:
-            rows, days = self.table.plan_merge(changes.where("stays").drop("stays"), changes, self._keys)
+        scope = {self._column: head.touched if head else self._journal(plan_changes, batch_id)}
+        if scope[self._column]:
+            self.table.replace(self._journal_rows.read(), **scope)
+        return self.table.read(**scope)
+
+    def _journal(self, plan_changes: Callable[[Table], DataFrame], batch_id: int) -> set:
+        with cached(plan_changes(self.table)) as changes:
+            rows, touched = self.table.plan_merge(changes.where("stays").drop("stays"), changes, self._keys)
             self._journal_rows.replace(rows)
-        head = f"SELECT {batch_id}L AS batch_id, array({', '.join(map(literal, days))}) AS days"
+        head = f"SELECT {batch_id}L AS batch_id, array({', '.join(map(literal, touched))}) AS touched"
         self._journal_head.replace(self.table.spark.sql(head))
-        return days
+        return touched

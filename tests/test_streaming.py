@@ -1,16 +1,32 @@
 """Streams give the batch result for any order of arrival, and take a repeated batch only once."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from daybook import Snapshot
 from daybook.plain_sql import plain_sql
+from daybook.plans import loads
 from daybook.sources.responses import stream_response_files
 from daybook.sources.table import Table
 from daybook.streaming import ingest, journeys, monitors, queries
-from tests.support import assert_matches_sql, at, duckdb_on, event, events, page, record, records, rows_of, values_of
+from tests.odd_snapshot import write_snapshot
+from tests.support import (
+    assert_matches_sql,
+    at,
+    day,
+    duckdb_on,
+    event,
+    events,
+    page,
+    record,
+    records,
+    response,
+    rows_of,
+    values_of,
+)
 
 JOBS = [
     (ingest.process_responses, "responses", queries.stream_raw_files_to_processed),
@@ -108,6 +124,74 @@ def test_files_of_an_api_client_are_picked_up_as_they_land(spark, warehouse, tmp
             job.queries[0].processAllAvailable()
     finally:
         job.stop()
-    assert rows_of(job.table.read(), "id", "file_name") == [("a", "raw-events/dt=2021-05-02/app_events.json")]
-    assert values_of(spark.table(f"{warehouse.database}.live_processed_refused_files"), "status") == ["corrupt"]
-    assert values_of(spark.table(f"{warehouse.database}.live_processed_rejects"), "reasons") == [["bad_time"]]
+    assert rows_of(warehouse.processed.read(), "id", "file_name") == [("a", "raw-events/dt=2021-05-02/app_events.json")]
+    assert values_of(warehouse.refused_files.read(), "status") == ["corrupt"]
+    assert values_of(warehouse.rejected_records.read(), "reasons") == [["bad_time"]]
+
+
+def test_streamed_records_are_seen_by_the_batch_jobs_and_survive_them(spark, deliver, open_warehouse):
+    deliver(ingest.load_records, records(spark, record("a"), record("b"), record("timeless", None)))
+    warehouse = open_warehouse()
+    assert values_of(warehouse.events.read(), "id") == ["a", "b"]
+    assert rows_of(warehouse.rejected_records.read(), "id", "reasons") == [("timeless", ["bad_time"])]
+    loads.reload_days(warehouse, [day(0)])
+    assert values_of(warehouse.events.read(), "id") == ["a", "b"]
+    loads.replay(warehouse)
+    assert rows_of(warehouse.sequence.read(), "event_id", "event_next_id") == [("a", "b"), ("b", None)]
+
+
+@pytest.fixture(scope="module")
+def calendar_ends_dir(tmp_path_factory):
+    times = [datetime.min, datetime(9999, 12, 31, 22, 59, 59)]
+    spelled = [time.isoformat() for time in times]
+    pages = [page({"ID": text, "CREATED_AT": text}) for text in spelled]
+    return write_snapshot(tmp_path_factory.mktemp("ends"), {
+        "app_events": [record(text, text, stored_at=time) for text, time in zip(spelled, times)],
+        "raw_responses": [response(f"{time.year}.json", body, dt=time.date()) for body, time in zip(pages, times)],
+        "event_target": [event(str(time.year), time, event_type="checkout_start") for time in times],
+    })
+
+
+@pytest.mark.parametrize(("job", "source", "query"), JOBS, ids=[job.__name__ for job, _, _ in JOBS])
+def test_the_first_and_the_last_day_of_the_calendar(spark, calendar_ends_dir, deliver, job, source, query):
+    result, statement = deliver(job, getattr(Snapshot(spark, calendar_ends_dir), source)), plain_sql(query)
+    relation = duckdb_on(calendar_ends_dir).sql(statement)
+    # Through Arrow, because rows are converted by way of the local time, which has no year 1.
+    actual = result.select(relation.columns).toArrow().to_pylist()
+    assert len(actual) == 2 and {tuple(row.values()) for row in actual} == set(relation.fetchall())
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "most_read"),
+    [
+        (journeys.keep_sequence, "live_sequence", 3),
+        (journeys.keep_sessions, "live_sessions", 1),
+        (ingest.keep_latest_versions, "latest_events", 1),
+    ],
+)
+def test_a_batch_of_one_row_reads_and_rewrites_few_files(spark, tmp_path, deliver, monkeypatch, job, table, most_read):
+    def rows(*times):
+        if job is ingest.keep_latest_versions:
+            return records(spark, *(record(str(time.day), stored_at=time) for time in times), record("r", id=None))
+        return events(spark, *(event(str(time), time) for time in times))
+
+    def stored_files():
+        return {path.name + str(path.parent) for path in (tmp_path / "warehouse" / table).rglob("*.parquet")}
+
+    deliver(job, rows(*map(at, range(20))))
+    before, scopes, read = stored_files(), [], Table.read
+
+    def watched(self, **scope):
+        if self.name.endswith(f".{table}"):
+            scopes.append(scope)
+        return read(self, **scope)
+
+    monkeypatch.setattr(Table, "read", watched)
+    deliver(job, rows(at(10, minutes=1)))
+    # The last read is the test's own.
+    assert all(scope and len(*scope.values()) <= most_read for scope in scopes[:-1])
+    assert len(before) >= 10 and 1 <= len(before - stored_files()) <= most_read
+    if job is ingest.keep_latest_versions:
+        assert values_of(
+            spark.read.parquet(str(tmp_path / "warehouse/latest_events_rejects")), "record_id"
+        ) == ["r", "r"]
