@@ -132,7 +132,9 @@ def _encode_example(example: LabelledText, kinds: Sequence[str]) -> np.ndarray:
 
 def _initial_weights(tags: int, random: np.random.Generator) -> _Weights:
     """Digits, small letters and capitals each start close together, so what is learned of one holds for all."""
-    alike = [ord("0" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else c) for c in map(chr, range(128))]
+    alike = [
+        ord("0" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else c) for c in map(chr, range(128))
+    ]
     embeddings = random.normal(0, 1, (EMBEDDING, 128))[:, alike] + random.normal(0, 0.05, (EMBEDDING, 128))
     gates = random.normal(0, 0.2, (2, 4 * HIDDEN, HIDDEN + EMBEDDING + 1))
     gates[:, HIDDEN : 2 * HIDDEN, -1] += 0.75
@@ -167,7 +169,8 @@ def _forward(weights: _Weights, symbols: np.ndarray, remember: bool) -> _Pass:
 
 def _crf_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expected minus observed counts of tags and of transitions, by the forward-backward algorithm."""
-    emitted, moves = np.exp((scores - scores.max(axis=1, keepdims=True)).astype(float)), np.exp(transitions.astype(float))
+    emitted = np.exp(scores - scores.max(axis=1, keepdims=True), dtype=float)
+    moves = np.exp(transitions, dtype=float)
     ahead, behind = emitted.copy(), emitted.copy()
     for time in range(1, len(scores)):
         ahead[time] *= moves.T @ (ahead[time - 1] / ahead[time - 1].sum(axis=0))

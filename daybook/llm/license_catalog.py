@@ -85,11 +85,26 @@ SENTENCES = {
 }
 
 # Every sentence above holds one of these, so a sentence without any is unknown and need not be matched.
-CUES = ("licen", "under", "copyright", "reserved", "permission", "redistribution", "advertising", "endorse", "domain", "mpl")
+CUES = (
+    "licen",
+    "under",
+    "copyright",
+    "reserved",
+    "permission",
+    "redistribution",
+    "advertising",
+    "endorse",
+    "domain",
+    "mpl",
+)
 
 # Earlier rules win: a rule uses up the sentences it matches.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", "bsd_permission ... bsd_source ... bsd_binary ... bsd_advertising ... bsd_endorsement"),
+    Rule(
+        "BSD-4-Clause",
+        "permissive",
+        "bsd_permission ... bsd_source ... bsd_binary ... bsd_advertising ... bsd_endorsement",
+    ),
     Rule("BSD-3-Clause", "permissive", "bsd_permission ... bsd_source ... bsd_binary ... bsd_endorsement"),
     Rule("BSD-2-Clause", "permissive", "bsd_permission ... bsd_source ... bsd_binary"),
     Rule("MIT", "permissive", "mit_permission ... mit_notice"),

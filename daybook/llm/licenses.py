@@ -32,7 +32,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     findings = let(F.lower(text_or_empty()), lambda text: F.when(_has_cue(text), let(_identifiers(text), _findings)))
     nothing = F.array().cast("array<string>")
     no_findings = F.struct(
-        nothing.alias("license_sentences"), nothing.alias("licenses"), F.lit(None).cast("string").alias("license_category")
+        nothing.alias(
+            "license_sentences"
+        ), nothing.alias("licenses"), F.lit(None).cast("string").alias("license_category")
     )
     return with_fields(documents, F.coalesce(findings, no_findings))
 
@@ -72,7 +74,9 @@ def _findings(identifiers: Column) -> Column:
         F.array().cast("array<struct<license: string, category: string, pattern: string>>").alias("matched"),
     )
     rules = F.array(*(
-        F.struct(F.lit(name).alias("license"), F.lit(category).alias("category"), F.lit(_pattern(steps)).alias("pattern"))
+        F.struct(
+            F.lit(name).alias("license"), F.lit(category).alias("category"), F.lit(_pattern(steps)).alias("pattern")
+        )
         for name, category, steps in RULES
     ))
 
@@ -94,7 +98,8 @@ def _findings(identifiers: Column) -> Column:
 
 def _pattern(sentences: str) -> str:
     """A rule's sentences as a regular expression over `<a><b>`."""
-    steps = sentences.split()
-    return "".join(
-        r"(?:<\w+>){0,3}?" if step == "..." else f"(?:<(?:{step.rstrip('?')})>){'?' * step.endswith('?')}" for step in steps
-    )
+
+    def step(name: str) -> str:
+        return r"(?:<\w+>){0,3}?" if name == "..." else f"(?:<(?:{name.rstrip('?')})>)" + "?" * name.endswith("?")
+
+    return "".join(map(step, sentences.split()))

@@ -49,13 +49,13 @@ def _repeated_runs(documents: DataFrame, hold: Hold) -> DataFrame:
     stretches = hold(look_up(stretches, earliest, ["content"]).select("document", "first_line", "symbols", is_copy))
     copies = stretches.where("is_copy").selectExpr("document", "first_line", "size(symbols) AS n_lines")
 
+    # Positions rise in corpus order, so the least position of an interval is the earliest copy.
     symbols = hold(
         stretches.where("NOT is_copy")
         .orderBy("document", "first_line")
         .selectExpr("document", "first_line", "size(symbols) AS size", "posexplode(symbols) AS (at, symbol)")
-        .selectExpr(
-            "document", "first_line + at AS line", "symbol", "size - at AS remaining", "monotonically_increasing_id() AS position"
-        )
+        .selectExpr("document", "first_line + at AS line", "symbol", "size - at AS remaining")
+        .withColumn("position", F.monotonically_increasing_id())
     )
     runs = SuffixArray.build(symbols, hold).later_copies(hold)
     return copies.union(runs.join(symbols, "position").select("document", "line", "length"))

@@ -58,12 +58,8 @@ class NearDuplicates:
         documents = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         with scratch_tables(documents.sparkSession) as hold:
             sketches = hold(self._sketches(documents))
-            sets = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-            firsts = sets.groupBy("digest", "n_shingles", "buckets").agg(F.min("doc_id").alias("a"), F.count("*").alias("n"))
-            firsts = hold(firsts)
-            copies = look_up(sets, firsts.where("n > 1").select("digest", "a"), ["digest"]).selectExpr("a", "doc_id AS b")
-
-            members = firsts.selectExpr("a AS doc_id", "n_shingles", "explode(buckets) AS bucket")
+            firsts, copies = _collapse_equal_sets(sketches, hold)
+            members = firsts.selectExpr("first_id AS doc_id", "n_shingles", "explode(buckets) AS bucket")
             buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))
             members = hold(look_up(members, buckets.where("size > 1"), ["bucket"]))
             texts = hold(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
@@ -76,8 +72,8 @@ class NearDuplicates:
                 links = labels.toDF("a", "b").union(self._links_between_groups(unsettled, texts))
                 labels = least_linked_ids(links, hold)
 
-            rows = relabel(sketches.selectExpr("doc_id", "n_shingles", "doc_id AS component_id"), "component_id", labels)
-            return materialize(rows.selectExpr("*", "doc_id <=> component_id AS kept"))
+            rows = sketches.selectExpr("doc_id", "n_shingles", "doc_id AS component_id")
+            return materialize(relabel(rows, "component_id", labels).selectExpr("*", "doc_id <=> component_id AS kept"))
 
     def keep_one_of_each(self, documents: DataFrame) -> DataFrame:
         """The rows of `documents`, with all their columns, that `groups` keeps."""
@@ -131,8 +127,8 @@ class NearDuplicates:
             .mapInArrow(shingled, "doc_id BIGINT, label BIGINT, shingles ARRAY<BIGINT>")
             .selectExpr("doc_id", "label", "size(shingles) AS size", "explode(shingles) AS shingle")
         )
-        shared = look_up(shingles, _in_several_groups(shingles, "shingle"), ["shingle"]).groupBy("doc_id", "size").count()
-        hopeful = shared.where(100 * F.col("count") >= self.threshold_percent * F.col("size").cast("long"))
+        shared = look_up(shingles, _in_several_groups(shingles, "shingle"), ["shingle"])
+        hopeful = shared.groupBy("doc_id", "size").count().where(f"100 * count >= {self.threshold_percent}L * size")
         return hold(members.join(hopeful, "doc_id", "left_semi"))
 
     def _links_between_groups(self, members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -140,7 +136,8 @@ class NearDuplicates:
 
         def compared(tile: pa.Table) -> pa.Table:
             sets = ShingleSets.of(tile["text"].combine_chunks(), self.shingle_words)
-            left, right = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("left_block", "right_block"))
+            left = np.flatnonzero(pc.equal(tile["block"], tile["left_block"]))
+            right = np.flatnonzero(pc.equal(tile["block"], tile["right_block"]))
             linked = self._is_linked(sets.overlap_matrix(left, right), sets.sizes[left, None] + sets.sizes[right])
             labels, group = np.unique(tile["label"], return_inverse=True)
             rows, columns = np.nonzero(linked)
@@ -156,10 +153,14 @@ class NearDuplicates:
         Of buckets with the same members, one is enough.
         """
         groups = members.groupBy("bucket", "label").agg(
-            F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")
+            F.sum(
+                F.col("n_shingles") + _DOCUMENT_WEIGHT
+            ).alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")
         )
         buckets = groups.groupBy("bucket").agg(
-            F.max(F.struct("weight", "label")).alias("heaviest"), F.sum("weight").alias("weight"), F.bit_xor("roster").alias("roster")
+            F.max(
+                F.struct("weight", "label")
+            ).alias("heaviest"), F.sum("weight").alias("weight"), F.bit_xor("roster").alias("roster")
         )
         layout = F.struct(
             "bucket",
@@ -172,13 +173,22 @@ class NearDuplicates:
             "bucket",
             "doc_id",
             "label",
-            """IF(label = heaviest, light_blocks + pmod(xxhash64(doc_id), heavy_blocks), pmod(xxhash64(doc_id), light_blocks))
-            AS block""",
+            """CASE WHEN label = heaviest THEN light_blocks + pmod(xxhash64(doc_id), heavy_blocks)
+                    ELSE pmod(xxhash64(doc_id), light_blocks) END AS block""",
             "explode(sequence(0, light_blocks + IF(label = heaviest, 0, heavy_blocks) - 1)) AS partner",
         )
         pair = "least(block, partner) AS left_block", "greatest(block, partner) AS right_block"
         return dealt.selectExpr("bucket", *pair, "block", "doc_id", "label")
 
 
+def _collapse_equal_sets(sketches: DataFrame, hold: Hold) -> tuple[DataFrame, DataFrame]:
+    """Each distinct sketch with its `first_id`, and the links (a, b) from there to its copies."""
+    sets = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+    distinct = sets.groupBy("digest", "n_shingles", "buckets")
+    firsts = hold(distinct.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
+    copies = look_up(sets, firsts.where("copies > 1").select("digest", "first_id"), ["digest"])
+    return firsts, copies.selectExpr("first_id AS a", "doc_id AS b")
+
+
 def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg((F.min("label") != F.max("label")).alias("several")).where("several").select(key)

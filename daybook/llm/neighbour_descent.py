@@ -72,15 +72,21 @@ class NeighbourDescent:
             links = graph.selectExpr("node", "explode(slice(neighbours, 1, n_links)) AS other")
             links = hold(links.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct())
 
-            ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)").join(nodes.selectExpr("node AS other", "copies"), "other")
+            ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)").join(
+                nodes.selectExpr("node AS other", "copies"), "other"
+            )
             weights = ends.select("node", "copies").union(nodes.selectExpr("node", "copies - 1"))
-            per_node = weights.groupBy("node").agg(F.sum("copies").alias("n_links")).selectExpr("*", "node AS component_id")
+            per_node = weights.groupBy("node").agg(F.sum("copies").alias("n_links")).selectExpr(
+                "*", "node AS component_id"
+            )
             per_node = relabel(per_node, "component_id", least_linked_ids(links, hold))
 
             usable = look_up(rows.join(nodes, ["space", "vector"]).select("vec_id", "node"), per_node, ["node"])
             unusable = rows.where("space IS NULL").selectExpr("vec_id", "0L", "vec_id")
             result = usable.select("vec_id", "n_links", "component_id").union(unusable)
-            return materialize(result.select("*", F.expr("vec_id <=> component_id AS kept"), F.lit(recall).alias("audited_recall")))
+            return materialize(
+                result.select("*", F.expr("vec_id <=> component_id AS kept"), F.lit(recall).alias("audited_recall"))
+            )
 
     def _converged_graph(self, nodes: DataFrame, hold: Hold) -> tuple[DataFrame, float]:
         """Each `node` with its `block` and its `neighbours`, best first, of which the first `n_links` are links."""
@@ -116,7 +122,7 @@ class NeighbourDescent:
         return placed.mapInArrow(seeded, _LISTS)
 
     def _neighbours_of_neighbours(self, graph: DataFrame, step: int) -> DataFrame:
-        """Offer each node the lists of some of its neighbours, links first. A hub's sample is cut before the shuffle."""
+        """Offer each node the lists of some neighbours, links first. A hub's sample is cut before the shuffle."""
         edges = graph.selectExpr("node AS a", "n_links", "posexplode(neighbours) AS (place, b)")
         edges = edges.selectExpr("stack(2, a, b, b, a) AS (node, via)", "place < n_links AS is_link")
         at_random = Window.partitionBy("node").orderBy(F.desc("is_link"), F.xxhash64("node", "via", F.lit(step)))
@@ -152,7 +158,9 @@ class NeighbourDescent:
         places = np.arange(len(owners)) - offsets_of(candidates.value_lengths().to_numpy())[owners]
         best = np.lexsort((others, -cosines, owners))[places < capacity[owners]]
         lists = vectors.lists_by_owner(owners[best], others[best], len(tile))
-        return pa.table({"node": tile["node"], "block": tile["block"], "neighbours": lists, "n_links": n_links.astype(np.int32)})
+        return pa.table(
+            {"node": tile["node"], "block": tile["block"], "neighbours": lists, "n_links": n_links.astype(np.int32)}
+        )
 
     def _audit(self, graph: DataFrame, nodes: DataFrame, seed: int) -> float:
         """The mean share of their true links that sampled nodes have found; 1 if none of them has any.
@@ -167,7 +175,9 @@ class NeighbourDescent:
             wanted, probe_spaces = vectors.unit_rows(probe_vectors), pc.index_in(spaces, spaces).to_numpy()
             counts = np.zeros(len(ids), np.int64)
             for batch in batches:
-                for part in (batch.slice(at, _AUDITED_ROWS_AT_ONCE) for at in range(0, len(batch), _AUDITED_ROWS_AT_ONCE)):
+                for part in (
+                    batch.slice(at, _AUDITED_ROWS_AT_ONCE) for at in range(0, len(batch), _AUDITED_ROWS_AT_ONCE)
+                ):
                     rows = vectors.unit_rows(part["vector"], wanted.shape[1])[:, : wanted.shape[1]]
                     linked = wanted @ rows.T >= self.threshold + _ROUNDING
                     linked &= probe_spaces[:, None] == pc.index_in(part["space"], spaces).fill_null(-1).to_numpy()
@@ -175,7 +185,9 @@ class NeighbourDescent:
             yield pa.record_batch({"probe": np.flatnonzero(counts), "links": counts[counts > 0]})
 
         partial = nodes.select("node", "space", "vector").mapInArrow(counted, "probe BIGINT, links BIGINT")
-        shares = [min(found[probe].as_py() / links, 1) for probe, links in partial.groupBy("probe").sum("links").collect()]
+        shares = [
+            min(found[probe].as_py() / links, 1) for probe, links in partial.groupBy("probe").sum("links").collect()
+        ]
         return float(np.mean(shares)) if shares else 1.0
 
 

@@ -23,13 +23,21 @@ _SHAPES = {
     "email": ("w@w.com", "w.w@w.org", "w.99@w9.w.net", "w_w9@w-w.de", "w9999@w.co.u\\k", "w(at)w.com", "w.w[at]w.fr"),
     "ip": ("o.o.o.o", "o.o.o.o", "o.o.o.o", ":".join(["hhhh"] * 8), "2001:hhh:hhhh::hhhh:hh"),
     "card": ("9" * 16, "9" * 16, "9" * 15, "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"),
-    "phone": ("+9 (999) 999-9999", "+99 999 9999999", "+99999999999", "(999) 999-9999", "999-999-9999", "09 99 99 99 99"),
+    "phone": (
+        "+9 (999) 999-9999",
+        "+99 999 9999999",
+        "+99999999999",
+        "(999) 999-9999",
+        "999-999-9999",
+        "09 99 99 99 99",
+    ),
     "secret": ("h" * 32, "h" * 40, "h" * 40, "k" * 32, "AKIA" + "U" * 16, "s\\k_" + "k" * 24),
 }
 _HARMLESS_SHAPES = (
-    *("9", "99", "999", "9999", "1999", "2029", "99999", "999999", "9.9", "9.9.", "9.", "9.99.9", "v9.9", "99%", "$9,999.99"),
-    *("9,999,999", "2029-09-19", "19.09.1999", "9/19/2029", "19:39", "1999-2019", "(1999)", "[99]", "9t\\h", "w9", "@w"),
-    *("w.com", "\\http://w.org/w", '"w"', "w-w", "w_w()", "w = 9", "w: w", "w's", "(w)", "9 + 99", "UU-UU 9.9", "w; w/w"),
+    "9", "99", "999", "9999", "1999", "2029", "99999", "999999", "9.9", "9.9.", "9.", "9.99.9", "v9.9", "99%",
+    "$9,999.99", "9,999,999", "2029-09-19", "19.09.1999", "9/19/2029", "19:39", "1999-2019", "(1999)", "[99]",
+    "9t\\h", "w9", "@w", "w.com", "\\http://w.org/w", '"w"', "w-w", "w_w()", "w = 9", "w: w", "w's", "(w)",
+    "9 + 99", "UU-UU 9.9", "w; w/w",
 )
 _SECRET_FRAMES = (('token = "', '"'), ("api_key: ", ""), ("SECRET=", ""), ("key='", "'"), ("Bearer ", ""), ("", ""))
 _ALPHABETS = {
@@ -88,7 +96,9 @@ def _fill(shape: str, random: Random) -> str:
     def draw(match: re.Match) -> str:
         if match[0] in _ALPHABETS:
             return random.choice(_ALPHABETS[match[0]])
-        return _random_word(random) if match[0] == "w" else str(random.randrange(256)) if match[0] == "o" else match[0][-1]
+        if match[0] == "o":
+            return str(random.randrange(256))
+        return _random_word(random) if match[0] == "w" else match[0][-1]
 
     return re.sub(r"\\.|[9hkUw]|\bo\b", draw, shape)
 

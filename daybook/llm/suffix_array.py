@@ -41,7 +41,9 @@ class SuffixArray(NamedTuple):
         while True:
             width = 2 ** len(levels)
             may_split = (F.count("*") > 1) & (F.max("remaining") > width)
-            prefixes = pairs.groupBy("left", "right").agg(F.min("position").alias("first"), may_split.alias("may_split"))
+            prefixes = pairs.groupBy("left", "right").agg(
+                F.min("position").alias("first"), may_split.alias("may_split")
+            )
             levels.append(hold(prefixes.orderBy("left", "right").withColumn("rank", F.monotonically_increasing_id())))
             ranked = pairs.join(levels[-1], ["left", "right"]).select("position", "remaining", "rank", "first")
             if levels[-1].where("may_split").isEmpty():

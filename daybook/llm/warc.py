@@ -283,7 +283,11 @@ def _describe(member: bytes) -> dict:
     def number(name: str) -> int | None:
         return int(value) if (value := record.get(name)) else None
 
-    row = _identify(record) | {"page_id": number("Page-ID"), "refers_to": number("Refers-To-Page-ID"), "payload": payload}
+    row = _identify(record) | {
+        "page_id": number("Page-ID"),
+        "refers_to": number("Refers-To-Page-ID"),
+        "payload": payload,
+    }
     if row["record_type"] == "revisit":
         stated = (record.get("WARC-Payload-Digest") or "").removeprefix("sha1:")
         return row | {"payload_bytes": number("Payload-Length"), "payload_digest": stated or None}

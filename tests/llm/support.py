@@ -9,7 +9,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ODD_TEXTS = [None, "", " ", "\n\t\r\x0b\x0c", "\x00", "one", "ONE", "É é é \U0001f600 漢字\x1c\x85", "it's 3.14, isn't it?!"]
+ODD_TEXTS = [
+    None,
+    "",
+    " ",
+    "\n\t\r\x0b\x0c",
+    "\x00",
+    "one",
+    "ONE",
+    "É é é \U0001f600 漢字\x1c\x85",
+    "it's 3.14, isn't it?!",
+]
 
 
 def vocabulary(name: str) -> str:

@@ -50,6 +50,8 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark):
 def test_the_query_on_the_sample(spark, data_dir):
     encode, found = library_encoder("byte_bpe_50k.tiktoken"), queries.byte_bpe_round_trip(spark, data_dir)
     assert by_id(found, "ids_sha256", "decoded_sha256") == {
-        row["doc_id"]: tuple(hashlib.sha256(data).hexdigest() for data in (encode(row["text"]), (row["text"] or "").encode()))
+        row["doc_id"]: tuple(
+            hashlib.sha256(data).hexdigest() for data in (encode(row["text"]), (row["text"] or "").encode())
+        )
         for row in sample_rows(data_dir, "documents")
     }

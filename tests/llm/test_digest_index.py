@@ -12,7 +12,20 @@ DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
 def test_only_runs_of_ascii_white_space_are_equal(spark, tmp_path):
     long = "x \n" * 500_000
-    texts = ["a b", "a \t\r\n\x0b\x0cb", "a\nb", "a b ", "A b", "a b", None, "", " ", long, long.replace("\n", ""), long + "y"]
+    texts = [
+        "a b",
+        "a \t\r\n\x0b\x0cb",
+        "a\nb",
+        "a b ",
+        "A b",
+        "a b",
+        None,
+        "",
+        " ",
+        long,
+        long.replace("\n", ""),
+        long + "y",
+    ]
     given = with_clashes(documents(spark, texts), "digest", "keep_id", "kept")
     decided = DigestIndex(spark, str(tmp_path)).add(given)
     assert rows_of(decided, "doc_id", "keep_id") == list(enumerate([0, 0, 0, 3, 4, 5, 6, 6, 8, 9, 9, 11]))

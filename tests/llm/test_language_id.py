@@ -34,10 +34,14 @@ def test_the_query_is_accurate_on_documents_that_it_never_learned_from(spark, da
 
 
 def test_scores_of_short_texts_are_calibrated_and_rejection_raises_precision(spark, sample, model):
-    unseen = [(word, row["lang"]) for row in sample if is_held_out(row["doc_id"]) for word in row["text"].split()[20:30]]
+    unseen = [
+        (word, row["lang"]) for row in sample if is_held_out(row["doc_id"]) for word in row["text"].split()[20:30]
+    ]
     unseen = [(word, lang) for word, lang in unseen if word.isalpha()]
     given = documents(spark, [word for word, _ in unseen], lang=[lang for _, lang in unseen])
-    right, scores, rejected = np.array(model.identify(given).selectExpr("lang = lang_pred", "score", "rejected").collect()).T
+    right, scores, rejected = np.array(
+        model.identify(given).selectExpr("lang = lang_pred", "score", "rejected").collect()
+    ).T
     assert scores.mean() == pytest.approx(right.mean(), abs=0.06)
     assert 0 < rejected.mean() < 0.5 and right[rejected == 0].mean() > right.mean()
 
@@ -45,7 +49,9 @@ def test_scores_of_short_texts_are_calibrated_and_rejection_raises_precision(spa
 def test_odd_texts(spark, sample, model):
     english, french = (" ".join(row["text"] for row in sample if row["lang"] == lang) for lang in ("en", "fr"))
     texts = [None, "", "12 + ² = _ \U0001f600", "漢字だけの文章です", english[:20_000] + french * 10]
-    found = by_id(model.identify(with_clashes(documents(spark, texts), "score", "Lang_Pred")), "lang_pred", "score", "rejected")
+    found = by_id(
+        model.identify(with_clashes(documents(spark, texts), "score", "Lang_Pred")), "lang_pred", "score", "rejected"
+    )
     assert [found[n] for n in range(3)] == [("und", 0.0, True)] * 3
     assert found[3][0] in model.languages and found[3][2]
     assert (found[4][0], found[4][2]) == ("fr", False)

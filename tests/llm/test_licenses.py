@@ -7,7 +7,7 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, sample_rows, with_cla
 from tests.support import rows_of
 
 BSD = [
-    " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that:",
+    " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted if:",
     " * 1. Redistributions of source code must retain the above copyright notice.",
     " * 2. Redistributions in binary form must reproduce the above copyright notice.",
     " * 3. All advertising materials mentioning features of this software must name it.",
@@ -25,7 +25,10 @@ GPL = (
 NOTICES = {
     "\n".join(BSD): (["BSD-4-Clause"], "permissive"),
     "\n".join([*BSD[:3], BSD[4]]): (["BSD-3-Clause"], "permissive"),
-    "\n".join(["Copyright (c) 2020 Nobody. All rights reserved.", *BSD[:3]]): (["BSD-2-Clause", "All-Rights-Reserved"], "permissive"),
+    "\n".join(["Copyright (c) 2020 Nobody. All rights reserved.", *BSD[:3]]): (
+        ["BSD-2-Clause", "All-Rights-Reserved"],
+        "permissive",
+    ),
     "\n".join(reversed(BSD)): ([], None),
     " Far. Apart. By. Many. Sentences. ".join(BSD): ([], None),
     "\n\n".join(MIT): (["MIT"], "permissive"),
@@ -35,7 +38,10 @@ NOTICES = {
     "Licenced under the GNU Lesser General Public Licence, version 2.1.": (["LGPL-2.1"], "weak_copyleft"),
     "This form is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
     "Dual-licensed under the MIT or the Apache 2.0 license.": (["Apache-2.0", "MIT"], "permissive"),
-    "RELEASED | UNDER | THE | MIT | LICENSE. Photos are available under CC BY-NC-SA 4.0": (["MIT", "CC-BY-NC-SA"], "non_commercial"),
+    "RELEASED | UNDER | THE | MIT | LICENSE. Photos are available under CC BY-NC-SA 4.0": (
+        ["MIT", "CC-BY-NC-SA"],
+        "non_commercial",
+    ),
     "It is licensed under a Creative Commons Attribution 4.0 International License.": (["CC-BY"], "permissive"),
     "This is free and unencumbered software released into the public domain.": (["Unlicense"], "public_domain"),
     "Licensed under the Made Up Community License.": (["Unrecognised"], "unrecognised"),

@@ -40,7 +40,13 @@ def test_nested_overlapping_and_periodic_repeats_equal_brute_force(spark):
     dice = random.Random(0)
     lines = ["", "a", "b", "cc", "ééé"]
     texts = ["\n".join(dice.choices(lines, k=dice.randrange(1, 25))) for _ in range(150)]
-    texts += [*ODD_TEXTS, *texts[:5], "a\nb\n" * 15, "\n".join(f"line {n}" for n in range(3_000)), "line 2998\nline 2999"]
+    texts += [
+        *ODD_TEXTS,
+        *texts[:5],
+        "a\nb\n" * 15,
+        "\n".join(f"line {n}" for n in range(3_000)),
+        "line 2998\nline 2999",
+    ]
     ids = dice.sample(range(-500, 500), len(texts))
     found = remove_repeated_lines(documents(spark, texts, ids), min_run_chars=8)
     assert by_id(found, "text", "removed_lines") == brute_force(dict(zip(ids, texts)), 8)

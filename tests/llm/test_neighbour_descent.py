@@ -46,7 +46,9 @@ def test_a_failed_audit_adds_trees_until_the_recall_is_reached(spark, monkeypatc
     rows = [(number, vector, 0) for number, vector in enumerate(vectors)]
     monkeypatch.setattr(NeighbourDescent, "_audit", lambda *args: audits.append(audit(*args)) or audits[-1])
 
-    found = by_id(NeighbourDescent(trees=1, reach=4, min_recall=0.7, tolerance=0.2).groups(embeddings(spark, rows)), "n_links")
+    found = by_id(
+        NeighbourDescent(trees=1, reach=4, min_recall=0.7, tolerance=0.2).groups(embeddings(spark, rows)), "n_links"
+    )
     expected = brute_force(rows)
     recall = sum(found.values()) / sum(links for links, _, _ in expected.values())
     assert audits[0] < 0.7 <= audits[-1] <= recall < audits[-1] + 0.05
@@ -58,7 +60,13 @@ def test_odd_vectors_link_with_nothing(spark):
         return [cosine, math.copysign(math.sqrt(1 - cosine**2), cosine - 0.93)]
 
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
-    rows = [(0, [1.0, 0.0], 1), (0, [1.0, 0.0], 1), (1, [1e300, 0.0], 1), (2, [1e-300, 0.0], 1), (3, at_cosine(0.930000001), 1)]
+    rows = [
+        (0, [1.0, 0.0], 1),
+        (0, [1.0, 0.0], 1),
+        (1, [1e300, 0.0], 1),
+        (2, [1e-300, 0.0], 1),
+        (3, at_cosine(0.930000001), 1),
+    ]
     loners = [(at_cosine(0.929999999), 1), ([1.0, 0.0], 2), ([1.0, 0.0, 0.0], 1), *[([1.0, 0.0], None)] * 2]
     loners += [(vector, 1) for vector in unusable]
     rows += [(None, [1.0, 0.0], 1), *((number, *loner) for number, loner in enumerate(loners, start=4))]
@@ -71,4 +79,6 @@ def test_odd_vectors_link_with_nothing(spark):
 
 def test_the_query_on_the_sample(spark, data_dir):
     rows = [(row["vec_id"], row["embedding"], row["label"]) for row in sample_rows(data_dir, "embeddings")]
-    assert by_id(queries.near_duplicate_embeddings(spark, data_dir), "n_links", "component_id", "kept") == brute_force(rows)
+    assert by_id(
+        queries.near_duplicate_embeddings(spark, data_dir), "n_links", "component_id", "kept"
+    ) == brute_force(rows)

@@ -33,7 +33,9 @@ def brute_force(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and passes_luhn(digits(value))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
-    found = [(kind, *m.span()) for kind, (pattern, test) in kinds.items() for m in re.finditer(pattern, text) if test(m[0])]
+    found = [
+        (kind, *m.span()) for kind, (pattern, test) in kinds.items() for m in re.finditer(pattern, text) if test(m[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -52,7 +54,11 @@ def tagger(corpus):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a@._+- (é٣", "a@b.c", "1.", "0255", "256", "+1 555", "0000", "4111 1111", "18"]), max_size=25))
+@given(
+    st.lists(
+        st.sampled_from([*"a@._+- (é٣", "a@b.c", "1.", "0255", "256", "+1 555", "0000", "4111 1111", "18"]), max_size=25
+    ),
+)
 def test_the_linear_patterns_equal_the_plain_ones(parts):
     text = "".join(parts)
     assert sorted(pattern_spans(text), key=lambda span: span.start) == brute_force(text)
@@ -66,7 +72,9 @@ def test_gradients_equal_finite_differences_of_the_enumerated_likelihood():
 
     def loss(shifted):
         scores = char_tagger._forward(shifted, symbols, remember=False).scores[:, :, 0]
-        paths = [path_score(scores, shifted.transitions, np.array(path)) for path in itertools.product(range(3), repeat=4)]
+        paths = [
+            path_score(scores, shifted.transitions, np.array(path)) for path in itertools.product(range(3), repeat=4)
+        ]
         return np.logaddexp.reduce(paths) - path_score(scores, shifted.transitions, tags[:, 0])
 
     for name, gradient in char_tagger._gradients(weights, symbols, tags)._asdict().items():
@@ -87,7 +95,9 @@ def test_decoding_equals_the_best_of_all_paths():
 def test_held_out_examples_are_tagged_right(corpus, tagger):
     examples = plant_examples(corpus.where("doc_id % 2 = 1"), examples=1000, seed=1)
     found = np.concatenate(tagger.tag([example.text for example in examples])) > 0
-    wanted = np.array([any(s.start <= at < s.end for s in spans) for text, spans in examples for at in range(len(text))])
+    wanted = np.array(
+        [any(s.start <= at < s.end for s in spans) for text, spans in examples for at in range(len(text))]
+    )
     assert found[wanted].mean() > 0.98 and wanted[found].mean() > 0.98
 
 
@@ -129,7 +139,9 @@ def test_the_query_keeps_every_pattern_span_adds_the_keys_and_leaves_clean_texts
         text, row = document["text"] or "", found[document["doc_id"]]
         base = [":".join(map(str, span)) for span in brute_force(text)]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
-        assert row[1:5] == tuple(sum(span.startswith(kind) for span in base) for kind in ("email", "ip", "card", "phone"))
+        assert row[1:5] == tuple(
+            sum(span.startswith(kind) for span in base) for kind in ("email", "ip", "card", "phone")
+        )
         assert set(base) <= set(row.spans.split(","))
         assert row.spans.count("secret") >= len(re.findall('token = "[0-9a-f]{40}"', text))
         assert re.search("[0-9]{3}|@|[0-9]\\.[0-9]+\\.[0-9]", text) or row.spans == ""

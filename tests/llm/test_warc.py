@@ -56,8 +56,17 @@ def test_odd_payloads_come_back_and_each_record_is_a_member_of_its_own(spark, tm
 
 def test_small_payloads_repeated_rows_and_missing_ids_stay_responses(spark, tmp_path):
     urls = ["http://a.example/é x\r\nWARC-Type: revisit", *[None] * 5]
-    records = round_trip(pages(spark, ["long", "long", "long", "long", "s", "s"], [1, 1, 2, None, 3, 4], urls), tmp_path, 2)
-    assert rows_of(records, "page_id", "refers_to") == [(1, None), (1, None), (2, 1), (3, None), (4, None), (None, None)]
+    records = round_trip(
+        pages(spark, ["long", "long", "long", "long", "s", "s"], [1, 1, 2, None, 3, 4], urls), tmp_path, 2
+    )
+    assert rows_of(records, "page_id", "refers_to") == [
+        (1, None),
+        (1, None),
+        (2, 1),
+        (3, None),
+        (4, None),
+        (None, None),
+    ]
     assert set(values_of(records, "url")) == {"about:blank", "http://a.example/%C3%A9%20x%0D%0AWARC-Type:%20revisit"}
 
 
@@ -83,5 +92,7 @@ def test_a_foreign_archive_is_normalised_repeatably_and_a_cut_one_fails_by_name(
 
 def test_the_query_on_the_sample(spark, data_dir):
     htmls = {row["page_id"]: row["html"] for row in sample_rows(data_dir, "pages")}
-    found = by_id(queries.archived_pages(spark, data_dir), "payload_bytes", "payload_digest", "record_type", "refers_to")
+    found = by_id(
+        queries.archived_pages(spark, data_dir), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
     assert found == expected_records(htmls)
