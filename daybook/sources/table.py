@@ -79,6 +79,7 @@ class Table:
 
     def days(self) -> set[date]:
         """The dates that have a partition, for a table whose first partition column is a date."""
+        # Spark spells the years that Python lacks with a sign or as 0000, which sort first.
         return {date.fromisoformat(day) for day, *_ in self._partitions({}) if day and day >= str(date.min)}
 
     def append(self, rows: DataFrame) -> None:

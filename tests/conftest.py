@@ -16,7 +16,9 @@ def spark(tmp_path_factory):
     session = build_session({
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m"
+        # Without its native library, Hadoop starts a process for every local file that it writes.
+        " -Djdk.lang.Process.launchMechanism=VFORK",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         "spark.log.level": "ERROR",
