@@ -70,7 +70,7 @@ class DigestIndex:
 
     def _stored_buckets(self, layout: str, wanted: int | None) -> int:
         """Files do not tell how many buckets they were dealt into, so the count is stored beside them."""
-        if not folders.exists(self._spark, f"{layout}/_SUCCESS"):
+        if not any(folders.children(self._spark, layout)):
             wanted = wanted or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
             self._spark.sql("SELECT :wanted AS buckets", {"wanted": wanted}).write.mode("append").json(layout)
         return max(row.buckets for row in self._spark.read.schema("buckets INT").json(layout).collect())
