@@ -8,7 +8,21 @@ from daybook.plans import erasure, loads, steps, wide_tables
 from daybook.plans.repair import repair_quarantine
 from daybook.quality.gates import CheckFailed
 from daybook.sources.table import Table
-from tests.support import DAY, at, day, event, events, frame, page, record, records, response, responses, rows_of, values_of
+from tests.support import (
+    DAY,
+    at,
+    day,
+    event,
+    events,
+    frame,
+    page,
+    record,
+    records,
+    response,
+    responses,
+    rows_of,
+    values_of,
+)
 
 
 def stored_text(folder):
