@@ -46,6 +46,9 @@ _LGPL = r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
 _AGPL = r"(?:gnu )?(?:affero general public license|agpl)"
 _BY_THE_FSF = r"(?: as published by the free software foundation)?(?: either)?"
 
+# A grant counts as this only if it is none of the others.
+UNNAMED_GRANT = "some_license"
+
 SENTENCES = {
     "copyright": r"\bcopyright (?:c )?[12][0-9]{3}\b",
     "rights_reserved": r"\ball rights reserved\b",
@@ -53,10 +56,10 @@ SENTENCES = {
     "agpl": rf"{_NAMING}{_AGPL}",
     "lgpl_2_1": rf"{_NAMING}{_LGPL}{_BY_THE_FSF}{_VERSION}2\.1\b",
     "lgpl_3": rf"{_NAMING}{_LGPL}{_BY_THE_FSF}{_VERSION}3\b",
-    "lgpl": rf"{_NAMING}{_LGPL}",
+    "lgpl": rf"{_NAMING}{_LGPL}(?!{_BY_THE_FSF}{_VERSION}(?:2\.1|3)\b)",
     "gpl_2": rf"{_NAMING}{_GPL}{_BY_THE_FSF}{_VERSION}2\b",
     "gpl_3": rf"{_NAMING}{_GPL}{_BY_THE_FSF}{_VERSION}3\b",
-    "gpl": rf"{_NAMING}{_GPL}",
+    "gpl": rf"{_NAMING}{_GPL}(?!{_BY_THE_FSF}{_VERSION}[23]\b)",
     "mpl_2": rf"(?:{_NAMING}|\bsubject to the terms of the )(?:mozilla public license|mpl){_VERSION}2\b",
     "epl_2": rf"{_NAMING}(?:eclipse public license|epl){_VERSION}2\b",
     "apache_2": rf"{_NAMING}apache(?: software)?{_VERSION}2\b",
@@ -81,7 +84,7 @@ SENTENCES = {
     "cc_zero": rf"{_NAMING}(?:cc0|creative commons (?:zero|cc0))\b",
     "unlicense": rf"{_NAMING}unlicense\b|\bfree and unencumbered software released into the public domain\b",
     "public_domain": r"(?<!not )\b(?:dedicated to|placed in|released into) the public domain\b",
-    "some_license": rf"{_GRANT}(?:[^ ]+ ){{1,8}}(?<!under the )(?<!this )license\b",
+    UNNAMED_GRANT: rf"{_GRANT}(?:[^ ]+ ){{1,8}}(?<!under the )(?<!this )license\b",
 }
 
 # Every sentence above holds one of these, so a sentence without any is unknown and need not be matched.
@@ -109,31 +112,31 @@ RULES = (
     Rule("BSD-2-Clause", "permissive", "bsd_permission ... bsd_source ... bsd_binary"),
     Rule("MIT", "permissive", "mit_permission ... mit_notice"),
     Rule("MIT-0", "permissive", "mit_permission"),
-    Rule("AGPL-3.0", "copyleft", "agpl some_license?"),
-    Rule("LGPL-2.1", "weak_copyleft", "lgpl_2_1 lgpl some_license?"),
-    Rule("LGPL-3.0", "weak_copyleft", "lgpl_3 lgpl some_license?"),
-    Rule("LGPL", "weak_copyleft", "lgpl some_license?"),
-    Rule("GPL-2.0-or-later", "copyleft", "gpl_2 gpl some_license? any_later_version"),
-    Rule("GPL-3.0-or-later", "copyleft", "gpl_3 gpl some_license? any_later_version"),
-    Rule("GPL-2.0", "copyleft", "gpl_2 gpl some_license?"),
-    Rule("GPL-3.0", "copyleft", "gpl_3 gpl some_license?"),
-    Rule("GPL", "copyleft", "gpl some_license?"),
-    Rule("MPL-2.0", "weak_copyleft", "mpl_2 some_license?"),
-    Rule("EPL-2.0", "weak_copyleft", "epl_2 some_license?"),
-    Rule("Apache-2.0", "permissive", "apache_2 some_license?"),
-    Rule("MIT", "permissive", "mit some_license?"),
-    Rule("ISC", "permissive", "isc|isc_permission some_license?"),
-    Rule("BSD-2-Clause", "permissive", "bsd_2 some_license?"),
-    Rule("BSD-3-Clause", "permissive", "bsd_3 some_license?"),
-    Rule("CC-BY-NC-ND", "non_commercial", "cc_by_nc_nd some_license?"),
-    Rule("CC-BY-NC-SA", "non_commercial", "cc_by_nc_sa some_license?"),
-    Rule("CC-BY-NC", "non_commercial", "cc_by_nc some_license?"),
-    Rule("CC-BY-ND", "no_derivatives", "cc_by_nd some_license?"),
-    Rule("CC-BY-SA", "copyleft", "cc_by_sa some_license?"),
-    Rule("CC-BY", "permissive", "cc_by some_license?"),
-    Rule("CC0-1.0", "public_domain", "cc_zero some_license?"),
-    Rule("Unlicense", "public_domain", "unlicense some_license? public_domain?"),
+    Rule("AGPL-3.0", "copyleft", "agpl"),
+    Rule("LGPL-2.1", "weak_copyleft", "lgpl_2_1"),
+    Rule("LGPL-3.0", "weak_copyleft", "lgpl_3"),
+    Rule("LGPL", "weak_copyleft", "lgpl"),
+    Rule("GPL-2.0-or-later", "copyleft", "gpl_2 any_later_version"),
+    Rule("GPL-3.0-or-later", "copyleft", "gpl_3 any_later_version"),
+    Rule("GPL-2.0", "copyleft", "gpl_2"),
+    Rule("GPL-3.0", "copyleft", "gpl_3"),
+    Rule("GPL", "copyleft", "gpl"),
+    Rule("MPL-2.0", "weak_copyleft", "mpl_2"),
+    Rule("EPL-2.0", "weak_copyleft", "epl_2"),
+    Rule("Apache-2.0", "permissive", "apache_2"),
+    Rule("MIT", "permissive", "mit"),
+    Rule("ISC", "permissive", "isc|isc_permission"),
+    Rule("BSD-2-Clause", "permissive", "bsd_2"),
+    Rule("BSD-3-Clause", "permissive", "bsd_3"),
+    Rule("CC-BY-NC-ND", "non_commercial", "cc_by_nc_nd"),
+    Rule("CC-BY-NC-SA", "non_commercial", "cc_by_nc_sa"),
+    Rule("CC-BY-NC", "non_commercial", "cc_by_nc"),
+    Rule("CC-BY-ND", "no_derivatives", "cc_by_nd"),
+    Rule("CC-BY-SA", "copyleft", "cc_by_sa"),
+    Rule("CC-BY", "permissive", "cc_by"),
+    Rule("CC0-1.0", "public_domain", "cc_zero"),
+    Rule("Unlicense", "public_domain", "unlicense public_domain?"),
     Rule("Public-Domain", "public_domain", "public_domain"),
-    Rule("Unrecognised", "unrecognised", "some_license"),
+    Rule("Unrecognised", "unrecognised", UNNAMED_GRANT),
     Rule("All-Rights-Reserved", RESERVED, "copyright? rights_reserved"),
 )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import let, text_or_empty, with_fields
-from daybook.llm.license_catalog import CATEGORIES, CUES, RESERVED, RULES, SENTENCES
+from daybook.llm.license_catalog import CATEGORIES, CUES, RESERVED, RULES, SENTENCES, UNNAMED_GRANT
 
 UNKNOWN_SENTENCE = "_"
 
@@ -64,7 +64,14 @@ def _known_sentences(sentence: Column) -> Column:
         F.struct(F.regexp_instr(sentence, F.lit(pattern)).alias("place"), F.lit(number), F.lit(name).alias("name"))
         for number, (name, pattern) in enumerate(SENTENCES.items())
     ))
-    return F.sort_array(F.filter(places, lambda found: found["place"] > 0))["name"]
+
+    def names(matches: Column) -> Column:
+        def is_specific(match: Column, index: Column) -> Column:
+            return (match["name"] != UNNAMED_GRANT) | ~match["place"].eqNullSafe(F.get(matches, index - 1)["place"])
+
+        return F.filter(matches, is_specific)["name"]
+
+    return let(F.sort_array(F.filter(places, lambda match: match["place"] > 0)), names)
 
 
 def _findings(identifiers: Column) -> Column:

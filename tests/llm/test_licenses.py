@@ -45,6 +45,8 @@ NOTICES = {
     "It is licensed under a Creative Commons Attribution 4.0 International License.": (["CC-BY"], "permissive"),
     "This is free and unencumbered software released into the public domain.": (["Unlicense"], "public_domain"),
     "Licensed under the Made Up Community License.": (["Unrecognised"], "unrecognised"),
+    "Published under CC BY 4.0. Code is released under the Odd License.": (["CC-BY", "Unrecognised"], "unrecognised"),
+    "Available under the GPL.": (["GPL"], "copyleft"),
     "ALL RIGHTS\nRESERVED": (["All-Rights-Reserved"], "rights_reserved"),
     "This file is not licensed under the MIT License.": ([], None),
     "A talk at MIT compared the Apache License with a driving license.": ([], None),
