@@ -108,6 +108,5 @@ def test_long_sessions_without_a_frequent_type_still_count(spark, long_session):
 
     orders = [("a", "b")] * 5 + [("b", "a")] * 4 + [("a",)] * 71 + [(f"rare{n}",) * 3 for n in range(20)]
     given = events(spark, *(row for number, types in enumerate(orders) for row in session(number, *types)))
-    assert rows_of(
-        patterns.frequent_subsequences(given, max_length=2, long_session=long_session)
-    ) == [(["a", "b"], 5, 0.05)]
+    found = patterns.frequent_subsequences(given, max_length=2, long_session=long_session)
+    assert rows_of(found) == [(["a", "b"], 5, 0.05)]

@@ -192,6 +192,5 @@ def test_a_batch_of_one_row_reads_and_rewrites_few_files(spark, tmp_path, delive
     assert all(scope and len(*scope.values()) <= most_read for scope in scopes[:-1])
     assert len(before) >= 10 and 1 <= len(before - stored_files()) <= most_read
     if job is ingest.keep_latest_versions:
-        assert values_of(
-            spark.read.parquet(str(tmp_path / "warehouse/latest_events_rejects")), "record_id"
-        ) == ["r", "r"]
+        rejects = spark.read.parquet(str(tmp_path / "warehouse/latest_events_rejects"))
+        assert values_of(rejects, "record_id") == ["r", "r"]
