@@ -32,9 +32,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     findings = let(F.lower(text_or_empty()), lambda text: F.when(_has_cue(text), let(_identifiers(text), _findings)))
     nothing = F.array().cast("array<string>")
     no_findings = F.struct(
-        nothing.alias(
-            "license_sentences"
-        ), nothing.alias("licenses"), F.lit(None).cast("string").alias("license_category")
+        nothing.alias("license_sentences"),
+        nothing.alias("licenses"),
+        F.lit(None).cast("string").alias("license_category"),
     )
     return with_fields(documents, F.coalesce(findings, no_findings))
 

@@ -153,14 +153,13 @@ class NearDuplicates:
         Of buckets with the same members, one is enough.
         """
         groups = members.groupBy("bucket", "label").agg(
-            F.sum(
-                F.col("n_shingles") + _DOCUMENT_WEIGHT
-            ).alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")
+            F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"),
+            F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
         )
         buckets = groups.groupBy("bucket").agg(
-            F.max(
-                F.struct("weight", "label")
-            ).alias("heaviest"), F.sum("weight").alias("weight"), F.bit_xor("roster").alias("roster")
+            F.max(F.struct("weight", "label")).alias("heaviest"),
+            F.sum("weight").alias("weight"),
+            F.bit_xor("roster").alias("roster"),
         )
         layout = F.struct(
             "bucket",

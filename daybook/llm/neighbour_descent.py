@@ -43,7 +43,7 @@ class NeighbourDescent:
 
     Lists start at `neighbours` entries, taken from the `reach` nearest places in each of `trees` orders.
     A step follows `sampled` neighbours of a node, and the descent ends when it adds no more than the
-    share `tolerance` of links. `audit_size` nodes are the query set of the audit.
+    share `tolerance` of links. About `audit_size` nodes are the query set of the audit.
     """
 
     threshold: float = 0.93
@@ -69,24 +69,12 @@ class NeighbourDescent:
             rows = hold(_one_vector_per_id(embeddings))
             nodes = hold(_nodes(rows))
             graph, recall = self._converged_graph(nodes, hold)
-            links = graph.selectExpr("node", "explode(slice(neighbours, 1, n_links)) AS other")
-            links = hold(links.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct())
-
-            ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)").join(
-                nodes.selectExpr("node AS other", "copies"), "other"
-            )
-            weights = ends.select("node", "copies").union(nodes.selectExpr("node", "copies - 1"))
-            per_node = weights.groupBy("node").agg(F.sum("copies").alias("n_links")).selectExpr(
-                "*", "node AS component_id"
-            )
-            per_node = relabel(per_node, "component_id", least_linked_ids(links, hold))
-
-            usable = look_up(rows.join(nodes, ["space", "vector"]).select("vec_id", "node"), per_node, ["node"])
-            unusable = rows.where("space IS NULL").selectExpr("vec_id", "0L", "vec_id")
-            result = usable.select("vec_id", "n_links", "component_id").union(unusable)
-            return materialize(
-                result.select("*", F.expr("vec_id <=> component_id AS kept"), F.lit(recall).alias("audited_recall"))
-            )
+
+            members = rows.join(nodes, ["space", "vector"]).select("vec_id", "node")
+            usable = look_up(members, _node_groups(graph, nodes, hold), ["node"]).drop("node")
+            result = usable.union(rows.where("space IS NULL").selectExpr("vec_id", "0L", "vec_id"))
+            result = result.withColumns({"kept": F.expr("vec_id <=> component_id"), "audited_recall": F.lit(recall)})
+            return materialize(result)
 
     def _converged_graph(self, nodes: DataFrame, hold: Hold) -> tuple[DataFrame, float]:
         """Each `node` with its `block` and its `neighbours`, best first, of which the first `n_links` are links."""
@@ -167,27 +155,24 @@ class NeighbourDescent:
 
         That errs on the low side, since a link also counts in the end if only its other node has found it.
         """
-        listed = nodes.join(graph.select("node", "n_links"), "node").select("node", "space", "vector", "n_links")
-        probes = listed.orderBy(F.xxhash64("node", F.lit(seed))).limit(self.audit_size).toArrow()
+        is_probe = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(max(nodes.count(), 1))) < self.audit_size
+        probes = nodes.where(is_probe).join(graph.select("node", "n_links"), "node")
+        probes = probes.select("node", "space", "vector", "n_links").toArrow()
         ids, spaces, probe_vectors, found = (column.combine_chunks() for column in probes.columns)
 
         def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted, probe_spaces = vectors.unit_rows(probe_vectors), pc.index_in(spaces, spaces).to_numpy()
-            counts = np.zeros(len(ids), np.int64)
-            for batch in batches:
-                for part in (
-                    batch.slice(at, _AUDITED_ROWS_AT_ONCE) for at in range(0, len(batch), _AUDITED_ROWS_AT_ONCE)
-                ):
-                    rows = vectors.unit_rows(part["vector"], wanted.shape[1])[:, : wanted.shape[1]]
-                    linked = wanted @ rows.T >= self.threshold + _ROUNDING
-                    linked &= probe_spaces[:, None] == pc.index_in(part["space"], spaces).fill_null(-1).to_numpy()
-                    counts += (linked & (ids.to_numpy()[:, None] != part["node"].to_numpy())).sum(axis=1)
+            counts, step = np.zeros(len(ids), np.int64), _AUDITED_ROWS_AT_ONCE
+            for part in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
+                rows = vectors.unit_rows(part["vector"], wanted.shape[1])[:, : wanted.shape[1]]
+                linked = wanted @ rows.T >= self.threshold + _ROUNDING
+                linked &= probe_spaces[:, None] == pc.index_in(part["space"], spaces).fill_null(-1).to_numpy()
+                counts += (linked & (ids.to_numpy()[:, None] != part["node"].to_numpy())).sum(axis=1)
             yield pa.record_batch({"probe": np.flatnonzero(counts), "links": counts[counts > 0]})
 
         partial = nodes.select("node", "space", "vector").mapInArrow(counted, "probe BIGINT, links BIGINT")
-        shares = [
-            min(found[probe].as_py() / links, 1) for probe, links in partial.groupBy("probe").sum("links").collect()
-        ]
+        true_links = partial.groupBy("probe").sum("links").collect()
+        shares = [min(found[probe].as_py() / links, 1) for probe, links in true_links]
         return float(np.mean(shares)) if shares else 1.0
 
 
@@ -210,6 +195,17 @@ def _nodes(rows: DataFrame) -> DataFrame:
     return in_order.withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_NODES_LOG2))
 
 
+def _node_groups(graph: DataFrame, nodes: DataFrame, hold: Hold) -> DataFrame:
+    """Each `node` with the `n_links` of any of its vectors, copies counted, and its `component_id`."""
+    links = graph.selectExpr("node", "explode(slice(neighbours, 1, n_links)) AS other")
+    links = hold(links.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct())
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    linked_copies = ends.join(nodes.selectExpr("node AS other", "copies"), "other").select("node", "copies")
+    counted = linked_copies.union(nodes.selectExpr("node", "copies - 1")).groupBy("node")
+    counted = counted.agg(F.sum("copies").alias("n_links")).withColumn("component_id", F.col("node"))
+    return relabel(counted, "component_id", least_linked_ids(links, hold))
+
+
 def _codes(trees: range) -> Column:
     @F.arrow_udf("ARRAY<BIGINT>")
     def codes(batch: pa.Array) -> pa.Array:

@@ -37,9 +37,8 @@ def test_signatures_equal_the_algorithm_without_early_stopping():
         expected = [2**64 - 1] * slots
         for seed in hashes:
             order = list(range(slots))
-            for rank, draw in enumerate(
-                mix(seed + np.arange(1, slots + 1, dtype=np.uint64) * 0x9E3779B97F4A7C15).tolist()
-            ):
+            draws = mix(seed + np.arange(1, slots + 1, dtype=np.uint64) * 0x9E3779B97F4A7C15)
+            for rank, draw in enumerate(draws.tolist()):
                 swap = rank + ((draw >> 32) * (slots - rank) >> 32)
                 order[rank], order[swap] = order[swap], order[rank]
                 expected[order[rank]] = min(expected[order[rank]], rank << 32 | draw & 0xFFFFFFFF)

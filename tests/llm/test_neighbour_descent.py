@@ -79,6 +79,5 @@ def test_odd_vectors_link_with_nothing(spark):
 
 def test_the_query_on_the_sample(spark, data_dir):
     rows = [(row["vec_id"], row["embedding"], row["label"]) for row in sample_rows(data_dir, "embeddings")]
-    assert by_id(
-        queries.near_duplicate_embeddings(spark, data_dir), "n_links", "component_id", "kept"
-    ) == brute_force(rows)
+    found = queries.near_duplicate_embeddings(spark, data_dir)
+    assert by_id(found, "n_links", "component_id", "kept") == brute_force(rows)
