@@ -29,6 +29,9 @@ _STEPS, _BATCH, _LEARNING_RATE = 1200, 8, 1.5
 # Training and calibration see runs of 1 to 64 words, so that short texts get honest scores too.
 _LONGEST_SNIPPET_LOG2 = 6
 _CALIBRATION_SNIPPETS = 4000
+_LABEL_NOISE = (1e-4, 0.003, 0.01, 0.03, 0.1, 0.3)
+# A language must be likelier than all others together, and one that is three times likelier is never rejected.
+_MIN_SCORE_RANGE = 0.51, 0.75
 
 
 @dataclass(frozen=True)
@@ -91,15 +94,16 @@ def fit_language_model(
     examples_per_language: int = 2000,
     excerpt_chars: int = 400,
     max_languages: int = 200,
-    precision: float = 0.99,
+    rejected_share: float = 0.01,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit a model on the rows of `labelled` (text, lang) that have a language and a letter.
 
     The sample is bounded: about `examples_per_language` distinct texts of each language, and of each
     text an excerpt of `excerpt_chars`. More than `max_languages` labels are an error. A fifth of the
-    sample is set aside to calibrate the scores, and to find the least score at which predictions
-    reach `precision`. The result does not depend on the order or the partitioning of the rows.
+    sample is set aside to calibrate the scores, and to put the threshold where it rejects
+    `rejected_share` of short snippets, and so far fewer whole documents. The result does not depend on
+    the order or the partitioning of the rows.
     """
     examples = _sample(labelled, examples_per_language, excerpt_chars, max_languages)
     if not examples:
@@ -110,7 +114,7 @@ def fit_language_model(
     training = _snippets([texts[len(texts) // 5 :] for texts in excerpts], _STEPS * _BATCH, random)
     calibration = _snippets([texts[: len(texts) // 5] or texts for texts in excerpts], _CALIBRATION_SNIPPETS, random)
     model = LanguageModel(languages, _descend(training, len(languages), random))
-    return _calibrate(model, calibration, precision)
+    return _calibrate(model, calibration, rejected_share)
 
 
 def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -188,13 +192,18 @@ def _descend(snippets: _Snippets, languages: int, random: np.random.Generator) -
     return np.ascontiguousarray((embeddings @ weights).T)
 
 
-def _calibrate(model: LanguageModel, snippets: _Snippets, precision: float) -> LanguageModel:
-    """Choose the scaling of least log loss, then the least score that still gives `precision`."""
+def _calibrate(model: LanguageModel, snippets: _Snippets, rejected_share: float) -> LanguageModel:
+    """Choose the scaling of least log loss, then the score below which `rejected_share` of the snippets lie.
+
+    Some snippets are not in their document's language, such as quotations. The loss allows for a share
+    of such labels, which would otherwise hold down the score of every text, however clear.
+    """
     logits, counts = model.mean_logits(snippets.texts)
     logits, labels, counts = logits[counts > 0], snippets.labels[counts > 0], counts[counts > 0]
 
     def log_loss(candidate: LanguageModel) -> float:
-        return -np.log(candidate.probabilities(logits, counts)[np.arange(len(labels)), labels] + 1e-9).sum()
+        of_label = candidate.probabilities(logits, counts)[np.arange(len(labels)), labels]
+        return min(-np.log((1 - noise) * of_label + noise / len(model.languages)).sum() for noise in _LABEL_NOISE)
 
     candidates = (
         replace(model, gain=gain, growth=growth, most_evidence=int(counts.max(initial=1)))
@@ -202,11 +211,8 @@ def _calibrate(model: LanguageModel, snippets: _Snippets, precision: float) -> L
         for growth in (0.0, 0.2, 0.4, 0.6, 0.8)
     )
     model = min(candidates, key=log_loss)
-    scores = model.probabilities(logits, counts).max(axis=1)
-    is_right = logits.argmax(axis=1) == labels
-    thresholds = np.linspace(0.51, precision, 49).tolist()
-    reaching = (least for least in thresholds if is_right[scores >= least].sum() >= precision * (scores >= least).sum())
-    return replace(model, min_score=next(reaching, precision))
+    scores = np.append(model.probabilities(logits, counts).max(axis=1), 1)
+    return replace(model, min_score=float(np.clip(np.quantile(scores, rejected_share), *_MIN_SCORE_RANGE)))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

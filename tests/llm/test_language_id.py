@@ -46,6 +46,15 @@ def test_scores_of_short_texts_are_calibrated_and_rejection_raises_precision(spa
     assert 0 < rejected.mean() < 0.5 and right[rejected == 0].mean() > right.mean()
 
 
+def test_wrong_labels_do_not_make_the_model_reject_clear_texts(spark, data_dir):
+    noisy = queries.read_table(spark, data_dir, "documents").selectExpr(
+        "text", "IF(doc_id % 12 = 0, array('de', 'en', 'es', 'fr')[doc_id DIV 12 % 4], lang) AS lang"
+    )
+    found = fit_language_model(noisy).identify(noisy).where("length(text) > 200")
+    rejected, score = found.selectExpr("avg(int(rejected))", "median(score)").first()
+    assert rejected < 0.005 and score > 0.95
+
+
 def test_odd_texts(spark, sample, model):
     english, french = (" ".join(row["text"] for row in sample if row["lang"] == lang) for lang in ("en", "fr"))
     texts = [None, "", "12 + ² = _ \U0001f600", "漢字だけの文章です", english[:20_000] + french * 10]
