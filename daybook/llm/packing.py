@@ -47,7 +47,7 @@ def pack_documents(
     """
     # A worker keeps its copy of a broadcast between tasks, and with it the words that it has encoded.
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    vocabulary = documents.sparkSession.sparkContext.broadcast((definition, {} if by_word else None))
+    vocabulary = documents.sparkSession.sparkContext.broadcast((definition, [] if by_word else None))
     end = pa.scalar(np.array(end_id, TOKEN_ID).tobytes(), pa.large_binary())
 
     def tokenised(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

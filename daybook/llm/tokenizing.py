@@ -6,13 +6,14 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from daybook.llm.batches import Words, binaries, flat_values
 
-REMEMBERED_WORDS = 800_000
+REMEMBERED_BYTES = 40 << 20
 
-_LONGEST_REMEMBERED = 32
+_ENCODED_WORDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _TEXTS_PER_CALL = 512
 _IS_LETTER, _IS_STOP = (np.isin(np.arange(256), list(chars.encode())) for chars in (string.ascii_letters, ".,;:!?"))
 
@@ -25,7 +26,7 @@ class TextEncoder:
     nor a letter with the punctuation after it; it must not be used with others.
     """
 
-    def __init__(self, definition: str, known_words: dict[str, bytes] | None = None):
+    def __init__(self, definition: str, known_words: list[pa.RecordBatch] | None = None):
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -36,24 +37,25 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """One binary per text."""
         if self._known is None:
-            return pa.array(self._encode_each(texts.to_pylist()), pa.large_binary())
+            return self._encode_each(texts)
         words = Words.split(_with_stops_apart(texts))
-        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, distinct))
-        unknown = [at for at, known in enumerate(ids) if known is None]
-        for at, encoded in zip(unknown, self._encode_each([distinct[at] for at in unknown])):
-            ids[at] = encoded
-            if len(self._known) < REMEMBERED_WORDS and len(distinct[at]) <= _LONGEST_REMEMBERED:
-                self._known[distinct[at]] = encoded
-        return words.joined(pa.array(ids, pa.large_binary()))
+        known = pa.Table.from_batches(self._known, _ENCODED_WORDS)
+        seen = known.filter(pc.is_in(known["word"], words.distinct))
+        unseen = words.distinct.filter(pc.invert(pc.is_in(words.distinct, seen["word"])))
+        encoded = pa.record_batch([unseen, self._encode_each(unseen)], _ENCODED_WORDS)
+        if known.nbytes + encoded.nbytes <= REMEMBERED_BYTES and len(encoded):
+            self._known.append(encoded)
+        found = pa.concat_batches([*seen.to_batches(), encoded])
+        return words.joined(found["ids"].take(pc.index_in(words.distinct, found["word"])))
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
-        return [
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        calls = (texts.slice(start, _TEXTS_PER_CALL).to_pylist() for start in range(0, len(texts), _TEXTS_PER_CALL))
+        packed = [
             array("I", encoding.ids).tobytes()
             for call in calls
             for encoding in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
         ]
+        return pa.array(packed, pa.large_binary())
 
 
 def _with_stops_apart(texts: pa.Array) -> pa.Array:
