@@ -31,6 +31,7 @@ from daybook.session import Hold, materialize, scratch_tables
 
 # A document weighs this much in a block besides its shingles, which bounds the documents of a block too.
 _DOCUMENT_WEIGHT = 256
+_MAX_BROADCAST_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class NearDuplicates:
             members = firsts.selectExpr("first_id AS doc_id", "n_shingles", "explode(buckets) AS bucket")
             buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))
             members = hold(look_up(members, buckets.where("size > 1"), ["bucket"]))
-            texts = hold(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
+            texts = hold(documents.join(_ids_of(members), "doc_id", "left_semi").distinct())
 
             others = members.where("doc_id != first_id")
             stars = self._verified(others.selectExpr("first_id AS a", "doc_id AS b").distinct(), texts)
@@ -77,7 +78,7 @@ class NearDuplicates:
 
     def keep_one_of_each(self, documents: DataFrame) -> DataFrame:
         """The rows of `documents`, with all their columns, that `groups` keeps."""
-        return documents.join(self.groups(documents).where("NOT kept"), "doc_id", "left_anti")
+        return documents.join(_ids_of(self.groups(documents).where("NOT kept")), "doc_id", "left_anti")
 
     def _is_linked(self, overlaps: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
         return (overlaps > 0) & (100 * overlaps >= self.threshold_percent * (summed_sizes - overlaps))
@@ -189,5 +190,11 @@ def _collapse_equal_sets(sketches: DataFrame, hold: Hold) -> tuple[DataFrame, Da
     return firsts, copies.selectExpr("first_id AS a", "doc_id AS b")
 
 
+def _ids_of(rows: DataFrame) -> DataFrame:
+    """The distinct ids, to pick documents by. Few are sent to the texts; more are met by shuffling the texts."""
+    ids = rows.select("doc_id").distinct()
+    return F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids
+
+
 def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg((F.min("label") != F.max("label")).alias("several")).where("several").select(key)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from daybook.llm import queries
+from daybook.llm import near_duplicates, queries
 from daybook.llm.batches import mix
 from daybook.llm.near_duplicates import NearDuplicates
 from daybook.llm.shingles import ShingleSets
@@ -79,6 +79,15 @@ def test_rows_that_share_an_id_or_have_none(spark):
     assert NearDuplicates().groups(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize(("most_ids", "join"), [(2, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_ids_are_broadcast_only_while_they_are_few(spark, setting, monkeypatch, capsys, most_ids, join):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(near_duplicates, "_MAX_BROADCAST_IDS", most_ids)
+    kept = NearDuplicates().keep_one_of_each(documents(spark, ["x", "X", "y"]))
+    kept.explain()
+    assert join in capsys.readouterr().out and rows_of(kept) == [(0, "x"), (2, "y")]
+
+
 def test_union_find_over_many_blocks(spark):
     ids = random.Random(3).sample(range(-(2**61), 2**61), 600)
     links = [*itertools.pairwise(ids[:400]), *((ids[400], leaf) for leaf in ids[400:])]
