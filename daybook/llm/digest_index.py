@@ -62,6 +62,8 @@ class DigestIndex:
         """
         digests = materialize(documents.select(F.col("doc_id").cast("long"), text_digest().alias("digest")))
         texts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("group_size"))
+        # Stored, or the anti-join with a small index would be moved below the aggregate that thins out copies.
+        texts = materialize(texts)
         self.unseen(texts).select("digest", "first_id").write.insertInto(self._table)
 
         decided = texts.join(self.entries().hint("merge"), "digest")
