@@ -1,6 +1,6 @@
 """Helpers for the Arrow batches that tasks work on. Lists of lists are flat arrays with offsets."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +27,14 @@ def slices_of(texts: pa.Array) -> Iterator[slice]:
     return slices_by_weight(sizes + _ROW_OVERHEAD_BYTES, SLICE_BYTES)
 
 
+def each_slice(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The batches of a task, cut by `slices_of`."""
+    return (batch[part] for batch in batches for part in slices_of(batch))
+
+
 def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     """Apply a function that gives one value per text, with bounded working memory."""
-    return pa.concat_arrays([function(texts[part]) for part in slices_of(texts)])
+    return pa.concat_arrays([function(part) for part in each_slice([texts])])
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ Token ids are stored as packed little-endian unsigned 32-bit integers, ready to
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import TOKEN_ID, Words, binaries, flat_values, in_slices, mix, offsets_of
+from daybook.llm.batches import TOKEN_ID, Words, binaries, each_slice, flat_values, mix, offsets_of
 from daybook.llm.columns import text_or_empty, with_fields
 
 # The split pattern of GPT-2 style vocabularies.
@@ -89,10 +89,11 @@ class ByteBpe:
         """
 
         @F.arrow_udf("token_ids BINARY, n_tokens BIGINT")
-        def encoded(texts: pa.Array) -> pa.Array:
-            ids = in_slices(self._encode_texts, texts)
-            counts = pc.divide(pc.binary_length(ids), TOKEN_ID.itemsize)
-            return pa.StructArray.from_arrays([ids, counts], ["token_ids", "n_tokens"])
+        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in each_slice(batches):
+                ids = self._encode_texts(texts)
+                counts = pc.divide(pc.binary_length(ids), TOKEN_ID.itemsize)
+                yield pa.StructArray.from_arrays([ids, counts], ["token_ids", "n_tokens"])
 
         return with_fields(documents, encoded(text_or_empty()))
 
@@ -100,12 +101,10 @@ class ByteBpe:
         """Add or replace `decoded`, the bytes that `token_ids` stand for. Null gives no bytes; an unknown id fails."""
         tokens = self._tokens
 
-        def spell(token_ids: pa.Array) -> pa.Array:
-            return Words(tokens, *flat_values(token_ids, TOKEN_ID)).joined(tokens)
-
         @F.arrow_udf("BINARY")
-        def decoded(token_ids: pa.Array) -> pa.Array:
-            return in_slices(spell, token_ids)
+        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for token_ids in each_slice(batches):
+                yield Words(tokens, *flat_values(token_ids, TOKEN_ID)).joined(tokens)
 
         return rows.withColumn("decoded", decoded("token_ids"))
 
