@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from daybook.llm.batches import TOKEN_ID, Words, binaries, each_slice, flat_values, mix, offsets_of
 from daybook.llm.columns import text_or_empty, with_fields
@@ -23,11 +24,37 @@ from daybook.llm.columns import text_or_empty, with_fields
 # The split pattern of GPT-2 style vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A character in none of the categories that Arrow's Unicode tables assign.
+_RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
+
 MATRIX_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256)
 # Pads the matrices, and is the rank of a pair that does not merge.
 _NONE = np.iinfo(np.int32).max
 
 
+class Splitter:
+    """Cuts texts into the matches of a pattern.
+
+    The `regex` module is the faster engine, but its Unicode tables run ahead of those of the tokenizer
+    libraries, to which the newest letters are symbols. The few texts with such recent characters are
+    therefore cut by the engine of `tokenizers`, so that their ids are the ones a model meets later.
+    """
+
+    def __init__(self, pattern: str):
+        self._fast = regex.compile(pattern)
+        self._conservative = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+
+    def pieces(self, texts: pa.Array) -> pa.ListArray:
+        """One list of matches per text."""
+        is_recent = pc.match_substring_regex(texts, _RECENT_CHARACTER).to_pylist()
+        return pa.array(list(map(self._matches, texts.to_pylist(), is_recent)), pa.list_(pa.string()))
+
+    def _matches(self, text: str, is_recent: bool) -> list[str]:
+        if is_recent:
+            return [piece for piece, _ in self._conservative.pre_tokenize_str(text)]
+        return self._fast.findall(text)
+
+
 class PairTable:
     """An open-addressing hash table from two adjacent ids to the id, and so the rank, of their merge."""
 
@@ -69,7 +96,7 @@ class ByteBpe:
     """A vocabulary in which a token's id is also the rank of the merges that make it."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = PairTable(ranks)
         by_id = {rank: token for token, rank in ranks.items()}
@@ -109,8 +136,7 @@ class ByteBpe:
         return rows.withColumn("decoded", decoded("token_ids"))
 
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
-        matches = pa.array([self._pattern.findall(text) for text in texts.to_pylist()], pa.list_(pa.string()))
-        pieces = Words.from_lists(matches)
+        pieces = Words.from_lists(self._splitter.pieces(texts))
         return pieces.joined(self._encode_pieces(pieces.distinct.cast(pa.large_binary())))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:

@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import itertools
 import random
 from pathlib import Path
 
@@ -33,6 +34,15 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name):
         assert found[number] == (ids := encode(text), len(ids) // 4, (text or "").encode()), repr(text)[:80]
 
 
+def test_characters_of_every_unicode_version_split_as_in_the_library(spark):
+    # The contraction is a piece of its own after a letter or a digit, but not after a symbol.
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point <= 0xDFFF]
+    texts = ["'s ".join(block) for block in itertools.batched(characters, 32)]
+    bpe, encode = ByteBpe.from_file(vocabulary("byte_bpe_50k.tiktoken")), library_encoder("byte_bpe_50k.tiktoken")
+    found = by_id(bpe.encode(documents(spark, texts)), "token_ids")
+    assert [hex(ord(text[0])) for number, text in enumerate(texts) if found[number] != encode(text)] == []
+
+
 def test_ties_merge_leftmost_and_a_whole_token_needs_no_merges(spark):
     bpe = ByteBpe({bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"xyz": 257})
     found = by_id(bpe.encode(documents(spark, ["aaa", "xyz"])), "token_ids")
