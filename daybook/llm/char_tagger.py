@@ -4,7 +4,7 @@ Arrays are laid out as (time, direction, feature, window), so that one step adva
 hundreds of windows with a single matrix product. The model reads ASCII; any other character is a `?`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from daybook.llm.batches import offsets_of, ranges
 
 HIDDEN, EMBEDDING = 12, 8
-# Windows overlap by twice the margin, and a character takes its tag from the window whose middle it is in.
+# Windows overlap by twice the margin, and a character takes its scores from the window whose middle it is in.
 STRIDE, MARGIN = 320, 32
 OUTSIDE = 0
 
@@ -72,7 +72,7 @@ class CharTagger:
         for step in range(1, steps + 1 if kinds else 0):
             chosen = [encoded[at] for at in random.integers(len(encoded), size=_TRAINING_WINDOWS)]
             starts = random.integers([len(example) - _TRAINING_CHARS + 1 for example in chosen])
-            symbols, tags = np.stack([example[at : at + _TRAINING_CHARS] for example, at in zip(chosen, starts)]).T
+            symbols, tags = np.stack(list(map(_training_window, chosen, starts))).T
             gradients = _gradients(weights, symbols, tags)
             norm = np.sqrt(sum(float(np.square(gradient).sum()) for gradient in gradients)) + 1e-9
             pace = rate * min(1, 2 * (1 - step / steps)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
@@ -83,20 +83,38 @@ class CharTagger:
         return cls(kinds, weights)
 
     def tag(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """One tag per code point of each whole text. The windows' middles join up, so a span may cross any seam."""
+        """One tag per code point of each whole text.
+
+        Every window is decoded on its own. Where the paths of two neighbours do not meet at their seam,
+        all windows that such seams chain together are decoded again as one path.
+        """
         counts = np.array([-(-len(text) // STRIDE) for text in texts], np.int64)
         padded = (_symbols(text).ljust(count * STRIDE + MARGIN, _PADDING) for text, count in zip(texts, counts))
         symbols = np.frombuffer(b"".join([_PADDING * MARGIN, *padded, _PADDING * (STRIDE + MARGIN)]), np.uint8)
-        starts = np.repeat(offsets_of(counts * STRIDE + MARGIN)[:-1], counts) + ranges(0 * counts, counts) * STRIDE
+        places = ranges(0 * counts, counts)
+        starts = np.repeat(offsets_of(counts * STRIDE + MARGIN)[:-1], counts) + places * STRIDE
         windows = sliding_window_view(symbols, STRIDE + 2 * MARGIN)
 
-        tags = np.zeros((len(starts), STRIDE), np.uint8)
-        for first in range(0, len(starts) if self.kinds else 0, _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
-            scores = _forward(self.weights, windows[starts[part]].T, remember=False).scores
-            tags[part] = best_paths(scores, self.weights.transitions)[MARGIN:-MARGIN].T
+        paths = np.full((len(starts), STRIDE + 2 * MARGIN), OUTSIDE, np.uint8)
+        for part, scores in self._scores(windows, starts) if self.kinds else ():
+            paths[part] = best_paths(scores, self.weights.transitions).T
+        tags = paths[:, MARGIN:-MARGIN].copy()
+        for chain in _disputed_chains(paths, places > 0):
+            tags[chain] = self._joint_path(windows, starts[chain]).reshape(-1, STRIDE)
         return [tags.ravel()[at : at + len(text)] for text, at in zip(texts, offsets_of(counts * STRIDE).tolist())]
 
+    def _scores(self, windows: np.ndarray, starts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The scores (time, tag, window) of the windows at `starts`, a bounded part of them at a time."""
+        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+            part = slice(first, first + _WINDOWS_AT_ONCE)
+            yield part, _forward(self.weights, windows[starts[part]].T, remember=False).scores
+
+    def _joint_path(self, windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The best single path through the middles of consecutive windows."""
+        scores = np.concatenate([part.transpose(2, 0, 1) for _, part in self._scores(windows, starts)])
+        joined = np.concatenate([scores[0, :MARGIN], *scores[:, MARGIN:-MARGIN], scores[-1, -MARGIN:]])
+        return best_paths(joined[:, :, None], self.weights.transitions)[MARGIN:-MARGIN]
+
 
 def best_paths(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The Viterbi path (time, window) for scores (time, tag, window).
@@ -118,6 +136,14 @@ def best_paths(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return paths
 
 
+def _disputed_chains(paths: np.ndarray, continues_text: np.ndarray) -> Iterator[slice]:
+    """The longest ranges of windows in which each differs from the next on a character beside their seam."""
+    seam = slice(MARGIN - 1, MARGIN + 1)
+    disputed = continues_text[1:] & (paths[:-1, STRIDE:][:, seam] != paths[1:, seam]).any(axis=1)
+    edges = np.flatnonzero(np.diff(disputed, prepend=False, append=False))
+    return map(slice, edges[0::2], edges[1::2] + 1)
+
+
 def _symbols(text: str) -> bytes:
     return text.encode("ascii", "replace")
 
@@ -130,6 +156,19 @@ def _encode_example(example: LabelledText, kinds: Sequence[str]) -> np.ndarray:
     return np.stack([symbols, tags], axis=1)
 
 
+def _training_window(example: np.ndarray, start: int) -> np.ndarray:
+    """A window of an encoded example, without the short stub of a span that one of its edges cuts.
+
+    Such a stub looks like plain text, as the name in an address does, and would teach the model to mark that.
+    """
+    end = start + _TRAINING_CHARS
+    window = example[start:end].copy()
+    for from_edge, beyond in ((window, example[:start][-1:]), (window[::-1], example[end:][:1])):
+        if beyond[:, 1].any():
+            from_edge[: (from_edge[:MARGIN, 1] != beyond[0, 1]).argmax()] = _PADDING[0], OUTSIDE
+    return window
+
+
 def _initial_weights(tags: int, random: np.random.Generator) -> _Weights:
     """Digits, small letters and capitals each start close together, so what is learned of one holds for all."""
     alike = [

@@ -22,6 +22,7 @@ from daybook.llm.columns import text_or_empty, with_fields
 # A shorter run of tags is a stray character beside a span rather than anyone's data.
 MIN_LEARNED_CHARS = 7
 
+_WORD_AROUND = regex.compile(r"(?<=([A-Za-z0-9]+))[A-Za-z0-9]+")
 _FINDINGS = "spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, learned: BOOLEAN>>, masked STRING"
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "learned": pa.bool_()})
 
@@ -75,6 +76,17 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
+def by_whole_words(text: str, tags: np.ndarray) -> np.ndarray:
+    """Give each word or number its most frequent tag, a span's in a tie, so that none is masked only in part."""
+    tags, done = tags.copy(), 0
+    for change in (np.flatnonzero(np.diff(tags)) + 1).tolist():
+        if change > done and (word := _WORD_AROUND.match(text, change)):
+            start, done = word.start(1), word.end()
+            votes = np.bincount(tags[start:done])
+            tags[start:done] = np.flatnonzero(votes == votes.max())[-1]
+    return tags
+
+
 def _findings(tagger: CharTagger) -> Column:
     """`masked` is null where nothing was found, so that most texts need not travel back."""
 
@@ -85,7 +97,7 @@ def _findings(tagger: CharTagger) -> Column:
         for text, tags, has_match in zip(texts, tagger.tag(texts), can_match):
             certain = pattern_spans(text) if has_match else []
             spans = [(*span, False) for span in certain]
-            spans += [(*span, True) for span in _learned_spans(tags, tagger.kinds, certain)]
+            spans += [(*span, True) for span in _learned_spans(by_whole_words(text, tags), tagger.kinds, certain)]
             found.append(sorted(spans, key=lambda span: span[1]))
             masked.append(_mask(text, found[-1]) if spans else None)
         columns = [pa.array(found, pa.list_(_SPAN_TYPE)), pa.array(masked, pa.string())]

@@ -14,6 +14,7 @@ from daybook.llm.char_tagger import LabelledText, Span
 from daybook.llm.columns import excerpt, is_drawn, text_or_empty
 
 _EXCERPT_CHARS = 120
+_SHARE_RUN_TOGETHER, _SHARE_WITH_SYMBOLS, _SHARE_IN_CAPITALS = 0.3, 0.08, 0.15
 # Such a word of the corpus might be personal data, and would be learned as harmless.
 _DOUBTFUL_WORD = re.compile(r"(?<!\S)\S*[0-9@]\S*")
 
@@ -40,6 +41,7 @@ _HARMLESS_SHAPES = (
     "9 + 99", "UU-UU 9.9", "w; w/w",
 )
 _SECRET_FRAMES = (('token = "', '"'), ("api_key: ", ""), ("SECRET=", ""), ("key='", "'"), ("Bearer ", ""), ("", ""))
+_ENDINGS = ("", "", "", "", ".", ",", "!!", "###")
 _ALPHABETS = {
     "9": string.digits,
     "h": string.hexdigits[:16],
@@ -74,22 +76,33 @@ def plant_examples(documents: DataFrame, examples: int = 8000, seed: int = 0) ->
 
 
 def _plant(background: str, random: Random) -> LabelledText:
-    words = background.split(" ")
-    for _ in range(random.choice((0, 0, 1, 2))):
-        words.insert(random.randint(0, len(words)), _fill(random.choice(_HARMLESS_SHAPES), random))
+    """One example with up to three values in a row, as a signature or a form has them."""
+    words = _harmless_words(background, random)
     if random.random() < 0.2:
         return LabelledText(" ".join(words), [])
 
-    kind = random.choice(list(_SHAPES))
-    value = _fill(random.choice(_SHAPES[kind]), random)
-    opening, closing = random.choice(_SECRET_FRAMES) if kind == "secret" else ("", "")
     place = random.randint(0, len(words))
-    before = " ".join(words[:place])[-45:] + random.choice("    \n") + opening
-    after = closing + random.choice(("", "", "", "", ".", ",", "!!", "###")) + random.choice("    \n")
-    text = before + value + after + " ".join(words[place:])[:45]
-    if random.random() < 0.05 and text.isascii():
-        text = text.upper()
-    return LabelledText(text, [Span(kind, len(before), len(before) + len(value))])
+    text, spans = " ".join(words[:place])[-45:] + random.choice("    \n"), []
+    for kind in random.choices(list(_SHAPES), k=random.randint(1, 3)):
+        value = _fill(random.choice(_SHAPES[kind]), random)
+        opening, closing = random.choice(_SECRET_FRAMES) if kind == "secret" else ("", "")
+        start = len(text) + len(opening)
+        spans.append(Span(kind, start, start + len(value)))
+        text += opening + value + closing + random.choice(_ENDINGS) + random.choice("    \n")
+    text += " ".join(words[place:])[:45]
+    return LabelledText(text.upper() if random.random() < 0.05 and text.isascii() else text, spans)
+
+
+def _harmless_words(background: str, random: Random) -> list[str]:
+    """The words with look-alikes among them. Length, capitals or runs of symbols must not make a word suspect."""
+    words = background.split(" ")
+    for _ in range(random.choice((0, 0, 1, 2))):
+        words.insert(random.randint(0, len(words)), _fill(random.choice(_HARMLESS_SHAPES), random))
+    if random.random() < _SHARE_RUN_TOGETHER:
+        words[random.randrange(len(words))] += _fill(random.choice((".w", "w", "ww")), random)
+    if random.random() < _SHARE_WITH_SYMBOLS:
+        words = [word + random.choice(string.punctuation) * random.choice((0, 2, 3)) for word in words]
+    return [word.upper() for word in words] if random.random() < _SHARE_IN_CAPITALS else words
 
 
 def _fill(shape: str, random: Random) -> str:

@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from daybook.llm import char_tagger, queries
-from daybook.llm.char_tagger import STRIDE, CharTagger, best_paths
-from daybook.llm.personal_data import find_personal_data, pattern_spans
+from daybook.llm.char_tagger import STRIDE, CharTagger, LabelledText, Span, best_paths
+from daybook.llm.personal_data import by_whole_words, find_personal_data, pattern_spans
 from daybook.llm.personal_data_examples import plant_examples, sample_labelled
 from tests.llm.support import ODD_TEXTS, by_id, documents, sample_rows, with_clashes
 from tests.support import rows_of
@@ -108,6 +108,48 @@ def test_a_key_is_found_whole_wherever_it_crosses_a_seam(spark, tagger):
     assert found == {number: [("secret", start, start + 40, True)] for number, start in enumerate(starts)}
 
 
+def test_windows_that_disagree_at_a_seam_are_decoded_as_one_path(monkeypatch):
+    # "!" speaks strongly for a span, "y" barely for one and "x" barely against.
+    def forward(weights, symbols, remember):
+        inside = np.select([symbols == ord("!"), symbols == ord("x"), symbols == ord("y")], [50, -1e-3, 1e-2], -50)
+        return char_tagger._Pass(np.stack([0 * inside, inside], axis=1), None, None, None)
+
+    monkeypatch.setattr(char_tagger, "_forward", forward)
+    weights = char_tagger._initial_weights(2, np.random.default_rng(0))._replace(transitions=10 * np.eye(2) - 10)
+    # The second window sees too few y to open a span, and never the "!" that opens this one.
+    crossing = " " * (STRIDE - 60) + "!" + "y" * 120 + "x" * 9
+    tags = CharTagger(("key",), weights).tag(["", crossing, "y" * 120, crossing])
+    expected = [int(char in "!y") for char in crossing]
+    assert [each.tolist() for each in tags] == [[], expected, [0] * 120, expected]
+
+
+def test_a_word_or_number_is_tagged_whole_or_not_at_all():
+    text, given = "12345 é longword 1234-56 ab", "001110000000022200033333000"
+    tags = by_whole_words(text, np.array(list(given), np.uint8))
+    assert "".join(map(str, tags)) == "111110000000000003333333000"
+
+
+def test_training_leaves_out_the_stub_of_a_span_that_a_window_cuts():
+    spans = [Span("key", 0, 40), Span("key", 140, 180)]
+    example = char_tagger._encode_example(LabelledText(KEY + " " * 100 + KEY, spans), ["key"])
+    tagged = {start: char_tagger._training_window(example, start)[:, 1].sum() for start in (0, 5, 35, 65)}
+    assert tagged == {0: 40, 5: 36, 35: 0, 65: 36}
+
+
+def test_prose_in_capitals_is_left_alone(spark, data_dir, tagger):
+    texts = [row["text"] for row in sample_rows(data_dir, "documents") if row["text"] and row["doc_id"] % 2]
+    shouted = [text.upper() for text in texts if not re.search("[0-9@]", text)]
+    assert find_personal_data(documents(spark, shouted), tagger).where("size(spans) > 0").count() == 0
+
+
+def test_a_number_right_after_another_value_is_masked_too(spark, tagger):
+    # The pattern takes the address's last part for the start of the card number, which then fails its check.
+    values = ["192.0.2.159", "ann.31@mail6.example.com", "+1 (555) 555-0104", "4111111111111111", "4111111111111112"]
+    texts = [f"it was at the {first} {second} and so on" for first, second in itertools.product(values, repeat=2)]
+    masked = by_id(find_personal_data(documents(spark, texts), tagger), "masked").values()
+    assert [text for text in masked if re.search("[0-9]{4}", text)] == []
+
+
 def test_masking_odd_rows_and_very_long_texts(spark, tagger):
     filler = "Plain words of 1999 and 2.0, then more. " * 25_000
     cases = {
