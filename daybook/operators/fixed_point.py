@@ -72,14 +72,12 @@ def _cycle(
     hessenberg = np.zeros((steps + 1, steps))
     with scratch_tables(state.sparkSession) as hold_step:
         for step in itertools.count(1):
-            rows = hold_step(_with_image(hold_step(_with_block_solution(rows, inner)), outer))
-            # One pass of Gram-Schmidt loses orthogonality to rounding; a second restores it.
-            for _ in range(2):
-                *along, square = _products(rows, step)
-                hessenberg[:step, step - 1] += along
-                rows = rows.withColumn("image", F.col("image") - _combined("basis", along))
-            length = hessenberg[step, step - 1] = max(square - np.dot(along, along), 0.0) ** 0.5
-            rows = rows.withColumn("basis", F.array_append("basis", F.col("image") / float(length or 1))).drop("image")
+            with cached(_with_block_solution(rows, inner)) as moved:
+                rows, along, length = _orthogonalised(hold_step(_with_inflow(moved, outer)), step)
+            # (1 - W) times the newest move is the newest basis vector less the inflow.
+            hessenberg[: step + 1, step - 1] = -np.append(along, length)
+            hessenberg[step - 1, step - 1] += 1
+            rows = rows.withColumn("basis", F.array_append("basis", F.col("inflow") / (length or 1))).drop("inflow")
 
             rotation, triangle = np.linalg.qr(hessenberg[: step + 1, :step], mode="complete")
             *explained, unexplained = size * rotation[0]
@@ -106,19 +104,27 @@ def _with_block_solution(rows: DataFrame, inner: DataFrame) -> DataFrame:
     return solved.withColumn("moves", F.array_append("moves", F.col("move")))
 
 
-def _with_image(rows: DataFrame, outer: DataFrame) -> DataFrame:
-    """Add `image`, which is (1 - W) times the newest move: what the edges between blocks leave of the basis vector."""
+def _with_inflow(rows: DataFrame, outer: DataFrame) -> DataFrame:
+    """Add `inflow`: what the edges between blocks bring to each node of the newest move."""
     sent = rows.selectExpr("node AS neighbour", "move", "explode(sequence(0, shards - 1)) AS shard")
     inflow = outer.join(sent, ["neighbour", "shard"]).groupBy("node").agg(F.expr("sum(weight * move) AS inflow"))
-    return rows.join(inflow, "node", "left").selectExpr(
-        "* EXCEPT (newest, move, inflow)", "newest - nvl(inflow, 0) AS image"
-    )
+    return rows.join(inflow, "node", "left").drop("newest", "move").withColumn("inflow", F.zeroifnull("inflow"))
 
 
-def _products(rows: DataFrame, count: int) -> list[float]:
-    """The inner products of `image` with each basis vector, and with itself."""
-    others = [*(F.col("basis")[place] for place in range(count)), F.col("image")]
-    return list(rows.agg(*(F.sum(other * F.col("image")) for other in others)).first())
+def _orthogonalised(rows: DataFrame, count: int) -> tuple[DataFrame, np.ndarray, float]:
+    """Take its parts along the `count` basis vectors out of `inflow`. Also returns these, and the length of the rest.
+
+    Gram-Schmidt loses orthogonality to rounding when little is left, and only then needs a second pass.
+    """
+    vectors = [*(F.col("basis")[place] for place in range(count)), F.col("inflow")]
+    taken = np.zeros(count)
+    for _ in range(2):
+        *along, square = rows.agg(*(F.sum(vector * F.col("inflow")) for vector in vectors)).first()
+        rows = rows.withColumn("inflow", F.col("inflow") - _combined("basis", along))
+        taken, left = taken + along, max(square - float(np.dot(along, along)), 0.0)
+        if left >= square / 4:
+            break
+    return rows, taken, left**0.5
 
 
 def _combined(vectors: str, factors: np.ndarray) -> Column:
