@@ -107,7 +107,7 @@ class CharTagger:
         """The scores (time, tag, window) of the windows at `starts`, a bounded part of them at a time."""
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
-            yield part, _forward(self.weights, windows[starts[part]].T, remember=False).scores
+            yield part, _tag_scores(self.weights, windows[starts[part]].T)
 
     def _joint_path(self, windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The best single path through the middles of consecutive windows."""
@@ -125,7 +125,8 @@ def best_paths(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     most_gain = max(gains[OUTSIDE].max() + gains[:, OUTSIDE].max(), gains[1:, 1:].max())
     contested = (scores[:, 1:].max(axis=1) + most_gain > scores[:, OUTSIDE]).any(axis=0)
 
-    totals = scores[:, :, contested]
+    # Unlike a boolean index, this keeps the values of one step together in memory.
+    totals = scores.compress(contested, axis=2)
     for time in range(1, len(totals)):
         totals[time] += (totals[time - 1, :, None] + transitions[:, :, None]).max(axis=0)
     path = [totals[-1].argmax(axis=0)]
@@ -181,18 +182,17 @@ def _initial_weights(tags: int, random: np.random.Generator) -> _Weights:
     return _Weights(*(array.astype(np.float32) for array in arrays))
 
 
-def _forward(weights: _Weights, symbols: np.ndarray, remember: bool) -> _Pass:
-    """Score the tags of `symbols` (time, window). Training must `remember` the gates and cells of every step."""
+def _forward(weights: _Weights, symbols: np.ndarray) -> _Pass:
+    """Score the tags of `symbols` (time, window), remembering the gates and cells of every step for training."""
     length, count = symbols.shape
     dtype = weights.gates.dtype
     inputs = np.empty((length + 1, 2, HIDDEN + EMBEDDING + 1, count), dtype)
     embedded = weights.embeddings.take(symbols, axis=1).swapaxes(0, 1)
     inputs[:-1, 0, HIDDEN:-1], inputs[:-1, 1, HIDDEN:-1] = embedded, embedded[::-1]
     inputs[0, :, :HIDDEN], inputs[:, :, -1] = 0, 1
-    gates = np.empty((length if remember else 1, 2, 4, HIDDEN, count), dtype)
-    cells = np.zeros((len(gates) + 1, 2, HIDDEN, count), dtype)
-    for time in range(length):
-        gate, before, cell = gates[time % len(gates)], cells[time % len(cells)], cells[(time + 1) % len(cells)]
+    gates = np.empty((length, 2, 4, HIDDEN, count), dtype)
+    cells = np.zeros((length + 1, 2, HIDDEN, count), dtype)
+    for time, (gate, before, cell) in enumerate(zip(gates, cells, cells[1:])):
         np.matmul(weights.gates, inputs[time], out=gate.reshape(2, 4 * HIDDEN, count))
         np.tanh(gate, out=gate)
         # A logistic gate is a shifted tanh, so one call serves all four.
@@ -206,6 +206,32 @@ def _forward(weights: _Weights, symbols: np.ndarray, remember: bool) -> _Pass:
     return _Pass(read[:, 0] + read[::-1, 1] + weights.bias, inputs, gates, cells)
 
 
+def _tag_scores(weights: _Weights, symbols: np.ndarray) -> np.ndarray:
+    """The scores of `_forward` alone, from one step's arrays, which stay in the processor's cache.
+
+    The logistic gates and the hidden state are kept doubled, and the weights that read that state halved.
+    """
+    count, dtype = symbols.shape[1], weights.gates.dtype
+    gates, readout, embeddings = weights.gates.copy(), weights.readout / 2, weights.embeddings.T.copy()
+    gates[:, :, :HIDDEN] /= 2
+    state = np.zeros((2, HIDDEN + EMBEDDING + 1, count), dtype)
+    state[:, -1] = 1
+    hidden, embedded = state[:, :HIDDEN], state[:, HIDDEN:-1].swapaxes(1, 2)
+    gate, cell = np.empty((2, 4 * HIDDEN, count), dtype), np.zeros_like(hidden)
+    admit, forget, emit, update = np.split(gate, 4, axis=1)
+    read = np.empty((len(symbols), 2, len(weights.bias), count), dtype)
+    for time, both_directions in enumerate(np.stack([symbols, symbols[::-1]], axis=1)):
+        embedded[:] = embeddings.take(both_directions, axis=0)
+        np.tanh(np.matmul(gates, state, out=gate), out=gate)
+        gate[:, : 3 * HIDDEN] += 1
+        cell *= forget
+        cell += np.multiply(update, admit, out=update)
+        cell *= 0.5
+        np.multiply(np.tanh(cell, out=hidden), emit, out=hidden)
+        np.matmul(readout, hidden, out=read[time])
+    return read[:, 0] + read[::-1, 1] + weights.bias
+
+
 def _crf_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expected minus observed counts of tags and of transitions, by the forward-backward algorithm."""
     emitted = np.exp(scores - scores.max(axis=1, keepdims=True), dtype=float)
@@ -228,7 +254,7 @@ def _crf_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 
 def _gradients(weights: _Weights, symbols: np.ndarray, tags: np.ndarray) -> _Weights:
     """The gradient of the negative log-likelihood, by backpropagation through time."""
-    scores, inputs, gates, cells = _forward(weights, symbols, remember=True)
+    scores, inputs, gates, cells = _forward(weights, symbols)
     of_scores, of_transitions = _crf_gradients(scores, weights.transitions, tags)
     of_read = np.stack([of_scores, of_scores[::-1]], axis=1)
     of_hidden = weights.readout.swapaxes(1, 2) @ of_read

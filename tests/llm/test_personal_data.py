@@ -71,7 +71,7 @@ def test_gradients_equal_finite_differences_of_the_enumerated_likelihood():
     symbols, tags = dice.integers(128, size=(4, 1)), dice.integers(3, size=(4, 1))
 
     def loss(shifted):
-        scores = char_tagger._forward(shifted, symbols, remember=False).scores[:, :, 0]
+        scores = char_tagger._forward(shifted, symbols).scores[:, :, 0]
         paths = [
             path_score(scores, shifted.transitions, np.array(path)) for path in itertools.product(range(3), repeat=4)
         ]
@@ -83,6 +83,13 @@ def test_gradients_equal_finite_differences_of_the_enumerated_likelihood():
         assert (up - down) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4), name
 
 
+def test_tagging_scores_as_training_does():
+    dice = np.random.default_rng(2)
+    weights, symbols = char_tagger._initial_weights(4, dice), dice.integers(128, size=(50, 7))
+    expected = char_tagger._forward(weights, symbols).scores
+    assert char_tagger._tag_scores(weights, symbols) == pytest.approx(expected, abs=1e-5)
+
+
 def test_decoding_equals_the_best_of_all_paths():
     dice = np.random.default_rng(1)
     scores, transitions = dice.normal(size=(4, 3, 60)), dice.normal(size=(3, 3))
@@ -110,11 +117,11 @@ def test_a_key_is_found_whole_wherever_it_crosses_a_seam(spark, tagger):
 
 def test_windows_that_disagree_at_a_seam_are_decoded_as_one_path(monkeypatch):
     # "!" speaks strongly for a span, "y" barely for one and "x" barely against.
-    def forward(weights, symbols, remember):
+    def scores(weights, symbols):
         inside = np.select([symbols == ord("!"), symbols == ord("x"), symbols == ord("y")], [50, -1e-3, 1e-2], -50)
-        return char_tagger._Pass(np.stack([0 * inside, inside], axis=1), None, None, None)
+        return np.stack([0 * inside, inside], axis=1)
 
-    monkeypatch.setattr(char_tagger, "_forward", forward)
+    monkeypatch.setattr(char_tagger, "_tag_scores", scores)
     weights = char_tagger._initial_weights(2, np.random.default_rng(0))._replace(transitions=10 * np.eye(2) - 10)
     # The second window sees too few y to open a span, and never the "!" that opens this one.
     crossing = " " * (STRIDE - 60) + "!" + "y" * 120 + "x" * 9
