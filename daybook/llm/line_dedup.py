@@ -2,7 +2,8 @@
 
 Lines become 128-bit ids. A line that occurs once can be in no repeat, so such lines cut the documents
 into stretches, and only the first of equal stretches enters the suffix array. Its intervals give the
-maximal runs that occurred before. Texts are shuffled once, to meet the runs that they lose.
+maximal runs that occurred before. Short runs are also counted, which tells boilerplate from chance matches.
+Texts are shuffled once, to meet the runs that they lose.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,13 +14,20 @@ from daybook.llm.suffix_array import SuffixArray
 from daybook.operators.frames import look_up
 from daybook.session import Hold, materialize, scratch_tables
 
+_ANY_WORD = r"[\p{L}\p{N}]"
+_SEVERAL_WORDS = rf"(?s){_ANY_WORD}.*\s.*{_ANY_WORD}"
 
-def remove_repeated_lines(documents: DataFrame, min_run_chars: int = 30) -> DataFrame:
+
+def remove_repeated_lines(
+    documents: DataFrame, min_run_chars: int = 30, min_copies: int = 20, lone_word_share: float = 0.01
+) -> DataFrame:
     """Delete from `documents` (doc_id, text) every maximal run of whole lines that occurred before.
 
     Lines are compared exactly, and "before" goes by `doc_id`, then by line, so a document's repeats of
-    itself go too. A run stays if its lines have fewer than `min_run_chars` characters together: short
-    lines that match by chance are left alone, yet go as part of a longer run.
+    itself go too. A run stays only if it may be a chance match: its lines have fewer than `min_run_chars`
+    characters together and hold no boilerplate. Boilerplate is a line or run of several words that occurs
+    `min_copies` times or more in the corpus. A lone word recurs by chance more often, so its copies must
+    also number `lone_word_share` of the documents. Words are parted by white space and hold a letter or digit.
 
     Every row comes back with `text` replaced, `removed_lines` and `removed_runs` (first line from 0,
     number of lines), in place of columns of those names. Null and empty texts stay as they are; a full
@@ -27,8 +35,9 @@ def remove_repeated_lines(documents: DataFrame, min_run_chars: int = 30) -> Data
     result; other rows that share an id go by a hash of their text. No rows give none.
     """
     with scratch_tables(documents.sparkSession) as hold:
-        runs = F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("runs")
-        repeats = materialize(_repeated_runs(documents, hold).groupBy("document").agg(runs))
+        boilerplate = _boilerplate(hold(_short_runs(documents, min_run_chars)), min_copies, lone_word_share)
+        runs = F.sort_array(F.collect_list(F.struct("first_line", "n_lines", "has_boilerplate"))).alias("runs")
+        repeats = materialize(_marked(_repeated_runs(documents, hold), boilerplate).groupBy("document").agg(runs))
 
     # The joined column borrows an output's name, which no other input column can then have.
     repeats = repeats.select(F.struct("document", "runs").alias("removed_runs"))
@@ -80,6 +89,47 @@ def _stretches(documents: DataFrame, hold: Hold) -> DataFrame:
     )
 
 
+def _short_runs(documents: DataFrame, min_run_chars: int) -> DataFrame:
+    """Each `document` with its short `runs` from a line with words to that same line, or to the next such line.
+
+    Longer ones need no count: any run of several words holds one of these that is at least as frequent.
+    """
+
+    def listed(lines: Column) -> Column:
+        def run(first: Column, last: Column) -> Column:
+            content = F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+            fields = F.struct(first.alias("first_line"), last.alias("last_line"), content.alias("content"))
+            return F.when(F.length(content) - (last - first) < min_run_chars, fields)
+
+        def from_each(places: Column) -> Column:
+            pairs = F.transform(places, lambda line, at: run(line, F.get(places, at + 1)))
+            return F.array_compact(F.concat(F.transform(places, lambda line: run(line, line)), pairs))
+
+        def is_short_with_words(line: Column) -> Column:
+            return (F.length(lines[line]) < min_run_chars) & lines[line].rlike(_ANY_WORD)
+
+        return let(F.filter(F.transform(lines, lambda _, line: line), is_short_with_words), from_each)
+
+    return documents.select(_document().alias("document"), let(F.split("text", "\n"), listed).alias("runs")).distinct()
+
+
+def _boilerplate(short_runs: DataFrame, min_copies: int, lone_word_share: float) -> DataFrame:
+    """Every copy of a short run that is too frequent for chance: `document`, `first_line` and `last_line`."""
+    lone_word_copies = max(min_copies, lone_word_share * short_runs.count())
+    needed = F.when(F.col("content").rlike(_SEVERAL_WORDS), min_copies).otherwise(lone_word_copies)
+    runs = short_runs.select("document", F.inline("runs"))
+    frequent = runs.groupBy("content").count().where(F.col("count") >= needed).select("content")
+    return look_up(runs, frequent, ["content"]).drop("content")
+
+
+def _marked(runs: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """The `runs` with `has_boilerplate`: whether some boilerplate both starts and ends within them."""
+    onwards = Window.partitionBy("document").orderBy(F.desc("first_line"))
+    ends_within = F.min("last_line").over(onwards) < F.col("first_line") + F.col("n_lines")
+    both = runs.unionByName(boilerplate, allowMissingColumns=True)
+    return both.withColumn("has_boilerplate", ends_within.eqNullSafe(True)).where("last_line IS NULL")
+
+
 def _without(lines: Column, runs: Column, min_run_chars: int) -> Column:
     """The output fields for one document's `lines`, given all its repeated `runs`."""
 
@@ -95,7 +145,7 @@ def _without(lines: Column, runs: Column, min_run_chars: int) -> Column:
         return F.struct(
             F.array_join(kept, "\n").alias("text"),
             F.size(gone).cast("long").alias("removed_lines"),
-            removed.alias("removed_runs"),
+            F.transform(removed, lambda run: run.dropFields("has_boilerplate")).alias("removed_runs"),
         )
 
-    return let(F.filter(runs, is_long), fields)
+    return let(F.filter(runs, lambda run: run["has_boilerplate"] | is_long(run)), fields)

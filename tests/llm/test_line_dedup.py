@@ -1,5 +1,6 @@
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from daybook.llm import queries
 from daybook.llm.line_dedup import remove_repeated_lines
@@ -9,16 +10,33 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, sample_rows, with_cla
 from tests.support import rows_of
 
 
-def brute_force(texts, min_run_chars):
+def short_runs(lines, min_run_chars):
+    for start in range(len(lines)):
+        for end in range(start + 1, len(lines) + 1):
+            if sum(map(len, lines[start:end])) >= min_run_chars:
+                break
+            yield "\n".join(lines[start:end])
+
+
+def boilerplate_of(texts, min_run_chars, min_copies):
+    """Counts every short run, of however many lines."""
+    counts = Counter(run for text in texts.values() if text for run in short_runs(text.split("\n"), min_run_chars))
+    words = {run: sum(any(map(str.isalnum, part.decode())) for part in run.encode().split()) for run in counts}
+    needed = {0: math.inf, 1: max(min_copies, len(texts) / 100)}
+    return {run for run, count in counts.items() if count >= needed.get(words[run], min_copies)}
+
+
+def brute_force(texts, min_run_chars, min_copies=20):
     """Holds every line against every earlier place at which the same line stands."""
-    seen, cleaned = defaultdict(list), {}
+    seen, cleaned, boilerplate = defaultdict(list), {}, boilerplate_of(texts, min_run_chars, min_copies)
     for key, text in sorted(texts.items()):
         lines, gone = [] if text is None else text.split("\n"), set()
         for start, line in enumerate(lines):
             for earlier in seen[line]:
                 pairs = list(zip(lines[start:], earlier))
                 length = next((at for at, (a, b) in enumerate(pairs) if a != b), len(pairs))
-                if sum(map(len, lines[start : start + length])) >= min_run_chars:
+                run = lines[start : start + length]
+                if sum(map(len, run)) >= min_run_chars or boilerplate.intersection(short_runs(run, min_run_chars)):
                     gone.update(range(start, start + length))
             seen[line].append(lines[start:])
         cleaned[key] = text and "\n".join(line for at, line in enumerate(lines) if at not in gone), len(gone)
@@ -50,6 +68,33 @@ def test_nested_overlapping_and_periodic_repeats_equal_brute_force(spark):
     ids = dice.sample(range(-500, 500), len(texts))
     found = remove_repeated_lines(documents(spark, texts, ids), min_run_chars=8)
     assert by_id(found, "text", "removed_lines") == brute_force(dict(zip(ids, texts)), 8)
+    # These few lines are all frequent. Only with boilerplate ruled out does the length of each run decide.
+    found = remove_repeated_lines(documents(spark, texts, ids), min_run_chars=8, min_copies=10_000)
+    assert by_id(found, "text", "removed_lines") == brute_force(dict(zip(ids, texts)), 8, 10_000)
+
+
+def test_a_frequent_short_footer_stays_in_the_first_document_only(spark):
+    texts = [f"Story {number}.\nAll rights reserved." for number in range(20)]
+    assert by_id(remove_repeated_lines(documents(spark, texts)), "text", "removed_runs") == {
+        0: (texts[0], []),
+        **{number: (f"Story {number}.", [(1, 1)]) for number in range(1, 20)},
+    }
+
+
+def test_counts_tell_short_boilerplate_from_chance_matches(spark):
+    boilerplate = {"Privacy policy": 20, "Home\n\nAbout\nContact": 20, "Advertisement": 25, "版权所有": 25}
+    chance = {"Thank you.": 19, "And.": 24, "}\n}": 50}
+    headers = list(Counter(boilerplate | chance).elements())
+    texts = [f"{header}\nStory {number}." for number, header in enumerate(headers)]
+    texts += [None] * (2_500 - len(texts))
+    expected = dict(enumerate(texts))
+    for number, header in enumerate(headers):
+        if header in boilerplate and number > headers.index(header):
+            expected[number] = f"Story {number}."
+
+    # A row given twice is still one document, and adds no copy.
+    given = documents(spark, texts * 2, [*expected] * 2)
+    assert by_id(remove_repeated_lines(given).distinct(), "text") == expected
 
 
 def test_short_lines_go_only_with_a_run_and_odd_rows_have_a_place(spark):
