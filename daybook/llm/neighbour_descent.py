@@ -4,15 +4,18 @@
 2. Each step joins a sample of every node's neighbours, in both directions, with their lists, and keeps
    the best of these neighbours of neighbours.
 3. A list in which every entry is a link is saturated and may be hiding more, so it doubles in length.
-4. When the steps stop finding links, a sample of nodes is compared with all others. While the recall
-   on that sample is too low, further trees are added and the descent goes on.
+4. When the steps stop finding links, a sample of nodes is compared with all others. The sample grows until
+   it holds enough nodes with links, or all nodes. While the recall on it is too low, further trees are
+   added and the descent goes on.
 5. The entries at or above the threshold are the links.
 
 Lists travel as ids. They are scored in tiles of bounded size, and a tile fetches each vector once.
 The work grows with the nodes plus the links, so many distinct vectors that are all linked cost their pairs.
+The rarer links are, the larger the audit: where hardly any node has one, it compares all pairs of a label.
 """
 
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -43,7 +46,8 @@ class NeighbourDescent:
 
     Lists start at `neighbours` entries, taken from the `reach` nearest places in each of `trees` orders.
     A step follows `sampled` neighbours of a node, and the descent ends when it adds no more than the
-    share `tolerance` of links. About `audit_size` nodes are the query set of the audit.
+    share `tolerance` of links. The audit probes about `audit_size` nodes at a time, until `audit_linked`
+    of its probes have true links or no node is left.
     """
 
     threshold: float = 0.93
@@ -54,12 +58,14 @@ class NeighbourDescent:
     tolerance: float = 1e-4
     audit_size: int = 1000
     min_recall: float = 0.98
+    audit_linked: int = 500
 
     def groups(self, embeddings: DataFrame) -> DataFrame:
         """One row per id of `embeddings` (vec_id, embedding, label), with its links and its group.
 
         The columns are `vec_id`, `n_links` (other vectors linked directly), `component_id` (the least id
-        reachable), `kept` (whether that is its own) and the run's `audited_recall`.
+        reachable), `kept` (whether that is its own) and the run's `audited_recall`. That is null if there was
+        nothing to recall: the audit compared all distinct vectors, and no two are linked.
 
         A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or
         its label or id is null. Vectors of different lengths are not compared. Of rows that share an id,
@@ -73,10 +79,10 @@ class NeighbourDescent:
             members = rows.join(nodes, ["space", "vector"]).select("vec_id", "node")
             usable = look_up(members, _node_groups(graph, nodes, hold), ["node"]).drop("node")
             result = usable.union(rows.where("space IS NULL").selectExpr("vec_id", "0L", "vec_id"))
-            result = result.withColumns({"kept": F.expr("vec_id <=> component_id"), "audited_recall": F.lit(recall)})
-            return materialize(result)
+            result = result.withColumn("kept", F.expr("vec_id <=> component_id"))
+            return materialize(result.withColumn("audited_recall", F.lit(recall).cast("double")))
 
-    def _converged_graph(self, nodes: DataFrame, hold: Hold) -> tuple[DataFrame, float]:
+    def _converged_graph(self, nodes: DataFrame, hold: Hold) -> tuple[DataFrame, float | None]:
         """Each `node` with its `block` and its `neighbours`, best first, of which the first `n_links` are links."""
         graph = nodes.selectExpr("node", "block", "array(node) AS neighbours").limit(0)
         for forest in itertools.count():
@@ -89,7 +95,7 @@ class NeighbourDescent:
                 if found - before <= self.tolerance * found:
                     break
             recall = self._audit(graph, nodes, forest)
-            if recall >= self.min_recall:
+            if recall is None or recall >= self.min_recall:
                 return graph, recall
 
     def _seeds(self, nodes: DataFrame, trees: range) -> DataFrame:
@@ -150,12 +156,20 @@ class NeighbourDescent:
             {"node": tile["node"], "block": tile["block"], "neighbours": lists, "n_links": n_links.astype(np.int32)}
         )
 
-    def _audit(self, graph: DataFrame, nodes: DataFrame, seed: int) -> float:
-        """The mean share of their true links that sampled nodes have found; 1 if none of them has any.
+    def _audit(self, graph: DataFrame, nodes: DataFrame, seed: int) -> float | None:
+        """The mean share of their true links that sampled nodes have found; None if no node at all has any.
 
         That errs on the low side, since a link also counts in the end if only its other node has found it.
         """
-        is_probe = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(max(nodes.count(), 1))) < self.audit_size
+        turns, shares = math.ceil(nodes.count() / self.audit_size), []
+        for turn in range(turns):
+            shares += self._found_shares(graph, nodes, F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(turns)) == turn)
+            if len(shares) >= self.audit_linked:
+                break
+        return float(np.mean(shares)) if shares else None
+
+    def _found_shares(self, graph: DataFrame, nodes: DataFrame, is_probe: Column) -> list[float]:
+        """For each probe that has true links among all `nodes`, the share of them that is in its list."""
         probes = nodes.where(is_probe).join(graph.select("node", "n_links"), "node")
         probes = probes.select("node", "space", "vector", "n_links").toArrow()
         ids, spaces, probe_vectors, found = (column.combine_chunks() for column in probes.columns)
@@ -172,8 +186,7 @@ class NeighbourDescent:
 
         partial = nodes.select("node", "space", "vector").mapInArrow(counted, "probe BIGINT, links BIGINT")
         true_links = partial.groupBy("probe").sum("links").collect()
-        shares = [min(found[probe].as_py() / links, 1) for probe, links in true_links]
-        return float(np.mean(shares)) if shares else 1.0
+        return [min(found[probe].as_py() / links, 1) for probe, links in true_links]
 
 
 def _one_vector_per_id(embeddings: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from daybook.llm import queries
 from daybook.llm.neighbour_descent import NeighbourDescent
@@ -55,6 +56,27 @@ def test_a_failed_audit_adds_trees_until_the_recall_is_reached(spark, monkeypatc
     assert all(found[key] <= links for key, (links, _, _) in expected.items())
 
 
+def test_the_audit_grows_until_it_meets_a_rare_pair_that_the_first_trees_miss(spark, monkeypatch):
+    vectors, pair, seeds = np.random.default_rng(2).normal(size=(200, 32)), [3, 4], NeighbourDescent._seeds
+    vectors[pair[1]] = vectors[pair[0]] + 0.01
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+
+    def blind_at_first(self, nodes, trees):
+        hidden = F.lit(pair if trees.start == 0 else []).cast("array<bigint>")
+        return seeds(self, nodes, trees).withColumn("neighbours", F.array_except("neighbours", hidden))
+
+    monkeypatch.setattr(NeighbourDescent, "_seeds", blind_at_first)
+    found = NeighbourDescent(audit_size=50).groups(embeddings(spark, rows))
+    assert by_id(found, "n_links", "component_id", "kept") == brute_force(rows)
+    assert found.first().audited_recall == 1
+
+
+def test_vectors_without_any_link_claim_no_recall(spark):
+    found = NeighbourDescent().groups(embeddings(spark, [(0, [1.0, 0.0], 0), (1, [0.0, 1.0], 0)]))
+    assert by_id(found, "n_links", "audited_recall") == {0: (0, None), 1: (0, None)}
+    assert dict(found.dtypes)["audited_recall"] == "double"
+
+
 def test_odd_vectors_link_with_nothing(spark):
     def at_cosine(cosine):
         return [cosine, math.copysign(math.sqrt(1 - cosine**2), cosine - 0.93)]
