@@ -53,7 +53,7 @@ WITH counted AS (
     WHERE id_before IS NULL OR id_after IS NULL
     WINDOW by_user AS (PARTITION BY user_id ORDER BY created_at, id)
 ), surplus AS (
-    SELECT /*+ REPARTITION(${{spark.sql.shuffle.partitions}}) */ user_id, event_date, id, copies,
+    SELECT /*+ REPARTITION(:shuffle_partitions) */ user_id, event_date, id, copies,
            explode(sequence({slice_rows + 1}L, copies, {slice_rows}L)) AS first_copy
     FROM counted
     WHERE copies > {slice_rows}
@@ -76,12 +76,15 @@ def run_statements(
 ) -> None:
     """Run `statements` in order, stopping at the first that fails.
 
-    A statement refers to the date as `:run_date` and to a table as `IDENTIFIER(:key)`. Both are
-    bound as parameters, never pasted into the text.
+    A statement refers to the date as `:run_date`, to a table as `IDENTIFIER(:key)` and to the session's
+    number of shuffle partitions as `:shuffle_partitions`. All are bound as parameters, never pasted into the text.
     """
+    # Spark's own `${...}` substitution fails on a numeric setting that was left at its default.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parameters = {"shuffle_partitions": partitions, **tables, "run_date": run_date}
     for number, statement in enumerate(statements, start=1):
         log.info("Running statement %d for %s", number, run_date)
-        result = spark.sql(statement, {**tables, "run_date": run_date})
+        result = spark.sql(statement, parameters)
         if result.columns:
             # Queries are lazy, and one that asserts something has to be evaluated to fail.
             result.write.format("noop").mode("append").save()

@@ -171,6 +171,15 @@ def test_dated_statements_replace_what_another_run_date_left(spark, warehouse):
     assert warehouse.sequence.read().count() == 1
 
 
+def test_dated_statements_run_with_the_default_number_of_shuffle_partitions(spark, warehouse):
+    warehouse.events.append(events(spark, event("a", at(0)), event("b", at(0, minutes=1))))
+    tables = {"events": warehouse.events.name, "sequence": warehouse.sequence.name}
+    untuned = spark.newSession()
+    untuned.conf.unset("spark.sql.shuffle.partitions")
+    run_statements(untuned, SEQUENCE_AS_OF_RUN_DATE, day(1), tables)
+    assert rows_of(untuned.table(tables["sequence"]), "event_id", "event_next_id") == [("a", "b"), ("b", None)]
+
+
 def test_dated_statements_keep_every_copy_of_a_much_repeated_row(spark, warehouse):
     warehouse.events.append(
         spark.range(250_002).selectExpr(
