@@ -1,12 +1,14 @@
 """Load events continuously instead of once a day, under the same rules as the batch loads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.operators.conform import MALFORMED, UNLOADABLE, conform, conformed_events, rejected_records
 from daybook.plans.steps import for_event_table, for_quarantine
-from daybook.session import cached
+from daybook.session import Hold, cached, scratch_tables
 from daybook.sources.records import to_api_records, with_event_time
 from daybook.sources.responses import HAS_RECORD, parse_responses, refused_files, response_records
 from daybook.sources.warehouse import REJECTED_RECORD, Warehouse
@@ -22,6 +24,10 @@ from daybook.streaming.sinks import (
     for_each_batch,
 )
 
+# Repeated ids are sent to the rows while their hash table stays below this; beyond it the rows are shuffled.
+_MAX_BROADCAST_BYTES = 64 << 20
+_KEY_OVERHEAD_BYTES = 80
+
 
 def process_responses(warehouse: Warehouse, responses: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamJob:
     """Conform each API response as it lands and append its events to the processed zone; quarantine the rest."""
@@ -78,7 +84,8 @@ def keep_latest_versions(
     def store(batch: DataFrame, batch_id: int) -> None:
         quarantine.write(rejected_records(batch), batch_id)
         arrived = conformed_events(batch, "record_id", "stored_at").select(*columns)
-        latest.write(lambda table: _newer_versions(table.read_beside(arrived), arrived), batch_id)
+        with scratch_tables(warehouse.spark) as hold:
+            latest.fold(arrived, partial(_latest_of, hold=hold), batch_id)
 
     conformed = conform(records, {"null_id": UNLOADABLE["null_id"]})
     return StreamJob(latest.table, [for_each_batch(warehouse, "keep_latest_versions", conformed, store, trigger)])
@@ -91,11 +98,16 @@ def drop_repeats(warehouse: Warehouse, events: DataFrame, trigger: Trigger = AVA
     return StreamJob(sink.table, [for_each_batch(warehouse, "drop_repeats", deliveries, sink.write, trigger)])
 
 
-def _newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrived rows that beat every other version of their id, and the stored rows they displace."""
-    version = "struct(stored_at, record_id, event_source)"
-    best = arrived.groupBy("id").agg(F.expr(f"max_by(struct(*), {version}) AS row")).select("row.*")
-    held = stored.join(arrived.select("id").distinct(), "id", "left_semi").selectExpr("id", f"{version} AS held")
-    winners = best.join(held, "id", "left").where(f"held IS NULL OR {version} > held")
-    displaced = winners.where("held IS NOT NULL").selectExpr("id", "false AS stays")
-    return winners.selectExpr("* EXCEPT (held)", "true AS stays").unionByName(displaced, allowMissingColumns=True)
+def _latest_of(stored: DataFrame, arrived: DataFrame, hold: Hold) -> DataFrame:
+    """The latest version of each id, the stored one in a tie.
+
+    The ids alone tell which have several versions. The rows of all others are neither sorted nor compared.
+    """
+    rows = stored.withColumn("is_stored", F.lit(True)).unionByName(arrived.withColumn("is_stored", F.lit(False)))
+    repeated = hold(rows.groupBy("id").count().where("count > 1").select("id"))
+    (size,) = repeated.agg(F.sum(F.octet_length("id") + _KEY_OVERHEAD_BYTES)).first()
+    if (size or 0) <= _MAX_BROADCAST_BYTES:
+        repeated = F.broadcast(repeated)
+    latest = F.expr("max_by(struct(*), struct(stored_at, record_id, event_source, is_stored)) AS row")
+    winners = rows.join(repeated, "id", "left_semi").groupBy("id").agg(latest).select("row.*")
+    return rows.join(repeated, "id", "left_anti").unionByName(winners).drop("is_stored")

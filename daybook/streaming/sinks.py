@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -172,7 +172,7 @@ class MergeSink:
     """A table whose rows are replaced by key. `partition` is `by_day` or `by_bucket`.
 
     A merge rewrites whole partitions from their old content, so it must be neither repeated nor left half
-    done. The new partitions are first saved in a journal; a repeated batch copies them from there again.
+    done. What the new partitions are made from is first saved in a journal, where a repeated batch finds it.
     """
 
     def __init__(
@@ -189,16 +189,37 @@ class MergeSink:
         Changes are rows of the table with a flag `stays`. Each removes the stored row with its key
         in its partition, and those that stay are then added.
         """
-        head = self._journal_head.read().where(F.col("batch_id") == batch_id).first()
+        head = self._head_of(batch_id)
         scope = {self._column: head.touched if head else self._journal(plan_changes, batch_id)}
         if scope[self._column]:
             self.table.replace(self._journal_rows.read(), **scope)
         return self.table.read(**scope)
 
+    def fold(self, arrived: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int) -> None:
+        """Replace the partitions that `arrived` falls into with `combine(stored, arrived)`.
+
+        Only their stored rows go into the journal, since a repeated batch brings its own rows again.
+        """
+        head = self._head_of(batch_id)
+        touched = head.touched if head else self.table.partitions_of(arrived)
+        if not touched:
+            return
+        scope = {self._column: touched}
+        if not head:
+            self._journal_rows.replace(self.table.read(**scope))
+            self._seal(batch_id, touched)
+        self.table.replace(combine(self._journal_rows.read().drop(self._column), arrived), **scope)
+
+    def _head_of(self, batch_id: int) -> Row | None:
+        return self._journal_head.read().where(F.col("batch_id") == batch_id).first()
+
     def _journal(self, plan_changes: Callable[[Table], DataFrame], batch_id: int) -> set:
         with cached(plan_changes(self.table)) as changes:
             rows, touched = self.table.plan_merge(changes.where("stays").drop("stays"), changes, self._keys)
             self._journal_rows.replace(rows)
+        self._seal(batch_id, touched)
+        return touched
+
+    def _seal(self, batch_id: int, touched: set) -> None:
         head = f"SELECT {batch_id}L AS batch_id, array({', '.join(map(literal, touched))}) AS touched"
         self._journal_head.replace(self.table.spark.sql(head))
-        return touched

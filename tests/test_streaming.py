@@ -94,6 +94,32 @@ def test_a_bridged_session_survives_a_crash_in_the_middle_of_the_merge(spark, de
     assert rows_of(sessions, "started_at", "ended_at", "event_count") == [(at(0, 23.5), at(1, 0.5), 3)]
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_latest_versions_survive_a_crash_without_journalling_the_batch(
+    spark, deliver, tmp_path, monkeypatch, setting, broadcast
+):
+    def versions(*names):
+        return records(spark, *(record(name, id=name[0], stored_at=at(int(name[1]))) for name in names))
+
+    def lose_the_old_buckets(table, rows, **scope):
+        if not scope:
+            return replace(table, rows)
+        table.delete(**scope)
+        raise OSError("stopped between removing the old buckets and moving the new ones in")
+
+    if not broadcast:
+        monkeypatch.setattr(ingest, "_MAX_BROADCAST_BYTES", -1)
+        setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    job, replace = ingest.keep_latest_versions, Table.replace
+    deliver(job, versions("a1", "b2"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "replace", lose_the_old_buckets)
+        deliver(job, versions("a2", "a2", "b1", "c1"))
+    assert rows_of(deliver(job, versions()), "id", "record_id") == [("a", "a2"), ("b", "b2"), ("c", "c1")]
+    journal = spark.read.parquet(str(tmp_path / "warehouse/latest_events_journal_rows"))
+    assert values_of(journal, "record_id") == ["a1", "b2"]
+
+
 def test_a_late_purchase_withdraws_a_checkout_of_the_day_before(spark, deliver):
     job = journeys.keep_abandoned_checkouts
     assert values_of(deliver(job, events(spark, event("c", at(0, 23.5), event_type="checkout_start"))), "id") == ["c"]
