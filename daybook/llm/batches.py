@@ -1,6 +1,6 @@
 """Helpers for the Arrow batches that tasks work on. Lists of lists are flat arrays with offsets."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 # Working arrays are many times the size of their texts, so Spark's batches are cut down to this.
 SLICE_BYTES = 2 << 20
+# For hashing every subword or shingle, which takes some 50 bytes for each byte of text.
+HASHING_SLICE_BYTES = 512 << 10
 _ROW_OVERHEAD_BYTES = 256
 
 TOKEN_ID = np.dtype("<u4")
@@ -21,20 +23,37 @@ def slices_by_weight(weights: np.ndarray, budget: int) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
-def slices_of(texts: pa.Array) -> Iterator[slice]:
+def slices_of(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of strings or binaries that are small enough to work on at once."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return slices_by_weight(sizes + _ROW_OVERHEAD_BYTES, SLICE_BYTES)
+    return slices_by_weight(sizes + _ROW_OVERHEAD_BYTES, slice_bytes)
 
 
-def each_slice(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+def each_slice(batches: Iterable[pa.Array], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The batches of a task, cut by `slices_of`."""
-    return (batch[part] for batch in batches for part in slices_of(batch))
+    return (batch[part] for batch in releasing_memory(batches) for part in slices_of(batch, slice_bytes))
 
 
-def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
-    """Apply a function that gives one value per text, with bounded working memory."""
-    return pa.concat_arrays([function(part) for part in each_slice([texts])])
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a task, cut by `slices_of` their `text`. The short end of a batch joins the next one."""
+    rest = []
+    for batch in releasing_memory(batches):
+        rows = pa.concat_batches([*rest, batch])
+        *full, last = (rows[part] for part in slices_of(rows["text"], slice_bytes))
+        yield from full
+        rest = [last]
+    yield from rest
+
+
+def releasing_memory(batches: Iterable) -> Iterator:
+    """The batches of a task, before and after which the worker returns its freed memory to the system.
+
+    Workers outlive their tasks, and Arrow and NumPy have separate allocators that keep what was freed.
+    Left alone, a worker would grow to the sum of the peaks that different operators reach in each.
+    """
+    _release_memory()
+    yield from batches
+    _release_memory()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -98,3 +117,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     values *= 0x94D049BB133111EB
     values ^= values >> 31
     return values
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

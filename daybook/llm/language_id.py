@@ -5,7 +5,7 @@ a bounded sample for it, it is fitted by stochastic gradient descent, and predic
 over whole texts without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -16,8 +16,9 @@ import regex
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import Words, in_slices, mix
+from daybook.llm.batches import HASHING_SLICE_BYTES, Words, each_slice, mix
 from daybook.llm.columns import excerpt, is_drawn, text_or_empty, with_fields
+from daybook.session import limit_batch_bytes
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 18
@@ -57,9 +58,10 @@ class LanguageModel:
         """
 
         @F.arrow_udf("lang_pred STRING, score DOUBLE, rejected BOOLEAN")
-        def identified(texts: pa.Array) -> pa.Array:
-            return in_slices(self._identify_texts, texts)
+        def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(self._identify_texts, each_slice(batches, HASHING_SLICE_BYTES))
 
+        limit_batch_bytes(documents.sparkSession)
         return with_fields(documents, identified(text_or_empty()))
 
     def mean_logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -22,12 +22,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import SLICE_BYTES, slices_by_weight, slices_of
+from daybook.llm.batches import HASHING_SLICE_BYTES, releasing_memory, slices_by_weight, text_slices
 from daybook.llm.columns import text_or_empty
 from daybook.llm.shingles import ShingleSets, band_keys
 from daybook.llm.union_find import least_linked_ids, relabel, roots
 from daybook.operators.frames import look_up
-from daybook.session import Hold, materialize, scratch_tables
+from daybook.session import Hold, limit_batch_bytes, materialize, scratch_tables
 
 # A document weighs this much in a block besides its shingles, which bounds the documents of a block too.
 _DOCUMENT_WEIGHT = 256
@@ -56,6 +56,7 @@ class NearDuplicates:
         that share an id are one node, linked through any of their texts, and get the same group.
         Other columns are ignored; no rows give none.
         """
+        limit_batch_bytes(documents.sparkSession)
         documents = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         with scratch_tables(documents.sparkSession) as hold:
             sketches = hold(self._sketches(documents))
@@ -85,7 +86,7 @@ class NearDuplicates:
 
     def _sketches(self, documents: DataFrame) -> DataFrame:
         def sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch[rows] for batch in batches for rows in slices_of(batch["text"])):
+            for part in text_slices(batches, HASHING_SLICE_BYTES):
                 sets = ShingleSets.of(part["text"], self.shingle_words)
                 keys = band_keys(sets.super_minhash(self.bands * self.band_slots), self.bands)
                 yield pa.record_batch({
@@ -101,9 +102,9 @@ class NearDuplicates:
         """The pairs (a, b) whose full sets are similar enough."""
 
         def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in releasing_memory(batches):
                 sizes = pc.add(pc.binary_length(batch["a_text"]), pc.binary_length(batch["b_text"]))
-                for part in (batch[rows] for rows in slices_by_weight(sizes.to_numpy(), SLICE_BYTES)):
+                for part in (batch[rows] for rows in slices_by_weight(sizes.to_numpy(), HASHING_SLICE_BYTES)):
                     a, b = (ShingleSets.of(part[side], self.shingle_words) for side in ("a_text", "b_text"))
                     yield part.select(["a", "b"]).filter(self._is_linked(a.paired_overlaps(b), a.sizes + b.sizes))
 
@@ -114,7 +115,7 @@ class NearDuplicates:
         """The members, with their `label`, that could still be linked to another group of their bucket."""
 
         def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch[rows] for batch in batches for rows in slices_of(batch["text"])):
+            for part in text_slices(batches, HASHING_SLICE_BYTES):
                 sets = ShingleSets.of(part["text"], self.shingle_words)
                 shingles = pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))
                 yield pa.record_batch({"doc_id": part["doc_id"], "label": part["label"], "shingles": shingles})

@@ -16,9 +16,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import TOKEN_ID, binaries, flat_values, offsets_of, ranges, slices_of
+from daybook.llm.batches import TOKEN_ID, binaries, flat_values, offsets_of, ranges, text_slices
 from daybook.llm.columns import text_or_empty
 from daybook.llm.tokenizing import TextEncoder
+from daybook.session import limit_batch_bytes
 
 _PIECES = (
     "doc_id BIGINT, start BIGINT, length BIGINT, token_ids BINARY, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT"
@@ -52,10 +53,9 @@ def pack_documents(
 
     def tokenised(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(*vocabulary.value)
-        for batch in batches:
-            for part in slices_of(batch["text"]):
-                ids = pc.binary_join_element_wise(encoder.encode(batch["text"][part]), end, pa.scalar(b"", end.type))
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "token_ids": ids})
+        for part in text_slices(batches):
+            ids = pc.binary_join_element_wise(encoder.encode(part["text"]), end, pa.scalar(b"", end.type))
+            yield pa.record_batch({"doc_id": part["doc_id"], "token_ids": ids})
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sequence = TaskContext.get().partitionId() << 32
@@ -64,6 +64,7 @@ def pack_documents(
             first_sequence = pc.max(pieces["sequence_id"]).as_py() + 1
             yield pieces
 
+    limit_batch_bytes(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(packed, _PIECES)
 
 
