@@ -21,6 +21,9 @@ OUTSIDE = 0
 _PADDING = b"\n"
 _WINDOWS_AT_ONCE = 400
 _TRAINING_CHARS, _TRAINING_WINDOWS = 112, 32
+# With this many, the error of the cubic in `_to_divisors` is below that of rounding, a few millionths of a gate.
+_MIN_SQUARINGS = 6
+_CUBIC_SCALE = 6 ** (1 / 3)
 
 
 class Span(NamedTuple):
@@ -96,8 +99,8 @@ class CharTagger:
         windows = sliding_window_view(symbols, STRIDE + 2 * MARGIN)
 
         paths = np.full((len(starts), STRIDE + 2 * MARGIN), OUTSIDE, np.uint8)
-        for part, scores in self._scores(windows, starts) if self.kinds else ():
-            paths[part] = best_paths(scores, self.weights.transitions).T
+        for numbers, scores in self._contested_scores(windows, starts) if self.kinds else ():
+            paths[numbers] = best_paths(scores, self.weights.transitions).T
         tags = paths[:, MARGIN:-MARGIN].copy()
         for chain in _disputed_chains(paths, places > 0):
             tags[chain] = self._joint_path(windows, starts[chain]).reshape(-1, STRIDE)
@@ -109,6 +112,19 @@ class CharTagger:
             part = slice(first, first + _WINDOWS_AT_ONCE)
             yield part, _tag_scores(self.weights, windows[starts[part]].T)
 
+    def _contested_scores(self, windows: np.ndarray, starts: np.ndarray) -> Iterator[tuple[list[int], np.ndarray]]:
+        """The numbers and scores of the windows that may hold a span, gathered so that they share decoding steps."""
+        numbers, gathered = [], []
+        for part, scores in self._scores(windows, starts):
+            contested = _is_contested(scores, self.weights.transitions)
+            numbers += (part.start + np.flatnonzero(contested)).tolist()
+            gathered.append(scores.compress(contested, axis=2))
+            if len(numbers) >= _WINDOWS_AT_ONCE:
+                yield numbers, np.concatenate(gathered, axis=2)
+                numbers, gathered = [], []
+        if numbers:
+            yield numbers, np.concatenate(gathered, axis=2)
+
     def _joint_path(self, windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The best single path through the middles of consecutive windows."""
         scores = np.concatenate([part.transpose(2, 0, 1) for _, part in self._scores(windows, starts)])
@@ -117,14 +133,8 @@ class CharTagger:
 
 
 def best_paths(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The Viterbi path (time, window) for scores (time, tag, window).
-
-    Where `OUTSIDE` leads at every character by more than transitions can make up, it is the best path.
-    """
-    gains = np.maximum(transitions - transitions[OUTSIDE, OUTSIDE], 0)
-    most_gain = max(gains[OUTSIDE].max() + gains[:, OUTSIDE].max(), gains[1:, 1:].max())
-    contested = (scores[:, 1:].max(axis=1) + most_gain > scores[:, OUTSIDE]).any(axis=0)
-
+    """The Viterbi path (time, window) for scores (time, tag, window)."""
+    contested = _is_contested(scores, transitions)
     # Unlike a boolean index, this keeps the values of one step together in memory.
     totals = scores.compress(contested, axis=2)
     for time in range(1, len(totals)):
@@ -137,6 +147,21 @@ def best_paths(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return paths
 
 
+def _is_contested(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """False for the windows whose best path is all `OUTSIDE`, because no run of other tags can pay for itself.
+
+    A run is granted the best tag and transition at each character. At a window's edge it opens or closes for free.
+    """
+    gains = transitions.astype(float) - transitions[OUTSIDE, OUTSIDE]
+    opening, staying, closing = gains[OUTSIDE, 1:].max(), gains[1:, 1:].max(), gains[1:, OUTSIDE].max()
+    leads = scores[:, 1:].max(axis=1) - scores[:, OUTSIDE]
+    at_last = np.cumsum(leads + staying, axis=0)
+    at_first = at_last - leads
+    at_first[1:] -= opening
+    at_last[:-1] += closing
+    return (at_last >= np.minimum.accumulate(at_first)).any(axis=0)
+
+
 def _disputed_chains(paths: np.ndarray, continues_text: np.ndarray) -> Iterator[slice]:
     """The longest ranges of windows in which each differs from the next on a character beside their seam."""
     seam = slice(MARGIN - 1, MARGIN + 1)
@@ -209,27 +234,59 @@ def _forward(weights: _Weights, symbols: np.ndarray) -> _Pass:
 def _tag_scores(weights: _Weights, symbols: np.ndarray) -> np.ndarray:
     """The scores of `_forward` alone, from one step's arrays, which stay in the processor's cache.
 
-    The logistic gates and the hidden state are kept doubled, and the weights that read that state halved.
+    These are laid out as (feature, direction, window), so that each gate is one piece of memory.
+    For a weighted sum z and d = 1 + exp(-2z), a logistic gate is 1 / d and the update is 2 / d - 1.
     """
     count, dtype = symbols.shape[1], weights.gates.dtype
-    gates, readout, embeddings = weights.gates.copy(), weights.readout / 2, weights.embeddings.T.copy()
-    gates[:, :, :HIDDEN] /= 2
-    state = np.zeros((2, HIDDEN + EMBEDDING + 1, count), dtype)
-    state[:, -1] = 1
-    hidden, embedded = state[:, :HIDDEN], state[:, HIDDEN:-1].swapaxes(1, 2)
-    gate, cell = np.empty((2, 4 * HIDDEN, count), dtype), np.zeros_like(hidden)
-    admit, forget, emit, update = np.split(gate, 4, axis=1)
+    gates, squarings = _scaled_gates(weights)
+    embeddings = weights.embeddings.T.copy()
+    state = np.zeros((HIDDEN + EMBEDDING + 1, 2, count), dtype)
+    state[-1] = 1
+    hidden, embedded = state[:HIDDEN], state[HIDDEN:-1].transpose(1, 2, 0)
+    sums, divisors = np.empty((2, 4 * HIDDEN, 2, count), dtype)
+    admit, forget, emit, update = np.split(divisors, 4)
+    cell = np.zeros_like(hidden)
     read = np.empty((len(symbols), 2, len(weights.bias), count), dtype)
-    for time, both_directions in enumerate(np.stack([symbols, symbols[::-1]], axis=1)):
-        embedded[:] = embeddings.take(both_directions, axis=0)
-        np.tanh(np.matmul(gates, state, out=gate), out=gate)
-        gate[:, : 3 * HIDDEN] += 1
-        cell *= forget
-        cell += np.multiply(update, admit, out=update)
-        cell *= 0.5
-        np.multiply(np.tanh(cell, out=hidden), emit, out=hidden)
-        np.matmul(readout, hidden, out=read[time])
-    return read[:, 0] + read[::-1, 1] + weights.bias
+    # An infinite divisor is a shut gate.
+    with np.errstate(over="ignore", under="ignore"):
+        for time, both_directions in enumerate(np.stack([symbols, symbols[::-1]], axis=1)):
+            embedded[:] = embeddings.take(both_directions, axis=0)
+            np.matmul(gates, state.swapaxes(0, 1), out=sums.swapaxes(0, 1))
+            _to_divisors(sums, squarings, out=divisors)
+            np.divide(2, update, out=update)
+            update -= 1
+            cell /= forget
+            cell += np.divide(update, admit, out=update)
+            np.divide(np.tanh(cell, out=hidden), emit, out=hidden)
+            np.matmul(weights.readout, hidden.swapaxes(0, 1), out=read[time])
+    scores = read[:, 0] + read[::-1, 1]
+    scores += weights.bias
+    return scores
+
+
+def _scaled_gates(weights: _Weights) -> tuple[np.ndarray, int]:
+    """Gate weights that give (1 + y) / _CUBIC_SCALE for y = -2z / 2^n, and an n that keeps y at -2 or above."""
+    gates = weights.gates.astype(float)
+    of_symbols = gates[:, :, HIDDEN:-1] @ weights.embeddings
+    largest = np.abs(gates[:, :, :HIDDEN]).sum(axis=2) + of_symbols.max(axis=2) + gates[:, :, -1]
+    squarings = max(_MIN_SQUARINGS, int(largest.max()).bit_length())
+    gates *= -2 / 2**squarings
+    gates[:, :, -1] += 1
+    return (gates / _CUBIC_SCALE).astype(weights.gates.dtype), squarings
+
+
+def _to_divisors(sums: np.ndarray, squarings: int, out: np.ndarray) -> None:
+    """1 + exp(-2z) from the sums of `_scaled_gates`, by squaring 1 + y + y^2 / 2 + y^3 / 6 again and again.
+
+    On processors with narrow vectors, these few sums and products are much faster than `np.exp` or `np.tanh`.
+    """
+    np.square(sums, out=out)
+    out += _CUBIC_SCALE / 2
+    out *= sums
+    out += 1 / 3
+    for _ in range(squarings):
+        np.square(out, out=out)
+    out += 1
 
 
 def _crf_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

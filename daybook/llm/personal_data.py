@@ -50,7 +50,8 @@ PATTERNS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
         regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
         bool,
     ),
-    "ip": (regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_address),
+    # With a digit in front of the look-behind, the search skips straight to the next digit.
+    "ip": (regex.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _is_address),
     "card": (regex.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda value: 9 <= len(_digits(value)) <= 15),
 }

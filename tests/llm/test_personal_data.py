@@ -90,6 +90,16 @@ def test_tagging_scores_as_training_does():
     assert char_tagger._tag_scores(weights, symbols) == pytest.approx(expected, abs=1e-5)
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("bias", [45, 100, 500])
+def test_tagging_scores_as_training_does_with_gates_wide_open_or_shut(bias):
+    dice = np.random.default_rng(3)
+    weights, symbols = char_tagger._initial_weights(4, dice), dice.integers(128, size=(50, 7))
+    weights.gates[:, :, -1] += dice.choice([-bias, bias], weights.gates.shape[:2])
+    expected = char_tagger._forward(weights, symbols).scores
+    assert char_tagger._tag_scores(weights, symbols) == pytest.approx(expected, abs=1e-5)
+
+
 def test_decoding_equals_the_best_of_all_paths():
     dice = np.random.default_rng(1)
     scores, transitions = dice.normal(size=(4, 3, 60)), dice.normal(size=(3, 3))
@@ -99,6 +109,31 @@ def test_decoding_equals_the_best_of_all_paths():
     assert np.array_equal(best_paths(scores, transitions).T, expected)
 
 
+@pytest.mark.parametrize("length", [1, 2, 5])
+def test_decoding_finds_the_spans_that_barely_pay_for_opening_and_closing(length):
+    dice = np.random.default_rng(4)
+    scores, transitions = dice.normal(0, 2, (length, 3, 300)), dice.normal(0, 0.5, (3, 3)) + 2 * np.eye(3)
+    scores[:, 0] += np.linspace(0, 4, 300)
+    paths = list(map(np.array, itertools.product(range(3), repeat=length)))
+    expected = [max(paths, key=lambda path: path_score(window.T, transitions, path)) for window in scores.T]
+    assert np.array_equal(best_paths(scores, transitions).T, expected)
+
+
+@pytest.mark.parametrize("keys, prose_windows, passes", [(3, 400, 1), (700, 2, 2)])
+def test_only_windows_that_may_hold_a_span_are_decoded_and_together(monkeypatch, tagger, keys, prose_windows, passes):
+    decoded = []
+
+    def counting(scores, transitions):
+        decoded.append(scores.shape[2])
+        return best_paths(scores, transitions)
+
+    monkeypatch.setattr(char_tagger, "best_paths", counting)
+    prose = "it was at the end of it and then " * (prose_windows * STRIDE // 33)
+    tags = tagger.tag([prose, f'and then token = "{KEY}" and so on'] * keys)
+    assert [np.count_nonzero(each) for each in tags] == [0, len(KEY)] * keys
+    assert (sum(decoded), len(decoded)) == (keys, passes)
+
+
 def test_held_out_examples_are_tagged_right(corpus, tagger):
     examples = plant_examples(corpus.where("doc_id % 2 = 1"), examples=1000, seed=1)
     found = np.concatenate(tagger.tag([example.text for example in examples])) > 0
