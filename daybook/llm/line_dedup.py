@@ -74,13 +74,17 @@ def _stretches(documents: DataFrame, hold: Hold) -> DataFrame:
     """The maximal runs of lines that each occur more than once: their `symbols`, and a digest of these."""
     lines = documents.select(_document().alias("document"), F.split("text", "\n").alias("lines"))
     lines = lines.select("document", F.posexplode("lines").alias("line", "content"))
-    lines = hold(lines.select("document", "line", F.unhex(F.md5("content")).alias("symbol")))
-    repeated = lines.groupBy("symbol").count().where("count > 1").select("symbol")
+    lines = lines.select("document", "line", F.unhex(F.md5("content")).alias("digest"))
+    lines = hold(lines.withColumn("number", F.monotonically_increasing_id()))
+    # The number of one of its copies stands for a line, which keeps the suffix array's lists of symbols narrow.
+    counted = lines.groupBy("digest").agg(F.min("number").alias("symbol"), F.count("*").alias("copies"))
+    repeated = counted.where("copies > 1").drop("copies")
 
     gaps_before = F.col("line") - F.row_number().over(Window.partitionBy("document").orderBy("line"))
     in_order = F.sort_array(F.collect_list(F.struct("line", "symbol")))
     return (
-        look_up(lines, repeated, ["symbol"])
+        look_up(lines, repeated, ["digest"])
+        .select("document", "line", "symbol")
         .distinct()
         .withColumn("stretch", gaps_before)
         .groupBy("document", "stretch")

@@ -1,29 +1,31 @@
 """A distributed suffix array over many sequences of symbols, and its longest-common-prefix intervals.
 
-Prefix doubling ranks the suffixes by their first 1, 2, 4, ... symbols. A level sorts only the distinct
-pairs of ranks, by range, so a symbol that starts a third of all suffixes is one row there. The levels
-are kept, and walking them back down finds every interval's depth bit by bit without comparing symbols.
-Both directions take as many steps as the longest repeat has binary digits.
+Prefix doubling, with four doublings to a pass, ranks the suffixes by their first 16, 256, 4096, ... symbols.
+A level sorts only the distinct prefixes, by range, so a passage that starts a third of all suffixes is
+one row there. The levels are kept, and walking them back down finds every interval's depth digit by digit.
+Both directions take as many steps as the longest repeat has hexadecimal digits.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.frames import look_up
+from daybook.operators.frames import join_null_safe
 from daybook.session import Hold
 
-# The rank of the empty suffix, which sorts first.
-_END = -1
+# A pass costs several shuffles and a stored table however few its rows; more parts make the rows wider.
+_PARTS = 16
+# A window holds at most this many neighbouring prefixes, however many begin alike.
+_WINDOW_ROWS = 4096
 
 
 class SuffixArray(NamedTuple):
     """Suffixes in order. Equal suffixes of different sequences share a rank, and ranks have gaps.
 
     `suffixes` has each `position`, its `rank`, its `remaining` length and the `first` position of that
-    rank. `levels[k]` has each distinct prefix of 2 ** k symbols: its `rank`, the ranks of its `left` and
-    `right` halves on the level below, and its `first` position.
+    rank. `levels[k]` has each distinct prefix of 16 ** (k + 1) symbols: its `rank`, its `first` position and
+    its 16 `parts`, or fewer where a sequence ends. Parts are ranks on the level below, or on the lowest, symbols.
     """
 
     suffixes: DataFrame
@@ -35,40 +37,44 @@ class SuffixArray(NamedTuple):
 
         `remaining` counts the symbols from a position to the end of its sequence.
         """
-        pairs = symbols.selectExpr("position", "remaining", "symbol AS left", f"{_END} AS right")
-        in_sequence = Window.partitionBy(F.col("position") + F.col("remaining")).orderBy("position")
+        blocks = _blocks(symbols, "symbol", 1)
         levels = []
         while True:
-            width = 2 ** len(levels)
+            width = _PARTS ** (len(levels) + 1)
             may_split = (F.count("*") > 1) & (F.max("remaining") > width)
-            prefixes = pairs.groupBy("left", "right").agg(
-                F.min("position").alias("first"), may_split.alias("may_split")
-            )
-            levels.append(hold(prefixes.orderBy("left", "right").withColumn("rank", F.monotonically_increasing_id())))
-            ranked = pairs.join(levels[-1], ["left", "right"]).select("position", "remaining", "rank", "first")
+            prefixes = blocks.groupBy("parts").agg(F.min("position").alias("first"), may_split.alias("may_split"))
+            levels.append(hold(prefixes.orderBy("parts").withColumn("rank", F.monotonically_increasing_id())))
+            ranked = blocks.join(levels[-1], "parts").select("position", "remaining", "rank", "first")
             if levels[-1].where("may_split").isEmpty():
                 return cls(ranked, levels)
-            following = F.lead("rank", width, _END).over(in_sequence)
-            pairs = hold(ranked.select("position", "remaining", F.col("rank").alias("left"), following.alias("right")))
+            blocks = hold(_blocks(ranked, "rank", width))
 
     def intervals(self, hold: Hold) -> DataFrame:
         """The later branches of every interval: a range of the array whose suffixes part after `depth` symbols.
 
         `earliest` is the least position in the interval, and `first` the least in one of its other
         branches. On the way down, a branch is known by the `rank` of the block that follows the shared
-        symbols. Branches whose blocks have the same left half are neighbours in the array: they become one
-        branch, and form an interval deeper by that half, in which their right halves tell them apart.
+        symbols, or by null if it ends there. Branches whose blocks begin with the same parts, their stem, are
+        neighbours in the array: they form an interval deeper by that stem, in which the next part tells them apart.
         """
         branches = self.levels[-1].selectExpr("first AS earliest", "0 AS depth", "rank", "first").limit(0)
-        for height, level in reversed(list(enumerate(self.levels))[1:]):
-            whole_array = level.selectExpr("-1L AS earliest", "0 AS depth", "left", "right", "first")
-            halves = branches.join(level.select("rank", "left", "right"), "rank", "left").drop("rank")
-            halves = whole_array.unionByName(halves)
-            keys = ["earliest", "depth", "left"]
-            merged = halves.groupBy(keys).agg(F.min("first").alias("least"), F.count("*").alias("n"))
-            deeper = look_up(halves, merged.where("n > 1"), keys)
-            deeper = deeper.select("least", F.col("depth") + 2 ** (height - 1), "right", "first")
-            branches = hold(merged.where("depth > 0").select(*keys, "least").union(deeper).toDF(*branches.columns))
+        keys = ["earliest", "depth", "stem"]
+        for height, level in reversed(list(enumerate(self.levels))):
+            whole_array = level.selectExpr("-1L AS earliest", "0 AS depth", "rank", "first")
+            blocks = whole_array.union(branches).join(_forks(level), "rank", "left")
+            cuts = blocks.withColumn("fork", F.explode(F.coalesce("forks", F.array(F.lit(0))))).selectExpr(
+                "earliest",
+                f"depth + fork * {_PARTS**height} AS depth",
+                "coalesce(slice(parts, 1, fork), array()) AS stem",
+                "get(parts, fork) AS rank",
+                "first",
+            )
+            merged = cuts.where("depth > 0").groupBy(*keys, "rank").agg(F.min("first").alias("first"))
+            stems = merged.groupBy(keys).agg(F.min("first").alias("least"), F.count("*").alias("n"))
+            # As in `look_up`, a hot stem can be split; without its filter, both sides share the shuffle of `merged`.
+            deeper = join_null_safe(merged, stems.where("n > 1"), keys, "inner")
+            deeper = deeper.selectExpr("least AS earliest", "depth", "rank", "first")
+            branches = hold(deeper) if height else deeper
         return branches.where("first > earliest").drop("rank")
 
     def later_copies(self, hold: Hold) -> DataFrame:
@@ -81,3 +87,34 @@ class SuffixArray(NamedTuple):
         partial = self.intervals(hold).select("first", "depth")
         by_end = whole.union(partial).groupBy((F.col("position") + F.col("length")).alias("end"))
         return by_end.agg(F.min("position").alias("position"), F.max("length").alias("length")).drop("end")
+
+
+def _blocks(suffixes: DataFrame, part: str, width: int) -> DataFrame:
+    """Each `position` with its `remaining` length and its next `parts`, where a `part` stands for `width` symbols."""
+    in_step = Window.partitionBy(F.col("position") + F.col("remaining"), F.col("remaining") % width)
+    parts = F.collect_list(part).over(in_step.orderBy("position").rowsBetween(0, _PARTS - 1))
+    return suffixes.select("position", "remaining", parts.alias("parts"))
+
+
+def _forks(level: DataFrame) -> DataFrame:
+    """Each prefix's `rank`, `parts` and `forks`: the numbers of parts after which it may part from another.
+
+    Prefixes that begin alike fork only where two neighbours among them do, and none shares more with another
+    than with a neighbour. At the edge of a window a neighbour is unknown, so no number is ruled out.
+    """
+
+    def shared(other: Column) -> Column:
+        return (F.array_position(F.zip_with("parts", other, lambda a, b: a.eqNullSafe(b)), False) - 1).cast("int")
+
+    window = F.expr(f"rank DIV {_WINDOW_ROWS}").alias("window")
+    in_order = Window.partitionBy("window").orderBy("rank")
+    level = level.select("rank", "parts", window).withColumns({
+        "before": shared(F.lag("parts").over(in_order)),
+        "after": shared(F.lead("parts").over(in_order)),
+    })
+    at_edge = F.isnull("before") | F.isnull("after")
+    fork_bit = F.when(at_edge, -1).otherwise(F.expr("shiftleft(1, before)"))
+    return level.withColumns({
+        "fork_bits": F.bit_or(fork_bit).over(Window.partitionBy("window", F.col("parts")[0])),
+        "most": F.when(at_edge, F.size("parts")).otherwise(F.greatest("before", "after")),
+    }).selectExpr("rank", "parts", "filter(sequence(0, most), fork -> bit_get(fork_bits, fork) = 1) AS forks")

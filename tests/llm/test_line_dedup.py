@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 from daybook.llm import queries
 from daybook.llm.line_dedup import remove_repeated_lines
@@ -54,6 +55,32 @@ def test_the_suffix_array_and_intervals_of_a_textbook_word(spark):
         assert rows_of(array.intervals(hold)) == [(1, 1, 5), (1, 3, 3), (2, 2, 4)]
 
 
+def test_long_repeats_are_exact_after_few_passes(spark):
+    dice = random.Random(0)
+    passage = dice.choices(range(40), k=300)
+    sequences = [passage[:length] + end for length in (15, 16, 17, 32, 255, 256, 257, 300) for end in ([], [-length])]
+    sequences += [passage[7:], [1, 2] * 140, [3] * 70]
+    dice.shuffle(sequences)
+    suffixes = [sequence[start:] for sequence in sequences for start in range(len(sequence))]
+    seen, by_end = {}, {}
+    for position, suffix in enumerate(suffixes):
+        node, length = seen, 0
+        for symbol in suffix:
+            length += symbol in node
+            node = node.setdefault(symbol, {})
+        if length:
+            by_end.setdefault(position + length, (position, length))
+
+    rows = [(position, suffix[0], len(suffix)) for position, suffix in enumerate(suffixes)]
+    with scratch_tables(spark) as hold:
+        counted = Mock(wraps=hold)
+        array = SuffixArray.build(spark.createDataFrame(rows, "position BIGINT, symbol INT, remaining INT"), counted)
+        in_order = [position for _, position in rows_of(array.suffixes, "rank", "position")]
+        assert in_order == sorted(range(len(suffixes)), key=suffixes.__getitem__)
+        assert rows_of(array.later_copies(counted)) == sorted(by_end.values())
+    assert counted.call_count <= 7
+
+
 def test_nested_overlapping_and_periodic_repeats_equal_brute_force(spark):
     dice = random.Random(0)
     lines = ["", "a", "b", "cc", "ééé"]
