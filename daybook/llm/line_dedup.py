@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from daybook.llm.columns import let, with_fields
 from daybook.llm.suffix_array import SuffixArray
 from daybook.operators.frames import look_up
-from daybook.session import Hold, materialize, scratch_tables
+from daybook.session import Hold, gathering, materialize, scratch_tables
 
 _ANY_WORD = r"[\p{L}\p{N}]"
 _SEVERAL_WORDS = rf"(?s){_ANY_WORD}.*\s.*{_ANY_WORD}"
+_LINES_PER_TASK = 250_000
 
 
 def remove_repeated_lines(
@@ -34,10 +35,16 @@ def remove_repeated_lines(
     copy becomes empty. Null ids come first. Rows equal in id and text are one document and get the same
     result; other rows that share an id go by a hash of their text. No rows give none.
     """
-    with scratch_tables(documents.sparkSession) as hold:
+    with scratch_tables(documents.sparkSession) as store:
+        lines = store(_numbered_lines(documents))
+        gather = gathering(documents.sparkSession, lines.count() / _LINES_PER_TASK)
+
+        def hold(rows: DataFrame) -> DataFrame:
+            return store(gather(rows))
+
         boilerplate = _boilerplate(hold(_short_runs(documents, min_run_chars)), min_copies, lone_word_share)
         runs = F.sort_array(F.collect_list(F.struct("first_line", "n_lines", "has_boilerplate"))).alias("runs")
-        repeats = materialize(_marked(_repeated_runs(documents, hold), boilerplate).groupBy("document").agg(runs))
+        repeats = materialize(gather(_marked(_repeated_runs(lines, hold), boilerplate).groupBy("document").agg(runs)))
 
     # The joined column borrows an output's name, which no other input column can then have.
     repeats = repeats.select(F.struct("document", "runs").alias("removed_runs"))
@@ -50,32 +57,36 @@ def _document() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
-def _repeated_runs(documents: DataFrame, hold: Hold) -> DataFrame:
+def _numbered_lines(documents: DataFrame) -> DataFrame:
+    """Each `line` of each `document`, with a `digest` of its content and a `number` that no other row has."""
+    lines = documents.select(_document().alias("document"), F.split("text", "\n").alias("lines"))
+    lines = lines.select("document", F.posexplode("lines").alias("line", "content"))
+    lines = lines.select("document", "line", F.unhex(F.md5("content")).alias("digest"))
+    return lines.withColumn("number", F.monotonically_increasing_id())
+
+
+def _repeated_runs(lines: DataFrame, hold: Hold) -> DataFrame:
     """Every maximal run that occurred before, however short: `document`, `first_line` and `n_lines`."""
-    stretches = _stretches(documents, hold)
-    earliest = stretches.groupBy("content").agg(F.min(F.struct("document", "first_line")).alias("earliest"))
-    is_copy = (F.struct("document", "first_line") != F.col("earliest")).alias("is_copy")
-    stretches = hold(look_up(stretches, earliest, ["content"]).select("document", "first_line", "symbols", is_copy))
-    copies = stretches.where("is_copy").selectExpr("document", "first_line", "size(symbols) AS n_lines")
+    stretches = hold(_stretches(lines))
+    earliest = stretches.groupBy("symbols").agg(F.min(F.struct("document", "first_line")).alias("place"))
 
     # Positions rise in corpus order, so the least position of an interval is the earliest copy.
     symbols = hold(
-        stretches.where("NOT is_copy")
+        earliest.select("place.*", "symbols")
         .orderBy("document", "first_line")
         .selectExpr("document", "first_line", "size(symbols) AS size", "posexplode(symbols) AS (at, symbol)")
         .selectExpr("document", "first_line + at AS line", "symbol", "size - at AS remaining")
         .withColumn("position", F.monotonically_increasing_id())
     )
+    entered = symbols.selectExpr("document", "line AS first_line")
+    copies = stretches.selectExpr("document", "first_line", "size(symbols) AS n_lines")
+    copies = copies.join(entered, ["document", "first_line"], "left_anti")
     runs = SuffixArray.build(symbols, hold).later_copies(hold)
     return copies.union(runs.join(symbols, "position").select("document", "line", "length"))
 
 
-def _stretches(documents: DataFrame, hold: Hold) -> DataFrame:
-    """The maximal runs of lines that each occur more than once: their `symbols`, and a digest of these."""
-    lines = documents.select(_document().alias("document"), F.split("text", "\n").alias("lines"))
-    lines = lines.select("document", F.posexplode("lines").alias("line", "content"))
-    lines = lines.select("document", "line", F.unhex(F.md5("content")).alias("digest"))
-    lines = hold(lines.withColumn("number", F.monotonically_increasing_id()))
+def _stretches(lines: DataFrame) -> DataFrame:
+    """The maximal runs of `lines` that each occur more than once: `document`, `first_line` and `symbols`."""
     # The number of one of its copies stands for a line, which keeps the suffix array's lists of symbols narrow.
     counted = lines.groupBy("digest").agg(F.min("number").alias("symbol"), F.count("*").alias("copies"))
     repeated = counted.where("copies > 1").drop("copies")
@@ -89,7 +100,7 @@ def _stretches(documents: DataFrame, hold: Hold) -> DataFrame:
         .withColumn("stretch", gaps_before)
         .groupBy("document", "stretch")
         .agg(F.min("line").alias("first_line"), in_order["symbol"].alias("symbols"))
-        .withColumn("content", F.unhex(F.md5(F.to_json("symbols"))))
+        .drop("stretch")
     )
 
 

@@ -27,10 +27,11 @@ from daybook.llm.columns import text_or_empty
 from daybook.llm.shingles import ShingleSets, band_keys
 from daybook.llm.union_find import least_linked_ids, relabel, roots
 from daybook.operators.frames import look_up
-from daybook.session import Hold, limit_batch_bytes, materialize, scratch_tables
+from daybook.session import Gather, Hold, gathering, limit_batch_bytes, materialize, scratch_tables
 
 # A document weighs this much in a block besides its shingles, which bounds the documents of a block too.
 _DOCUMENT_WEIGHT = 256
+_WEIGHT_PER_TASK = 4_000_000
 _MAX_BROADCAST_IDS = 1_000_000
 
 
@@ -58,8 +59,14 @@ class NearDuplicates:
         """
         limit_batch_bytes(documents.sparkSession)
         documents = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        with scratch_tables(documents.sparkSession) as hold:
-            sketches = hold(self._sketches(documents))
+        with scratch_tables(documents.sparkSession) as store:
+            sketches = store(self._sketches(documents))
+            weight = sketches.agg(F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)).first()[0] or 0
+            gather = gathering(documents.sparkSession, weight / _WEIGHT_PER_TASK)
+
+            def hold(rows: DataFrame) -> DataFrame:
+                return store(gather(rows))
+
             firsts, copies = _collapse_equal_sets(sketches, hold)
             members = firsts.selectExpr("first_id AS doc_id", "n_shingles", "explode(buckets) AS bucket")
             buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))
@@ -67,15 +74,16 @@ class NearDuplicates:
             texts = hold(documents.join(_ids_of(members), "doc_id", "left_semi").distinct())
 
             others = members.where("doc_id != first_id")
-            stars = self._verified(others.selectExpr("first_id AS a", "doc_id AS b").distinct(), texts)
+            stars = self._verified(others.selectExpr("first_id AS a", "doc_id AS b").distinct(), texts, gather)
             labels = least_linked_ids(copies.union(stars), hold)
-            unsettled = self._unsettled(others.where("size > 2"), labels, texts, hold)
+            unsettled = self._unsettled(others.where("size > 2"), labels, texts, hold, gather)
             if not unsettled.isEmpty():
                 links = labels.toDF("a", "b").union(self._links_between_groups(unsettled, texts))
                 labels = least_linked_ids(links, hold)
 
             rows = sketches.selectExpr("doc_id", "n_shingles", "doc_id AS component_id")
-            return materialize(relabel(rows, "component_id", labels).selectExpr("*", "doc_id <=> component_id AS kept"))
+            rows = relabel(rows, "component_id", labels).selectExpr("*", "doc_id <=> component_id AS kept")
+            return materialize(gather(rows))
 
     def keep_one_of_each(self, documents: DataFrame) -> DataFrame:
         """The rows of `documents`, with all their columns, that `groups` keeps."""
@@ -98,7 +106,7 @@ class NearDuplicates:
 
         return documents.mapInArrow(sketched, "doc_id BIGINT, n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>")
 
-    def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame, texts: DataFrame, gather: Gather) -> DataFrame:
         """The pairs (a, b) whose full sets are similar enough."""
 
         def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,9 +117,11 @@ class NearDuplicates:
                     yield part.select(["a", "b"]).filter(self._is_linked(a.paired_overlaps(b), a.sizes + b.sizes))
 
         both = pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
-        return both.mapInArrow(verified, "a BIGINT, b BIGINT")
+        return gather(both).mapInArrow(verified, "a BIGINT, b BIGINT")
 
-    def _unsettled(self, members: DataFrame, labels: DataFrame, texts: DataFrame, hold: Hold) -> DataFrame:
+    def _unsettled(
+        self, members: DataFrame, labels: DataFrame, texts: DataFrame, hold: Hold, gather: Gather
+    ) -> DataFrame:
         """The members, with their `label`, that could still be linked to another group of their bucket."""
 
         def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +135,7 @@ class NearDuplicates:
         if members.isEmpty():
             return members
         shingles = (
-            texts.join(members.select("doc_id", "label").distinct(), "doc_id")
+            gather(texts.join(members.select("doc_id", "label").distinct(), "doc_id"))
             .mapInArrow(shingled, "doc_id BIGINT, label BIGINT, shingles ARRAY<BIGINT>")
             .selectExpr("doc_id", "label", "size(shingles) AS size", "explode(shingles) AS shingle")
         )

@@ -57,11 +57,15 @@ class SuffixArray(NamedTuple):
         symbols, or by null if it ends there. Branches whose blocks begin with the same parts, their stem, are
         neighbours in the array: they form an interval deeper by that stem, in which the next part tells them apart.
         """
-        branches = self.levels[-1].selectExpr("first AS earliest", "0 AS depth", "rank", "first").limit(0)
+        branches = None
+        whole_array = {"earliest": F.lit(-1).cast("long"), "depth": F.lit(0)}
         keys = ["earliest", "depth", "stem"]
         for height, level in reversed(list(enumerate(self.levels))):
-            whole_array = level.selectExpr("-1L AS earliest", "0 AS depth", "rank", "first")
-            blocks = whole_array.union(branches).join(_forks(level), "rank", "left")
+            if branches is None:
+                blocks = _forks(level).withColumns(whole_array)
+            else:
+                branches = level.withColumns(whole_array).select(branches.columns).union(branches)
+                blocks = branches.join(_forks(level).drop("first"), "rank", "left")
             cuts = blocks.withColumn("fork", F.explode(F.coalesce("forks", F.array(F.lit(0))))).selectExpr(
                 "earliest",
                 f"depth + fork * {_PARTS**height} AS depth",
@@ -97,7 +101,7 @@ def _blocks(suffixes: DataFrame, part: str, width: int) -> DataFrame:
 
 
 def _forks(level: DataFrame) -> DataFrame:
-    """Each prefix's `rank`, `parts` and `forks`: the numbers of parts after which it may part from another.
+    """Each prefix's `rank`, `first`, `parts` and `forks`: the numbers of parts after which it may part from another.
 
     Prefixes that begin alike fork only where two neighbours among them do, and none shares more with another
     than with a neighbour. At the edge of a window a neighbour is unknown, so no number is ruled out.
@@ -108,13 +112,14 @@ def _forks(level: DataFrame) -> DataFrame:
 
     window = F.expr(f"rank DIV {_WINDOW_ROWS}").alias("window")
     in_order = Window.partitionBy("window").orderBy("rank")
-    level = level.select("rank", "parts", window).withColumns({
+    level = level.select("rank", "first", "parts", window).withColumns({
         "before": shared(F.lag("parts").over(in_order)),
         "after": shared(F.lead("parts").over(in_order)),
     })
     at_edge = F.isnull("before") | F.isnull("after")
     fork_bit = F.when(at_edge, -1).otherwise(F.expr("shiftleft(1, before)"))
+    forks = "filter(sequence(0, most), fork -> bit_get(fork_bits, fork) = 1) AS forks"
     return level.withColumns({
         "fork_bits": F.bit_or(fork_bit).over(Window.partitionBy("window", F.col("parts")[0])),
         "most": F.when(at_edge, F.size("parts")).otherwise(F.greatest("before", "after")),
-    }).selectExpr("rank", "parts", "filter(sequence(0, most), fork -> bit_get(fork_bits, fork) = 1) AS forks")
+    }).selectExpr("rank", "first", "parts", forks)
