@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import duckdb
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from daybook import schemas
@@ -61,6 +62,18 @@ def responses(spark, *rows) -> DataFrame:
     return frame(spark, schemas.RESPONSE, rows)
 
 
+def with_read_counter(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them all later actions read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 def ordered(rows) -> list[tuple]:
     """Rows as tuples in a fixed order that ignores floats, which may differ in their last bits."""
     return sorted(map(tuple, rows), key=lambda row: [(v is None, v) for v in row if not isinstance(v, float)])

@@ -241,6 +241,38 @@ def test_a_gated_load_passes_a_day_at_the_limit_and_names_those_it_did_not_load(
     ]
 
 
+def test_a_gated_load_does_not_read_back_the_processed_zone(warehouse, source, monkeypatch):
+    names, read = [], Table.read
+
+    def watched(table, **scope):
+        names.append(table.name)
+        return read(table, **scope)
+
+    monkeypatch.setattr(Table, "read", watched)
+    loads.gated_load(warehouse, source, [day(0), day(1)], 50)
+    assert warehouse.processed.name not in names and names.count(warehouse.raw_records.name) == 1
+
+
+def test_a_gated_load_stores_odd_rows_alike_in_the_processed_zone_and_the_event_table(spark, warehouse):
+    warehouse.events.add_columns({"meta_page_referrer": "STRING"})
+    source = records(
+        spark,
+        record("twice"),
+        record("twice"),
+        record("blank", id="", user_id=""),
+        record("anonymous", user_id=None, source_table=schemas.WEB_TABLE, metadata='{"page_referrer": "r"}'),
+        record("no id", id=None),
+        record("timeless", None),
+        record("sound on a stopped day", "2021-05-02T10:00:00Z"),
+        record("broken on a stopped day", "2021-05-02T10:00:00Z", id=None),
+    )
+    report = loads.gated_load(warehouse, source, [day(0), day(1)], 20)
+    assert rows_of(report) == [(day(0), 5, 1, "loaded", 4, 3), (day(1), 2, 1, "stopped", 0, 0)]
+    stored = warehouse.events.read().select(*schemas.EVENT_COLUMNS, "meta_page_referrer")
+    assert rows_of(stored) == rows_of(warehouse.processed.read(), *stored.columns)
+    assert rows_of(stored, "id", "meta_page_referrer") == [("", None), ("anonymous", "r"), *[("twice", None)] * 2]
+
+
 def test_a_replay_takes_a_range_and_holds_incomplete_days(spark, warehouse):
     def landed(offset):
         body = page({"ID": f"new {offset}", "CREATED_AT": f"{day(offset)}T10:00:00Z"})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.sequence import event_sequence
 from daybook.operators.timeline import MIN_SLICE_ROWS_SETTING, Timeline
-from tests.support import at, event, events, ordered, rows_of
+from tests.support import at, event, events, ordered, rows_of, with_read_counter
 
 
 @pytest.mark.parametrize("slice_rows", [1, 7, 10_000])
@@ -43,6 +43,22 @@ def test_a_hot_key_is_cut_evenly_whatever_its_times(spark, setting, time):
     assert sizes.agg(F.max("count")).first()[0] < 2_500
 
 
+def test_finding_the_cuts_reads_the_input_once(spark, setting):
+    setting(MIN_SLICE_ROWS_SETTING, 100)
+    rows, read = with_read_counter(spark.range(1_000).withColumn("key", F.lit("hot")))
+    timeline = Timeline(rows, ["key"], ["id"])
+    assert read.value == 1_000
+    assert "_slice" in timeline.distinct_rows().columns
+
+
+def test_slices_grow_when_there_would_be_too_many(spark, setting, monkeypatch):
+    setting(MIN_SLICE_ROWS_SETTING, 100)
+    monkeypatch.setattr("daybook.operators.timeline.MAX_SLICES", 20)
+    timeline = Timeline(spark.range(20_000).withColumn("key", F.lit("hot")), ["key"], ["id"])
+    sizes = [size for _, size in timeline.distinct_rows().groupBy("_slice").count().collect()]
+    assert 15 <= len(sizes) <= 25 and max(sizes) < 2_500 and sum(sizes) == 20_000
+
+
 def test_thousands_of_slices_keep_positions_exact(spark, setting):
     setting(MIN_SLICE_ROWS_SETTING, 20)
     timeline = Timeline(spark.range(100_000).withColumn("key", F.lit("hot")), ["key"], ["id"])
