@@ -27,6 +27,7 @@ from daybook.streaming.sinks import (
 # Repeated ids are sent to the rows while their hash table stays below this; beyond it the rows are shuffled.
 _MAX_BROADCAST_BYTES = 64 << 20
 _KEY_OVERHEAD_BYTES = 80
+_TIME_BYTES = 8
 
 
 def process_responses(warehouse: Warehouse, responses: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamJob:
@@ -102,12 +103,35 @@ def _latest_of(stored: DataFrame, arrived: DataFrame, hold: Hold) -> DataFrame:
     """The latest version of each id, the stored one in a tie.
 
     The ids alone tell which have several versions. The rows of all others are neither sorted nor compared.
+    Times tell whether a stored version stays, so the stored rows are read for a comparison only if times tie.
     """
     rows = stored.withColumn("is_stored", F.lit(True)).unionByName(arrived.withColumn("is_stored", F.lit(False)))
-    repeated = hold(rows.groupBy("id").count().where("count > 1").select("id"))
-    (size,) = repeated.agg(F.sum(F.octet_length("id") + _KEY_OVERHEAD_BYTES)).first()
+    repeated = hold(_repeated_ids(rows))
+    entry_bytes = F.octet_length("repeated_id") + _KEY_OVERHEAD_BYTES + _TIME_BYTES
+    size, has_ties = repeated.agg(F.sum(entry_bytes), F.bool_or("is_tied")).first()
     if (size or 0) <= _MAX_BROADCAST_BYTES:
         repeated = F.broadcast(repeated)
+    # Both conditions hold a row against `kept_at`, so the two joins share one broadcast.
+    may_win = F.expr("id = repeated_id AND (kept_at IS NULL OR stored_at > kept_at)")
+    may_lose = F.expr("id = repeated_id AND (stored_at = kept_at) IS NOT TRUE")
+    compared = rows if has_ties else rows.where("NOT is_stored")
     latest = F.expr("max_by(struct(*), struct(stored_at, record_id, event_source, is_stored)) AS row")
-    winners = rows.join(repeated, "id", "left_semi").groupBy("id").agg(latest).select("row.*")
-    return rows.join(repeated, "id", "left_anti").unionByName(winners).drop("is_stored")
+    winners = compared.join(repeated, may_win, "left_semi").groupBy("id").agg(latest).select("row.*")
+    return rows.join(repeated, may_lose, "left_anti").unionByName(winners).drop("is_stored")
+
+
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    """The ids with several versions, and what their times say about the stored one. A null time is the oldest.
+
+    `kept_at` is its time if all that arrived are older, and `is_tied` tells that the latest of them is just as old.
+    """
+    versions = rows.groupBy("id").agg(
+        F.expr("count(*) AS count"),
+        F.expr("max(stored_at) FILTER (WHERE is_stored) AS old_at"),
+        F.expr("max(stored_at) FILTER (WHERE NOT is_stored) AS new_at"),
+    )
+    return versions.where("count > 1").selectExpr(
+        "id AS repeated_id",
+        "IF(new_at IS NULL OR old_at > new_at, old_at, NULL) AS kept_at",
+        "old_at <=> new_at AS is_tied",
+    )

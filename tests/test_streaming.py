@@ -1,14 +1,16 @@
 """Streams give the batch result for any order of arrival, and take a repeated batch only once."""
 
+import itertools
 import random
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from daybook import Snapshot
+from daybook import Snapshot, schemas
 from daybook.plain_sql import plain_sql
 from daybook.plans import loads
+from daybook.session import materialize
 from daybook.sources.responses import stream_response_files
 from daybook.sources.table import Table
 from daybook.streaming import ingest, journeys, monitors, queries
@@ -20,12 +22,14 @@ from tests.support import (
     duckdb_on,
     event,
     events,
+    frame,
     page,
     record,
     records,
     response,
     rows_of,
     values_of,
+    with_read_counter,
 )
 
 JOBS = [
@@ -39,6 +43,7 @@ JOBS = [
     (journeys.keep_sessions, "events", queries.stream_user_sessions),
     (journeys.keep_abandoned_checkouts, "events", queries.stream_abandoned_checkouts),
 ]
+VERSION = {"id": "STRING", "stored_at": "TIMESTAMP_NTZ", "record_id": "STRING", "event_source": "STRING"}
 
 
 @pytest.fixture
@@ -120,6 +125,44 @@ def test_latest_versions_survive_a_crash_without_journalling_the_batch(
     assert values_of(journal, "record_id") == ["a1", "b2"]
 
 
+def test_stored_versions_are_not_read_for_a_comparison_that_their_times_settle(spark):
+    def versions(*names):
+        rows = ({"id": name[0], "stored_at": at(int(name[1])), "record_id": name} for name in names)
+        return frame(spark, VERSION, rows)
+
+    stored, read = with_read_counter(versions("a1", "b2", "c1"))
+    latest = ingest._latest_of(stored, versions("a2", "a2", "b1", "d1", "d2"), materialize)
+    assert values_of(latest, "record_id") == ["a2", "b2", "c1", "d2"]
+    # Once for their ids and times, and once to be passed on.
+    assert read.value == 2 * 3
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+@pytest.mark.parametrize("ties", [True, False])
+def test_latest_versions_with_equal_and_missing_times(spark, monkeypatch, setting, broadcast, ties):
+    def rank(row):
+        return row["stored_at"] or datetime.min, row["record_id"] or "", row["event_source"], row["origin"]
+
+    def versions(event_id, origin, keys):
+        return [dict(zip(VERSION, (event_id, *key)), origin=origin) for key in keys if key]
+
+    if not broadcast:
+        monkeypatch.setattr(ingest, "_MAX_BROADCAST_BYTES", -1)
+        setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    keys = [None, *itertools.product([None, at(1), at(2)], [None, "r"], schemas.EVENT_SOURCES)]
+    stored, arrived, expected = [], [], []
+    for number, (first, *later) in enumerate(itertools.product(keys, repeat=3)):
+        old, new = versions(str(number), "table", [first]), versions(str(number), "batch", later)
+        old_at, new_at = (max(side, key=rank)["stored_at"] if side else None for side in (old, new))
+        if old + new and (ties or old_at != new_at):
+            stored += old
+            arrived += new
+            expected.append(max(old + new, key=rank))
+    columns = {**VERSION, "origin": "STRING"}
+    latest = ingest._latest_of(frame(spark, columns, stored), frame(spark, columns, arrived), materialize)
+    assert rows_of(latest) == rows_of(frame(spark, columns, expected))
+
+
 def test_a_late_purchase_withdraws_a_checkout_of_the_day_before(spark, deliver):
     job = journeys.keep_abandoned_checkouts
     assert values_of(deliver(job, events(spark, event("c", at(0, 23.5), event_type="checkout_start"))), "id") == ["c"]
