@@ -22,6 +22,7 @@ from daybook.streaming.sinks import (
     Trigger,
     by_bucket,
     for_each_batch,
+    stopped_cleanly,
 )
 
 # Repeated ids are sent to the rows while their hash table stays below this; beyond it the rows are shuffled.
@@ -55,7 +56,8 @@ def load_records(warehouse: Warehouse, records: DataFrame, trigger: Trigger = AV
     name = "load_records"
     warehouse.events.add_columns({"record_id": "STRING"})
     tables = warehouse.raw_records, warehouse.rejected_records, warehouse.processed, warehouse.events
-    raw, quarantine, processed, target = (SharedSink(table, name) for table in tables)
+    may_repeat = not stopped_cleanly(warehouse, name)
+    raw, quarantine, processed, target = (SharedSink(table, name, may_repeat) for table in tables)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         dated = with_event_time(batch).selectExpr(*schemas.RECORD, "CAST(event_time AS DATE) AS dt")

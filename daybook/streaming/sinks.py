@@ -16,6 +16,7 @@ from daybook.functions.rows import fingerprint, literal
 from daybook.operators.calendar import with_day
 from daybook.operators.frames import distinct_texts
 from daybook.session import cached
+from daybook.sources.folders import children
 from daybook.sources.table import Table
 from daybook.sources.warehouse import DELIVERY, EVENT_DATE, Warehouse
 
@@ -103,13 +104,27 @@ def for_each_batch(
     return (
         stream.writeStream.queryName(f"{warehouse.database}.{name}")
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", _progress_folder(warehouse, name))
         .trigger(**trigger)
         .foreachBatch(hand_over)
         .start()
     )
 
 
+def stopped_cleanly(warehouse: Warehouse, name: str) -> bool:
+    """Whether the progress saved under `name` shows that no batch will be repeated. Ask before starting the query.
+
+    Spark logs a batch in `offsets` before it runs, and in `commits` once it is done.
+    """
+    folder = _progress_folder(warehouse, name)
+    begun, done = (set(children(warehouse.spark, f"{folder}/{log}")) for log in ("offsets", "commits"))
+    return bool(begun) and begun <= done
+
+
+def _progress_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_streams/{name}"
+
+
 class AppendSink:
     """A table that gives each batch its own partitions, which a repeated batch overwrites."""
 
@@ -128,12 +143,13 @@ class SharedSink:
     """Appends to a table that batch jobs use too, and that therefore has no partitions per batch.
 
     Rows carry their `delivery` instead. Only the first batch after a start can be a repeat, so only
-    that one is held against what its earlier attempt may have stored.
+    that one is held against what its earlier attempt may have stored. Turn `may_repeat` off if the
+    stream `stopped_cleanly`.
     """
 
-    def __init__(self, table: Table, stream_name: str):
+    def __init__(self, table: Table, stream_name: str, may_repeat: bool = True):
         table.add_columns(DELIVERY)
-        self._table, self._stream_name, self._may_repeat = table, stream_name, True
+        self._table, self._stream_name, self._may_repeat = table, stream_name, may_repeat
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch's rows."""

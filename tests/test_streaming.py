@@ -209,6 +209,53 @@ def test_streamed_records_are_seen_by_the_batch_jobs_and_survive_them(spark, del
     assert rows_of(warehouse.sequence.read(), "event_id", "event_next_id") == [("a", "b"), ("b", None)]
 
 
+def loaded_record_counts(warehouse):
+    tables = warehouse.raw_records, warehouse.rejected_records, warehouse.processed, warehouse.events
+    return [table.read().count() for table in tables]
+
+
+@pytest.fixture
+def odd_records(spark):
+    return records(spark, record("twice"), record("twice"), record(""), record("r", id=None), record("timeless", None))
+
+
+def test_a_load_looks_for_no_earlier_attempt_in_empty_tables_or_after_a_clean_stop(
+    deliver, open_warehouse, odd_records, monkeypatch
+):
+    searched, partitions_of = [], Table.partitions_of
+
+    def watched(table, rows):
+        searched.append(table.name)
+        return partitions_of(table, rows)
+
+    monkeypatch.setattr(Table, "partitions_of", watched)
+    deliver(ingest.load_records, odd_records)
+    deliver(ingest.load_records, odd_records)
+    assert loaded_record_counts(open_warehouse()) == [8, 4, 6, 6]
+    assert not searched
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_a_load_that_crashed_between_two_tables_finishes_its_batch(
+    deliver, open_warehouse, odd_records, monkeypatch, batches
+):
+    def store_one_event(table, rows):
+        if not table.name.endswith(".processed_events"):
+            return append(table, rows)
+        append(table, rows.where("id = 'twice'").limit(1))
+        raise OSError("stopped with a part of the batch stored")
+
+    append = Table.append
+    for _ in range(batches - 1):
+        deliver(ingest.load_records, odd_records)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "append", store_one_event)
+        deliver(ingest.load_records, odd_records)
+    target = deliver(ingest.load_records, odd_records.limit(0))
+    assert values_of(target, "id") == sorted(["", "twice", "twice"] * batches)
+    assert loaded_record_counts(open_warehouse()) == [count * batches for count in (4, 2, 3, 3)]
+
+
 @pytest.fixture(scope="module")
 def calendar_ends_dir(tmp_path_factory):
     times = [datetime.min, datetime(9999, 12, 31, 22, 59, 59)]
